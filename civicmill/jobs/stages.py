@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicmill.cleaning.request_fields import clean_request_fields, request_id
 from civicmill.functions.times import instant
 from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_QUARANTINE, OutputFolder
+from civicmill.operators.balance import spread
 from civicmill.operators.columns import fill_absent, named, side_by_side
 from civicmill.operators.gates import count_rows, count_where, enforce_counts, require_columns
 from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, screen_request_ids
@@ -28,7 +29,8 @@ def publish_request_fields(requests: DataFrame, output: OutputFolder) -> DataFra
 
 def publish_request_lifecycle(requests: DataFrame, output: OutputFolder, as_of: datetime) -> DataFrame:
     """Clean times and statuses into ``request_lifecycle``, setting unusable creation times aside."""
-    screened = screen_request_dates(fill_absent(requests, ["unique_key"]).withColumn("request_id", request_id()), as_of)
+    identified = fill_absent(requests, ["unique_key"]).withColumn("request_id", request_id())
+    screened = screen_request_dates(spread(identified), as_of)
     check_split(requests, screened, F.col("created_at") <= instant(as_of))
     return output.overwrite({"request_lifecycle": screened.accepted, DATE_QUARANTINE: screened.rejected})["request_lifecycle"]
 

@@ -1,0 +1,25 @@
+"""Keeping all cores busy on an input of modest size."""
+
+from pyspark.sql import DataFrame
+
+# A larger input has enough splits of its own and is never shuffled for balance.
+MAX_INPUT_BYTES = 256 * 1024 * 1024
+
+# Less input than this is not worth a task.
+MIN_TASK_BYTES = 512 * 1024
+
+
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal the rows out over the cores before costly row-by-row work, if their files are small.
+
+    Spark cannot split a Parquet row group or a gzip file, so one task may otherwise clean a million
+    rows while the other cores wait. A ``unique_key`` makes dealing cheaper.
+    """
+    size = _largest_source_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and size <= MAX_INPUT_BYTES else rows
+
+
+def _largest_source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

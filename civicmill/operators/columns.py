@@ -41,6 +41,15 @@ def evaluated_once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
+def split_generated_code(frame: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after compiled into separate JVM methods.
+
+    Spark fuses a chain of projections into one method, and the JVM only interprets a method of more
+    than 8000 bytes, at a fraction of the speed. A generator starts a new method.
+    """
+    return frame.withColumn("_split", evaluated_once(F.lit(0))).drop("_split")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; absent columns are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,20 +1,29 @@
-"""Profiles of many columns from a single scan."""
+"""Profiles of many columns that read each column once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicmill.operators.columns import named, union_all
+
 Measure = Callable[[str], Column]
 
+COLUMNS_PER_SCAN = 12
+
+
+def measure_columns(frame: DataFrame, columns: Sequence[str], **measures: Measure) -> DataFrame:
+    """One row per column: its ``column_name`` and each measure, an aggregate built from that name.
+
+    Spark generates no code for a very wide aggregate, so many columns are measured in groups. Each
+    group reads only its own columns.
+    """
+
+    def row(column: str) -> Column:
+        return F.struct(*named(column_name=F.lit(column), **{name: measure(column) for name, measure in measures.items()}))
 
-def measure_columns(frame: DataFrame, columns: Iterable[str], **measures: Measure) -> DataFrame:
-    """One row per column: its ``column_name`` and each measure, an aggregate built from that name."""
-    rows = [
-        F.struct(F.lit(column).alias("column_name"), *(measure(column).alias(name) for name, measure in measures.items()))
-        for column in columns
-    ]
-    return frame.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows"))
+    groups = (columns[start : start + COLUMNS_PER_SCAN] for start in range(0, len(columns), COLUMNS_PER_SCAN))
+    return union_all(frame.agg(F.array(*map(row, group)).alias("_rows")) for group in groups).select(F.inline("_rows"))
 
 
 def count_values(frame: DataFrame, values: Mapping[str, Column], label: str, value: str) -> DataFrame:

@@ -13,8 +13,9 @@ from civicmill.cleaning.lots import COUNTS, LOT_MEASURES, clean_lots
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import all_labels, decode, first_label
 from civicmill.functions.numbers import DIGITS, GROUPED_DIGITS, parse_count, parse_decimal, percentage
-from civicmill.functions.text import is_blank, is_placeholder, matches, trimmed, upper_case
+from civicmill.functions.text import NOT_APPLICABLE, is_blank, matches, trimmed, upper_case
 from civicmill.functions.times import parse_export_time
+from civicmill.operators.balance import spread
 from civicmill.operators.columns import evaluated_once, named, side_by_side, union_labelled
 from civicmill.operators.duplicates import repeated_values
 from civicmill.operators.gates import count_rows
@@ -35,7 +36,7 @@ OFFENDER_LIMITS = {"request_bbl": 10, "request_zip": 30, "board_number": 25, "lo
 def request_overview(requests: DataFrame) -> DataFrame:
     """One row of counts and date ranges over the raw requests."""
     created, closed = F.col("_created"), F.col("_closed")
-    judged = requests.withColumns(
+    judged = spread(requests).withColumns(
         {
             "_created": parse_export_time(F.col("created_date")),
             "_closed": parse_export_time(F.col("closed_date")),
@@ -109,10 +110,10 @@ def completeness(table: DataFrame) -> DataFrame:
     return measure_columns(
         table,
         table.columns,
-        total_rows=lambda _: F.count("*"),
-        null_values=lambda name: F.count_if(F.isnull(name)),
-        empty_values=lambda name: F.count_if(F.trim(name) == ""),
-        na_values=lambda name: F.count_if(is_placeholder(name)),
+        total_rows=lambda _: F.expr("count(*)"),
+        null_values=lambda name: F.expr(f"count_if(`{name}` IS NULL)"),
+        empty_values=lambda name: F.expr(f"count_if(trim(`{name}`) = '')"),
+        na_values=lambda name: F.expr(f"count_if(trim(`{name}`) IN {NOT_APPLICABLE})"),
     )
 
 
@@ -210,7 +211,7 @@ def requests_by_id(requests: DataFrame, ids: Sequence[str]) -> DataFrame:
 def date_ranges(requests: DataFrame) -> DataFrame:
     """Per raw date column, its missing and unreadable values, its range, and values before creation."""
     return measure_columns(
-        requests.withColumns({f"_{name}": parse_export_time(F.col(name)) for name in DATE_COLUMNS}),
+        spread(requests).withColumns({f"_{name}": parse_export_time(F.col(name)) for name in DATE_COLUMNS}),
         DATE_COLUMNS,
         missing_values=_count_missing,
         invalid_values=lambda name: _count_invalid(name, F.isnotnull(f"_{name}")),

@@ -21,6 +21,7 @@ from civicmill.cleaning.vocabulary import STATUSES
 from civicmill.functions.labels import all_labels, any_of, first_label
 from civicmill.functions.numbers import percentage
 from civicmill.functions.text import is_placeholder
+from civicmill.operators.balance import spread
 from civicmill.operators.columns import union_labelled
 from civicmill.operators.gates import count_where
 from civicmill.operators.profiling import count_by, count_values, measure_columns
@@ -41,7 +42,7 @@ def disposition(requests: DataFrame, as_of: datetime) -> DataFrame:
     The status is quarantined, flagged (usable despite a defect) or accepted. A quarantine names
     only a row's first fault; here every rule is tested on every row.
     """
-    cleaned = clean_request_fields(clean_lifecycle(tag_request_ids(requests), as_of))
+    cleaned = clean_request_fields(clean_lifecycle(spread(tag_request_ids(requests)), as_of))
     quarantining = {reason: F.col("quality_reason") == reason for reason in ID_REASONS} | conditions(CREATION_FAULTS)
     flagging = conditions(CLOSING_FAULTS) | {
         "unexpected_status": ~F.col("status").isin(*STATUSES),
@@ -75,7 +76,7 @@ def ledger(dispositions: DataFrame) -> DataFrame:
 def field_defects(requests: DataFrame) -> DataFrame:
     """One row that counts what field cleaning finds in raw requests."""
     return count_where(
-        clean_request_fields(requests),
+        clean_request_fields(spread(requests)),
         total_requests=F.lit(True),
         missing_request_ids=F.col("request_id_status") == "missing",
         invalid_request_ids=F.col("request_id_status") == "invalid",
@@ -99,7 +100,7 @@ def lifecycle_defects(requests: DataFrame, as_of: datetime) -> DataFrame:
     """One row that counts the date and status faults in raw requests, and those with a duration."""
     flags = [*(f"{time}_{defect}" for defect in TIME_DEFECTS for time in TIMES), "closed_before_created", *STATUS_FLAGS]
     return count_where(
-        clean_lifecycle(requests, as_of),
+        clean_lifecycle(spread(requests), as_of),
         total_requests=F.lit(True),
         **{flag: F.col(flag) for flag in flags},
         requests_with_resolution_hours=F.isnotnull("resolution_hours"),
@@ -114,7 +115,7 @@ def status_counts(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Data
         return count_values(cleaned, {name: F.col(name) for name in names}, "column_name", "status_value")
 
     counts = {
-        "requests": count(clean_request_fields(clean_lifecycle(requests, as_of)), REQUEST_STATUS_COLUMNS),
+        "requests": count(clean_request_fields(clean_lifecycle(spread(requests), as_of)), REQUEST_STATUS_COLUMNS),
         "lots": count(clean_lots(lots), LOT_STATUS_COLUMNS),
     }
     return union_labelled("dataset", counts)
@@ -123,7 +124,7 @@ def status_counts(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Data
 def cleaning_impact(requests: DataFrame) -> DataFrame:
     """Per category column, how many raw values cleaning changes or leaves null."""
     return measure_columns(
-        clean_request_fields(requests),
+        clean_request_fields(spread(requests)),
         ["complaint_type", "complaint_detail", "agency"],
         total_rows=lambda _: F.count("*"),
         null_after=lambda name: F.count_if(F.isnull(name)),

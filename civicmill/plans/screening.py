@@ -15,6 +15,7 @@ from civicmill.cleaning.lots import clean_lots
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
 from civicmill.functions.labels import first_label
 from civicmill.functions.text import is_blank, row_fingerprint
+from civicmill.operators.balance import spread
 from civicmill.operators.duplicates import drop_repeated_keys, keep_one_copy, mark_repeated_keys, mark_surplus_copies
 from civicmill.operators.gates import require_columns
 from civicmill.sources.schemas import REQUESTS
@@ -56,7 +57,8 @@ def tag_request_ids(requests: DataFrame) -> DataFrame:
 
 def screen_request_ids(requests: DataFrame) -> Screened:
     """Accept one raw row per valid request ID."""
-    return split_by_reason(tag_request_ids(requests))
+    accepted, rejected = split_by_reason(tag_request_ids(requests))
+    return Screened(spread(accepted, "request_id"), rejected)
 
 
 def screen_request_dates(requests: DataFrame, as_of: datetime) -> Screened:
@@ -78,7 +80,7 @@ def screen_lots(lots: DataFrame) -> Screened:
     No copy of a repeated key survives: nothing tells which one is right, and keeping several
     would multiply the requests that are joined to them.
     """
-    marked = mark_repeated_keys(clean_lots(lots), "bbl", "_repeated", spread_by="lotarea_raw")
+    marked = mark_repeated_keys(clean_lots(spread(lots)), "bbl", "_repeated", spread_by="lotarea_raw")
     reason = F.when(F.isnull("bbl"), F.col("bbl_status")).when(F.col("_repeated"), "duplicate_bbl")
     return split_by_reason(marked.withColumn("quality_reason", reason).drop("_repeated"))
 
@@ -88,12 +90,12 @@ def usable_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     require_columns(requests, REQUESTS.required, "the requests")
     identified = requests.withColumn("request_id", request_id())
     survivors = keep_one_copy(identified, "request_id", _fingerprint(requests)).where(has_valid_id())
-    return clean_request_fields(clean_lifecycle(survivors, as_of).where(creation_fault().isNull()))
+    return clean_request_fields(clean_lifecycle(spread(survivors, "request_id"), as_of).where(creation_fault().isNull()))
 
 
 def usable_lots(lots: DataFrame) -> DataFrame:
     """The cleaned lots that pass their screen, for work that doesn't need the rejected ones."""
-    return drop_repeated_keys(clean_lots(lots).where(F.isnotnull("bbl")), "bbl")
+    return drop_repeated_keys(clean_lots(spread(lots)).where(F.isnotnull("bbl")), "bbl")
 
 
 def _fingerprint(requests: DataFrame) -> Column:

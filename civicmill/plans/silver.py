@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import first_label
-from civicmill.operators.columns import named, side_by_side
+from civicmill.operators.columns import named, side_by_side, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
 from civicmill.operators.joins import Lookup
 from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, screen_request_ids
@@ -91,7 +91,8 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silve
     sides = run_concurrently(requests.sparkSession, {"ids": lambda: screen_request_ids(requests), "lots": prepare_lots})
     ids, (screened_lots, lookup) = sides["ids"], sides["lots"]
     dates = screen_request_dates(ids.accepted, as_of)
-    enriched = enrich(clean_request_fields(dates.accepted), lookup).withColumns(
+    cleaned = clean_request_fields(split_generated_code(dates.accepted))
+    enriched = enrich(cleaned, lookup).withColumns(
         {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
     )
     return Silver(requests, lots, ids, dates, screened_lots, enriched)
@@ -106,7 +107,7 @@ def lot_lookup(usable_lots: DataFrame) -> Lookup:
 
 def enrich(requests: DataFrame, lots: Lookup) -> DataFrame:
     """Add its lot's attributes to each cleaned request. A request without a lot stays, unmatched."""
-    return lots.join(requests, spread_by="request_id").fillna({"lot_match_status": "unmatched"})
+    return lots.join(split_generated_code(requests), spread_by="request_id").fillna({"lot_match_status": "unmatched"})
 
 
 def is_matched() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicmill.cleaning.lifecycle import clean_lifecycle, standard_status
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
+from civicmill.operators.columns import split_generated_code
 from civicmill.operators.duplicates import first_per_key
 from civicmill.operators.gates import require_columns
 from civicmill.operators.joins import Lookup
@@ -27,7 +28,7 @@ def screen_versions(versions: DataFrame, as_of: datetime) -> Screened:
     identified = versions.withColumn("request_id", request_id())
     tagged = clean_lifecycle(identified, as_of).withColumn("quality_reason", F.coalesce(id_fault(), creation_fault()))
     accepted, rejected = split_by_reason(tagged)
-    return Screened(clean_request_fields(accepted), as_received(rejected, identified.columns))
+    return Screened(clean_request_fields(split_generated_code(accepted)), as_received(rejected, identified.columns))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
