@@ -79,9 +79,16 @@ def standard_status(column: str) -> Column:
     return F.when(F.col(column) == CLOSED, CLOSED).otherwise(respelled)
 
 
-def is_unresolved() -> Column:
-    """Whether a cleaned request has a status other than Closed. Without a status, nobody knows."""
-    return F.col("status") != CLOSED
+def has_usable_creation(as_of: datetime) -> Column:
+    """Whether a raw request has none of the ``CREATION_FAULTS``. Never null."""
+    created = parse_time(F.trim("created_date"))
+    # Unlike Column.between, the SQL function evaluates its argument once.
+    return _holds(F.call_function("between", created, instant(EARLIEST_REAL_TIME), instant(as_of)))
+
+
+def is_unresolved(final_statuses: Iterable[str] = (CLOSED,)) -> Column:
+    """Whether a cleaned request has a status that isn't final. Without a status, nobody knows."""
+    return ~F.col("status").isin(*final_statuses)
 
 
 @cache

@@ -53,4 +53,5 @@ def row_fingerprint(columns: list[str]) -> Column:
 
     It depends on the values alone, not on column order or on absent optional columns.
     """
-    return F.sha2(F.to_json(F.struct(*sorted(columns)), {"ignoreNullFields": "true"}), 256)
+    record = F.expr(f"struct({', '.join(f'`{name}`' for name in sorted(columns))})")
+    return F.sha2(F.to_json(record, {"ignoreNullFields": "true"}), 256)

@@ -15,14 +15,26 @@ from civicmill.plans.versions import apply_to_snapshot
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.csv_exports import CsvExports
-from civicmill.sources.schemas import LOTS, REQUESTS
+from civicmill.sources.schemas import LOTS, REQUESTS, Dataset
 from civicmill.sources.scratch import scratch_scope, store
 
 log = logging.getLogger(__name__)
 
 
+def load_exports(exports: CsvExports, dataset: Dataset) -> DataFrame:
+    """The raw rows of the exports that have the required columns. The others are refused whole, and logged.
+
+    The text is parsed once and kept as Parquet, because the jobs read their input several times.
+    """
+    return store(exports.read_complete(dataset), dataset.name)
+
+
 def rebuild(
-    requests: DataFrame, lots: DataFrame, output: OutputFolder, as_of: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    requests: DataFrame,
+    lots: DataFrame,
+    output: OutputFolder,
+    as_of: datetime,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> dict[str, DataFrame]:
     """Replace Silver, the quarantines and Gold in full, and return all thirteen tables as read back.
 
@@ -35,22 +47,19 @@ def rebuild(
 
 
 def rebuild_from_exports(
-    requests: CsvExports, lots: CsvExports, output: OutputFolder, as_of: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    requests: CsvExports,
+    lots: CsvExports,
+    output: OutputFolder,
+    as_of: datetime,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> dict[str, DataFrame]:
-    """Rebuild from CSV exports. An export that lacks a required column is refused whole, and logged.
-
-    The text is parsed once and kept as Parquet, because the run reads its input several times.
-    """
+    """Like ``rebuild``, from CSV exports."""
     with scratch_scope(output.spark):
         with _stage("Bronze"):
-            bronze = run_concurrently(
-                output.spark,
-                {
-                    "requests": lambda: store(requests.read_complete(REQUESTS), "requests"),
-                    "lots": lambda: store(lots.read_complete(LOTS), "lots"),
-                },
+            raw = run_concurrently(
+                output.spark, lambda: load_exports(requests, REQUESTS), lambda: load_exports(lots, LOTS)
             )
-        return rebuild(bronze["requests"], bronze["lots"], output, as_of, thresholds)
+        return rebuild(*raw, output, as_of, thresholds)
 
 
 def refresh(

@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from civicmill.jobs.layout import OutputFolder
-from civicmill.operators.gates import GateError, row_counts
-from civicmill.plans.gold import GOLD_TABLES, build_gold
+from civicmill.operators.gates import GateError, compare_counts, row_counts
+from civicmill.plans.gold import GOLD_TABLES, TOTAL_CHECKS, build_gold, totals
 from civicmill.plans.reports import five_answers
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -19,9 +19,13 @@ log = logging.getLogger(__name__)
 
 
 def publish_gold(
-    silver: Table, output: OutputFolder, thresholds: Thresholds = DEFAULT_THRESHOLDS, may_be_empty: Collection[str] = ()
+    silver: Table,
+    output: OutputFolder,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    may_be_empty: Collection[str] = (),
+    sample_percent: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Overwrite the Gold tables from published Silver. Returns them as read back.
+    """Overwrite the Gold tables from published Silver, or from a sample of it. Returns them as read back.
 
     Fails if Silver is empty, or any table that isn't listed in ``may_be_empty``. One repeated
     problem gives every table a row, so that is checked before the earlier tables are touched.
@@ -32,7 +36,7 @@ def publish_gold(
         raise GateError(f"There is no Silver table with rows at {silver.path}.") from error
     _require_rows({silver.path: requests})
     with scratch_scope(output.spark):
-        tables = build_gold(requests, thresholds)
+        tables = build_gold(requests, thresholds, sample_percent)
         _require_rows({name: tables[name] for name in ("property_profile", "property_repeat_problems")}, may_be_empty)
         written = output.overwrite(tables)
     _require_rows(written, may_be_empty)
@@ -40,9 +44,14 @@ def publish_gold(
     return written
 
 
+def check_totals(silver: Table, gold: OutputFolder) -> DataFrame:
+    """Per published Gold table, whether it accounts for Silver's requests. It won't after a merge into Silver."""
+    return compare_counts(totals(silver.read(), gold.read(list(TOTAL_CHECKS))), TOTAL_CHECKS)
+
+
 def register_gold_views(gold: OutputFolder) -> dict[str, DataFrame]:
     """Make the published Gold tables available to SQL under their names, and return them."""
-    tables = run_concurrently(gold.spark, {name: gold.table(name).read for name in GOLD_TABLES})
+    tables = gold.read(GOLD_TABLES)
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return tables
@@ -50,17 +59,13 @@ def register_gold_views(gold: OutputFolder) -> dict[str, DataFrame]:
 
 def answer_questions(gold: OutputFolder) -> DataFrame:
     """The headline rankings for the five questions, from published Gold alone."""
-    log_row_counts(register_gold_views(gold))
-    return five_answers({name: gold.spark.table(name) for name in GOLD_TABLES})
-
-
-def log_row_counts(tables: Mapping[str, DataFrame]) -> None:
-    for name, rows in row_counts(tables).collect():
+    for name, rows in row_counts(register_gold_views(gold)).collect():
         log.info("%s has %d rows.", name, rows)
+    return five_answers({name: gold.spark.table(name) for name in GOLD_TABLES})
 
 
 def _require_rows(tables: Mapping[str, DataFrame], may_be_empty: Collection[str] = ()) -> None:
     spark = next(iter(tables.values())).sparkSession
-    is_empty = run_concurrently(spark, {name: table.isEmpty for name, table in tables.items()})
-    if empty := [name for name in tables if is_empty[name] and name not in may_be_empty]:
+    found = run_concurrently(spark, *(table.isEmpty for table in tables.values()))
+    if empty := [name for name, is_empty in zip(tables, found, strict=True) if is_empty and name not in may_be_empty]:
         raise GateError(f"These tables are empty: {', '.join(empty)}")

@@ -1,6 +1,6 @@
 """Where the published tables lie in an output folder, and how they are partitioned."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -42,5 +42,9 @@ class OutputFolder:
 
     def overwrite(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the named tables side by side, and return them as read back."""
-        writes = {name: partial(self.table(name).overwrite, rows) for name, rows in tables.items()}
-        return run_concurrently(self.spark, writes)
+        writes = (partial(self.table(name).overwrite, rows) for name, rows in tables.items())
+        return dict(zip(tables, run_concurrently(self.spark, *writes), strict=True))
+
+    def read(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Open the named tables."""
+        return dict(zip(names, run_concurrently(self.spark, *(self.table(name).read for name in names)), strict=True))

@@ -24,22 +24,17 @@ def publish_silver(
     with scratch_scope(output.spark):
         silver = build_silver(requests, lots, as_of)
         counts = enforce_counts(silver.counts(), PUBLISHING_CHECKS)
-        if counts.silver_rows == 0 and not allow_empty:
+        if counts["silver_rows"] == 0 and not allow_empty:
             raise GateError("No request is usable, so Silver would be empty.")
         written = output.overwrite(
             {
                 SILVER: silver.requests,
-                ID_QUARANTINE: silver.ids.rejected,
-                DATE_QUARANTINE: silver.dates.rejected,
+                ID_QUARANTINE: silver.screened.rejected_ids,
+                DATE_QUARANTINE: silver.screened.rejected_dates,
                 LOT_QUARANTINE: silver.lots.rejected,
             }
         )
-    log.info(
-        "Published Silver: %d matched and %d unmatched requests. Quarantined %d for their ID, %d for their date, and %d lots.",
-        counts.matched_rows,
-        counts.silver_rows - counts.matched_rows,
-        counts.rejected_ids,
-        counts.rejected_dates,
-        counts.rejected_lots,
-    )
+    unmatched = counts["silver_rows"] - counts["matched_rows"]
+    log.info("Published Silver: %d matched and %d unmatched requests.", counts["matched_rows"], unmatched)
+    log.info("Quarantined %(rejected_ids)d IDs, %(rejected_dates)d dates and %(rejected_lots)d lots.", counts)
     return written

@@ -12,19 +12,21 @@ from civicmill.cleaning.request_fields import clean_request_fields, request_id
 from civicmill.functions.times import instant
 from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_QUARANTINE, OutputFolder
 from civicmill.operators.balance import spread
-from civicmill.operators.columns import fill_absent, named, side_by_side
-from civicmill.operators.gates import count_rows, count_where, enforce_counts, require_columns
+from civicmill.operators.columns import fill_absent, named
+from civicmill.operators.gates import count_rows, count_where, enforce_counts
 from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, screen_request_ids
-from civicmill.sources.schemas import REQUESTS
+
+REQUEST_FIELDS = "request_fields"
+REQUEST_LIFECYCLE = "request_lifecycle"
+LOT_LOOKUP = "lot_lookup"
 
 
 def publish_request_fields(requests: DataFrame, output: OutputFolder) -> DataFrame:
     """Clean keys, places and categories into ``request_fields``, setting bad and repeated IDs aside."""
-    require_columns(requests, REQUESTS.required, "the requests")
     accepted, rejected = screen_request_ids(requests)
     screened = Screened(clean_request_fields(accepted), rejected)
     check_split(requests, screened, F.col("request_id_status") == "valid", key="request_id")
-    return output.overwrite({"request_fields": screened.accepted, ID_QUARANTINE: rejected})["request_fields"]
+    return _publish(screened, output, REQUEST_FIELDS, ID_QUARANTINE)
 
 
 def publish_request_lifecycle(requests: DataFrame, output: OutputFolder, as_of: datetime) -> DataFrame:
@@ -32,14 +34,14 @@ def publish_request_lifecycle(requests: DataFrame, output: OutputFolder, as_of:
     identified = fill_absent(requests, ["unique_key"]).withColumn("request_id", request_id())
     screened = screen_request_dates(spread(identified), as_of)
     check_split(requests, screened, F.col("created_at") <= instant(as_of))
-    return output.overwrite({"request_lifecycle": screened.accepted, DATE_QUARANTINE: screened.rejected})["request_lifecycle"]
+    return _publish(screened, output, REQUEST_LIFECYCLE, DATE_QUARANTINE)
 
 
 def publish_lot_lookup(lots: DataFrame, output: OutputFolder) -> DataFrame:
     """Clean the lots into ``lot_lookup``, setting bad and ambiguous keys aside."""
     screened = screen_lots(lots)
     check_split(lots, screened, F.col("bbl_status") == "valid", key="bbl")
-    return output.overwrite({"lot_lookup": screened.accepted, LOT_QUARANTINE: screened.rejected})["lot_lookup"]
+    return _publish(screened, output, LOT_LOOKUP, LOT_QUARANTINE)
 
 
 def check_split(source: DataFrame, screened: Screened, is_usable: Column, key: str | None = None) -> None:
@@ -49,17 +51,20 @@ def check_split(source: DataFrame, screened: Screened, is_usable: Column, key: s
     a copy, so no rejected row may be usable.
     """
     accepted = named(accepted=F.count("*"), accepted_usable=F.count_if(is_usable))
-    checks = {"rows_conserved": ("source", "accepted + rejected"), "accepted_rows_usable": ("accepted", "accepted_usable")}
+    checks = {
+        "rows_conserved": ("source", "accepted", "rejected"),
+        "accepted_rows_usable": ("accepted", "accepted_usable"),
+    }
     rejected = {"rejected": F.lit(True)}
     if key:
         accepted.append(F.count_distinct(key).alias("accepted_keys"))
         checks["accepted_keys_unique"] = ("accepted", "accepted_keys")
     else:
-        rejected["rejected_usable"] = is_usable
-        checks["rejected_rows_unusable"] = ("rejected", "rejected - rejected_usable")
-    counts = side_by_side(
-        count_rows(source, "source"),
-        screened.accepted.agg(*accepted),
-        count_where(screened.rejected, **rejected),
-    )
+        rejected["rejected_unusable"] = ~is_usable.eqNullSafe(True)
+        checks["rejected_rows_unusable"] = ("rejected", "rejected_unusable")
+    counts = count_rows(source, "source"), screened.accepted.agg(*accepted), count_where(screened.rejected, **rejected)
     enforce_counts(counts, checks)
+
+
+def _publish(screened: Screened, output: OutputFolder, table: str, quarantine: str) -> DataFrame:
+    return output.overwrite({table: screened.accepted, quarantine: screened.rejected})[table]

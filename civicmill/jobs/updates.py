@@ -41,16 +41,14 @@ def upsert_silver(versions: DataFrame, lots: DataFrame, output: OutputFolder, as
     applied_version = {name: f"last_{name}" for name in VERSION_ORDER}
 
     with scratch_scope(output.spark):
-        prepared = run_concurrently(
+        latest, lookup, _ = run_concurrently(
             output.spark,
-            {
-                "latest": lambda: store(latest_versions(usable), "latest-versions"),
-                "lots": lambda: lot_lookup(usable_lots(lots)),
-                "quarantine": lambda: _quarantine(unusable, output),
-            },
+            lambda: store(latest_versions(usable), "latest-versions"),
+            lambda: lot_lookup(usable_lots(lots)),
+            lambda: _quarantine(unusable, output),
         )
-        stored_versions = stored.select("request_id", *(F.col(last).alias(name) for name, last in applied_version.items()))
-        changes = enrich(newer_than_stored(prepared["latest"], stored_versions), prepared["lots"])
+        stored_versions = stored.withColumnsRenamed({last: name for name, last in applied_version.items()})
+        changes = enrich(newer_than_stored(latest, stored_versions), lookup)
         changes = store(_conformed(changes.withColumnsRenamed(applied_version), stored), "changes")
         # Noted first, because the merge erases which lot a corrected request used to belong to.
         _note_stale_lots(stored, changes, output)

@@ -1,25 +1,30 @@
 """Keeping all cores busy on an input of modest size."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# A larger input has enough splits of its own and is never shuffled for balance.
-MAX_INPUT_BYTES = 256 * 1024 * 1024
+MEGABYTE = 1024 * 1024
 
 # Less input than this is not worth a task.
-MIN_TASK_BYTES = 512 * 1024
+MIN_TASK_BYTES = MEGABYTE // 2
+
+# Up to this size, files are not cut into enough splits whatever their layout.
+UNSPLIT_BYTES = 16 * MEGABYTE
+
+# A larger input has enough splits of its own and is never shuffled for balance.
+MAX_INPUT_BYTES = 512 * MEGABYTE
 
 
-def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal the rows out over the cores before costly row-by-row work, if their files are small.
+def spread(source: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal a table's rows out over the cores before costly row-by-row work, if few tasks would read it.
 
     Spark cannot split a Parquet row group or a gzip file, so one task may otherwise clean a million
     rows while the other cores wait. A ``unique_key`` makes dealing cheaper.
     """
-    size = _largest_source_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return rows.repartition(tasks, *unique_key) if tasks > 1 and size <= MAX_INPUT_BYTES else rows
-
-
-def _largest_source_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    size = int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(source.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    if tasks <= 1 or size > MAX_INPUT_BYTES:
+        return source
+    if size > UNSPLIT_BYTES and 2 * source.select(F.spark_partition_id()).distinct().count() >= tasks:
+        return source
+    return source.repartition(tasks, *unique_key)

@@ -1,8 +1,9 @@
 """Two policies for rows that share a key: keep one of them, or trust none.
 
-Repeats are rare in an export, and its rows are wide. So the keep-one operators first find the
-repeated keys in a pass over the key alone, and leave every other row where it is. They stay exact
-when repeats are too many for that, and when one key holds a large share of all rows.
+Repeats are rare in an export, and its rows are wide. So the keep-one operators start with a pass
+over the key alone, which notes the repeated keys in a bitmap of fixed size. Only the rows that hit
+the bitmap are compared and shuffled. A false hit costs no more than a comparison, so the result is
+exact however full the bitmap gets.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,25 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmill.operators.balance import spread
+from civicmill.operators.columns import evaluated_once
 from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store, store_and_measure
 
-# Repeated keys are broadcast as 8-byte hashes, so their number bounds the broadcast's size.
-MAX_BROADCAST_KEYS = 4_000_000
+# The bitmap is a table of at most this many 64-bit words (a power of two), which bounds its
+# broadcast at about 100 MB. Ten million repeated keys set 7% of its bits.
+BITMAP_WORDS = 2**21
+
+# Copies of one key that a single task may sort.
+MAX_COPIES_PER_TASK = 10_000
+
+
+class Separated(NamedTuple):
+    """What ``separate_copies`` makes of its rows. Together, ``kept`` and ``dropped`` hold them all."""
+
+    kept: DataFrame
+    dropped: DataFrame
+    watched: DataFrame
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,43 +40,52 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     per input partition.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def keep_one_copy(rows: DataFrame, key: str, order: Column, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def keep_one_copy(rows: DataFrame, key: str, order: Column, words: int = BITMAP_WORDS) -> DataFrame:
     """One row per key: the one with the lowest ``order``, which may be costly to compute."""
-    repeats = _find_repeats(rows, key)
-    if repeats.keys > max_keys:
-        return first_per_key(rows, [key], [order])
-    if repeats.keys == 0:
-        return rows
-    contested, single = _split(rows, key, repeats.hashes)
-    return single.unionByName(first_per_key(contested, [key], [order]))
-
+    bitmap, hits = F.broadcast(_repeat_bitmap(rows, key, words)), _hits_bitmap(key, words)
+    single = spread(rows, key).join(bitmap, hits, "left_anti")
+    return single.unionByName(first_per_key(rows.join(bitmap, hits, "left_semi"), [key], [order]))
+
+
+def separate_copies(
+    rows: DataFrame,
+    key: str,
+    order: Column,
+    watch: Column | None = None,
+    words: int = BITMAP_WORDS,
+    max_copies: int = MAX_COPIES_PER_TASK,
+) -> Separated:
+    """Keep the same row per key as ``keep_one_copy``, and also return the rows that are dropped.
+
+    Rows without a key are dropped too. ``watched`` are the kept rows that meet ``watch``, a rare
+    condition. They and the dropped rows are set aside in one scan, and are cheap to use afterwards.
+    """
+    bitmap, measured = store_and_measure(_repeat_bitmap(rows, key, words), "repeats", copies=F.max("_copies"))
 
-def mark_surplus_copies(
-    rows: DataFrame, key: str, order: Column, flag: str, max_keys: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
-    """Every row, with ``flag`` true for all but the one per key that ``keep_one_copy`` keeps.
+    def with_copies(frame: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(bitmap), _hits_bitmap(key, words), "left").drop("_word", "_bits")
 
-    Whatever needed a shuffle is stored, so the result is cheap to use several times.
-    """
-    repeats = _find_repeats(rows, key)
-    if repeats.keys <= max_keys:
-        contested, others = _split(rows, key, repeats.hashes)
-        others = others.withColumn(flag, F.lit(False))
-    else:
-        # Fewer than max_keys keys can have this many copies, and the rest are safe to sort in one task.
-        busiest = repeats.hashes.where(F.col("count") > repeats.rows / max_keys)
-        contested, others = _split(rows, key, busiest)
-        others = store(_mark_by_sorting(others, key, order, flag), "marked-copies")
-    return others.unionByName(_mark_by_election(contested, key, order, flag))
+    is_single = F.isnotnull(key) & F.isnull("_copies")
+    noted = with_copies(rows).withColumn("_watched", F.lit(False) if watch is None else evaluated_once(watch))
+    marked = _mark_dropped(noted.where(~is_single | F.col("_watched")), key, order, measured["copies"], max_copies)
+    aside = store(marked, "set-aside")
+    parts = (
+        with_copies(spread(rows, key)).where(is_single),
+        aside.where(~F.col("_dropped") & ~is_single),
+        aside.where("_dropped"),
+        aside.where("_watched AND NOT _dropped"),
+    )
+    single, survivors, dropped, watched = (part.drop("_copies", "_watched", "_dropped") for part in parts)
+    return Separated(single.unionByName(survivors), dropped, watched)
 
 
 def drop_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key no other row has."""
-    values = [F.first(name).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(F.count("*").alias("_copies"), *values).where(F.col("_copies") == 1).drop("_copies")
+    """The rows with a key that no other row has."""
+    values = [F.expr(f"first(`{name}`) AS `{name}`") for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(F.count(key).alias("_copies"), *values).where("_copies = 1").drop("_copies")
 
 
 def mark_repeated_keys(rows: DataFrame, key: str, flag: str, spread_by: str) -> DataFrame:
@@ -72,44 +96,45 @@ def mark_repeated_keys(rows: DataFrame, key: str, flag: str, spread_by: str) ->
 
 def repeated_values(rows: DataFrame, value: Column) -> DataFrame:
     """Each non-null ``value`` that two or more rows have, with its number of ``occurrences``."""
-    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("occurrences"))
-    return counts.where(F.isnotnull("value") & (F.col("occurrences") > 1))
+    counts = rows.select(value.alias("value")).groupBy("value").agg(F.count("value").alias("occurrences"))
+    return counts.where("occurrences > 1")
 
 
-class _Repeats(NamedTuple):
-    hashes: DataFrame
-    keys: int
-    rows: int
+def _repeat_bitmap(rows: DataFrame, key: str, words: int) -> DataFrame:
+    """The bitmap's non-zero words, each with the most ``_copies`` that one of its keys has."""
+    repeated = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(key).alias("_copies")).where("_copies > 1")
+    word, bit = _address(F.col("_hash"), words)
+    return repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"), F.max("_copies").alias("_copies"))
 
 
-def _find_repeats(rows: DataFrame, key: str) -> _Repeats:
-    """Hashes of the repeated keys. A collision only sends a row through the exact comparison."""
-    repeated = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count().where(F.col("count") > 1)
-    hashes, measured = store_and_measure(repeated, "repeated-keys", keys=F.count("*"), rows=F.sum("count"))
-    return _Repeats(hashes, measured["keys"], measured["rows"] or 0)
+def _hits_bitmap(key: str, words: int) -> Column:
+    word, bit = _address(F.xxhash64(key), words)
+    return (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
 
 
-def _split(rows: DataFrame, key: str, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    listed = F.broadcast(hashes.select("_key_hash"))
-    same_hash = F.xxhash64(key) == F.col("_key_hash")
-    return rows.join(listed, same_hash, "left_semi"), rows.join(listed, same_hash, "left_anti")
+def _address(key_hash: Column, words: int) -> tuple[Column, Column]:
+    """The number of a hash's word, and a mask for its bit in that word."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    return F.shiftright(key_hash, 6).bitwiseAND(words - 1), bit
 
 
-def _mark_by_election(rows: DataFrame, key: str, order: Column, flag: str) -> DataFrame:
-    """For a bounded number of keys with any number of copies each.
+def _mark_dropped(rows: DataFrame, key: str, order: Column, most_copies: int | None, max_copies: int) -> DataFrame:
+    """Add ``_dropped``, which is false for each key's first row.
 
-    Identical rows can only be told apart by a number, and storing the rows fixes their numbers
-    even if a task is retried. The survivors are then found by an aggregate, which combines before
-    the shuffle.
+    A key with too many copies is settled within each input partition first, and only the winners
+    then meet in one task. Rows without a key never meet.
     """
-    numbered = store(rows.withColumns({"_order": order, "_row": F.monotonically_increasing_id()}), "copies")
-    survivors = numbered.groupBy(key).agg(F.min(F.struct("_order", "_row"))["_row"].alias("_survivor"))
-    elected = numbered.join(F.broadcast(survivors.select("_survivor")), F.col("_row") == F.col("_survivor"), "left")
-    return elected.withColumn(flag, F.isnull("_survivor")).drop("_order", "_row", "_survivor")
-
 
-def _mark_by_sorting(rows: DataFrame, key: str, order: Column, flag: str) -> DataFrame:
-    """For any number of keys with a bounded number of copies each."""
-    copies = Window.partitionBy(key)
-    ordered = rows.withColumn("_order", F.when(F.count("*").over(copies) > 1, order))
-    return ordered.withColumn(flag, F.row_number().over(copies.orderBy("_order")) > 1).drop("_order")
+    def loses_among(*rivals: str) -> Column:
+        return F.isnull(key) | (F.row_number().over(Window.partitionBy(*rivals).orderBy("_order")) > 1)
+
+    is_crowded = F.coalesce("_copies", F.lit(0)) > max_copies
+    heats = {
+        "_order": F.when(F.isnotnull(key) & F.isnotnull("_copies"), order),
+        "_heat": F.when(F.isnull(key) | is_crowded, F.spark_partition_id()),
+    }
+    marked = rows.withColumns(heats).withColumn("_dropped", loses_among(key, "_heat"))
+    if most_copies and most_copies > max_copies:
+        in_final = is_crowded & ~F.col("_dropped")
+        marked = marked.where(~in_final).unionByName(marked.where(in_final).withColumn("_dropped", loses_among(key)))
+    return marked.drop(*heats)

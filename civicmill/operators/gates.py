@@ -1,14 +1,18 @@
 """Checks that stop a job before it publishes something wrong."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.operators.columns import named, union_labelled
+from civicmill.operators.columns import named, side_by_side, union_labelled
+from civicmill.session import run_concurrently
 
 FAILURES_IN_MESSAGE = 20
 
+# Checks by name. Each lists the count that is expected, and then those that must add up to it.
+CountChecks = Mapping[str, Sequence[str]]
+
 
 class GateError(RuntimeError):
     """The data failed a check, and the job must not go on."""
@@ -22,33 +26,36 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
         raise GateError(f"Required columns are absent from {table}: {', '.join(absent)}")
 
 
-def compare_counts(counts: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
+def enforce(checks: DataFrame) -> DataFrame:
+    """Fail if any row's ``passed`` is false, quoting such rows; otherwise return the checks."""
+    failures = checks.where(~F.col("passed")).drop("passed").limit(FAILURES_IN_MESSAGE).collect()
+    _fail_on([row.asDict() for row in failures])
+    return checks
+
+
+def compare_counts(summaries: Sequence[DataFrame], checks: CountChecks) -> DataFrame:
     """One row per check: ``check_name``, ``expected``, ``actual`` and ``passed``.
 
-    ``counts`` has one row. Each check is a pair of SQL expressions over it that should be equal.
+    The ``summaries`` are one-row frames that together hold the counts.
     """
     rows = [
-        F.struct(*named(check_name=F.lit(name), expected=F.expr(expected), actual=F.expr(actual)))
-        for name, (expected, actual) in checks.items()
+        F.struct(*named(check_name=F.lit(name), expected=F.col(expected), actual=sum(map(F.col, parts))))
+        for name, (expected, *parts) in checks.items()
     ]
-    return counts.select(F.inline(F.array(*rows))).withColumn("passed", F.equal_null("expected", "actual"))
-
-
-def enforce(checks: DataFrame) -> DataFrame:
-    """Fail if any row's ``passed`` is false, quoting such rows; otherwise return the checks."""
-    failures = checks.where(~F.col("passed")).drop("passed").limit(FAILURES_IN_MESSAGE).collect()
-    if failures:
-        described = (", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in failures)
-        raise GateError("Failed checks: " + "; ".join(described))
-    return checks
+    compared = side_by_side(*summaries).select(F.inline(F.array(*rows)))
+    return compared.withColumn("passed", F.equal_null("expected", "actual"))
 
 
-def enforce_counts(counts: DataFrame, checks: Mapping[str, tuple[str, str]]) -> Row:
-    """Compute the one row of counts, fail unless it passes the checks, and return it."""
-    row = counts.first()
-    known = counts.sparkSession.sql("VALUES (0)").selectExpr(*(f"{count}L AS {name}" for name, count in row.asDict().items()))
-    enforce(compare_counts(known, checks))
-    return row
+def enforce_counts(summaries: Sequence[DataFrame], checks: CountChecks) -> dict[str, int]:
+    """Compute the one-row ``summaries``, fail unless their counts pass the checks, and return the counts."""
+    rows = run_concurrently(summaries[0].sparkSession, *(summary.first for summary in summaries))
+    counts = {name: count for row in rows for name, count in row.asDict().items()}
+    compared = [
+        {"check_name": name, "expected": counts[expected], "actual": sum(counts[part] for part in parts)}
+        for name, (expected, *parts) in checks.items()
+    ]
+    _fail_on([check for check in compared if check["expected"] != check["actual"]])
+    return counts
 
 
 def count_where(frame: DataFrame, **conditions: Column) -> DataFrame:
@@ -64,3 +71,9 @@ def count_rows(frame: DataFrame, name: str) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``row_count``."""
     return union_labelled("table_name", {name: count_rows(table, "row_count") for name, table in tables.items()})
+
+
+def _fail_on(failures: Sequence[Mapping]) -> None:
+    if failures:
+        described = (", ".join(f"{name}={value}" for name, value in failure.items()) for failure in failures)
+        raise GateError("Failed checks: " + "; ".join(described))

@@ -1,9 +1,11 @@
 """Gold: the nine summary tables that are built from Silver."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.operators.gates import require_columns
+from civicmill.operators.gates import count_where, require_columns
 from civicmill.operators.sampling import sample_by_key
 from civicmill.plans import demand, peers, properties, resolution
 from civicmill.plans.silver import is_matched
@@ -23,6 +25,17 @@ GOLD_TABLES = (
     "property_type_variety",
 )
 
+# The tables that account for every request, each with the count that its total_requests add up to.
+TOTAL_CHECKS = {
+    "demand_by_area_month": ("silver_rows", "demand_by_area_month"),
+    "demand_by_complaint_borough": ("typed_rows", "demand_by_complaint_borough"),
+    "resolution_by_agency_complaint": ("silver_rows", "resolution_by_agency_complaint"),
+    "resolution_by_borough_month": ("silver_rows", "resolution_by_borough_month"),
+    "property_profile": ("matched_rows", "property_profile"),
+    "property_peer_comparison": ("matched_rows", "property_peer_comparison"),
+    "property_type_variety": ("matched_rows", "property_type_variety"),
+}
+
 # The lot attributes, and all Silver columns, that analyses start from.
 BASE_LOT_ATTRIBUTES = ("land_use", "building_class", "residential_units", "yearbuilt")
 BASE_COLUMNS = (
@@ -44,30 +57,38 @@ def matched_lots(silver: DataFrame) -> DataFrame:
     return silver.where(is_matched()).select("bbl", *attributes).distinct()
 
 
-def build_gold(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, DataFrame]:
+def build_gold(
+    silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, sample_percent: int | None = None
+) -> dict[str, DataFrame]:
     """The nine tables by name.
 
     Silver is a Parquet table of which each summary reads a few columns, so it is not cached. Only
     the per-property results that several tables share are stored.
     """
-    base = gold_base(silver)
+    base = gold_base(silver, sample_percent)
     matched = base.where(is_matched())
-    lots = store(matched_lots(base), "lots")
-    shared = run_concurrently(
+    profiles, problems = run_concurrently(
         silver.sparkSession,
-        {
-            "profiles": lambda: store(properties.profile(matched, lots, thresholds), "profiles"),
-            "problems": lambda: store(properties.repeat_problems(matched, lots, thresholds), "problems"),
-        },
+        lambda: store(properties.profile(matched, matched_lots(base), thresholds), "profiles"),
+        lambda: store(properties.repeat_problems(matched, thresholds), "problems"),
     )
     return {
         "demand_by_area_month": demand.by_area_month(base),
         "demand_by_complaint_borough": demand.by_complaint_borough(base),
         "resolution_by_agency_complaint": resolution.by_agency_complaint(base, thresholds),
         "resolution_by_borough_month": resolution.by_borough_month(base, thresholds),
-        "property_profile": shared["profiles"],
-        "property_repeat_problems": shared["problems"],
-        "property_repeat_summary": properties.repeat_summary(shared["problems"], shared["profiles"]),
-        "property_peer_comparison": peers.comparison(shared["profiles"], thresholds),
-        "property_type_variety": properties.type_variety(matched, lots, thresholds),
+        "property_profile": profiles,
+        "property_repeat_problems": problems,
+        "property_repeat_summary": properties.repeat_summary(problems, profiles),
+        "property_peer_comparison": peers.comparison(profiles, thresholds),
+        "property_type_variety": properties.type_variety(matched, profiles, thresholds),
     }
+
+
+def totals(silver: DataFrame, gold: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """One-row frames with the counts for ``TOTAL_CHECKS``, which show whether Gold is in step with Silver."""
+    requests = F.coalesce(F.sum("total_requests"), F.lit(0))
+    expected = count_where(
+        silver, silver_rows=F.lit(True), typed_rows=F.isnotnull("complaint_type"), matched_rows=is_matched()
+    )
+    return [expected, *(gold[name].agg(requests.alias(name)) for name in TOTAL_CHECKS)]

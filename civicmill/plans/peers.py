@@ -13,9 +13,6 @@ from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 
-# The columns of the property profiles that these functions read.
-PROFILE_COLUMNS = ("bbl", "borough", "land_use", "unit_band", "building_class", "residential_units", "total_requests")
-
 PEER_KEYS = ("peer_borough", "peer_land_use", "unit_band")
 PEER_MEASURES = ("peer_properties", "peer_median_requests", "peer_p90_requests", "peer_avg_requests")
 

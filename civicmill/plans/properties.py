@@ -15,10 +15,25 @@ from civicmill.functions.times import month_number, utc_date
 from civicmill.operators.columns import named
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 
-# The columns of the requests that these functions read.
-REQUEST_COLUMNS = (
-    "bbl", "complaint_type", "agency", "borough", "created_at", "request_year", "request_month", "resolution_hours",
-)
+# What a lot tells about the kind of property that it is.
+PROPERTY_TYPE = ("land_use", "building_class", "residential_units")
+
+
+def at_listed_lots(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """Those of the per-lot results whose key belongs to a usable lot."""
+    return rows.join(lots, "bbl", "left_semi")
+
+
+def activity(requests: DataFrame, lots: DataFrame) -> DataFrame:
+    """The part of ``profile`` that the repeat summary and the peer comparison need, at a fifth of the cost."""
+    totals = (
+        requests.groupBy("bbl", "borough")
+        .count()
+        .groupBy("bbl")
+        .agg(*named(total_requests=F.sum("count"), borough=commonest("borough", "count")))
+    )
+    attributes = lots.select("bbl", *PROPERTY_TYPE, unit_band("residential_units").alias("unit_band"))
+    return totals.join(attributes, "bbl")
 
 
 def profile(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -54,7 +69,7 @@ def profile(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAU
             borough=commonest("borough", "requests"),
         )
     )
-    attributes = lots.select("bbl", "land_use", "building_class", "residential_units", F.col("yearbuilt").alias("year_built"))
+    attributes = lots.select("bbl", *PROPERTY_TYPE, F.col("yearbuilt").alias("year_built"))
     return history.join(attributes, "bbl").withColumns(
         {
             "unit_band": unit_band("residential_units"),
@@ -64,8 +79,11 @@ def profile(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAU
     )
 
 
-def repeat_problems(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row per complaint type that keeps coming back at a property."""
+def repeat_problems(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """One row per complaint type that keeps coming back at a lot key.
+
+    Pass only matched requests, or narrow the result with ``at_listed_lots``.
+    """
     problems = requests.groupBy("bbl", "complaint_type").agg(
         *named(
             request_count=F.count("complaint_type"),
@@ -74,11 +92,8 @@ def repeat_problems(requests: DataFrame, lots: DataFrame, thresholds: Thresholds
             last_request=F.max("created_at"),
         )
     )
-    return (
-        problems.where(is_repeated(thresholds))
-        .join(lots.select("bbl"), "bbl")
-        .withColumn("span_days", F.datediff(utc_date("last_request"), utc_date("first_request")))
-    )
+    span_days = F.datediff(utc_date("last_request"), utc_date("first_request"))
+    return problems.where(is_repeated(thresholds)).withColumn("span_days", span_days)
 
 
 def is_repeated(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
@@ -88,7 +103,7 @@ def is_repeated(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
 
 
 def repeat_summary(problems: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per property with repeated problems: how many, the leading one, and their share of its requests."""
+    """Per profiled property with repeated problems: how many, the leading one, and their share of its requests."""
     summary = problems.groupBy("bbl").agg(
         *named(
             repeated_problem_types=F.count("*"),
@@ -98,8 +113,8 @@ def repeat_summary(problems: DataFrame, profiles: DataFrame) -> DataFrame:
             top_repeated_count=F.max("request_count"),
         )
     )
-    context = profiles.select("bbl", "total_requests", "borough", "land_use", "building_class", "residential_units")
-    return summary.join(context, "bbl", "left").withColumn("repeat_share", percentage("repeated_requests", "total_requests"))
+    context = profiles.select("bbl", "total_requests", "borough", *PROPERTY_TYPE)
+    return summary.join(context, "bbl").withColumn("repeat_share", percentage("repeated_requests", "total_requests"))
 
 
 def type_variety(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -22,10 +22,10 @@ from civicmill.functions.labels import all_labels, any_of, first_label
 from civicmill.functions.numbers import percentage
 from civicmill.functions.text import is_placeholder
 from civicmill.operators.balance import spread
-from civicmill.operators.columns import union_labelled
+from civicmill.operators.columns import union_all, union_labelled
 from civicmill.operators.gates import count_where
 from civicmill.operators.profiling import count_by, count_values, measure_columns
-from civicmill.plans.screening import tag_request_ids
+from civicmill.plans.screening import screen_request_ids
 from civicmill.plans.silver import match_detail
 
 ID_REASONS = ("missing_request_id", "invalid_request_id", "duplicate_request_id")
@@ -42,7 +42,7 @@ def disposition(requests: DataFrame, as_of: datetime) -> DataFrame:
     The status is quarantined, flagged (usable despite a defect) or accepted. A quarantine names
     only a row's first fault; here every rule is tested on every row.
     """
-    cleaned = clean_request_fields(clean_lifecycle(spread(tag_request_ids(requests)), as_of))
+    cleaned = clean_request_fields(clean_lifecycle(union_all(screen_request_ids(requests)), as_of))
     quarantining = {reason: F.col("quality_reason") == reason for reason in ID_REASONS} | conditions(CREATION_FAULTS)
     flagging = conditions(CLOSING_FAULTS) | {
         "unexpected_status": ~F.col("status").isin(*STATUSES),

@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.cleaning.lots import land_use_name
 from civicmill.cleaning.vocabulary import LAND_USE_NAMES
 from civicmill.functions.numbers import hundredths, percentage, rounded_ratio
-from civicmill.operators.columns import named, side_by_side, union_labelled
-from civicmill.operators.gates import count_rows, count_where
+from civicmill.operators.columns import named, union_labelled
+from civicmill.operators.gates import count_where
 from civicmill.operators.ranking import highest_first, number_rows, top_rows
 
 
@@ -55,7 +55,7 @@ def most_inconsistent(resolution_by_agency_complaint: DataFrame, limit: int = 10
 def borough_resolution(resolution_by_borough_month: DataFrame) -> DataFrame:
     """All boroughs by their typical month's median duration. Every month with enough data weighs the same."""
 
-    def mean(column: str, places: int):
+    def mean(column: str, places: int) -> Column:
         return rounded_ratio(F.sum(hundredths(column)), F.count(column) * 100, places)
 
     means = (
@@ -66,9 +66,10 @@ def borough_resolution(resolution_by_borough_month: DataFrame) -> DataFrame:
     return number_rows(means, highest_first("avg_monthly_median_hours", "borough"))
 
 
-def repeat_rate(property_repeat_summary: DataFrame, property_profile: DataFrame) -> DataFrame:
+def repeat_rate(property_repeat_problems: DataFrame, property_profile: DataFrame) -> DataFrame:
     """One row: the share of properties that have a repeated problem."""
-    counts = side_by_side(count_rows(property_repeat_summary, "repeat_properties"), count_rows(property_profile, "properties"))
+    properties = property_profile.join(property_repeat_problems.groupBy("bbl").count(), "bbl", "left")
+    counts = count_where(properties, repeat_properties=F.isnotnull("count"), properties=F.lit(True))
     return counts.withColumn("repeat_pct", percentage("repeat_properties", "properties", places=1))
 
 

@@ -1,7 +1,8 @@
 """Which rows are usable, and why the others are set aside.
 
 A request is rejected only for its ID or its creation time, and a lot only for its key. Repeated
-IDs are settled before dates, so an ID is lost if its surviving copy has a bad creation time.
+IDs are settled before dates, so an ID is lost if its surviving copy has a bad creation time. The
+copy with the lowest fingerprint survives. That is arbitrary, but the same in every run.
 """
 
 from datetime import datetime
@@ -10,13 +11,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.cleaning.lifecycle import CREATION_FAULTS, RAW_STATUS, clean_lifecycle, conditions
+from civicmill.cleaning.lifecycle import CREATION_FAULTS, RAW_STATUS, clean_lifecycle, conditions, has_usable_creation
 from civicmill.cleaning.lots import clean_lots
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
 from civicmill.functions.labels import first_label
 from civicmill.functions.text import is_blank, row_fingerprint
 from civicmill.operators.balance import spread
-from civicmill.operators.duplicates import drop_repeated_keys, keep_one_copy, mark_repeated_keys, mark_surplus_copies
+from civicmill.operators.duplicates import (
+    Separated,
+    drop_repeated_keys,
+    keep_one_copy,
+    mark_repeated_keys,
+    separate_copies,
+)
 from civicmill.operators.gates import require_columns
 from civicmill.sources.schemas import REQUESTS
 
@@ -28,6 +35,14 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
+class ScreenedRequests(NamedTuple):
+    """The requests after both of their rules. The accepted ones have a cleaned lifecycle."""
+
+    accepted: DataFrame
+    rejected_ids: DataFrame
+    rejected_dates: DataFrame
+
+
 def split_by_reason(tagged: DataFrame) -> Screened:
     """Separate the rows without a ``quality_reason`` from those with one."""
     is_usable = F.isnull("quality_reason")
@@ -44,21 +59,10 @@ def creation_fault() -> Column:
     return first_label(conditions(CREATION_FAULTS))
 
 
-def tag_request_ids(requests: DataFrame) -> DataFrame:
-    """Every raw request with its ``request_id``, and a ``quality_reason`` for bad IDs and surplus copies.
-
-    The copy with the lowest fingerprint survives. That is arbitrary, but the same in every run.
-    """
-    identified = requests.withColumn("request_id", request_id())
-    marked = mark_surplus_copies(identified, "request_id", _fingerprint(requests), "_surplus")
-    reason = F.coalesce(id_fault(), F.when(F.col("_surplus"), "duplicate_request_id"))
-    return marked.withColumn("quality_reason", reason).drop("_surplus")
-
-
 def screen_request_ids(requests: DataFrame) -> Screened:
-    """Accept one raw row per valid request ID."""
-    accepted, rejected = split_by_reason(tag_request_ids(requests))
-    return Screened(spread(accepted, "request_id"), rejected)
+    """Accept one raw row per valid request ID. Both sides get the column ``request_id``."""
+    copies = _separate_ids(requests)
+    return Screened(copies.kept, copies.dropped)
 
 
 def screen_request_dates(requests: DataFrame, as_of: datetime) -> Screened:
@@ -68,10 +72,17 @@ def screen_request_dates(requests: DataFrame, as_of: datetime) -> Screened:
     return Screened(accepted, as_received(rejected, requests.columns))
 
 
+def screen_requests(requests: DataFrame, as_of: datetime) -> ScreenedRequests:
+    """Screen the IDs and then the dates. One scan finds the rejected rows of both rules."""
+    copies = _separate_ids(requests, watch=~has_usable_creation(as_of))
+    rejected_dates = screen_request_dates(copies.watched, as_of).rejected
+    return ScreenedRequests(_with_usable_creation(copies.kept, as_of), copies.dropped, rejected_dates)
+
+
 def as_received(rejected: DataFrame, columns: list[str]) -> DataFrame:
     """Undo lifecycle cleaning, so that rejected rows can be corrected and sent again as they came."""
-    restored = rejected.withColumns({source: F.col(copy) for source, copy in RAW_STATUS.items()})
-    return restored.selectExpr(*(f"`{name}`" for name in columns), "created_at_raw", "created_at", "quality_reason")
+    restored = (f"`{RAW_STATUS.get(name, name)}` AS `{name}`" for name in columns)
+    return rejected.selectExpr(*restored, "created_at_raw", "created_at", "quality_reason")
 
 
 def screen_lots(lots: DataFrame) -> Screened:
@@ -87,15 +98,30 @@ def screen_lots(lots: DataFrame) -> Screened:
 
 def usable_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     """The cleaned requests that pass both screens, for work that doesn't need the rejected ones."""
-    require_columns(requests, REQUESTS.required, "the requests")
-    identified = requests.withColumn("request_id", request_id())
-    survivors = keep_one_copy(identified, "request_id", _fingerprint(requests)).where(has_valid_id())
-    return clean_request_fields(clean_lifecycle(spread(survivors, "request_id"), as_of).where(creation_fault().isNull()))
+    survivors = keep_one_copy(_with_id(requests), "request_id", _fingerprint(requests)).where(has_valid_id())
+    return clean_request_fields(_with_usable_creation(survivors, as_of))
 
 
 def usable_lots(lots: DataFrame) -> DataFrame:
     """The cleaned lots that pass their screen, for work that doesn't need the rejected ones."""
-    return drop_repeated_keys(clean_lots(spread(lots)).where(F.isnotnull("bbl")), "bbl")
+    return drop_repeated_keys(clean_lots(spread(lots)), "bbl")
+
+
+def _separate_ids(requests: DataFrame, watch: Column | None = None) -> Separated:
+    keyed = _with_id(requests).withColumn("_valid_id", F.when(has_valid_id(), F.col("request_id")))
+    parts = separate_copies(keyed, "_valid_id", _fingerprint(requests), watch)
+    kept, dropped, watched = (part.drop("_valid_id") for part in parts)
+    reason = F.coalesce(id_fault(), F.lit("duplicate_request_id"))
+    return Separated(kept, dropped.withColumn("quality_reason", reason), watched)
+
+
+def _with_id(requests: DataFrame) -> DataFrame:
+    require_columns(requests, REQUESTS.required, "the requests")
+    return requests.withColumn("request_id", request_id())
+
+
+def _with_usable_creation(requests: DataFrame, as_of: datetime) -> DataFrame:
+    return clean_lifecycle(requests, as_of).where(creation_fault().isNull())
 
 
 def _fingerprint(requests: DataFrame) -> Column:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import first_label
-from civicmill.operators.columns import named, side_by_side, split_generated_code
+from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
 from civicmill.operators.joins import Lookup
-from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, screen_request_ids
+from civicmill.plans.screening import Screened, ScreenedRequests, screen_lots, screen_requests
 from civicmill.session import run_concurrently
 from civicmill.sources.schemas import LOTS, REQUESTS
 
-# What must hold before Silver is published, as pairs of expected and actual counts.
+# What must hold before Silver is published: the first count of each check is the sum of the others.
 PUBLISHING_CHECKS = {
-    "requests_conserved": ("raw_requests", "silver_rows + rejected_ids + rejected_dates"),
-    "lots_conserved": ("raw_lots", "lookup_rows + rejected_lots"),
+    "requests_conserved": ("raw_requests", "silver_rows", "rejected_ids", "rejected_dates"),
+    "lots_conserved": ("raw_lots", "lookup_rows", "rejected_lots"),
     "lot_keys_unique": ("lookup_rows", "lookup_keys"),
     "enrichment_keeps_rows": ("accepted_requests", "silver_rows"),
     "request_ids_unique": ("silver_rows", "silver_ids"),
@@ -38,19 +38,18 @@ class Silver:
 
     raw_requests: DataFrame
     raw_lots: DataFrame
-    ids: Screened
-    dates: Screened
+    screened: ScreenedRequests
     lots: Screened
     requests: DataFrame
 
-    def counts(self) -> DataFrame:
-        """One row with every count that ``PUBLISHING_CHECKS`` needs, and the ``matched_rows``."""
-        return side_by_side(
+    def counts(self) -> tuple[DataFrame, ...]:
+        """One-row frames with every count that ``PUBLISHING_CHECKS`` needs, and the ``matched_rows``."""
+        return (
             count_rows(self.raw_requests, "raw_requests"),
             count_rows(self.raw_lots, "raw_lots"),
-            count_rows(self.ids.rejected, "rejected_ids"),
-            count_rows(self.dates.rejected, "rejected_dates"),
-            count_rows(self.dates.accepted, "accepted_requests"),
+            count_rows(self.screened.rejected_ids, "rejected_ids"),
+            count_rows(self.screened.rejected_dates, "rejected_dates"),
+            count_rows(self.screened.accepted, "accepted_requests"),
             count_rows(self.lots.rejected, "rejected_lots"),
             self.lots.accepted.agg(*named(lookup_rows=F.count("*"), lookup_keys=F.count_distinct("bbl"))),
             self.requests.agg(
@@ -76,7 +75,7 @@ class Silver:
             .join(lot_copies, "bbl", "left")
             .agg(F.coalesce(joined_rows, F.lit(0)).alias("rows_with_raw_lots"))
         )
-        return compare_counts(side_by_side(self.counts(), raw_ids, raw_join), PUBLISHING_CHECKS | RAW_DATA_CHECKS)
+        return compare_counts([*self.counts(), raw_ids, raw_join], PUBLISHING_CHECKS | RAW_DATA_CHECKS)
 
 
 def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silver:
@@ -88,14 +87,14 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silve
         screened = screen_lots(lots)
         return screened, lot_lookup(screened.accepted)
 
-    sides = run_concurrently(requests.sparkSession, {"ids": lambda: screen_request_ids(requests), "lots": prepare_lots})
-    ids, (screened_lots, lookup) = sides["ids"], sides["lots"]
-    dates = screen_request_dates(ids.accepted, as_of)
-    cleaned = clean_request_fields(split_generated_code(dates.accepted))
+    screened_requests, (screened_lots, lookup) = run_concurrently(
+        requests.sparkSession, lambda: screen_requests(requests, as_of), prepare_lots
+    )
+    cleaned = clean_request_fields(split_generated_code(screened_requests.accepted))
     enriched = enrich(cleaned, lookup).withColumns(
         {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
     )
-    return Silver(requests, lots, ids, dates, screened_lots, enriched)
+    return Silver(requests, lots, screened_requests, screened_lots, enriched)
 
 
 def lot_lookup(usable_lots: DataFrame) -> Lookup:

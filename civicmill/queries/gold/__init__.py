@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.plans import demand, peers, properties, resolution
-from civicmill.queries.shared import problems_and_profiles, usable_lots, usable_requests
+from civicmill.queries.shared import problems_and_activity, usable_lots, usable_requests
 from civicmill.sources.scratch import store
 
 
@@ -34,24 +34,29 @@ def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_repeat_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problems that keep coming back: one type at one property, often and in several months."""
-    return properties.repeat_problems(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+    problems = properties.repeat_problems(usable_requests(spark, data_dir))
+    return properties.at_listed_lots(problems, usable_lots(spark, data_dir))
 
 
 def property_repeat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's repeated problems, its leading one, and their share of its requests."""
-    return properties.repeat_summary(*problems_and_profiles(spark, data_dir))
+    return properties.repeat_summary(*problems_and_activity(spark, data_dir))
 
 
 def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal activity for each group of similar properties."""
-    return peers.group_statistics(property_profile(spark, data_dir))
+    return peers.group_statistics(_activity(spark, data_dir))
 
 
 def property_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property against similar ones, flagged if its activity is unusually high."""
-    return peers.comparison(store(property_profile(spark, data_dir).select(*peers.PROFILE_COLUMNS), "profiles"))
+    return peers.comparison(store(_activity(spark, data_dir), "activity"))
 
 
 def property_type_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """How varied the needs of each property type are, per property and over the whole type."""
     return properties.type_variety(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+
+
+def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return properties.activity(usable_requests(spark, data_dir), usable_lots(spark, data_dir))

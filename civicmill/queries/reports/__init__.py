@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.plans import properties, reports
+from civicmill.plans import reports
 from civicmill.queries import gold
-from civicmill.queries.shared import problems_and_profiles
+from civicmill.queries.shared import problems_and_activity
 
 
 def report_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ def report_borough_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of properties that have a repeated problem."""
-    problems, profiles = problems_and_profiles(spark, data_dir)
-    return reports.repeat_rate(properties.repeat_summary(problems, profiles), profiles)
+    return reports.repeat_rate(*problems_and_activity(spark, data_dir))
 
 
 def report_top_repeat_properties(spark: SparkSession, data_dir: str) -> DataFrame:

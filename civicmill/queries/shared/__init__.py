@@ -22,21 +22,17 @@ def usable_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, computed rather than published."""
-    sides = run_concurrently(
-        spark,
-        {
-            "requests": lambda: usable_requests(spark, data_dir),
-            "lots": lambda: silver.lot_lookup(usable_lots(spark, data_dir)),
-        },
+    requests, lots = run_concurrently(
+        spark, lambda: usable_requests(spark, data_dir), lambda: silver.lot_lookup(usable_lots(spark, data_dir))
     )
-    return silver.enrich(**sides)
+    return silver.enrich(requests, lots)
 
 
-def problems_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The repeated problems and the property profiles, from one pass of cleaning."""
-    requests = store(usable_requests(spark, data_dir).select(*properties.REQUEST_COLUMNS), "requests")
-    lots = usable_lots(spark, data_dir)
-    return properties.repeat_problems(requests, lots), properties.profile(requests, lots)
+def problems_and_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The repeated problems of all lot keys and the activity of the properties, from one pass of cleaning."""
+    columns = ["bbl", "complaint_type", "borough", "created_at", "request_year", "request_month"]
+    requests = store(usable_requests(spark, data_dir).select(*columns), "requests")
+    return properties.repeat_problems(requests), properties.activity(requests, usable_lots(spark, data_dir))
 
 
 def output_folder(spark: SparkSession, path: str | None) -> OutputFolder:

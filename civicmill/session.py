@@ -4,13 +4,11 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows down building the cleaning rules.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run generates several hundred classes; evicting one discards what the JVM compiled for it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan again after every stage, and these plans are wide.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -44,14 +46,11 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that short stages don't leave cores idle.
 
-    Waits for all of them, then returns their results by name or raises the first failure.
+    Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        started = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in started.items()}
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]
