@@ -11,7 +11,7 @@ from civicmill.cleaning.vocabulary import CLOSED, STATUSES
 from civicmill.functions.labels import decode, first_label
 from civicmill.functions.numbers import whole_quotient
 from civicmill.functions.text import single_spaced, trimmed
-from civicmill.functions.times import SECONDS_PER_HOUR, instant, parse_time, utc_date
+from civicmill.functions.times import SECONDS_PER_HOUR, Moment, instant, parse_time, utc_date
 from civicmill.operators.columns import derive, evaluated_once, fill_absent, keep_raw
 from civicmill.operators.gates import require_columns
 
@@ -56,7 +56,7 @@ STATUS_FLAGS = ("closed_status_missing_closed_date", "non_closed_status_has_clos
 OPTIONAL_TIMES = {"due_date": "due_at", "resolution_action_updated_date": "resolution_action_updated_at"}
 
 
-def clean_lifecycle(requests: DataFrame, as_of: datetime) -> DataFrame:
+def clean_lifecycle(requests: DataFrame, as_of: Moment) -> DataFrame:
     """Add typed times, the standard status, hours to resolution, and flags and labels for faults.
 
     Times after ``as_of`` stay but are flagged; placeholders before 1900 become null. Due and
@@ -79,7 +79,7 @@ def standard_status(column: str) -> Column:
     return F.when(F.col(column) == CLOSED, CLOSED).otherwise(respelled)
 
 
-def has_usable_creation(as_of: datetime) -> Column:
+def has_usable_creation(as_of: Moment) -> Column:
     """Whether a raw request has none of the ``CREATION_FAULTS``. Never null."""
     created = parse_time(F.trim("created_date"))
     # Unlike Column.between, the SQL function evaluates its argument once.
@@ -92,7 +92,7 @@ def is_unresolved(final_statuses: Iterable[str] = (CLOSED,)) -> Column:
 
 
 @cache
-def _lifecycle_rules(as_of: datetime) -> Iterable[dict[str, Column]]:
+def _lifecycle_rules(as_of: Moment) -> Iterable[dict[str, Column]]:
     created, closed = F.col("_created"), F.col("_closed")
     parsed = {
         "created_at_raw": trimmed("created_date"),
@@ -124,7 +124,7 @@ def _lifecycle_rules(as_of: datetime) -> Iterable[dict[str, Column]]:
     return parsed, judged, related, labels
 
 
-def _judge_time(name: str, parsed: Column, as_of: datetime) -> dict[str, Column]:
+def _judge_time(name: str, parsed: Column, as_of: Moment) -> dict[str, Column]:
     missing = F.isnull(f"{name}_raw")
     too_early = parsed < instant(EARLIEST_REAL_TIME)
     return {

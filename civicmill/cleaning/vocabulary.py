@@ -11,7 +11,7 @@ ONLY_ZEROS = "0+"
 # What the source writes for a borough or board that the caller did not give.
 UNSPECIFIED = "UNSPECIFIED"
 
-# Borough names by the two-letter codes of the lot table.
+# Borough names by the two-letter codes of the lot table, in the order of their digits in a lot key.
 BOROUGH_BY_CODE = {"MN": "MANHATTAN", "BX": "BRONX", "BK": "BROOKLYN", "QN": "QUEENS", "SI": "STATEN ISLAND"}
 BOROUGHS = tuple(BOROUGH_BY_CODE.values())
 

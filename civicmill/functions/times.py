@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from civicmill.functions.text import matches
 
+# One time for all rows, or the name of a column that holds each row's own.
+Moment = datetime | str
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -35,9 +38,9 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: datetime) -> Column:
-    """The moment as a timestamp literal."""
-    return F.lit(as_utc(moment).isoformat()).cast("timestamp")
+def instant(moment: Moment) -> Column:
+    """The moment as a timestamp expression."""
+    return F.col(moment) if isinstance(moment, str) else F.lit(as_utc(moment).isoformat()).cast("timestamp")
 
 
 def period_number(time: Column | str, seconds: int) -> Column:

@@ -7,16 +7,18 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicmill.jobs.gold import publish_gold
 from civicmill.jobs.layout import SILVER, OutputFolder
 from civicmill.jobs.silver import publish_silver
+from civicmill.operators.gates import GateError
 from civicmill.plans.versions import apply_to_snapshot
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.csv_exports import CsvExports
 from civicmill.sources.schemas import LOTS, REQUESTS, Dataset
-from civicmill.sources.scratch import scratch_scope, store
+from civicmill.sources.scratch import scratch_scope, store_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +28,10 @@ def load_exports(exports: CsvExports, dataset: Dataset) -> DataFrame:
 
     The text is parsed once and kept as Parquet, because the jobs read their input several times.
     """
-    return store(exports.read_complete(dataset), dataset.name)
+    rows, measured = store_and_measure(exports.read_complete(dataset), dataset.name, rows=F.count("*"))
+    if measured["rows"] == 0:
+        raise GateError(f"No export of the {dataset.name} has both rows and the required columns.")
+    return rows
 
 
 def rebuild(

@@ -95,4 +95,4 @@ def _note_stale_lots(stored: DataFrame, changes: DataFrame, output: OutputFolder
 
 def _require_unique_ids(merged: DataFrame) -> None:
     counts = merged.agg(*named(merged_rows=F.count("*"), merged_ids=F.count_distinct("request_id")))
-    enforce_counts(counts, {"request_ids_unique": ("merged_rows", "merged_ids")})
+    enforce_counts([counts], {"request_ids_unique": ("merged_rows", "merged_ids")})

@@ -39,5 +39,6 @@ def segment_by_needs(
     if measured["rows"] == 0:
         return properties.drop("mix").withColumn("segment", F.lit(0))
     points = properties.withColumn("mix", array_to_vector("mix"))
-    model = KMeans(featuresCol="mix", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
-    return model.transform(points).drop("mix")
+    # The block solver fails when there are fewer different mixes than segments.
+    k_means = KMeans(featuresCol="mix", k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row")
+    return k_means.fit(points).transform(points).withColumnRenamed("prediction", "segment").drop("mix")

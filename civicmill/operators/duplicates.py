@@ -44,10 +44,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def keep_one_copy(rows: DataFrame, key: str, order: Column, words: int = BITMAP_WORDS) -> DataFrame:
-    """One row per key: the one with the lowest ``order``, which may be costly to compute."""
+    """One row per non-null key: the one with the lowest ``order``, which may be costly to compute."""
     bitmap, hits = F.broadcast(_repeat_bitmap(rows, key, words)), _hits_bitmap(key, words)
     single = spread(rows, key).join(bitmap, hits, "left_anti")
-    return single.unionByName(first_per_key(rows.join(bitmap, hits, "left_semi"), [key], [order]))
+    survivors = first_per_key(rows.join(bitmap, hits, "left_semi"), [key], [order])
+    return single.unionByName(survivors).where(F.isnotnull(key))
 
 
 def separate_copies(
@@ -60,8 +61,8 @@ def separate_copies(
 ) -> Separated:
     """Keep the same row per key as ``keep_one_copy``, and also return the rows that are dropped.
 
-    Rows without a key are dropped too. ``watched`` are the kept rows that meet ``watch``, a rare
-    condition. They and the dropped rows are set aside in one scan, and are cheap to use afterwards.
+    ``watched`` are the kept rows that meet ``watch``, a rare condition. They and the dropped rows
+    are set aside in one scan, and are cheap to use afterwards.
     """
     bitmap, measured = store_and_measure(_repeat_bitmap(rows, key, words), "repeats", copies=F.max("_copies"))
 

@@ -27,6 +27,15 @@ def top_rows(frame: DataFrame, limit: int, order: Sequence[Column]) -> DataFrame
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def top_rows_per_group(frame: DataFrame, limit: int, order: Sequence[Column], within: Sequence[str]) -> DataFrame:
+    """Each group's first ``limit`` rows, numbered by ``place``.
+
+    For a limit of up to a thousand, Spark discards the other rows before the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return frame.select(place.alias("place"), "*").where(F.col("place") <= limit)
+
+
 def number_rows(
     frame: DataFrame, order: Sequence[Column], within: Sequence[str] = (), max_rows: int = MAX_WINDOW_ROWS
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.functions.labels import first_label
-from civicmill.functions.numbers import percentage
-from civicmill.functions.times import month_number
+from civicmill.functions.numbers import percentage, rounded_ratio
+from civicmill.functions.times import month_number, utc_date
 from civicmill.operators.columns import named
 from civicmill.operators.ranking import highest_first
 
@@ -57,6 +57,30 @@ def trend_by_zip(requests: DataFrame) -> DataFrame:
     )
 
 
+def surges(requests: DataFrame, baseline_days: int = 28, min_requests: int = 10, min_ratio: int = 3) -> DataFrame:
+    """The days on which a borough had many times its usual requests of one type, as after a storm.
+
+    Usual is the mean of the preceding ``baseline_days``, quiet ones included. A type that hasn't
+    been reported in the borough for that long yet has no baseline, and so no surge.
+    """
+    days = requests.groupBy("borough", "complaint_type", utc_date("created_at").alias("request_date")).count()
+    day, today = F.unix_date("request_date"), F.col("count")
+    calendar = Window.partitionBy("borough", "complaint_type").orderBy(day)
+    with_history = days.withColumns(
+        {
+            "_earlier": F.coalesce(F.sum(today).over(calendar.rangeBetween(-baseline_days, -1)), F.lit(0)),
+            "_has_baseline": day - F.min(day).over(calendar) >= baseline_days,
+        }
+    )
+    stands_out = (today >= min_requests) & (today * baseline_days >= F.col("_earlier") * min_ratio)
+    return with_history.where(F.col("_has_baseline") & stands_out).select(
+        "borough",
+        "complaint_type",
+        "request_date",
+        *named(requests=today, usual_requests=rounded_ratio("_earlier", F.lit(baseline_days))),
+    )
+
+
 def affected_properties(requests: DataFrame) -> DataFrame:
     """Requests and an estimate of the different lot keys per board, borough and city, yearly and overall.
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.cleaning.lifecycle import (
@@ -16,15 +16,17 @@ from civicmill.cleaning.lifecycle import (
     conditions,
 )
 from civicmill.cleaning.lots import clean_lots
-from civicmill.cleaning.request_fields import INVALID_STATUSES, clean_request_fields
-from civicmill.cleaning.vocabulary import STATUSES
+from civicmill.cleaning.request_fields import INVALID_STATUSES, RAW_FIELDS, clean_request_fields
+from civicmill.cleaning.vocabulary import BOROUGHS, STATUSES
 from civicmill.functions.labels import all_labels, any_of, first_label
 from civicmill.functions.numbers import percentage
 from civicmill.functions.text import is_placeholder
+from civicmill.functions.times import utc_date
 from civicmill.operators.balance import spread
-from civicmill.operators.columns import union_all, union_labelled
+from civicmill.operators.columns import named, union_all, union_labelled
 from civicmill.operators.gates import count_where
 from civicmill.operators.profiling import count_by, count_values, measure_columns
+from civicmill.operators.ranking import highest_first, top_rows_per_group
 from civicmill.plans.screening import screen_request_ids
 from civicmill.plans.silver import match_detail
 
@@ -134,6 +136,56 @@ def cleaning_impact(requests: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_examples(requests: DataFrame, limit: int = 5) -> DataFrame:
+    """Per request field, the commonest raw values that cleaning changes, with what they become."""
+
+    def change(field: str) -> Column:
+        raw, clean = F.col(f"{field}_raw"), F.col(field)
+        example = F.struct(*named(column_name=F.lit(field), raw_value=raw, clean_value=clean))
+        return F.when(~raw.eqNullSafe(clean), example)
+
+    changes = F.array(*(change(raw.removesuffix("_raw")) for raw in RAW_FIELDS.values()))
+    changed = clean_request_fields(spread(requests)).select(F.inline(changes)).where(F.isnotnull("column_name"))
+    counts = count_by(changed, "column_name", "raw_value", "clean_value")
+    examples = top_rows_per_group(counts, limit, highest_first("records", "raw_value"), within=["column_name"])
+    return examples.select("column_name", "place", "raw_value", "clean_value", "records")
+
+
+def closing_states(requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Raw requests per standard status and state of their closing date.
+
+    A date reversed within one day usually means a closing time cut to midnight, not a wrong day.
+    """
+    is_reversed = F.col("closed_before_created")
+    states = {
+        "missing": F.col("closed_at_missing"),
+        "unreadable": F.col("closed_at_parse_failed"),
+        "placeholder": F.col("closed_at_before_1900"),
+        "future": F.col("closed_at_is_future"),
+        "creation_unknown": F.isnull("created_at"),
+        "reversed_same_day": is_reversed & (utc_date("closed_at") == utc_date("created_at")),
+        "reversed_earlier_day": is_reversed,
+        "at_creation": F.col("closed_at") == F.col("created_at"),
+    }
+    state = first_label(states, otherwise="after_creation").alias("closing_state")
+    return count_by(clean_lifecycle(spread(requests), as_of), "status", state)
+
+
+def borough_conflicts(requests: DataFrame) -> DataFrame:
+    """Usable requests whose valid borough is not the one that their board or their lot key implies."""
+    implied = {
+        "community_board": F.substr("community_board", F.lit(4)),
+        "bbl": F.get(F.lit(list(BOROUGHS)), F.left("bbl", F.lit(1)).cast("int") - 1),
+    }
+    counts = count_by(requests, "borough", *named(**implied))
+    return (
+        counts.unpivot(["borough", "records"], list(implied), "evidence", "implied_borough")
+        .where(F.col("borough").isin(*BOROUGHS) & (F.col("borough") != F.col("implied_borough")))
+        .groupBy("evidence", "borough", "implied_borough")
+        .agg(F.sum("records").alias("requests"))
+    )
+
+
 def quarantine_reasons(quarantines: Mapping[str, DataFrame]) -> DataFrame:
     """Rejected rows per quarantine and reason."""
     return union_labelled("quarantine", {name: count_by(rows, "quality_reason") for name, rows in quarantines.items()})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civicmill.cleaning.lifecycle import is_unresolved
 from civicmill.functions.numbers import WIDE_INTEGER, hundredths, percentage, rounded_ratio
-from civicmill.functions.times import SECONDS_PER_HOUR, instant, period_number, utc_date
+from civicmill.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, period_number, utc_date
 from civicmill.operators.columns import named
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 
@@ -29,7 +29,7 @@ def duration_statistics(
         *named(
             total_requests=F.count("*"),
             closed_with_valid_time=F.count(duration),
-            num_unresolved=F.count_if(is_unresolved()),
+            num_unresolved=F.count_if(is_unresolved(thresholds.final_statuses)),
             quantiles=F.percentile_approx(duration, [0.5, 0.9], QUANTILE_ACCURACY),
             total=F.sum(duration),
             squares=F.sum((duration * duration).cast(WIDE_INTEGER)),
@@ -86,6 +86,29 @@ def due_date_compliance(requests: DataFrame, as_of: datetime) -> DataFrame:
     return counts.where(F.col("with_due_date") > 0).withColumn("on_time_pct", on_time_pct)
 
 
+def resolved_within(requests: DataFrame, as_of: datetime, target_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per agency, complaint type and target, the share of requests that were resolved in time.
+
+    Statistics of durations see only closed requests, which flatters whoever leaves the hard ones
+    open. Here an unresolved request counts as a miss, and one younger than the target not at all.
+    """
+    created, closed = F.unix_seconds("created_at"), F.unix_seconds(_trusted_closing())
+
+    def outcome(days: int) -> Column:
+        deadline = created + days * SECONDS_PER_DAY
+        is_due = (closed.isNotNull() | is_unresolved()) & (deadline <= F.unix_seconds(instant(as_of)))
+        counts = named(requests_due=F.count_if(is_due), resolved_in_time=F.count_if(is_due & (closed <= deadline)))
+        return F.struct(F.lit(days).alias("target_days"), *counts)
+
+    return (
+        requests.groupBy("agency", "complaint_type")
+        .agg(F.array(*map(outcome, target_days)).alias("_outcomes"))
+        .select("agency", "complaint_type", F.inline("_outcomes"))
+        .where(F.col("requests_due") > 0)
+        .withColumn("in_time_pct", percentage("resolved_in_time", "requests_due"))
+    )
+
+
 def backlog(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Per agency and month up to ``as_of``, the requests opened, resolved and still open.
 

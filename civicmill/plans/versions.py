@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from civicmill.cleaning.lifecycle import clean_lifecycle, standard_status
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
+from civicmill.functions.times import Moment
+from civicmill.operators.changes import changed_rows
 from civicmill.operators.columns import split_generated_code
 from civicmill.operators.duplicates import first_per_key
 from civicmill.operators.gates import require_columns
 from civicmill.operators.joins import Lookup
 from civicmill.operators.runs import collapse_runs
-from civicmill.plans.screening import Screened, as_received, creation_fault, id_fault, split_by_reason
+from civicmill.plans.screening import Screened, as_received, creation_fault, id_fault, split_by_reason, usable_requests
 from civicmill.sources.schemas import REQUESTS
 from civicmill.sources.scratch import store
 
 VERSION_ORDER = ("published_at", "update_id")
 
+# The cleaned values whose change can move a published figure.
+COMPARED_COLUMNS = (
+    "created_at", "closed_at", "status", "resolution_hours", "complaint_type", "agency", "borough", "community_board",
+    "incident_zip", "bbl",
+)
 
-def screen_versions(versions: DataFrame, as_of: datetime) -> Screened:
+
+def screen_versions(versions: DataFrame, as_of: Moment) -> Screened:
     """Clean the versions with a usable ID and creation time, and reject the others.
 
     Several versions of one request are not duplicates. Works on a stream as well as on a table.
@@ -62,6 +70,15 @@ def apply_to_snapshot(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
     return unchanged.unionByName(latest, allowMissingColumns=True).drop("request_id")
 
 
+def effect_on_snapshot(
+    snapshot: DataFrame, snapshot_as_of: datetime, versions: DataFrame, as_of: datetime
+) -> DataFrame:
+    """The usable requests that applying the versions adds, removes or changes, and in which columns."""
+    before = usable_requests(snapshot, snapshot_as_of)
+    after = usable_requests(apply_to_snapshot(snapshot, versions), as_of)
+    return changed_rows(before, after, "request_id", COMPARED_COLUMNS)
+
+
 def status_history(versions: DataFrame) -> DataFrame:
     """The periods that each request spent in each status, by the times of publication."""
     observed = versions.where(has_valid_id()).select(

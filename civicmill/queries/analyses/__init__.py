@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.learning import repeat_risk, resolution_time, segments
-from civicmill.plans import categories, demand, hotspots, incidents, properties, resolution
+from civicmill.plans import addresses, categories, demand, hotspots, incidents, properties, resolution
 from civicmill.queries.shared import usable_lots, usable_requests
 from civicmill.settings import SNAPSHOT_AS_OF
 
@@ -16,6 +16,11 @@ def due_date_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.due_date_compliance(usable_requests(spark, data_dir), SNAPSHOT_AS_OF)
 
 
+def resolution_within_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each agency's requests of each type that were resolved within 1, 7 and 30 days."""
+    return resolution.resolved_within(usable_requests(spark, data_dir), SNAPSHOT_AS_OF)
+
+
 def backlog_by_agency_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's requests opened, resolved and still open at the end of every month."""
     return resolution.backlog(usable_requests(spark, data_dir), SNAPSHOT_AS_OF)
@@ -31,6 +36,11 @@ def demand_trend_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.trend_by_zip(usable_requests(spark, data_dir))
 
 
+def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a complaint type in a borough ran far above its preceding four weeks."""
+    return demand.surges(usable_requests(spark, data_dir))
+
+
 def approx_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and the estimated number of affected properties per board, borough and city."""
     return demand.affected_properties(usable_requests(spark, data_dir))
@@ -56,6 +66,11 @@ def merge_equivalent_categories(spark: SparkSession, data_dir: str) -> DataFrame
     return categories.propose_merges(usable_requests(spark, data_dir))
 
 
+def suggest_missing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For requests without a usable lot key, the one lot that has their address."""
+    return addresses.suggest_missing_lots(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+
+
 def predict_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted duration of each recent request, beside the actual one if it has one."""
     return resolution_time.predict_from_year(usable_requests(spark, data_dir), HOLDOUT_YEAR)

@@ -11,8 +11,8 @@ from civicmill.jobs.layout import CURRENT_REQUESTS, DAILY_DEMAND
 from civicmill.operators.columns import union_all
 from civicmill.plans import versions
 from civicmill.queries.shared import output_folder, usable_requests
-from civicmill.settings import FEED_AS_OF
-from civicmill.sources.raw import feed_path, read_lots, read_updates
+from civicmill.settings import FEED_AS_OF, SNAPSHOT_AS_OF
+from civicmill.sources.raw import feed_path, read_lots, read_requests, read_updates
 from civicmill.streaming import daily_demand, latest, repeat_alerts, validation
 from civicmill.streaming.feed import read_feed
 
@@ -22,6 +22,12 @@ def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.status_history(read_updates(spark, data_dir))
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the monthly refresh will do to Silver: the requests that it adds, removes and changes."""
+    snapshot = read_requests(spark, data_dir)
+    return versions.effect_on_snapshot(snapshot, SNAPSHOT_AS_OF, read_updates(spark, data_dir), FEED_AS_OF)
+
+
 def stream_validate_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every version once: cleaned and enriched if it was accepted, else with the reason why not."""
     folder = output_folder(spark, output)

@@ -66,6 +66,11 @@ def profile_cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_impact(read_requests(spark, data_dir))
 
 
+def profile_cleaning_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before and after: the five commonest changes that cleaning makes to each request field."""
+    return quality.cleaning_examples(read_requests(spark, data_dir))
+
+
 def profile_drilldown(spark: SparkSession, data_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
     """The raw requests behind a suspicious value or a failed rule, or else those with the given IDs."""
     requests = read_requests(spark, data_dir).select(

@@ -53,6 +53,13 @@ def publish_gold(spark: SparkSession, data_dir: str, output: str | None = None)
     return row_counts({name: tables[name] for name in (SILVER, *GOLD_TABLES)})
 
 
+def check_gold_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish everything, then check that the Gold tables account for all of Silver's requests."""
+    folder = output_folder(spark, output)
+    _with_gold(spark, data_dir, folder)
+    return gold.check_totals(folder.table(SILVER), folder)
+
+
 def answer_five_questions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish everything, then give the headline ranking for each of the five questions."""
     folder = output_folder(spark, output)

@@ -8,7 +8,7 @@ from civicmill.operators.gates import enforce
 from civicmill.plans import quality
 from civicmill.plans.screening import screen_lots, screen_request_ids, screen_requests
 from civicmill.plans.silver import build_silver
-from civicmill.queries.shared import silver_requests
+from civicmill.queries.shared import silver_requests, usable_requests
 from civicmill.settings import SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests
 
@@ -80,3 +80,13 @@ def summary_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Silver requests found their lot, and why the others didn't."""
     return quality.match_coverage(silver_requests(spark, data_dir))
+
+
+def summary_closing_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw requests by standard status and by the state of their closing date."""
+    return quality.closing_states(read_requests(spark, data_dir), SNAPSHOT_AS_OF)
+
+
+def summary_borough_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a request names another borough than its board or its lot key implies."""
+    return quality.borough_conflicts(usable_requests(spark, data_dir))

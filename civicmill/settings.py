@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+from civicmill.cleaning.vocabulary import CLOSED
+
 # A time after the as-of time counts as "in the future". It is an argument, never the clock, so
 # that a rerun gives the same tables. These defaults belong to the October 2026 snapshot and to
 # the feed of versions that followed it.
@@ -17,6 +19,9 @@ class Thresholds:
     min_durations: int = 30
     """Durations that a group needs before its resolution statistics are trusted."""
 
+    final_statuses: tuple[str, ...] = (CLOSED,)
+    """Statuses that don't count as unresolved."""
+
     repeat_min_requests: int = 3
     """Requests of one type at one property that make a repeated problem..."""
 

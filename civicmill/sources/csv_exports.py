@@ -5,10 +5,13 @@ physical line, which keeps large files splittable: a quoted line break gives two
 lines are kept, padded with nulls or cut to the header's length. The files are never changed.
 """
 
+import csv
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
+import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -21,7 +24,7 @@ from civicmill.operators.gates import FAILURES_IN_MESSAGE, GateError, enforce
 from civicmill.operators.joins import Lookup, total_bytes
 from civicmill.session import temporary_settings
 from civicmill.sources.files import Location
-from civicmill.sources.schemas import Dataset
+from civicmill.sources.schemas import IRREGULAR_TITLES, Dataset
 from civicmill.sources.scratch import store_and_measure
 
 log = logging.getLogger(__name__)
@@ -40,14 +43,14 @@ _ONE_FILE_PER_TASK = {
 class CsvExports:
     """The CSV exports at a path. Opening them reads the head of each file and nothing more."""
 
-    def __init__(self, spark: SparkSession, path: str, header_names: Mapping[str, str] | None = None):
-        """``header_names`` translates headers that spell a column's name differently."""
+    def __init__(self, spark: SparkSession, path: str, titled_headers: bool = False):
+        """Names must match exactly, unless ``titled_headers`` says that they read like ``Created Date``."""
         if not path or not path.strip():
             raise ValueError("The path of the CSV exports is empty.")
         self._spark = spark
         self._path = path
         with temporary_settings(spark, _ONE_FILE_PER_TASK):
-            headers = self._scan_headers(header_names)
+            headers = self._scan_headers(titled_headers)
             self._headers, measured = store_and_measure(
                 headers, "headers", files=F.count("*"), width=F.max(F.size("header")), size=total_bytes(headers)
             )
@@ -118,15 +121,10 @@ class CsvExports:
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 
-    def _scan_headers(self, header_names: Mapping[str, str] | None) -> DataFrame:
+    def _scan_headers(self, titled: bool) -> DataFrame:
         """Per file, its path, its export's name and the fields of its first non-blank line."""
 
-        def first_line(batches):
-            import csv
-            from itertools import islice
-
-            import pyarrow
-
+        def first_line(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
             # Taking a second batch ends a small file's input, which lets Spark reuse the worker.
             for batch in list(islice(batches, 2))[:1]:
                 names = next(csv.reader([batch["value"][0].as_py()]))
@@ -138,9 +136,8 @@ class CsvExports:
         files = self._reader().format("binaryFile").load(self._path).select(file)
 
         header = F.coalesce("header", F.array())
-        if header_names:
-            header = F.transform(header, lambda name: F.coalesce(decode(name, header_names), name))
-        return files.join(first_lines, "_file", "left").select("_file", *named(file_name=self._export_name(), header=header))
+        columns = named(file_name=self._export_name(), header=F.transform(header, _untitled) if titled else header)
+        return files.join(first_lines, "_file", "left").select("_file", *columns)
 
     def _export_name(self) -> Column:
         """The first step of a file's path below the folder, or else the file's own name."""
@@ -175,6 +172,12 @@ class CsvExports:
             log.warning("Refused %d exports at %s in all; the header checks list them.", refused.count(), self._path)
 
 
+def _untitled(title: Column) -> Column:
+    """The column that a title stands for: its words in lower case, without any remark in brackets."""
+    words = F.lower(F.trim(F.regexp_replace(title, r"\(.*\)", "")))
+    return F.coalesce(decode(words, IRREGULAR_TITLES), F.translate(words, " ", "_"))
+
+
 def _names(names: Sequence[str]) -> Column:
     return F.lit(list(names))
 

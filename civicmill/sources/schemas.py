@@ -49,6 +49,9 @@ LOTS = Dataset(
     ),
 )
 
+# The one column whose title in a downloaded file is not simply its name in words.
+IRREGULAR_TITLES = {"location": "location_point"}
+
 # A version of a request is the whole record as it then stood, with its number and publication time.
 FEED_SCHEMA = StructType(
     [StructField("update_id", LongType()), StructField("published_at", TimestampType()), *REQUESTS.schema]

@@ -3,4 +3,7 @@
 Versions may come late, twice and in any order, and none may be dropped for it, so there are no
 watermarks. Each job's writes give the same tables when a micro-batch is replayed, so it can be
 stopped at any point and resumed from its checkpoint.
+
+A job that keeps running should pass ``"published_at"`` as its as-of time. That judges each version
+at the time of its publication, whereas a fixed time would soon put every new request in the future.
 """

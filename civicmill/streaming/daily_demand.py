@@ -1,12 +1,10 @@
 """Live counts of requests per creation day, borough and complaint type."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicmill.functions.times import utc_date
+from civicmill.functions.times import Moment, utc_date
 from civicmill.jobs.layout import DAILY_DEMAND, OutputFolder
 from civicmill.plans.versions import screen_versions
 from civicmill.sources.scratch import store
@@ -15,7 +13,7 @@ from civicmill.streaming.feed import start_job
 GROUP = ("request_date", "borough", "complaint_type")
 
 
-def start(feed: DataFrame, output: OutputFolder, as_of: datetime, interval: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None) -> StreamingQuery:
     """Count each request once in every group that one of its usable versions falls into.
 
     The state holds the running totals. A micro-batch upserts the new totals of the groups that it

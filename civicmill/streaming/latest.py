@@ -1,10 +1,9 @@
 """A table of every request's current state."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civicmill.functions.times import Moment
 from civicmill.jobs.layout import CURRENT_REQUESTS, OutputFolder
 from civicmill.plans.versions import latest_versions, newer_than_stored, screen_versions
 from civicmill.sources.scratch import store
@@ -16,7 +15,7 @@ COLUMNS = (
 )
 
 
-def start(feed: DataFrame, output: OutputFolder, as_of: datetime, interval: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None) -> StreamingQuery:
     """Upsert each request's latest usable version.
 
     The table is the only state: a version is merged if it is newer than the stored one, so late

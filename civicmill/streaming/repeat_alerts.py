@@ -1,12 +1,10 @@
 """Alerts for problems that arriving requests turn into repeated ones."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicmill.functions.times import month_number
+from civicmill.functions.times import Moment, month_number
 from civicmill.jobs.layout import OutputFolder
 from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
@@ -27,7 +25,7 @@ def start(
     history: DataFrame,
     lots: DataFrame,
     output: OutputFolder,
-    as_of: datetime,
+    as_of: Moment,
     interval: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> StreamingQuery:

@@ -1,10 +1,9 @@
 """Sending each version to an accepted table or a quarantine, exactly once."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civicmill.functions.times import Moment
 from civicmill.jobs.layout import OutputFolder
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.silver import enrich, lot_lookup
@@ -16,7 +15,7 @@ ACCEPTED = "accepted_versions"
 REJECTED = "rejected_versions"
 
 
-def start(feed: DataFrame, lots: DataFrame, output: OutputFolder, as_of: datetime, interval: str | None = None) -> StreamingQuery:
+def start(feed: DataFrame, lots: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None) -> StreamingQuery:
     """Clean, validate and enrich versions as they arrive.
 
     The state remembers every ``update_id``, which drops resent copies however late they come. Each
