@@ -51,7 +51,13 @@ def land_use_name(code: str) -> Column:
 def unit_band(residential_units: str) -> Column:
     """The size class of a property by its number of homes."""
     units = F.col(residential_units)
-    bands = {"unknown": units.isNull(), "0 (non-res)": units == 0, "1-2": units <= 2, "3-10": units <= 10, "11-50": units <= 50}
+    bands = {
+        "unknown": units.isNull(),
+        "0 (non-res)": units == 0,
+        "1-2": units <= 2,
+        "3-10": units <= 10,
+        "11-50": units <= 50,
+    }
     return first_label(bands, otherwise="51+")
 
 

@@ -33,7 +33,7 @@ def publish_gold(
     try:
         requests = silver.read()
     except AnalysisException as error:
-        raise GateError(f"There is no Silver table with rows at {silver.path}.") from error
+        raise GateError(f"There is no Silver table at {silver.path}.") from error
     _require_rows({silver.path: requests})
     with scratch_scope(output.spark):
         tables = build_gold(requests, thresholds, sample_percent)

@@ -57,7 +57,9 @@ def upsert_silver(versions: DataFrame, lots: DataFrame, output: OutputFolder, as
     return silver.read(stored.schema)
 
 
-def refresh_profiles(silver: OutputFolder, gold: OutputFolder, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def refresh_profiles(
+    silver: OutputFolder, gold: OutputFolder, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Recompute the profiles of the lots that merges have touched, and return the table as read back.
 
     A lot gains a profile with its first request and loses it with its last. Other profiles are

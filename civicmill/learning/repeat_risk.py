@@ -19,7 +19,9 @@ YEARLY_FADE = 0.8
 REGULARISATION = 1e-3
 
 
-def score_year(requests: DataFrame, lots: DataFrame, year: int, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def score_year(
+    requests: DataFrame, lots: DataFrame, year: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """Per property with ``earlier_requests`` before the year: its ``risk``, and whether a problem ``repeated``.
 
     A logistic regression learns to predict the year before from the years before that, and is then

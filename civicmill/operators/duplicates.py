@@ -6,9 +6,10 @@ the bitmap are compared and shuffled. A false hit costs no more than a compariso
 exact however full the bitmap gets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import pyarrow
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,6 +84,22 @@ def separate_copies(
     return Separated(single.unionByName(survivors), dropped, watched)
 
 
+def drop_resent_rows(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stream, however late its copies come.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row would
+    meet in one task. They are thinned to one per Arrow batch first.
+    """
+
+    def thin(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            numbered = pyarrow.table(batch.select(keys)).append_column("row", pyarrow.array(range(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def drop_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows with a key that no other row has."""
     values = [F.expr(f"first(`{name}`) AS `{name}`") for name in rows.columns if name != key]

@@ -20,7 +20,8 @@ def measure_columns(frame: DataFrame, columns: Sequence[str], **measures: Measur
     """
 
     def row(column: str) -> Column:
-        return F.struct(*named(column_name=F.lit(column), **{name: measure(column) for name, measure in measures.items()}))
+        values = {name: measure(column) for name, measure in measures.items()}
+        return F.struct(*named(column_name=F.lit(column), **values))
 
     groups = (columns[start : start + COLUMNS_PER_SCAN] for start in range(0, len(columns), COLUMNS_PER_SCAN))
     return union_all(frame.agg(F.array(*map(row, group)).alias("_rows")) for group in groups).select(F.inline("_rows"))

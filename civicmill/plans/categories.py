@@ -44,15 +44,16 @@ def propose_merges(requests: DataFrame) -> DataFrame:
     older fell out of use before the newest came in; the newest names them. Types that merely share
     words, and codes in use side by side, stay apart.
     """
+    agency_use = ["agency", "agency_name", "_month"]
     counts = (
         requests.withColumn("_month", month_number())
-        .groupingSets([["complaint_type"], ["agency", "agency_name", "_month"]], "complaint_type", "agency", "agency_name", "_month")
+        .groupingSets([["complaint_type"], agency_use], "complaint_type", *agency_use)
         .agg(F.count("*").alias("requests"))
     )
     counts = store(counts, "categories")
     proposals = {
-        "complaint_type": _spelling_variants(counts.select(F.col("complaint_type").alias("value"), "requests").dropna()),
-        "agency": _renamed_agencies(counts.withColumnRenamed("agency", "value").where(F.isnotnull("value"))),
+        column: propose(counts.withColumnRenamed(column, "value").where(F.isnotnull("value")))
+        for column, propose in {"complaint_type": _spelling_variants, "agency": _renamed_agencies}.items()
     }
     is_merged = F.col("value") != F.col("canonical_value")
     reasons = {"renamed": is_merged & (F.col("column_name") == "agency"), "spelling": is_merged}

@@ -93,10 +93,11 @@ def affected_properties(requests: DataFrame) -> DataFrame:
     )
     areas = (["borough", "community_board"], ["borough"], [])
     levels = [area + period for area in areas for period in (["request_year"], [])]
-    area_level = first_label({"board": F.grouping("community_board") == 0, "borough": F.grouping("borough") == 0}, "city")
+    is_grouped_by = {"board": F.grouping("community_board") == 0, "borough": F.grouping("borough") == 0}
     measures = named(
-        area_level=area_level,
+        area_level=first_label(is_grouped_by, otherwise="city"),
         total_requests=F.sum("requests"),
         approx_properties=F.hll_sketch_estimate(F.hll_union_agg("sketch")),
     )
-    return sketches.groupingSets(levels, *keys).agg(*measures).select("area_level", *keys, "total_requests", "approx_properties")
+    rolled_up = sketches.groupingSets(levels, *keys).agg(*measures)
+    return rolled_up.select("area_level", *keys, "total_requests", "approx_properties")

@@ -39,9 +39,10 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: int = CELLS_PER_DEGRE
 
 def _dense_cells(requests: DataFrame, cells_per_degree: int) -> DataFrame:
     def cell(degrees: str, limit: int) -> Column:
-        # The source writes 0 for an unknown coordinate.
         value = F.col(degrees)
-        return evaluated_once(F.when((value != 0) & (F.abs(value) <= limit), F.floor(value * cells_per_degree).cast("int")))
+        # The source writes 0 for an unknown coordinate.
+        is_known = (value != 0) & (F.abs(value) <= limit)
+        return evaluated_once(F.when(is_known, F.floor(value * cells_per_degree).cast("int")))
 
     counts = (
         requests.select(*named(north=parse_decimal("latitude"), east=parse_decimal("longitude")))

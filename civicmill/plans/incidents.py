@@ -42,7 +42,9 @@ def link_reports(requests: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     )
     sizes = Lookup.of(linked.where(F.isnotnull("incident_id")).groupBy("incident_id").count(), "incident_id")
     return sizes.join(linked, spread_by="request_id").select(
-        "request_id", *named(incident_id=F.coalesce("incident_id", "request_id"), incident_reports=F.coalesce("count", F.lit(1)))
+        "request_id",
+        F.coalesce("incident_id", "request_id").alias("incident_id"),
+        F.coalesce("count", F.lit(1)).alias("incident_reports"),
     )
 
 

@@ -51,8 +51,11 @@ def _with_peer_keys(profiles: DataFrame) -> DataFrame:
 def _histogram(properties: DataFrame) -> DataFrame:
     """One row per peer group and number of requests, with that number's percentile."""
     group = Window.partitionBy(*PEER_KEYS)
-    counts = properties.groupBy(*PEER_KEYS, "total_requests").count().withColumns(
-        {"peer_properties": F.sum("count").over(group), "_up_to_here": F.sum("count").over(group.orderBy("total_requests"))}
+    counts = (
+        properties.groupBy(*PEER_KEYS, "total_requests")
+        .count()
+        .withColumn("_up_to_here", F.sum("count").over(group.orderBy("total_requests")))
+        .withColumn("peer_properties", F.sum("count").over(group))
     )
     size, up_to_here = F.col("peer_properties"), F.col("_up_to_here")
 

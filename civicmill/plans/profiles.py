@@ -297,7 +297,8 @@ def _format_class(column: str, patterns: Mapping[str, str], otherwise: str) -> C
 
 
 def _zip_class(column: str) -> Column:
-    return _format_class(column, {"five_digit": vocabulary.ZIP_CODE, "zip_plus_four": vocabulary.ZIP_PLUS_FOUR}, "unexpected")
+    formats = {"five_digit": vocabulary.ZIP_CODE, "zip_plus_four": vocabulary.ZIP_PLUS_FOUR}
+    return _format_class(column, formats, "unexpected")
 
 
 def _within_limit(list_name: str, limits: Mapping[str, int | None]) -> Column:

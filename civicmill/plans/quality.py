@@ -193,5 +193,6 @@ def quarantine_reasons(quarantines: Mapping[str, DataFrame]) -> DataFrame:
 
 def match_coverage(silver: DataFrame) -> DataFrame:
     """How many Silver requests found their lot, and why the others didn't: at most four rows."""
-    counts = silver.groupBy(match_detail().alias("match_detail"), "lot_match_status").agg(F.count("*").alias("requests"))
+    detail = match_detail().alias("match_detail")
+    counts = silver.groupBy(detail, "lot_match_status").agg(F.count("*").alias("requests"))
     return counts.withColumn("share_pct", percentage("requests", F.sum("requests").over(Window.partitionBy())))

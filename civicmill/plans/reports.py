@@ -100,7 +100,8 @@ def busiest_properties(property_profile: DataFrame, limit: int = 10) -> DataFram
 
 def outlier_rate(property_peer_comparison: DataFrame) -> DataFrame:
     """One row: the share of properties that stand out among their peers."""
-    counts = count_where(property_peer_comparison, flagged_properties=F.col("is_unusually_high"), properties=F.lit(True))
+    is_flagged = F.col("is_unusually_high")
+    counts = count_where(property_peer_comparison, flagged_properties=is_flagged, properties=F.lit(True))
     return counts.withColumn("flagged_pct", percentage("flagged_properties", "properties"))
 
 
@@ -137,17 +138,19 @@ def five_answers(gold: Mapping[str, DataFrame]) -> DataFrame:
 
     def answer(ranking: DataFrame, subject: str, qualifier: str | None, measure: str) -> DataFrame:
         detail = F.col(qualifier) if qualifier else F.lit(None).cast("string")
-        return ranking.select("place", *named(subject=F.col(subject), qualifier=detail, measure=F.col(measure).cast("double")))
+        columns = named(subject=F.col(subject), qualifier=detail, measure=F.col(measure).cast("double"))
+        return ranking.select("place", *columns)
 
-    answers = {
-        1: answer(top_boards(gold["demand_by_area_month"]), "community_board", "borough", "requests"),
-        2: answer(slowest(gold["resolution_by_agency_complaint"]), "agency", "complaint_type", "median_hours"),
-        3: answer(top_repeat_types(gold["property_repeat_problems"]), "complaint_type", None, "properties"),
-        4: answer(outliers_by_land_use(gold["property_peer_comparison"]), "land_use_name", None, "flagged_properties"),
-        5: answer(top_variety(gold["property_type_variety"]), "building_class", "land_use_name", "avg_types_per_property"),
-    }
-    return union_labelled("question", answers)
+    answers = [
+        answer(top_boards(gold["demand_by_area_month"]), "community_board", "borough", "requests"),
+        answer(slowest(gold["resolution_by_agency_complaint"]), "agency", "complaint_type", "median_hours"),
+        answer(top_repeat_types(gold["property_repeat_problems"]), "complaint_type", None, "properties"),
+        answer(outliers_by_land_use(gold["property_peer_comparison"]), "land_use_name", None, "flagged_properties"),
+        answer(top_variety(gold["property_type_variety"]), "building_class", "land_use_name", "avg_types_per_property"),
+    ]
+    return union_labelled("question", dict(enumerate(answers, start=1)))
 
 
 def _outliers(property_peer_comparison: DataFrame) -> DataFrame:
-    return property_peer_comparison.where("is_unusually_high").withColumn("land_use_name", land_use_name("peer_land_use"))
+    flagged = property_peer_comparison.where("is_unusually_high")
+    return flagged.withColumn("land_use_name", land_use_name("peer_land_use"))

@@ -171,7 +171,8 @@ def recurrence_after_closing(requests: DataFrame, lots: DataFrame, within_hours:
         .agg(*named(events=F.count("*"), last=F.max("report"), first_next=F.min("next_period_report")))
     )
     period = Window.partitionBy(*problem_period)
-    recurs = (F.max("last").over(period) > F.col("closed")) | (F.min("first_next").over(period) <= F.col("closed") + horizon)
+    last_report, next_report = F.max("last").over(period), F.min("first_next").over(period)
+    recurs = (last_report > F.col("closed")) | (next_report <= F.col("closed") + horizon)
     per_lot = (
         counted.withColumn("recurring", F.when(recurs, F.col("events")).otherwise(0))
         .where(F.isnotnull("closed"))

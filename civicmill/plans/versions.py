@@ -53,8 +53,9 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """
     version = F.struct(*VERSION_ORDER)
     offered = Lookup.of(latest.select("request_id", version.alias("_offered")), "request_id")
-    outdated = offered.join(stored.where(F.isnotnull("update_id")), "inner", spread_by=None).where(version >= F.col("_offered"))
-    return Lookup(outdated.select("request_id"), ("request_id",), offered.size_bytes).join(latest, "left_anti", spread_by=None)
+    compared = offered.join(stored.where(F.isnotnull("update_id")), "inner", spread_by=None)
+    outdated = compared.where(version >= F.col("_offered")).select("request_id")
+    return Lookup(outdated, ("request_id",), offered.size_bytes).join(latest, "left_anti", spread_by=None)
 
 
 def apply_to_snapshot(snapshot: DataFrame, versions: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH tracked AS (
            CASE WHEN resolution_hours IS NOT NULL THEN date_trunc('month', closed_at) END AS resolved_in
     FROM usable_requests WHERE resolution_hours IS NOT NULL OR status <> 'Closed'
 ), calendar AS (
-    SELECT agency, unnest(generate_series(min(opened_in), TIMESTAMP '2026-10-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT agency,
+           unnest(generate_series(min(opened_in), TIMESTAMP '2026-10-01', INTERVAL 1 MONTH))::DATE AS month_start
     FROM tracked GROUP BY agency
 )
 SELECT calendar.agency, month_start, count(*) FILTER (opened_in = month_start) AS opened,

@@ -10,6 +10,7 @@ WITH months AS (
 )
 SELECT * EXCLUDE (trailing_year_requests),
        sign(total_requests - year_ago_requests)
-           * ((20000 * abs(total_requests - year_ago_requests) // nullif(year_ago_requests, 0) + 1) // 2) / 100 AS change_pct,
+           * ((20000 * abs(total_requests - year_ago_requests) // nullif(year_ago_requests, 0) + 1) // 2) / 100
+           AS change_pct,
        trailing_year_requests
 FROM compared

@@ -28,7 +28,8 @@ def clean_community_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's complaint type, detail and agency in one spelling, without merging any."""
     return _fields(spark, data_dir).select(
-        "request_id", "complaint_type_raw", "complaint_type", "complaint_detail_raw", "complaint_detail", "agency_raw", "agency"
+        "request_id", "complaint_type_raw", "complaint_type", "complaint_detail_raw", "complaint_detail",
+        "agency_raw", "agency",
     )
 
 
@@ -39,7 +40,9 @@ def parse_request_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_date_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's standard status, and whether it contradicts the closing date."""
-    return _lifecycle(spark, data_dir).select("request_id", "status_raw", "status", *STATUS_FLAGS, "status_date_consistency")
+    return _lifecycle(spark, data_dir).select(
+        "request_id", "status_raw", "status", *STATUS_FLAGS, "status_date_consistency"
+    )
 
 
 def clean_lot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +55,8 @@ def clean_lot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_lot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lot's counts, areas and construction year as numbers, with statuses."""
     return clean_lots(read_lots(spark, data_dir)).select(
-        "bbl", *COUNTS.values(), "lotarea", "lotarea_status", "bldgarea", "bldgarea_status", "yearbuilt", "yearbuilt_status"
+        "bbl", *COUNTS.values(), "lotarea", "lotarea_status", "bldgarea", "bldgarea_status",
+        "yearbuilt", "yearbuilt_status",
     )
 
 

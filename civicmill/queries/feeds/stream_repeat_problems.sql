@@ -2,7 +2,8 @@
 WITH sightings AS (
     SELECT bbl, complaint_type, request_id, request_year, request_month FROM usable_requests
     UNION ALL
-    SELECT bbl, complaint_type, request_id, request_year, request_month FROM cleaned_versions WHERE quality_reason IS NULL
+    SELECT bbl, complaint_type, request_id, request_year, request_month
+    FROM cleaned_versions WHERE quality_reason IS NULL
 )
 SELECT bbl, complaint_type, count(DISTINCT request_id) AS request_count,
        count(DISTINCT (request_year, request_month)) AS active_months

@@ -5,6 +5,7 @@ and they are put before it as common table expressions. ``feed_versions AS snaps
 stand in for another in everything after it.
 """
 
+from collections.abc import Set
 from functools import cache
 from pathlib import Path
 
@@ -16,20 +17,28 @@ def plain_sql(name: str) -> str:
     return with_dependencies(_files()[name].read_text())
 
 
-def with_dependencies(statement: str, defined: frozenset[str] = frozenset(), replaced: frozenset[str] = frozenset()) -> str:
-    """The statement, preceded by those of the files it uses that an enclosing statement hasn't defined."""
-    uses = [use.strip() for line in statement.splitlines() if line.startswith(USES) for use in line.removeprefix(USES).split(",")]
+def with_dependencies(statement: str, defined: Set[str] = frozenset(), stand_ins: Set[str] = frozenset()) -> str:
+    """The statement, preceded by those of the files it uses that an enclosing statement hasn't ``defined``."""
     definitions = []
-    for use in uses:
+    for use in _uses(statement):
         file, _, stands_for = use.partition(" AS ")
-        if stands_for or file not in defined:
-            body = with_dependencies(_files()[file].read_text(), defined, replaced)
-            definitions.append(f"{stands_for or file} AS (\n{body})")
-            replaced |= {stands_for}
-            defined = replaced if stands_for else defined | {file}
+        if file in defined and not stands_for:
+            continue
+        body = with_dependencies(_files()[file].read_text(), defined, stand_ins)
+        definitions.append(f"{stands_for or file} AS (\n{body})")
+        if stands_for:
+            # Whatever was defined so far may read the original, and has to be defined again.
+            defined = stand_ins = stand_ins | {stands_for}
+        else:
+            defined = defined | {file}
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
+def _uses(statement: str) -> list[str]:
+    lines = (line.removeprefix(USES) for line in statement.splitlines() if line.startswith(USES))
+    return [use.strip() for line in lines for use in line.split(",")]
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}

@@ -27,7 +27,8 @@ def profile_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty text and N/A placeholders in every column of both raw tables."""
-    return _both(profiles.completeness(read_requests(spark, data_dir)), profiles.completeness(read_lots(spark, data_dir)))
+    requests, lots = read_requests(spark, data_dir), read_lots(spark, data_dir)
+    return _both(profiles.completeness(requests), profiles.completeness(lots))
 
 
 def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw keys, boards, ZIP codes and numbers by format class."""
-    return _both(profiles.request_formats(read_requests(spark, data_dir)), profiles.lot_formats(read_lots(spark, data_dir)))
+    requests, lots = read_requests(spark, data_dir), read_lots(spark, data_dir)
+    return _both(profiles.request_formats(requests), profiles.lot_formats(lots))
 
 
 def profile_key_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

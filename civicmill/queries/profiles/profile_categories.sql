@@ -7,6 +7,6 @@ WITH limits (dataset, column_name, listed) AS (VALUES
     SELECT dataset, column_name, listed, coalesce(text, '(missing)') AS category, count(*) AS records
     FROM raw_cells JOIN limits USING (dataset, column_name) GROUP BY ALL
 )
-SELECT dataset, column_name, (row_number() OVER (list ORDER BY records DESC, category))::INT AS place, category, records,
-       (20000 * records // sum(records) OVER list + 1) // 2 / 100 AS share_pct
+SELECT dataset, column_name, (row_number() OVER (list ORDER BY records DESC, category))::INT AS place,
+       category, records, (20000 * records // sum(records) OVER list + 1) // 2 / 100 AS share_pct
 FROM counts WINDOW list AS (PARTITION BY dataset, column_name) QUALIFY listed IS NULL OR place <= listed

@@ -5,7 +5,8 @@ WITH offenders (rule_name, listed, key_length, bad_value) AS (
     SELECT 'request_zip', 30, NULL, source.incident_zip FROM cleaned_requests
     WHERE NOT regexp_full_match(zip_text, '\d{5}(-\d{4})?')
     UNION ALL
-    SELECT 'board_number', 25, NULL, community_board FROM cleaned_requests WHERE community_board_status = 'invalid_number'
+    SELECT 'board_number', 25, NULL, community_board FROM cleaned_requests
+    WHERE community_board_status = 'invalid_number'
     UNION ALL
     SELECT 'lot_units', NULL, NULL, unitsres FROM tax_lots WHERE NOT regexp_full_match(trim(unitsres, ' '), '\d+')
 ), counts AS (

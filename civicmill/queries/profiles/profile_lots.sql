@@ -1,6 +1,7 @@
 -- uses: cleaned_lots, profile_duplicate_keys
 WITH texts AS (
-    SELECT *, trim(source.unitsres, ' ') AS homes, trim(source.bldgarea, ' ') AS area, trim(source.yearbuilt, ' ') AS built
+    SELECT *, trim(source.unitsres, ' ') AS homes, trim(source.bldgarea, ' ') AS area,
+           trim(source.yearbuilt, ' ') AS built
     FROM cleaned_lots
 )
 SELECT count(*) AS record_count, count(*) - count(bbl) AS unusable_bbls,

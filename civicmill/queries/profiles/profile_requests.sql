@@ -1,7 +1,8 @@
 -- uses: export_times
 WITH texts AS (
     SELECT created_at, closed_at,
-           nullif(trim(COLUMNS(['unique_key', 'created_date', 'closed_date', 'problem', 'bbl', 'status', 'agency', 'borough']), ' '), ''),
+           nullif(trim(COLUMNS(['unique_key', 'created_date', 'closed_date', 'problem', 'bbl',
+                                'status', 'agency', 'borough']), ' '), ''),
            regexp_full_match(trim(COLUMNS(['latitude', 'longitude']), ' '), '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?') IS TRUE
     FROM export_times
 )

@@ -36,7 +36,8 @@ def publish_request_lifecycle(spark: SparkSession, data_dir: str, output: str |
 
 def publish_lot_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lot stage: one row per valid, unambiguous lot key."""
-    return stages.publish_lot_lookup(read_lots(spark, data_dir), output_folder(spark, output)).select("bbl", *LOT_ATTRIBUTES)
+    lookup = stages.publish_lot_lookup(read_lots(spark, data_dir), output_folder(spark, output))
+    return lookup.select("bbl", *LOT_ATTRIBUTES)
 
 
 def publish_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,7 +91,8 @@ def refresh_property_profile(spark: SparkSession, data_dir: str, output: str | N
 
 
 def _with_silver(spark: SparkSession, data_dir: str, folder: OutputFolder) -> DataFrame:
-    return silver.publish_silver(read_requests(spark, data_dir), read_lots(spark, data_dir), folder, SNAPSHOT_AS_OF)[SILVER]
+    requests, lots = read_requests(spark, data_dir), read_lots(spark, data_dir)
+    return silver.publish_silver(requests, lots, folder, SNAPSHOT_AS_OF)[SILVER]
 
 
 def _with_gold(spark: SparkSession, data_dir: str, folder: OutputFolder) -> dict[str, DataFrame]:

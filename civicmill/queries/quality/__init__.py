@@ -30,7 +30,8 @@ def quarantine_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots whose key is missing, invalid or shared with another row."""
     return screen_lots(read_lots(spark, data_dir)).rejected.select(
-        "bbl_raw", "bbl", "address", "landuse", "bldgclass", "unitsres", F.col("lotarea_raw").alias("lotarea"), "quality_reason"
+        "bbl_raw", "bbl", "address", "landuse", "bldgclass", "unitsres", F.col("lotarea_raw").alias("lotarea"),
+        "quality_reason",
     )
 
 

@@ -8,7 +8,8 @@ SELECT *, expected = actual AS passed FROM (VALUES
      (SELECT count(*) FROM lot_lookup) + (SELECT count(*) FROM quarantine_lots)),
     ('lot_keys_unique', (SELECT count(*) FROM lot_lookup), (SELECT count(DISTINCT bbl) FROM lot_lookup)),
     ('enrichment_keeps_rows', (SELECT count(*) FROM usable_requests), (SELECT count(*) FROM silver_requests)),
-    ('request_ids_unique', (SELECT count(*) FROM silver_requests), (SELECT count(DISTINCT request_id) FROM silver_requests)),
+    ('request_ids_unique', (SELECT count(*) FROM silver_requests),
+     (SELECT count(DISTINCT request_id) FROM silver_requests)),
     ('raw_ids_unique', (SELECT count(*) FROM screened_requests WHERE request_id_status = 'valid'),
      (SELECT count(DISTINCT request_id) FROM screened_requests WHERE request_id_status = 'valid')),
     ('raw_lots_keep_rows', (SELECT count(*) FROM silver_requests),

@@ -27,9 +27,12 @@ WITH texts AS (
            CASE WHEN regexp_full_match(zip_text, '[0-9]{5}') THEN zip_text END AS incident_zip,
            CASE WHEN regexp_full_match(board_text, '[0-9]{2} (BRONX|BROOKLYN|MANHATTAN|QUEENS|STATEN ISLAND)')
                 THEN board_text END AS community_board,
-           array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(type_text, ' ')], ' ') AS complaint_type,
-           array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(detail_text, ' ')], ' ') AS complaint_detail,
-           coalesce([known FOR known IN ['Closed', 'Open', 'In Progress', 'Pending', 'Assigned', 'Unspecified', 'Cancel',
+           array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(type_text, ' ')], ' ')
+               AS complaint_type,
+           array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(detail_text, ' ')], ' ')
+               AS complaint_detail,
+           coalesce([known FOR known IN ['Closed', 'Open', 'In Progress', 'Pending', 'Assigned', 'Unspecified',
+                                         'Cancel',
                                          'Email Sent', 'Started', 'Completed'] IF lower(known) = lower(status_text)][1],
                     status_text) AS status,
            CASE WHEN year(created) >= 1900 THEN created END AS created_at,
@@ -57,10 +60,12 @@ WITH texts AS (
                 ELSE 'unexpected' END AS borough_status,
            CASE WHEN board_text IS NULL THEN 'missing'
                 WHEN contains(board_text, 'UNSPECIFIED') THEN 'unspecified'
-                WHEN regexp_full_match(board_text, '64 MANHATTAN|5[56] BROOKLYN|2[6-8] BRONX|8[0-4] QUEENS|95 STATEN ISLAND')
+                WHEN regexp_full_match(board_text,
+                                       '64 MANHATTAN|5[56] BROOKLYN|2[6-8] BRONX|8[0-4] QUEENS|95 STATEN ISLAND')
                 THEN 'special_area'
                 WHEN community_board[1:2]::INT BETWEEN 1 AND
-                     MAP {'BRONX': 12, 'BROOKLYN': 18, 'MANHATTAN': 12, 'QUEENS': 14, 'STATEN ISLAND': 3}[community_board[4:]]
+                     MAP {'BRONX': 12, 'BROOKLYN': 18, 'MANHATTAN': 12, 'QUEENS': 14,
+                          'STATEN ISLAND': 3}[community_board[4:]]
                 THEN 'valid'
                 WHEN community_board IS NOT NULL THEN 'invalid_number'
                 ELSE 'unexpected' END AS community_board_status,

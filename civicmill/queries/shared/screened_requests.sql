@@ -4,8 +4,10 @@ WITH documents AS (
     SELECT *, map_entries(to_json(source)::MAP(VARCHAR, VARCHAR)) AS fields FROM cleaned_requests
 ), fingerprinted AS (
     SELECT * EXCLUDE (fields),
-           sha256('{' || array_to_string(['"' || field.key || '":' || to_json(field.value) FOR field IN list_sort(fields)
-                                          IF field.value IS NOT NULL AND field.key <> 'as_of'], ',') || '}') AS fingerprint
+           sha256('{' || array_to_string(['"' || field.key || '":' || to_json(field.value)
+                                          FOR field IN list_sort(fields)
+                                          IF field.value IS NOT NULL AND field.key <> 'as_of'], ',') || '}')
+               AS fingerprint
     FROM documents
 )
 SELECT *,

@@ -151,9 +151,9 @@ class CsvExports:
 
     def _read_columns(self, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
         positions = F.transform(_names(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
-        lines = self._lines_with(Lookup.of(headers.select("_file", "file_name", positions.alias("_positions")), "_file"))
+        files = Lookup.of(headers.select("_file", "file_name", positions.alias("_positions")), "_file")
         values = (f"get(_fields, _positions[{index}]) AS `{name}`" for index, name in enumerate(columns))
-        return lines.selectExpr("file_name", *values)
+        return self._lines_with(files).selectExpr("file_name", *values)
 
     def _lines_with(self, files: Lookup) -> DataFrame:
         """The data lines of the listed files as arrays of ``_fields``, with the lookup's columns."""

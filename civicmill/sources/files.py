@@ -25,6 +25,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def has_folders(self) -> bool:
+        return any(entry.isDirectory() for entry in self._system.listStatus(self._path))
+
     def read_text(self) -> str:
         """The content of a small marker file."""
         stream = self._system.open(self._path)

@@ -40,6 +40,9 @@ class Table:
         if self._pending_merge():
             self._journal.write_text("")
         self._write(rows, self.path, "static")
+        if self.partition_by and not Location(self.spark, self.path).has_folders():
+            # Without rows Spark writes no file, and so no schema by which the table could be opened.
+            self._write_empty_partition(rows, 0)
         return self._read(self.path, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -89,7 +92,8 @@ class Table:
         except Exception:
             staging.remove()
             raise
-        self._journal.write_text(json.dumps({"staged": staged, "schema": rows.schema.jsonValue(), "partitions": partitions}))
+        entry = {"staged": staged, "schema": rows.schema.jsonValue(), "partitions": partitions}
+        self._journal.write_text(json.dumps(entry))
         self._publish(staged, rows.schema, partitions)
         staging.remove()
 
@@ -98,14 +102,13 @@ class Table:
         self._write(rows, self.path, "dynamic" if self.partition_by else "static")
         for value in partitions or ():
             # Dynamic overwrite skips a partition that is left without rows.
-            folder = f"{self.partition_by}={value}"
-            if not Location(self.spark, f"{staged}/{folder}").exists():
-                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            if not Location(self.spark, f"{staged}/{self.partition_by}={value}").exists():
+                self._write_empty_partition(rows, value)
         self._journal.write_text("")
 
     def _finish_stopped_merge(self) -> None:
         if pending := self._pending_merge():
-            log.warning("Finishing a stopped merge into %s; %s can be deleted afterwards.", self.path, pending["staged"])
+            log.warning("Finishing a stopped merge; %s can be deleted afterwards.", pending["staged"])
             self._publish(pending["staged"], StructType.fromJson(pending["schema"]), pending["partitions"])
 
     def _pending_merge(self) -> dict | None:
@@ -134,3 +137,7 @@ class Table:
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(path, partitionBy=self.partition_by, compression="snappy")
+
+    def _write_empty_partition(self, like: DataFrame, value: int) -> None:
+        no_rows = like.drop(self.partition_by).limit(0)
+        no_rows.write.parquet(f"{self.path}/{self.partition_by}={value}", mode="overwrite")

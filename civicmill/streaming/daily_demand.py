@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.times import Moment, utc_date
 from civicmill.jobs.layout import DAILY_DEMAND, OutputFolder
+from civicmill.operators.duplicates import drop_resent_rows
 from civicmill.plans.versions import screen_versions
 from civicmill.sources.scratch import store
 from civicmill.streaming.feed import start_job
@@ -19,16 +20,16 @@ def start(feed: DataFrame, output: OutputFolder, as_of: Moment, interval: str |
     The state holds the running totals. A micro-batch upserts the new totals of the groups that it
     changed, never increments, so a replay cannot count twice.
     """
+    usable = screen_versions(feed, as_of).accepted
+    members = usable.withColumn("request_date", utc_date("created_at")).select("request_id", *GROUP)
     totals = (
-        screen_versions(feed, as_of)
-        .accepted.withColumn("request_date", utc_date("created_at"))
-        .select("request_id", *GROUP)
-        .dropDuplicates()
+        drop_resent_rows(members, members.columns)
         .groupBy(*GROUP)
         .agg(F.count("*").alias("total_requests"))
+        .withColumn("request_year", F.year("request_date"))
     )
 
     def write_batch(changed: DataFrame, _: int) -> None:
-        output.table(DAILY_DEMAND).merge(store(changed.withColumn("request_year", F.year("request_date")), "totals"), GROUP)
+        output.table(DAILY_DEMAND).merge(store(changed, "totals"), GROUP)
 
     return start_job(totals, write_batch, output, DAILY_DEMAND, interval, output_mode="update")

@@ -12,12 +12,14 @@ from civicmill.sources.files import Location
 from civicmill.sources.schemas import FEED_SCHEMA
 from civicmill.sources.scratch import scratch_scope
 
-# Bounds a micro-batch, and with it the rows that one busy key can send to one task.
+# Bounds a micro-batch, and with it the work that a stop can undo.
 MAX_BATCH_BYTES = 8 * 1024**3
 
 # State without a watermark only grows, so it is kept on disk rather than in the executors' heaps.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }

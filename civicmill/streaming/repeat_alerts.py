@@ -42,7 +42,8 @@ def start(
     listed = Lookup.of(usable_lots(lots).select("bbl"), "bbl")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        relevant = listed.join(known.join(batch, "left_anti", spread_by="request_id"), "left_semi", spread_by="request_id")
+        matched = listed.join(batch, "left_semi", spread_by="request_id")
+        relevant = known.join(matched, "left_anti", spread_by="request_id")
         new = output.table(f"{SIGHTINGS}/batch_id={batch_id}").overwrite(relevant)
         touched = Lookup.of(new.select(*PROBLEM).distinct(), *PROBLEM)
         so_far = earlier.unionByName(output.table(SIGHTINGS).read(new.schema).drop("batch_id"))

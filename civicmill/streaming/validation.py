@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.times import Moment
 from civicmill.jobs.layout import OutputFolder
+from civicmill.operators.duplicates import drop_resent_rows
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.silver import enrich, lot_lookup
 from civicmill.plans.versions import screen_versions
@@ -15,7 +16,9 @@ ACCEPTED = "accepted_versions"
 REJECTED = "rejected_versions"
 
 
-def start(feed: DataFrame, lots: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None) -> StreamingQuery:
+def start(
+    feed: DataFrame, lots: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None
+) -> StreamingQuery:
     """Clean, validate and enrich versions as they arrive.
 
     The state remembers every ``update_id``, which drops resent copies however late they come. Each
@@ -28,4 +31,4 @@ def start(feed: DataFrame, lots: DataFrame, output: OutputFolder, as_of: Moment,
         folder = f"batch_id={batch_id}"
         output.overwrite({f"{ACCEPTED}/{folder}": enrich(accepted, lookup), f"{REJECTED}/{folder}": rejected})
 
-    return start_job(feed.dropDuplicates(["update_id"]), write_batch, output, "validation", interval)
+    return start_job(drop_resent_rows(feed, ["update_id"]), write_batch, output, "validation", interval)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -67,3 +68,8 @@ def test_results_depend_on_neither_time_zone_nor_ansi_mode(spark, odd_data, name
     settings = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
     with temporary_settings(spark, settings):
         compare_with_sql(spark, name, odd_data)
+
+
+def test_every_query_is_documented():
+    listing = Path(__file__).parents[1] / "docs" / "queries.md"
+    assert set(re.findall(r"^\| `(\w+)`", listing.read_text(), re.MULTILINE)) == QUERIES.keys()

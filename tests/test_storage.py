@@ -35,6 +35,13 @@ def test_overwriting_leaves_no_earlier_partition_even_in_a_dynamic_session(spark
     assert tuples(table.read()) == [("z", 9, 2030)]
 
 
+def test_a_table_without_rows_can_be_opened_and_merged_into(spark, table):
+    table.overwrite(frame(spark, SCHEMA, []))
+    assert table.read().dtypes == [("key", "string"), ("value", "int"), ("year", "int")]
+    table.merge(frame(spark, SCHEMA, STORED), ["key"])
+    assert tuples(table.read()) == STORED
+
+
 def test_merging_inserts_replaces_and_moves_rows(spark, table):
     changes = frame(spark, SCHEMA, [(None, 7, 2020), ("b", 8, 2023), ("d", 9, 2020)])
     for _ in range(2):
