@@ -11,7 +11,7 @@ from civicmill.cleaning.vocabulary import CLOSED, STATUSES
 from civicmill.functions.labels import decode, first_label
 from civicmill.functions.numbers import whole_quotient
 from civicmill.functions.text import single_spaced, trimmed
-from civicmill.functions.times import SECONDS_PER_HOUR, Moment, instant, parse_time, utc_date
+from civicmill.functions.times import SECONDS_PER_HOUR, Moment, instant, is_between, parse_time, utc_date
 from civicmill.operators.columns import derive, evaluated_once, fill_absent, keep_raw
 from civicmill.operators.gates import require_columns
 
@@ -81,9 +81,7 @@ def standard_status(column: str) -> Column:
 
 def has_usable_creation(as_of: Moment) -> Column:
     """Whether a raw request has none of the ``CREATION_FAULTS``. Never null."""
-    created = parse_time(F.trim("created_date"))
-    # Unlike Column.between, the SQL function evaluates its argument once.
-    return _holds(F.call_function("between", created, instant(EARLIEST_REAL_TIME), instant(as_of)))
+    return _holds(is_between(parse_time(F.trim("created_date")), EARLIEST_REAL_TIME, as_of))
 
 
 def is_unresolved(final_statuses: Iterable[str] = (CLOSED,)) -> Column:
@@ -94,14 +92,18 @@ def is_unresolved(final_statuses: Iterable[str] = (CLOSED,)) -> Column:
 @cache
 def _lifecycle_rules(as_of: Moment) -> Iterable[dict[str, Column]]:
     created, closed = F.col("_created"), F.col("_closed")
-    parsed = {
+    texts = {
         "created_at_raw": trimmed("created_date"),
         "closed_at_raw": trimmed("closed_date"),
         "status_raw": trimmed("status_source"),
+        **{name: F.trim(source) for source, name in OPTIONAL_TIMES.items()},
+    }
+    # A step of their own keeps the generated code for the next one short; see split_generated_code.
+    optional = {name: parse_time(F.col(name)) for name in OPTIONAL_TIMES.values()}
+    parsed = {
         "status": standard_status("status_source"),
-        "_created": evaluated_once(parse_time(F.trim("created_date"))),
-        "_closed": parse_time(F.trim("closed_date")),
-        **{name: parse_time(F.trim(source)) for source, name in OPTIONAL_TIMES.items()},
+        "_created": evaluated_once(parse_time(F.col("created_at_raw"))),
+        "_closed": parse_time(F.col("closed_at_raw")),
     }
     judged = {
         **_judge_time("created_at", created, as_of),
@@ -121,7 +123,7 @@ def _lifecycle_rules(as_of: Moment) -> Iterable[dict[str, Column]]:
         "status_date_consistency": first_label(conditions(STATUS_DATE_CONFLICTS), otherwise="consistent"),
         "lifecycle_quality_status": first_label(conditions(CREATION_FAULTS, CLOSING_FAULTS), otherwise="ok"),
     }
-    return parsed, judged, related, labels
+    return texts, optional, parsed, judged, related, labels
 
 
 def _judge_time(name: str, parsed: Column, as_of: Moment) -> dict[str, Column]:

@@ -14,7 +14,7 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 # The shapes of 03/04/2021 05:06:07 PM, 3/4/2021 5:06:07 PM and 2021-03-04 17:06:07 (or with T).
-EXPORT_SHAPE = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d:\d\d [AaPp][Mm]"
+EXPORT_SHAPE = r"\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
 SHORT_SHAPE = r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:\d\d:\d\d [AaPp][Mm]"
 ISO_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d[ Tt]\d\d:\d\d:\d\d"
 
@@ -24,13 +24,26 @@ def parse_time(text: Column) -> Column:
 
     The shape picks the one format to try, because a failed attempt costs a JVM exception.
     """
-    iso_time = _parse_as_utc(F.overlay(text, F.lit(" "), 11), "yyyy-MM-dd HH:mm:ss")
-    return F.when(matches(text, SHORT_SHAPE), _parse_clock_time(text)).when(matches(text, ISO_SHAPE), iso_time)
+    return (
+        parse_export_time(text)
+        .when(matches(text, SHORT_SHAPE), _parse_as_utc(text, "M/d/yyyy h:mm:ss a"))
+        .when(matches(text, ISO_SHAPE), _parse_as_utc(F.overlay(text, F.lit(" "), 11), "yyyy-MM-dd HH:mm:ss"))
+    )
 
 
 def parse_export_time(text: Column) -> Column:
-    """A time in exactly the format that the export promises, with no fallback; else null."""
-    return F.when(matches(text, EXPORT_SHAPE), _parse_clock_time(text))
+    """A time in exactly the format that the export promises, with no fallback; else null.
+
+    Nearly every time has this format, and reading it by position is twice as fast as a formatter.
+    """
+
+    def digits(position: int, length: int = 2) -> Column:
+        return text.substr(position, length)
+
+    day = F.unix_date(F.concat_ws("-", digits(7, 4), digits(1), digits(4)).try_cast("date"))
+    hour = digits(12).cast("int") % 12 + F.when(text.substr(21, 1).isin("P", "p"), 12).otherwise(0)
+    seconds = hour * SECONDS_PER_HOUR + digits(15).cast("int") * 60 + digits(18).cast("int")
+    return F.when(matches(text, EXPORT_SHAPE), F.timestamp_seconds(day.cast("long") * SECONDS_PER_DAY + seconds))
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -43,6 +56,12 @@ def instant(moment: Moment) -> Column:
     return F.col(moment) if isinstance(moment, str) else F.lit(as_utc(moment).isoformat()).cast("timestamp")
 
 
+def is_between(time: Column, first: Moment, last: Moment) -> Column:
+    """Like ``between`` in whole seconds, which in a filter would compute a costly time once per bound."""
+    start, end = F.unix_seconds(instant(first)), F.unix_seconds(instant(last))
+    return F.abs(2 * F.unix_seconds(time) - (start + end)) <= end - start
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """Which period of the given length, counted from 1970, the time falls into."""
     return F.floor(F.unix_seconds(time) / seconds)
@@ -58,9 +77,5 @@ def month_number(year: str = "request_year", month: str = "request_month") -> Co
     return F.col(year) * 12 + F.col(month)
 
 
-def _parse_clock_time(text: Column) -> Column:
-    return _parse_as_utc(text, "M/d/yyyy h:mm:ss a")
-
-
 def _parse_as_utc(text: Column, time_format: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(time_format + "X"))

@@ -1,4 +1,4 @@
-"""Where the published tables lie in an output folder, and how they are partitioned."""
+"""Where the published tables lie in an output folder, and how they are partitioned and encoded."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,22 +7,40 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.session import run_concurrently
+from civicmill.sources.encodings import quick_encoding
 from civicmill.sources.tables import Table
 
+# Silver and its quarantines. The Gold tables are named in plans.gold.
 SILVER = "silver_requests"
 ID_QUARANTINE = "quarantine_request_ids"
 DATE_QUARANTINE = "quarantine_request_dates"
 LOT_QUARANTINE = "quarantine_lots"
 VERSION_QUARANTINE = "quarantine_request_versions"
+
+# The results of single cleaning stages.
+REQUEST_FIELDS = "request_fields"
+REQUEST_LIFECYCLE = "request_lifecycle"
+LOT_LOOKUP = "lot_lookup"
+
+# The tables that the streaming jobs keep.
+ACCEPTED_VERSIONS = "accepted_versions"
+REJECTED_VERSIONS = "rejected_versions"
 CURRENT_REQUESTS = "current_requests"
 DAILY_DEMAND = "daily_demand"
+REPEAT_ALERTS = "repeat_alerts"
+
+TABLES_BY_YEAR = (SILVER, "demand_by_area_month", "resolution_by_borough_month", CURRENT_REQUESTS, DAILY_DEMAND)
 
-PARTITION_COLUMNS = {
-    SILVER: "request_year",
-    "demand_by_area_month": "request_year",
-    "resolution_by_borough_month": "request_year",
-    CURRENT_REQUESTS: "request_year",
-    DAILY_DEMAND: "request_year",
+# Tables with all source columns are mostly kept for audits. Analyses group and filter by these few.
+CATEGORY_COLUMNS = (
+    "request_month", "status", "lifecycle_quality_status", "complaint_type", "agency", "borough", "community_board",
+    "incident_zip", "lot_match_status", "lot_land_use", "lot_building_class",
+)
+ENCODINGS = {
+    SILVER: quick_encoding(CATEGORY_COLUMNS),
+    REQUEST_FIELDS: quick_encoding(CATEGORY_COLUMNS),
+    REQUEST_LIFECYCLE: quick_encoding(CATEGORY_COLUMNS, compression="snappy"),
+    ACCEPTED_VERSIONS: quick_encoding(CATEGORY_COLUMNS),
 }
 
 
@@ -37,12 +55,14 @@ class OutputFolder:
         if not self.path.strip():
             raise ValueError("The output folder's path is empty.")
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path.rstrip('/')}/{name}", PARTITION_COLUMNS.get(name))
+    def table(self, name: str, batch_id: int | None = None) -> Table:
+        """The named table, or the part of it that one micro-batch of a stream adds."""
+        path = f"{self.path.rstrip('/')}/{name}" + ("" if batch_id is None else f"/batch_id={batch_id}")
+        return Table(self.spark, path, "request_year" if name in TABLES_BY_YEAR else None, ENCODINGS.get(name))
 
-    def overwrite(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def overwrite(self, tables: Mapping[str, DataFrame], batch_id: int | None = None) -> dict[str, DataFrame]:
         """Replace the named tables side by side, and return them as read back."""
-        writes = (partial(self.table(name).overwrite, rows) for name, rows in tables.items())
+        writes = (partial(self.table(name, batch_id).overwrite, rows) for name, rows in tables.items())
         return dict(zip(tables, run_concurrently(self.spark, *writes), strict=True))
 
     def read(self, names: Sequence[str]) -> dict[str, DataFrame]:

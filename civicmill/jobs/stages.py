@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from civicmill.cleaning.request_fields import clean_request_fields, request_id
 from civicmill.functions.times import instant
-from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_QUARANTINE, OutputFolder
+from civicmill.jobs.layout import (
+    DATE_QUARANTINE,
+    ID_QUARANTINE,
+    LOT_LOOKUP,
+    LOT_QUARANTINE,
+    REQUEST_FIELDS,
+    REQUEST_LIFECYCLE,
+    OutputFolder,
+)
 from civicmill.operators.balance import spread
 from civicmill.operators.columns import fill_absent, named
 from civicmill.operators.gates import count_rows, count_where, enforce_counts
 from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, screen_request_ids
 
-REQUEST_FIELDS = "request_fields"
-REQUEST_LIFECYCLE = "request_lifecycle"
-LOT_LOOKUP = "lot_lookup"
-
 
 def publish_request_fields(requests: DataFrame, output: OutputFolder) -> DataFrame:
     """Clean keys, places and categories into ``request_fields``, setting bad and repeated IDs aside."""

@@ -16,7 +16,7 @@ from civicmill.plans import properties
 from civicmill.plans.gold import gold_base, matched_lots
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.silver import enrich, is_matched, lot_lookup
-from civicmill.plans.versions import VERSION_ORDER, latest_versions, newer_than_stored, screen_versions
+from civicmill.plans.versions import VERSION_ORDER, latest_usable_versions, newer_than_stored, screen_versions
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.scratch import scratch_scope, store
@@ -37,18 +37,18 @@ def upsert_silver(versions: DataFrame, lots: DataFrame, output: OutputFolder, as
     """
     silver = output.table(SILVER)
     stored = silver.read()
-    usable, unusable = screen_versions(versions, as_of)
+    unusable = screen_versions(versions, as_of).rejected
     applied_version = {name: f"last_{name}" for name in VERSION_ORDER}
 
     with scratch_scope(output.spark):
         latest, lookup, _ = run_concurrently(
             output.spark,
-            lambda: store(latest_versions(usable), "latest-versions"),
+            lambda: store(latest_usable_versions(versions, as_of), "latest-versions"),
             lambda: lot_lookup(usable_lots(lots)),
             lambda: _quarantine(unusable, output),
         )
         stored_versions = stored.withColumnsRenamed({last: name for name, last in applied_version.items()})
-        changes = enrich(newer_than_stored(latest, stored_versions), lookup)
+        changes = enrich(screen_versions(newer_than_stored(latest, stored_versions), as_of).accepted, lookup)
         changes = store(_conformed(changes.withColumnsRenamed(applied_version), stored), "changes")
         # Noted first, because the merge erases which lot a corrected request used to belong to.
         _note_stale_lots(stored, changes, output)

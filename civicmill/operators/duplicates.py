@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.operators.balance import spread
-from civicmill.operators.columns import evaluated_once
+from civicmill.operators.columns import split_generated_code
 from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store, store_and_measure
 
@@ -71,9 +71,9 @@ def separate_copies(
         return frame.join(F.broadcast(bitmap), _hits_bitmap(key, words), "left").drop("_word", "_bits")
 
     is_single = F.isnotnull(key) & F.isnull("_copies")
-    noted = with_copies(rows).withColumn("_watched", F.lit(False) if watch is None else evaluated_once(watch))
-    marked = _mark_dropped(noted.where(~is_single | F.col("_watched")), key, order, measured["copies"], max_copies)
-    aside = store(marked, "set-aside")
+    noted = with_copies(rows).withColumn("_watched", F.lit(False) if watch is None else watch)
+    doubtful = split_generated_code(noted.where(~is_single | F.col("_watched")))
+    aside = _mark_dropped(doubtful, key, order, measured["copies"], max_copies)
     parts = (
         with_copies(spread(rows, key)).where(is_single),
         aside.where(~F.col("_dropped") & ~is_single),
@@ -137,7 +137,7 @@ def _address(key_hash: Column, words: int) -> tuple[Column, Column]:
 
 
 def _mark_dropped(rows: DataFrame, key: str, order: Column, most_copies: int | None, max_copies: int) -> DataFrame:
-    """Add ``_dropped``, which is false for each key's first row.
+    """Store the rows with ``_dropped``, which is false for each key's first row.
 
     A key with too many copies is settled within each input partition first, and only the winners
     then meet in one task. Rows without a key never meet.
@@ -147,12 +147,13 @@ def _mark_dropped(rows: DataFrame, key: str, order: Column, most_copies: int | N
         return F.isnull(key) | (F.row_number().over(Window.partitionBy(*rivals).orderBy("_order")) > 1)
 
     is_crowded = F.coalesce("_copies", F.lit(0)) > max_copies
-    heats = {
+    ranking = {
         "_order": F.when(F.isnotnull(key) & F.isnotnull("_copies"), order),
-        "_heat": F.when(F.isnull(key) | is_crowded, F.spark_partition_id()),
+        "_part": F.when(F.isnull(key) | is_crowded, F.spark_partition_id()),
     }
-    marked = rows.withColumns(heats).withColumn("_dropped", loses_among(key, "_heat"))
+    marked = store(rows.withColumns(ranking).withColumn("_dropped", loses_among(key, "_part")), "set-aside")
     if most_copies and most_copies > max_copies:
-        in_final = is_crowded & ~F.col("_dropped")
-        marked = marked.where(~in_final).unionByName(marked.where(in_final).withColumn("_dropped", loses_among(key)))
-    return marked.drop(*heats)
+        won_its_part = is_crowded & ~F.col("_dropped")
+        settled = store(marked.where(won_its_part).withColumn("_dropped", loses_among(key)), "part-winners")
+        marked = marked.where(~won_its_part).unionByName(settled)
+    return marked.drop(*ranking)

@@ -23,7 +23,7 @@ from civicmill.functions.numbers import percentage
 from civicmill.functions.text import is_placeholder
 from civicmill.functions.times import utc_date
 from civicmill.operators.balance import spread
-from civicmill.operators.columns import named, union_all, union_labelled
+from civicmill.operators.columns import named, split_generated_code, union_all, union_labelled
 from civicmill.operators.gates import count_where
 from civicmill.operators.profiling import count_by, count_values, measure_columns
 from civicmill.operators.ranking import highest_first, top_rows_per_group
@@ -116,8 +116,9 @@ def status_counts(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Data
     def count(cleaned: DataFrame, names: tuple[str, ...]) -> DataFrame:
         return count_values(cleaned, {name: F.col(name) for name in names}, "column_name", "status_value")
 
+    with_lifecycle = split_generated_code(clean_lifecycle(spread(requests), as_of))
     counts = {
-        "requests": count(clean_request_fields(clean_lifecycle(spread(requests), as_of)), REQUEST_STATUS_COLUMNS),
+        "requests": count(clean_request_fields(with_lifecycle), REQUEST_STATUS_COLUMNS),
         "lots": count(clean_lots(lots), LOT_STATUS_COLUMNS),
     }
     return union_labelled("dataset", counts)

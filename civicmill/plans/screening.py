@@ -17,6 +17,7 @@ from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id
 from civicmill.functions.labels import first_label
 from civicmill.functions.text import is_blank, row_fingerprint
 from civicmill.operators.balance import spread
+from civicmill.operators.columns import split_generated_code
 from civicmill.operators.duplicates import (
     Separated,
     drop_repeated_keys,
@@ -69,7 +70,7 @@ def screen_request_dates(requests: DataFrame, as_of: datetime) -> Screened:
     """Clean the lifecycle, and accept the requests with a usable creation time."""
     cleaned = clean_lifecycle(requests, as_of)
     accepted, rejected = split_by_reason(cleaned.withColumn("quality_reason", creation_fault()))
-    return Screened(accepted, as_received(rejected, requests.columns))
+    return Screened(split_generated_code(accepted), as_received(rejected, requests.columns))
 
 
 def screen_requests(requests: DataFrame, as_of: datetime) -> ScreenedRequests:

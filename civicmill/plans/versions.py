@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.cleaning.lifecycle import clean_lifecycle, standard_status
+from civicmill.cleaning.lifecycle import clean_lifecycle, has_usable_creation, standard_status
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
 from civicmill.functions.times import Moment
 from civicmill.operators.changes import changed_rows
@@ -44,6 +44,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["request_id"], [F.desc(name) for name in VERSION_ORDER])
 
 
+def latest_usable_versions(versions: DataFrame, as_of: Moment) -> DataFrame:
+    """Each request's latest usable version, still raw, so that outdated ones are never cleaned."""
+    usable = versions.where(has_valid_id() & has_usable_creation(as_of))
+    return latest_versions(usable.withColumn("request_id", request_id()))
+
+
 def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of the latest versions that the stored requests don't already match or surpass.
 

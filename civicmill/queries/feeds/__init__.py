@@ -7,7 +7,7 @@ same ``output`` folder again, they resume where they stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmill.jobs.layout import CURRENT_REQUESTS, DAILY_DEMAND
+from civicmill.jobs.layout import ACCEPTED_VERSIONS, CURRENT_REQUESTS, DAILY_DEMAND, REJECTED_VERSIONS, REPEAT_ALERTS
 from civicmill.operators.columns import union_all
 from civicmill.plans import versions
 from civicmill.queries.shared import output_folder, usable_requests
@@ -32,10 +32,10 @@ def stream_validate_requests(spark: SparkSession, data_dir: str, output: str | N
     """Every version once: cleaned and enriched if it was accepted, else with the reason why not."""
     folder = output_folder(spark, output)
     validation.start(_feed(spark, data_dir), read_lots(spark, data_dir), folder, FEED_AS_OF).awaitTermination()
-    rejected = folder.table(validation.REJECTED).read().select(
+    rejected = folder.table(REJECTED_VERSIONS).read().select(
         "update_id", "request_id", F.lit(False).alias("accepted"), "quality_reason"
     )
-    accepted = folder.table(validation.ACCEPTED).read().select(
+    accepted = folder.table(ACCEPTED_VERSIONS).read().select(
         "update_id", "request_id", F.lit(True).alias("accepted"), "created_at", "status", "resolution_hours",
         "lifecycle_quality_status", "complaint_type", "agency", "borough", "bbl", "lot_match_status", "lot_land_use",
     )
@@ -61,7 +61,7 @@ def stream_repeat_problems(spark: SparkSession, data_dir: str, output: str | Non
     folder = output_folder(spark, output)
     history, lots = usable_requests(spark, data_dir), read_lots(spark, data_dir)
     repeat_alerts.start(_feed(spark, data_dir), history, lots, folder, FEED_AS_OF).awaitTermination()
-    return folder.table(repeat_alerts.ALERTS).read()
+    return folder.table(REPEAT_ALERTS).read()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ from civicmill.functions.text import keep_matching, matches
 from civicmill.operators.columns import named
 from civicmill.operators.gates import FAILURES_IN_MESSAGE, GateError, enforce
 from civicmill.operators.joins import Lookup, total_bytes
-from civicmill.session import temporary_settings
+from civicmill.session import session_with
 from civicmill.sources.files import Location
 from civicmill.sources.schemas import IRREGULAR_TITLES, Dataset
-from civicmill.sources.scratch import store_and_measure
+from civicmill.sources.scratch import write_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +49,11 @@ class CsvExports:
             raise ValueError("The path of the CSV exports is empty.")
         self._spark = spark
         self._path = path
-        with temporary_settings(spark, _ONE_FILE_PER_TASK):
-            headers = self._scan_headers(titled_headers)
-            self._headers, measured = store_and_measure(
-                headers, "headers", files=F.count("*"), width=F.max(F.size("header")), size=total_bytes(headers)
-            )
+        headers = self._scan_headers(session_with(spark, _ONE_FILE_PER_TASK), titled_headers)
+        stored, measured = write_and_measure(
+            headers, "headers", files=F.count("*"), width=F.max(F.size("header")), size=total_bytes(headers)
+        )
+        self._headers = spark.read.schema(headers.schema).parquet(stored)
         if measured["files"] == 0:
             raise GateError(f"There are no CSV files at {path}.")
         self._width = max(measured["width"], 1)
@@ -118,10 +118,7 @@ class CsvExports:
         types = self.infer_types().where(F.col("column_name").isin(*columns)).collect()
         return self.read_text(columns).withColumns({name: F.col(name).cast(kind) for name, kind, _ in types})
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.option("recursiveFileLookup", True)
-
-    def _scan_headers(self, titled: bool) -> DataFrame:
+    def _scan_headers(self, spark: SparkSession, titled: bool) -> DataFrame:
         """Per file, its path, its export's name and the fields of its first non-blank line."""
 
         def first_line(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
@@ -131,9 +128,9 @@ class CsvExports:
                 yield pyarrow.record_batch({"_file": batch["_file"][:1], "header": [names]})
 
         file = F.col("_metadata.file_path").alias("_file")
-        lines = self._reader().text(self._path).select(file, "value").where(F.col("value").rlike(r"[^\x00-\x20]"))
+        lines = _reader(spark).text(self._path).select(file, "value").where(F.col("value").rlike(r"[^\x00-\x20]"))
         first_lines = lines.mapInArrow(first_line, "_file string, header array<string>")
-        files = self._reader().format("binaryFile").load(self._path).select(file)
+        files = _reader(spark).format("binaryFile").load(self._path).select(file)
 
         header = F.coalesce("header", F.array())
         columns = named(file_name=self._export_name(), header=F.transform(header, _untitled) if titled else header)
@@ -159,7 +156,7 @@ class CsvExports:
         """The data lines of the listed files as arrays of ``_fields``, with the lookup's columns."""
         slots = [f"_field{index}" for index in range(self._width)]
         schema = ", ".join(f"{slot} string" for slot in slots)
-        lines = self._reader().csv(self._path, schema=schema, header=True, escape='"', mode="PERMISSIVE")
+        lines = _reader(self._spark).csv(self._path, schema=schema, header=True, escape='"', mode="PERMISSIVE")
         fields = lines.selectExpr("_metadata.file_path AS _file", f"array({', '.join(slots)}) AS _fields")
         return files.join(fields, "inner", spread_by="_fields")
 
@@ -172,6 +169,10 @@ class CsvExports:
             log.warning("Refused %d exports at %s in all; the header checks list them.", refused.count(), self._path)
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _untitled(title: Column) -> Column:
     """The column that a title stands for: its words in lower case, without any remark in brackets."""
     words = F.lower(F.trim(F.regexp_replace(title, r"\(.*\)", "")))

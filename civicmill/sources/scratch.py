@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from civicmill.sources.encodings import quick_encoding
 from civicmill.sources.files import OwnFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -50,17 +51,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute the frame now and return a reader of the result."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _read_back(frame, _write(frame, label))
 
 
 def store_and_measure(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``store``, and evaluate aggregates over the rows during the same pass."""
+    path, measured = write_and_measure(frame, label, **aggregates)
+    return _read_back(frame, path), measured
+
+
+def write_and_measure(frame: DataFrame, label: str, **aggregates: Column) -> tuple[str, dict[str, Any]]:
+    """Like ``store_and_measure``, but return the result's path, for another session to read."""
     observation = Observation()
     observed = frame.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return store(observed, label), observation.get
+    return _write(observed, label), observation.get
+
+
+def _write(frame: DataFrame, label: str) -> str:
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.options(**quick_encoding()).parquet(path)
+    return path
+
+
+def _read_back(frame: DataFrame, path: str) -> DataFrame:
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _current_folder(spark: SparkSession) -> str:

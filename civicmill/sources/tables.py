@@ -6,14 +6,15 @@ A table is a plain Parquet folder that any tool can read. Only one job may write
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicmill.operators.joins import Lookup
+from civicmill.sources.encodings import STANDARD_ENCODING
 from civicmill.sources.files import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,7 @@ class Table:
     spark: SparkSession
     path: str
     partition_by: str | None = None
+    encoding: Mapping[str, str] | None = None
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
@@ -47,7 +49,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. Unlike the other writes, doing it twice adds them twice."""
-        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by, compression="snappy")
+        self._writer(rows).parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def merge(
         self,
@@ -134,9 +136,12 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(path)
         return rows.select(*schema.names) if self.partition_by else rows
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(**(self.encoding or STANDARD_ENCODING))
+
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, partitionBy=self.partition_by, compression="snappy")
+        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(path, mode="overwrite", partitionBy=self.partition_by)
 
     def _write_empty_partition(self, like: DataFrame, value: int) -> None:
         no_rows = like.drop(self.partition_by).limit(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.times import Moment, month_number
-from civicmill.jobs.layout import OutputFolder
+from civicmill.jobs.layout import REPEAT_ALERTS, OutputFolder
 from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
 from civicmill.plans.properties import is_repeated
@@ -15,7 +15,6 @@ from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.scratch import store
 from civicmill.streaming.feed import start_job
 
-ALERTS = "repeat_alerts"
 SIGHTINGS = "repeat_sightings"
 PROBLEM = ("bbl", "complaint_type")
 
@@ -44,13 +43,13 @@ def start(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         matched = listed.join(batch, "left_semi", spread_by="request_id")
         relevant = known.join(matched, "left_anti", spread_by="request_id")
-        new = output.table(f"{SIGHTINGS}/batch_id={batch_id}").overwrite(relevant)
+        new = output.table(SIGHTINGS, batch_id).overwrite(relevant)
         touched = Lookup.of(new.select(*PROBLEM).distinct(), *PROBLEM)
         so_far = earlier.unionByName(output.table(SIGHTINGS).read(new.schema).drop("batch_id"))
         alerts = _repeated(touched.join(so_far, "left_semi", spread_by="request_id"), thresholds)
-        output.table(ALERTS).merge(store(alerts, "alerts"), PROBLEM)
+        output.table(REPEAT_ALERTS).merge(store(alerts, "alerts"), PROBLEM)
 
-    return start_job(_sightings(screen_versions(feed, as_of).accepted), write_batch, output, ALERTS, interval)
+    return start_job(_sightings(screen_versions(feed, as_of).accepted), write_batch, output, REPEAT_ALERTS, interval)
 
 
 def _sightings(requests: DataFrame) -> DataFrame:

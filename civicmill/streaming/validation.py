@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.times import Moment
-from civicmill.jobs.layout import OutputFolder
+from civicmill.jobs.layout import ACCEPTED_VERSIONS, REJECTED_VERSIONS, OutputFolder
 from civicmill.operators.duplicates import drop_resent_rows
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.silver import enrich, lot_lookup
@@ -12,9 +12,6 @@ from civicmill.plans.versions import screen_versions
 from civicmill.sources.scratch import store
 from civicmill.streaming.feed import start_job
 
-ACCEPTED = "accepted_versions"
-REJECTED = "rejected_versions"
-
 
 def start(
     feed: DataFrame, lots: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None
@@ -28,7 +25,6 @@ def start(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = screen_versions(store(batch, "versions"), as_of)
-        folder = f"batch_id={batch_id}"
-        output.overwrite({f"{ACCEPTED}/{folder}": enrich(accepted, lookup), f"{REJECTED}/{folder}": rejected})
+        output.overwrite({ACCEPTED_VERSIONS: enrich(accepted, lookup), REJECTED_VERSIONS: rejected}, batch_id)
 
     return start_job(drop_resent_rows(feed, ["update_id"]), write_batch, output, "validation", interval)

@@ -2,8 +2,11 @@
 
 import re
 
+from civicmill.plans.silver import build_silver
 from civicmill.queries import cleaning, gold, reports
 from civicmill.session import temporary_settings
+from civicmill.settings import SNAPSHOT_AS_OF
+from civicmill.sources.raw import read_lots, read_requests
 from civicmill.sources.schemas import REQUESTS
 from tests.comparing import physical_plan
 
@@ -39,3 +42,10 @@ def test_a_top_list_is_not_a_full_sort(spark, city_data):
     plan = physical_plan(reports.report_busiest_properties(spark, city_data))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_the_code_generated_for_silver_is_short_enough_for_the_jvm_to_compile(spark, city_data):
+    silver = build_silver(read_requests(spark, city_data), read_lots(spark, city_data), SNAPSHOT_AS_OF)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", physical_plan(silver.requests, "codegen"))
+    assert max(map(int, method_sizes)) <= 8000

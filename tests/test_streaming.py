@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from civicmill.jobs.layout import OutputFolder
+from civicmill.jobs.layout import REPEAT_ALERTS, OutputFolder
 from civicmill.queries.catalog import QUERIES
 from civicmill.queries.plain_sql import plain_sql
 from civicmill.settings import FEED_AS_OF
@@ -49,5 +49,5 @@ def test_an_alert_appears_with_the_request_that_makes_a_problem_repeat(spark, tm
         write_parquet(tmp_path / "feed" / f"{day}.parquet", FEED_SCHEMA, versions)
         feed = read_feed(spark, str(tmp_path / "feed"), files_per_batch=1)
         repeat_alerts.start(feed, history, lots, output, FEED_AS_OF).awaitTermination()
-        counts_by_day.append(tuples(output.table(repeat_alerts.ALERTS).read(), "request_count"))
+        counts_by_day.append(tuples(output.table(REPEAT_ALERTS).read(), "request_count"))
     assert counts_by_day == [[], [(3,)], [(4,)]]
