@@ -42,6 +42,11 @@ def clean_request_fields(requests: DataFrame) -> DataFrame:
     return derive(keep_raw(requests, RAW_FIELDS), _field_rules())
 
 
+def clean_lot_key(requests: DataFrame) -> DataFrame:
+    """Clean the lot key alone, which is all that a join to the lots needs."""
+    return keep_raw(requests, {"bbl": "bbl_raw"}).withColumn("bbl", lot_key("bbl_raw"))
+
+
 def request_id() -> Column:
     """The ID of a raw request, valid or not."""
     return F.trim("unique_key")

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from civicmill.sources.scratch import store_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.civicmill.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 # What a row costs in a broadcast hash table apart from its values, and what a value costs at
 # most apart from its text.

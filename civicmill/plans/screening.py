@@ -37,9 +37,9 @@ class Screened(NamedTuple):
 
 
 class ScreenedRequests(NamedTuple):
-    """The requests after both of their rules. The accepted ones have a cleaned lifecycle."""
+    """One raw row per valid ID, the other rows, and those of the ``survivors`` that ``clean_usable`` drops."""
 
-    accepted: DataFrame
+    survivors: DataFrame
     rejected_ids: DataFrame
     rejected_dates: DataFrame
 
@@ -76,8 +76,7 @@ def screen_request_dates(requests: DataFrame, as_of: datetime) -> Screened:
 def screen_requests(requests: DataFrame, as_of: datetime) -> ScreenedRequests:
     """Screen the IDs and then the dates. One scan finds the rejected rows of both rules."""
     copies = _separate_ids(requests, watch=~has_usable_creation(as_of))
-    rejected_dates = screen_request_dates(copies.watched, as_of).rejected
-    return ScreenedRequests(_with_usable_creation(copies.kept, as_of), copies.dropped, rejected_dates)
+    return ScreenedRequests(copies.kept, copies.dropped, screen_request_dates(copies.watched, as_of).rejected)
 
 
 def as_received(rejected: DataFrame, columns: list[str]) -> DataFrame:
@@ -100,7 +99,12 @@ def screen_lots(lots: DataFrame) -> Screened:
 def usable_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     """The cleaned requests that pass both screens, for work that doesn't need the rejected ones."""
     survivors = keep_one_copy(_with_id(requests), "request_id", _fingerprint(requests)).where(has_valid_id())
-    return clean_request_fields(_with_usable_creation(survivors, as_of))
+    return clean_usable(survivors, as_of)
+
+
+def clean_usable(requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Those of the requests that have a usable creation time, fully cleaned."""
+    return clean_request_fields(split_generated_code(clean_lifecycle(requests, as_of).where(creation_fault().isNull())))
 
 
 def usable_lots(lots: DataFrame) -> DataFrame:
@@ -121,9 +125,5 @@ def _with_id(requests: DataFrame) -> DataFrame:
     return requests.withColumn("request_id", request_id())
 
 
-def _with_usable_creation(requests: DataFrame, as_of: datetime) -> DataFrame:
-    return clean_lifecycle(requests, as_of).where(creation_fault().isNull())
-
-
 def _fingerprint(requests: DataFrame) -> Column:
     return row_fingerprint([name for name in requests.columns if name in REQUESTS.columns])

@@ -6,13 +6,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicmill.cleaning.lifecycle import has_usable_creation
 from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS
-from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, lot_key, request_id
+from civicmill.cleaning.request_fields import clean_lot_key, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import first_label
 from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
 from civicmill.operators.joins import Lookup
-from civicmill.plans.screening import Screened, ScreenedRequests, screen_lots, screen_requests
+from civicmill.plans.screening import Screened, ScreenedRequests, clean_usable, screen_lots, screen_requests
 from civicmill.session import run_concurrently
 from civicmill.sources.schemas import LOTS, REQUESTS
 
@@ -38,6 +39,7 @@ class Silver:
 
     raw_requests: DataFrame
     raw_lots: DataFrame
+    as_of: datetime
     screened: ScreenedRequests
     lots: Screened
     requests: DataFrame
@@ -49,7 +51,7 @@ class Silver:
             count_rows(self.raw_lots, "raw_lots"),
             count_rows(self.screened.rejected_ids, "rejected_ids"),
             count_rows(self.screened.rejected_dates, "rejected_dates"),
-            count_rows(self.screened.accepted, "accepted_requests"),
+            count_rows(self.screened.survivors.where(has_usable_creation(self.as_of)), "accepted_requests"),
             count_rows(self.lots.rejected, "rejected_lots"),
             self.lots.accepted.agg(*named(lookup_rows=F.count("*"), lookup_keys=F.count_distinct("bbl"))),
             self.requests.agg(
@@ -90,11 +92,11 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silve
     screened_requests, (screened_lots, lookup) = run_concurrently(
         requests.sparkSession, lambda: screen_requests(requests, as_of), prepare_lots
     )
-    cleaned = clean_request_fields(split_generated_code(screened_requests.accepted))
-    enriched = enrich(cleaned, lookup).withColumns(
+    # Cleaning doubles a row's width, so it comes after the join, which may have to shuffle the rows.
+    enriched = clean_usable(enrich(clean_lot_key(screened_requests.survivors), lookup), as_of).withColumns(
         {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
     )
-    return Silver(requests, lots, screened_requests, screened_lots, enriched)
+    return Silver(requests, lots, as_of, screened_requests, screened_lots, enriched)
 
 
 def lot_lookup(usable_lots: DataFrame) -> Lookup:
@@ -105,7 +107,7 @@ def lot_lookup(usable_lots: DataFrame) -> Lookup:
 
 
 def enrich(requests: DataFrame, lots: Lookup) -> DataFrame:
-    """Add its lot's attributes to each cleaned request. A request without a lot stays, unmatched."""
+    """Add its lot's attributes to each request with a cleaned lot key. A request without a lot stays, unmatched."""
     return lots.join(split_generated_code(requests), spread_by="request_id").fillna({"lot_match_status": "unmatched"})
 
 

@@ -9,7 +9,7 @@ import csv
 import logging
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import batched, islice
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +19,13 @@ from pyspark.sql.readwriter import DataFrameReader
 from civicmill.functions.labels import decode, first_label
 from civicmill.functions.numbers import DECIMAL, INTEGER, parse_decimal
 from civicmill.functions.text import keep_matching, matches
-from civicmill.operators.columns import named
+from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import FAILURES_IN_MESSAGE, GateError, enforce
 from civicmill.operators.joins import Lookup, total_bytes
 from civicmill.session import session_with
 from civicmill.sources.files import Location
 from civicmill.sources.schemas import IRREGULAR_TITLES, Dataset
-from civicmill.sources.scratch import write_and_measure
+from civicmill.sources.scratch import store_and_measure, write_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,8 @@ _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
 
+_COLUMNS_PER_METHOD = 20
+
 
 class CsvExports:
     """The CSV exports at a path. Opening them reads the head of each file and nothing more."""
@@ -56,7 +58,7 @@ class CsvExports:
         self._headers = spark.read.schema(headers.schema).parquet(stored)
         if measured["files"] == 0:
             raise GateError(f"There are no CSV files at {path}.")
-        self._width = max(measured["width"], 1)
+        self._fields = [f"_field{index}" for index in range(max(measured["width"], 1))]
         self._header_bytes = measured["size"]
 
     def check_required(self, required: Sequence[str], strict: bool = False) -> DataFrame:
@@ -103,7 +105,8 @@ class CsvExports:
         """Per header name, the narrowest type that holds all its values, and their number."""
         first_uses = F.transform("header", lambda name, at: F.when(F.array_position("header", name) == at + 1, name))
         names = Lookup(self._headers.select("_file", first_uses.alias("column_name")), ("_file",), self._header_bytes)
-        cells = self._lines_with(names).select(F.inline(F.arrays_zip("column_name", F.col("_fields").alias("value"))))
+        lines = self._lines_with(names).select("column_name", F.array(*self._fields).alias("value"))
+        cells = lines.select(F.inline(F.arrays_zip("column_name", "value")))
         declared = self._headers.select(F.explode("header").alias("column_name"))
         return (
             cells.unionByName(declared, allowMissingColumns=True)
@@ -147,18 +150,30 @@ class CsvExports:
         return self._headers.select("file_name", "header").distinct()
 
     def _read_columns(self, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-        positions = F.transform(_names(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
-        files = Lookup.of(headers.select("_file", "file_name", positions.alias("_positions")), "_file")
-        values = (f"get(_fields, _positions[{index}]) AS `{name}`" for index, name in enumerate(columns))
-        return self._lines_with(files).selectExpr("file_name", *values)
+        """Each column picks, by its place in the line's own header, among the few fields where any file has it."""
+        places = F.transform(_names(columns), lambda name: F.nullifzero(F.array_position("header", name).cast("int")))
+        layouts = headers.select("_file", "file_name", places.alias("_places"))
+        spans = ", ".join(f"array(min(_places[{index}]), max(_places[{index}]))" for index in range(len(columns)))
+        stored, measured = store_and_measure(
+            layouts, "layouts", spans=F.expr(f"array({spans})"), size=total_bytes(layouts)
+        )
+
+        def pick(index: int, first: int | None, last: int | None) -> str:
+            if first is None:
+                return "CAST(NULL AS STRING)"
+            return f"elt(_places[{index}] - {first - 1}, {', '.join(self._fields[first - 1 : last])})"
+
+        lines = self._lines_with(Lookup(stored, ("_file",), measured["size"]))
+        values = (f"{pick(index, *span)} AS `{columns[index]}`" for index, span in enumerate(measured["spans"]))
+        for group in batched(values, _COLUMNS_PER_METHOD):
+            lines = split_generated_code(lines).selectExpr("*", *group)
+        return lines.drop("_file", "_places", *self._fields)
 
     def _lines_with(self, files: Lookup) -> DataFrame:
-        """The data lines of the listed files as arrays of ``_fields``, with the lookup's columns."""
-        slots = [f"_field{index}" for index in range(self._width)]
-        schema = ", ".join(f"{slot} string" for slot in slots)
+        """The data lines of the listed files, with one column per field and those of the lookup."""
+        schema = ", ".join(f"{field} string" for field in self._fields)
         lines = _reader(self._spark).csv(self._path, schema=schema, header=True, escape='"', mode="PERMISSIVE")
-        fields = lines.selectExpr("_metadata.file_path AS _file", f"array({', '.join(slots)}) AS _fields")
-        return files.join(fields, "inner", spread_by="_fields")
+        return files.join(lines.selectExpr("_metadata.file_path AS _file", "*"), "inner", spread_by=self._fields[0])
 
     def _log_refused(self, checks: DataFrame) -> None:
         refused = checks.where(~F.col("passed")).drop("passed")

@@ -8,7 +8,7 @@ import pytest
 
 from civicmill.operators.gates import GateError, enforce_counts
 from civicmill.plans import quality
-from civicmill.plans.screening import screen_lots, screen_request_ids, screen_requests
+from civicmill.plans.screening import clean_usable, screen_lots, screen_request_ids, screen_requests
 from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver, enrich, lot_lookup, match_detail
 from civicmill.queries.profiles import profile_drilldown
 from civicmill.queries.quality import check_silver_gates
@@ -48,7 +48,7 @@ def test_an_id_is_lost_if_its_survivor_has_a_bad_date(spark):
     bad = min((request(1, created_date=f"day {number}", status=" CLOSED") for number in range(50)), key=fingerprint)
     assert fingerprint(bad) < fingerprint(good)
     screened = screen_requests(raw_requests(spark, [good, bad]), SNAPSHOT_AS_OF)
-    assert screened.accepted.isEmpty()
+    assert clean_usable(screened.survivors, SNAPSHOT_AS_OF).isEmpty()
     assert tuples(screened.rejected_dates, "quality_reason") == [("invalid_created_at",)]
     assert_same_rows(screened.rejected_dates.select(*REQUESTS.columns), raw_requests(spark, [bad]))
     assert_same_rows(screened.rejected_ids.select(*REQUESTS.columns), raw_requests(spark, [good]))
