@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civicmill.operators.balance import spread
 from civicmill.operators.columns import split_generated_code
 from civicmill.operators.joins import Lookup
+from civicmill.session import shuffle_partitions
 from civicmill.sources.scratch import store, store_and_measure
 
 # The bitmap is a table of at most this many 64-bit words (a power of two), which bounds its
@@ -65,22 +66,17 @@ def separate_copies(
     ``watched`` are the kept rows that meet ``watch``, a rare condition. They and the dropped rows
     are set aside in one scan, and are cheap to use afterwards.
     """
-    bitmap, measured = store_and_measure(_repeat_bitmap(rows, key, words), "repeats", copies=F.max("_copies"))
-
-    def with_copies(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(bitmap), _hits_bitmap(key, words), "left").drop("_word", "_bits")
-
-    is_single = F.isnotnull(key) & F.isnull("_copies")
-    noted = with_copies(rows).withColumn("_watched", F.lit(False) if watch is None else watch)
-    doubtful = split_generated_code(noted.where(~is_single | F.col("_watched")))
-    aside = _mark_dropped(doubtful, key, order, measured["copies"], max_copies)
-    parts = (
-        with_copies(spread(rows, key)).where(is_single),
-        aside.where(~F.col("_dropped") & ~is_single),
-        aside.where("_dropped"),
-        aside.where("_watched AND NOT _dropped"),
+    stored, measured = store_and_measure(_repeat_bitmap(rows, key, words), "repeats", copies=F.max("_copies"))
+    bitmap, hits = F.broadcast(stored), _hits_bitmap(key, words)
+    single = spread(rows, key).join(bitmap, hits, "left_anti").where(F.isnotnull(key))
+
+    noted = rows.join(bitmap, hits, "left").withColumn("_watched", F.lit(False) if watch is None else watch)
+    doubtful = split_generated_code(noted.where(F.isnull(key) | F.isnotnull("_copies") | F.col("_watched")))
+    aside = _mark_dropped(doubtful.drop("_word", "_bits"), key, order, measured["copies"], max_copies)
+    survivors, dropped, watched = (
+        aside.where(condition).drop("_copies", "_watched", "_dropped")
+        for condition in ("_copies IS NOT NULL AND NOT _dropped", "_dropped", "_watched AND NOT _dropped")
     )
-    single, survivors, dropped, watched = (part.drop("_copies", "_watched", "_dropped") for part in parts)
     return Separated(single.unionByName(survivors), dropped, watched)
 
 
@@ -139,21 +135,23 @@ def _address(key_hash: Column, words: int) -> tuple[Column, Column]:
 def _mark_dropped(rows: DataFrame, key: str, order: Column, most_copies: int | None, max_copies: int) -> DataFrame:
     """Store the rows with ``_dropped``, which is false for each key's first row.
 
-    A key with too many copies is settled within each input partition first, and only the winners
-    then meet in one task. Rows without a key never meet.
+    A key with too many copies is cut into slices by content and input partition, which a retried
+    task repeats. Only the winners of its slices meet in one task, and rows without a key never do.
     """
 
     def loses_among(*rivals: str) -> Column:
         return F.isnull(key) | (F.row_number().over(Window.partitionBy(*rivals).orderBy("_order")) > 1)
 
     is_crowded = F.coalesce("_copies", F.lit(0)) > max_copies
-    ranking = {
-        "_order": F.when(F.isnotnull(key) & F.isnotnull("_copies"), order),
-        "_part": F.when(F.isnull(key) | is_crowded, F.spark_partition_id()),
-    }
-    marked = store(rows.withColumns(ranking).withColumn("_dropped", loses_among(key, "_part")), "set-aside")
+    slice_number = F.pmod(F.xxhash64("_order", F.spark_partition_id()), 4 * shuffle_partitions(rows.sparkSession))
+    sliced = (
+        rows.withColumn("_order", F.when(F.isnotnull(key) & F.isnotnull("_copies"), order))
+        .withColumn("_slice", F.when(F.isnull(key) | is_crowded, slice_number))
+        .withColumn("_dropped", loses_among(key, "_slice"))
+    )
+    marked = store(sliced, "set-aside")
     if most_copies and most_copies > max_copies:
-        won_its_part = is_crowded & ~F.col("_dropped")
-        settled = store(marked.where(won_its_part).withColumn("_dropped", loses_among(key)), "part-winners")
-        marked = marked.where(~won_its_part).unionByName(settled)
-    return marked.drop(*ranking)
+        won_its_slice = is_crowded & ~F.col("_dropped")
+        settled = store(marked.where(won_its_slice).withColumn("_dropped", loses_among(key)), "slice-winners")
+        marked = marked.where(~won_its_slice).unionByName(settled)
+    return marked.drop("_order", "_slice")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from civicmill.session import shuffle_partitions
 from civicmill.sources.scratch import store_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.civicmill.broadcastLimitBytes"
@@ -88,7 +89,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     A row's slice depends on its content and its input partition: identical rows are spread too,
     and a retried task picks the same slices.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     counts = rows.groupBy(key_hash.alias("_busy_key")).count()
     busiest, measured = store_and_measure(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmill.session import shuffle_partitions
 from civicmill.sources.scratch import store, store_and_measure
 
 # Rows that one task may sort for a window before the work is split into chunks.
@@ -64,5 +65,5 @@ def in_ordered_chunks(frame: DataFrame, order: Sequence[Column | str]) -> DataFr
 
     The cuts come from a sample, so the result is stored: every later use must see the same ones.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(frame.sparkSession)
     return store(frame.repartitionByRange(partitions, *order).withColumn("_chunk", F.spark_partition_id()), "chunks")

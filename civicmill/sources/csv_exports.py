@@ -39,6 +39,7 @@ _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
 
+# Columns whose generated code fits into one method that the JVM compiles.
 _COLUMNS_PER_METHOD = 20
 
 

@@ -10,9 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicmill.functions.numbers import rounded_ratio
+from civicmill.operators import balance
 from civicmill.operators.changes import changed_rows
 from civicmill.operators.components import connected_components
-from civicmill.operators.duplicates import drop_repeated_keys, keep_one_copy, mark_repeated_keys, separate_copies
+from civicmill.operators.duplicates import (
+    drop_repeated_keys,
+    drop_resent_rows,
+    keep_one_copy,
+    mark_repeated_keys,
+    separate_copies,
+)
 from civicmill.operators.frequent import heavy_values
 from civicmill.operators.gates import GateError, compare_counts, count_rows, enforce, enforce_counts
 from civicmill.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
@@ -20,6 +27,7 @@ from civicmill.operators.ranking import highest_first, number_rows, top_rows, to
 from civicmill.operators.runs import collapse_runs
 from civicmill.operators.sampling import sample_by_key
 from civicmill.session import temporary_settings
+from civicmill.sources.scratch import store
 from tests.building import frame
 from tests.comparing import physical_plan, tuples
 
@@ -36,6 +44,10 @@ def lowest_per_key(rows) -> Counter:
     return Counter({key: value for key, value in sorted(rows, key=lambda row: -row[1]) if key}.items())
 
 
+def rows_per(rows, task) -> list[int]:
+    return [count for _, count in tuples(rows.groupBy(task).count())]
+
+
 @pytest.mark.parametrize("words", [1, 4, 2**21])
 def test_keep_one_copy_however_full_the_bitmap_is(spark, copies, words):
     kept = keep_one_copy(frame(spark, "key string, value int", copies), "key", F.col("value"), words)
@@ -58,6 +70,20 @@ def test_separate_copies_without_any(spark, rows):
     assert [tuples(part) for part in parts] == [rows, [], []]
 
 
+def test_the_copies_of_a_hot_key_are_not_sorted_by_one_task(spark):
+    rows = store(spark.range(0, 9000, numPartitions=1).withColumn("key", F.lit("hot")), "one-file")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept, dropped, _ = separate_copies(rows, "key", F.col("id"), max_copies=100)
+    assert tuples(kept) == [(0, "hot")]
+    assert max(rows_per(dropped, F.input_file_name())) < 9000 / 3
+
+
+def test_resent_rows_are_dropped_across_arrow_batches(spark, copies):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        once_each = drop_resent_rows(frame(spark, "key string, value int", copies), ["key", "value"])
+        assert Counter(tuples(once_each)) == Counter(set(copies))
+
+
 def test_no_copy_of_a_repeated_key_is_trusted(spark, copies, either_join):
     rows, counts = frame(spark, "key string, value int", copies), Counter(key for key, _ in copies if key)
     assert tuples(drop_repeated_keys(rows, "key")) == sorted(row for row in copies if counts[row[0]] == 1)
@@ -84,8 +110,16 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark):
     with temporary_settings(spark, settings):
         joined = lookup.join(rows, spread_by="id")
         assert "SortMergeJoin" in physical_plan(joined)
-        busiest_task = max(count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count()))
-    assert busiest_task < 30_000 / 4
+        assert max(rows_per(joined, F.spark_partition_id())) < 30_000 / 4
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (64, False)])
+def test_a_table_is_spread_only_if_few_tasks_would_read_it(spark, tmp_path, monkeypatch, files, is_shuffled):
+    monkeypatch.setattr(balance, "MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(balance, "UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    spark.range(0, 640, numPartitions=files).write.parquet(f"{tmp_path}/table")
+    assert ("Exchange" in physical_plan(balance.spread(spark.read.parquet(f"{tmp_path}/table")))) == is_shuffled
 
 
 @pytest.mark.parametrize("max_rows", [10, 10_000])
