@@ -11,10 +11,12 @@ from civicmill.jobs import full_run, gold, silver, updates
 from civicmill.jobs.layout import SILVER, OutputFolder
 from civicmill.operators.gates import GateError, enforce
 from civicmill.plans.gold import GOLD_TABLES
+from civicmill.plans.reports import REPORTS
 from civicmill.queries.catalog import QUERIES
 from civicmill.session import build_session
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.csv_exports import CsvExports
+from civicmill.sources.raw import write_raw_tables
 from civicmill.sources.schemas import LOTS, REQUESTS, Dataset
 from civicmill.sources.tables import Table
 from civicmill.streaming import daily_demand, latest, repeat_alerts, validation
@@ -33,7 +35,7 @@ OPTIONS = {
     "--output": {"required": True, "help": "the folder that the tables are published in"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the raw requests and lots"},
     "--titled-headers": {"action": "store_true", "help": "CSV headers read 'Created Date', not 'created_date'"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future; UTC unless it has an offset"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future (UTC; default: now)"},
     "--age-in-year": {"type": int, "default": DEFAULT_THRESHOLDS.age_in_year, "help": "the year of building ages"},
     "--sample-percent": {"type": int, "help": "use a repeatable sample of the requests"},
     "--may-be-empty": {"nargs": "+", "default": (), "choices": GOLD_TABLES, "metavar": "TABLE"},
@@ -41,7 +43,9 @@ OPTIONS = {
     "--interval": {"help": "keep running, with a micro-batch every so often, such as '5 minutes'"},
     "--data": {"required": True, "help": "the folder of the raw tables"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": "Spark SQL over the Gold tables, by their names"},
 }
 
 
@@ -77,6 +81,17 @@ def answers(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(gold.answer_questions(OutputFolder(spark, args.gold)).orderBy("question", "place"))
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show one ranking or rate from the Gold tables."""
+    _show(gold.run_report(OutputFolder(spark, args.gold), args.report))
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of an SQL query over the Gold tables."""
+    gold.register_gold_views(OutputFolder(spark, args.gold))
+    _show(spark.sql(args.statement))
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery of request versions into Silver."""
     versions, lots = spark.read.parquet(args.updates), _raw(spark, args, LOTS)
@@ -123,9 +138,15 @@ def stream_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     _stream(repeat_alerts.start, spark, args, history, _raw(spark, args, LOTS))
 
 
+def convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn CSV exports into a new folder of raw tables, for the ready-made queries."""
+    requests, lots = (_complete_exports(spark, args, dataset).read_complete(dataset) for dataset in (REQUESTS, LOTS))
+    write_raw_tables(requests, lots, args.data)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of raw tables."""
-    result = QUERIES[args.name](spark, args.data)
+    result = QUERIES[args.query](spark, args.data)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -141,6 +162,8 @@ COMMANDS = {
     "silver": (publish_silver, "--requests", *_RAW_LOTS, "--output", "--as-of"),
     "gold": (publish_gold, "--silver", "--output", "--age-in-year", "--sample-percent", "--may-be-empty"),
     "answers": (answers, "--gold"),
+    "report": (report, "report", "--gold"),
+    "sql": (sql, "statement", "--gold"),
     "merge": (merge, "--updates", *_RAW_LOTS, "--output", "--as-of"),
     "refresh-profiles": (refresh_profiles, "--output", "--age-in-year"),
     "check-headers": (check_headers, "--requests", "--lots", "--titled-headers", "--exact"),
@@ -149,7 +172,8 @@ COMMANDS = {
     "stream-latest": (stream_latest, *_FEED),
     "stream-demand": (stream_demand, *_FEED),
     "stream-alerts": (stream_alerts, *_FEED, *_RAW_LOTS),
-    "query": (query, "name", "--data", "--save"),
+    "convert": (convert, "--requests", "--lots", "--titled-headers", "--data"),
+    "query": (query, "query", "--data", "--save"),
 }
 
 
@@ -183,12 +207,16 @@ def _exports(spark: SparkSession, args: argparse.Namespace, dataset: Dataset) ->
     return CsvExports(spark, getattr(args, dataset.name), args.titled_headers)
 
 
+def _complete_exports(spark: SparkSession, args: argparse.Namespace, dataset: Dataset) -> CsvExports:
+    exports = _exports(spark, args, dataset)
+    exports.check_required(dataset.required, strict=True)
+    return exports
+
+
 def _raw(spark: SparkSession, args: argparse.Namespace, dataset: Dataset) -> DataFrame:
     if args.format == "parquet":
         return spark.read.parquet(getattr(args, dataset.name))
-    exports = _exports(spark, args, dataset)
-    exports.check_required(dataset.required, strict=True)
-    return full_run.load_exports(exports, dataset)
+    return full_run.load_exports(_complete_exports(spark, args, dataset), dataset)
 
 
 def _as_of(args: argparse.Namespace) -> datetime:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping
+from inspect import signature
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from civicmill.jobs.layout import OutputFolder
 from civicmill.operators.gates import GateError, compare_counts, row_counts
 from civicmill.plans.gold import GOLD_TABLES, TOTAL_CHECKS, build_gold, totals
-from civicmill.plans.reports import five_answers
+from civicmill.plans.reports import REPORTS, five_answers
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.scratch import scratch_scope
@@ -64,6 +65,12 @@ def answer_questions(gold: OutputFolder) -> DataFrame:
     return five_answers({name: gold.spark.table(name) for name in GOLD_TABLES})
 
 
+def run_report(gold: OutputFolder, name: str) -> DataFrame:
+    """One of the ``REPORTS``, from the published tables that its arguments are named after."""
+    report = REPORTS[name]
+    return report(**gold.read([table for table in signature(report).parameters if table in GOLD_TABLES]))
+
+
 def _require_rows(tables: Mapping[str, DataFrame], may_be_empty: Collection[str] = ()) -> None:
     spark = next(iter(tables.values())).sparkSession
     found = run_concurrently(spark, *(table.isEmpty for table in tables.values()))

@@ -129,6 +129,16 @@ def top_variety(property_type_variety: DataFrame, limit: int = 15) -> DataFrame:
     return top_rows(trusted, limit, highest_first("avg_types_per_property", "land_use", "building_class"))
 
 
+REPORTS = {
+    report.__name__: report
+    for report in (
+        borough_demand, top_boards, top_complaints, slowest, most_inconsistent, borough_resolution, repeat_rate,
+        top_repeat_properties, top_repeat_types, top_repeat_pairs, busiest_properties, outlier_rate, top_outliers,
+        outliers_by_land_use, top_variety,
+    )
+}
+
+
 def five_answers(gold: Mapping[str, DataFrame]) -> DataFrame:
     """The headline ranking for each of the five questions, in one table.
 

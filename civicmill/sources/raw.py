@@ -17,6 +17,12 @@ def read_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(raw_path(data_dir, "tax_lots"))
 
 
+def write_raw_tables(requests: DataFrame, lots: DataFrame, data_dir: str) -> None:
+    """Make a data folder. Raw tables are never replaced, so this fails if they exist."""
+    requests.write.parquet(raw_path(data_dir, "service_requests"))
+    lots.write.parquet(raw_path(data_dir, "tax_lots"))
+
+
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of requests that were published after the snapshot."""
     return spark.read.parquet(feed_path(data_dir))

@@ -32,6 +32,10 @@ class Table:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def is_complete(self) -> bool:
+        """Whether the last ``overwrite`` ran to its end."""
+        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. A merge that was stopped while publishing is finished first."""
         self._finish_stopped_merge()

@@ -11,11 +11,16 @@ from civicmill.operators.joins import Lookup
 from civicmill.plans.properties import is_repeated
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.versions import screen_versions
+from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.scratch import store
 from civicmill.streaming.feed import start_job
 
+# The job's own tables: the problems that repeated before the feed, and the requests about all others.
+KNOWN_PROBLEMS = "repeat_known_problems"
 SIGHTINGS = "repeat_sightings"
+HISTORY_BATCH = -1
+
 PROBLEM = ("bbl", "complaint_type")
 
 
@@ -30,28 +35,43 @@ def start(
 ) -> StreamingQuery:
     """Write an alert in the micro-batch in which a problem first qualifies, and keep its counts current.
 
-    ``history`` holds the cleaned requests from before the feed. Problems that already repeat there
-    raise no alert, so their requests, which include those of the busiest lots, are dropped at the
-    start. A micro-batch stores its sightings in a folder of its own and recounts only the problems
-    that it touched. Requests and months are counted distinctly, so copies and replays add nothing.
+    ``history`` holds the cleaned requests from before the feed, and is read only at the first start.
+    A micro-batch stores its sightings in a folder of its own and recounts only the problems that it
+    touched. Requests and months are counted distinctly, so copies and replays add nothing.
     """
-    earlier = store(_sightings(history), "history")
-    known = Lookup.of(_repeated(earlier, thresholds).select(*PROBLEM), *PROBLEM)
-    earlier = store(known.join(earlier, "left_anti", spread_by="request_id"), "open-history")
-    listed = Lookup.of(usable_lots(lots).select("bbl"), "bbl")
+    known, listed = run_concurrently(
+        output.spark,
+        lambda: _known_problems(history, output, thresholds),
+        lambda: Lookup.of(usable_lots(lots).select("bbl"), "bbl"),
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         matched = listed.join(batch, "left_semi", spread_by="request_id")
         relevant = known.join(matched, "left_anti", spread_by="request_id")
         new = output.table(SIGHTINGS, batch_id).overwrite(relevant)
         touched = Lookup.of(new.select(*PROBLEM).distinct(), *PROBLEM)
-        so_far = earlier.unionByName(output.table(SIGHTINGS).read(new.schema).drop("batch_id"))
+        so_far = output.table(SIGHTINGS).read(new.schema)
         alerts = _repeated(touched.join(so_far, "left_semi", spread_by="request_id"), thresholds)
         output.table(REPEAT_ALERTS).merge(store(alerts, "alerts"), PROBLEM)
 
     return start_job(_sightings(screen_versions(feed, as_of).accepted), write_batch, output, REPEAT_ALERTS, interval)
 
 
+def _known_problems(history: DataFrame, output: OutputFolder, thresholds: Thresholds) -> Lookup:
+    """The problems that already repeat in the history. The rest of it becomes the first sightings.
+
+    Known problems raise no alert, so their requests, which include those of the busiest lots, aren't kept.
+    """
+    problems, first_sightings = output.table(KNOWN_PROBLEMS), output.table(SIGHTINGS, HISTORY_BATCH)
+    if first_sightings.is_complete():
+        return Lookup.of(problems.read(), *PROBLEM)
+    earlier = store(_sightings(history), "history")
+    known = Lookup.of(_repeated(earlier, thresholds).select(*PROBLEM), *PROBLEM)
+    problems.overwrite(known.table)
+    first_sightings.overwrite(known.join(earlier, "left_anti", spread_by="request_id"))
+    return known
+
+
 def _sightings(requests: DataFrame) -> DataFrame:
     return requests.select(*PROBLEM, "request_id", month_number().alias("month")).dropna(subset=PROBLEM)
 

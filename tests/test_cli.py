@@ -1,6 +1,7 @@
 """The commands, from files to exit codes."""
 
 import csv
+import shlex
 from datetime import datetime
 from pathlib import Path
 
@@ -28,7 +29,7 @@ def run(tmp_path):
     write_csv(tmp_path / "requests/good.csv", REPEATED)
     write_csv(tmp_path / "lots/good.csv", [lot(LOT_A)])
     write_parquet(tmp_path / "feed/first.parquet", FEED_SCHEMA, [version(1, 0, request(4))])
-    return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
+    return lambda line: main([word.replace("~", str(tmp_path)) for word in shlex.split(line)])
 
 
 def test_a_month_in_the_life_of_the_tables(run, tmp_path, caplog, capsys):
@@ -47,6 +48,10 @@ def test_a_month_in_the_life_of_the_tables(run, tmp_path, caplog, capsys):
     assert run("check-gold --silver ~/out/silver_requests --gold ~/out") == 0
     assert run("answers --gold ~/out") == 0
     assert "Pothole" in capsys.readouterr().out
+    assert run("report repeat_rate --gold ~/out") == 0
+    assert "100.0" in capsys.readouterr().out
+    assert run("sql 'SELECT bbl FROM property_profile' --gold ~/out") == 0
+    assert LOT_A in capsys.readouterr().out
 
 
 def test_a_missing_column_or_path_fails_and_writes_nothing(run, tmp_path, caplog):
@@ -66,9 +71,9 @@ def test_a_stream_works_off_its_feed_and_ends(spark, run, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/out/current_requests"), "request_id") == [("4",)]
 
 
-def test_a_query_is_saved_but_never_over_an_earlier_result(spark, run, tmp_path, odd_data):
-    line = f"query profile_numeric --data {odd_data} --save ~/result"
-    assert [run(line), run(line)] == [0, 1]
+def test_exports_are_converted_and_queried_but_nothing_is_saved_over_an_earlier_result(spark, run, tmp_path):
+    for line in ("convert --requests ~/requests --lots ~/lots", "query profile_numeric --save ~/result"):
+        assert [run(f"{line} --data ~/data") for _ in range(2)] == [0, 1]
     assert spark.read.parquet(f"{tmp_path}/result").count() == 6
 
 

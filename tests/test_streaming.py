@@ -42,10 +42,13 @@ def test_batches_and_a_replay_give_the_same_result_as_the_whole_feed(spark, odd_
 
 
 def test_an_alert_appears_with_the_request_that_makes_a_problem_repeat(spark, tmp_path, output):
-    history, lots = cleaned_requests(spark, [request(1)]), raw_lots(spark, [lot(LOT_A)])
+    """Each day's run is given a history that includes the earlier days, as Silver does after a merge."""
+    merged, lots = {1: request(1)}, raw_lots(spark, [lot(LOT_A)])
     counts_by_day = []
     for day, keys in enumerate([[2, 2], [3], [4]]):
-        versions = [version(day * 10 + n, day, request(key, datetime(2026, 10, 1))) for n, key in enumerate(keys)]
+        history = cleaned_requests(spark, merged.values())
+        merged |= {key: request(key, datetime(2026, 10, 1)) for key in keys}
+        versions = [version(day * 10 + number, day, merged[key]) for number, key in enumerate(keys)]
         write_parquet(tmp_path / "feed" / f"{day}.parquet", FEED_SCHEMA, versions)
         feed = read_feed(spark, str(tmp_path / "feed"), files_per_batch=1)
         repeat_alerts.start(feed, history, lots, output, FEED_AS_OF).awaitTermination()
