@@ -39,6 +39,9 @@ class Lookup:
         stored, measured = store_and_measure(table, "lookup", size=total_bytes(table))
         return cls(stored, keys, measured["size"])
 
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
     def renamed(self, **new_names: str) -> Lookup:
         """The same lookup with other column names, to join it a second time."""
         keys = tuple(new_names.get(key, key) for key in self.keys)

@@ -1,6 +1,7 @@
 """Gold: the nine summary tables that are built from Silver."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,30 +61,36 @@ def matched_lots(silver: DataFrame) -> DataFrame:
 def build_gold(
     silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, sample_percent: int | None = None
 ) -> dict[str, DataFrame]:
-    """The nine tables by name.
+    """The nine tables by name, cheap to check and to write because everything that reads Silver is stored.
 
-    Silver is a Parquet table of which each summary reads a few columns, so it is not cached. Only
-    the per-property results that several tables share are stored.
+    Silver is a Parquet table of which each summary reads a few columns, so it is not cached.
     """
+    spark = silver.sparkSession
     base = gold_base(silver, sample_percent)
     matched = base.where(is_matched())
-    profiles, problems = run_concurrently(
-        silver.sparkSession,
-        lambda: store(properties.profile(matched, matched_lots(base), thresholds), "profiles"),
-        lambda: store(properties.repeat_problems(matched, thresholds), "problems"),
-    )
-    return {
-        "demand_by_area_month": demand.by_area_month(base),
-        "demand_by_complaint_borough": demand.by_complaint_borough(base),
-        "resolution_by_agency_complaint": resolution.by_agency_complaint(base, thresholds),
-        "resolution_by_borough_month": resolution.by_borough_month(base, thresholds),
-        "property_profile": profiles,
-        "property_repeat_problems": problems,
-        "property_repeat_summary": properties.repeat_summary(problems, profiles),
-        "property_peer_comparison": peers.comparison(profiles, thresholds),
-        "property_type_variety": properties.type_variety(matched, profiles, thresholds),
+    from_silver = {
+        "property_profile": lambda: properties.profile(matched, matched_lots(base), thresholds),
+        "property_repeat_problems": lambda: properties.repeat_problems(matched, thresholds),
+        "demand_by_area_month": lambda: demand.by_area_month(base),
+        "demand_by_complaint_borough": lambda: demand.by_complaint_borough(base),
+        "resolution_by_agency_complaint": lambda: resolution.by_agency_complaint(base, thresholds),
+        "resolution_by_borough_month": lambda: resolution.by_borough_month(base, thresholds),
     }
 
+    def compute(name: str) -> tuple[str, DataFrame]:
+        return name, store(from_silver[name](), name)
+
+    tables = dict(run_concurrently(spark, *(partial(compute, name) for name in from_silver)))
+    profiles = tables["property_profile"]
+    summary, comparison, variety = run_concurrently(
+        spark,
+        lambda: properties.repeat_summary(tables["property_repeat_problems"], profiles),
+        lambda: peers.comparison(profiles, thresholds),
+        lambda: store(properties.type_variety(matched, profiles, thresholds), "variety"),
+    )
+    tables.update(property_repeat_summary=summary, property_peer_comparison=comparison, property_type_variety=variety)
+    return tables
+
 
 def totals(silver: DataFrame, gold: Mapping[str, DataFrame]) -> list[DataFrame]:
     """One-row frames with the counts for ``TOTAL_CHECKS``, which show whether Gold is in step with Silver."""

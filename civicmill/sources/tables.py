@@ -79,7 +79,7 @@ class Table:
 
         key = F.struct(*keys).alias("_key")
         outgoing = Lookup.of((rows if replacing is None else replacing).select(key), "_key")
-        if outgoing.size_bytes == 0:
+        if outgoing.is_empty():
             return
         stored = self._read(self.path, rows.schema).select("*", key)
         partitions = None

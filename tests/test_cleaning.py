@@ -1,12 +1,15 @@
 """The cleaning rules, case by case. The inputs are made up, and many are corrupted on purpose."""
 
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicmill.cleaning.lifecycle import clean_lifecycle, has_usable_creation
 from civicmill.cleaning.lots import clean_lots, land_use_name, unit_band
 from civicmill.cleaning.request_fields import clean_request_fields
+from civicmill.functions.times import parse_time
 from civicmill.operators.gates import GateError
 from civicmill.plans.screening import creation_fault
 from civicmill.settings import SNAPSHOT_AS_OF
@@ -186,6 +189,26 @@ def test_closing_labels_and_duration(spark, status, closed, quality, consistency
     assert tuples(cleaned, *columns) == [(quality, consistency, hours)]
 
 
+def test_times_are_read_as_pythons_calendar_reads_them(spark):
+    def read(text: str) -> datetime | None:
+        try:
+            return datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p" if "/" in text else "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+
+    days = product([0, 1, 1500, 1582, 1900, 2000, 2023, 9999], range(14), [0, 1, 10, 28, 29, 30, 31, 32])
+    moments = [*((*day, 1, 0) for day in days), *product([2021], [3], [14], range(26), [0, 59, 60])]
+    layouts = [
+        "{1:02}/{2:02}/{0:04} {3:02}:{4:02}:07 AM",
+        "{1:02}/{2:02}/{0:04} {3:02}:06:{4:02} pm",
+        "{1}/{2}/{0:04} {3}:{4:02}:07 PM",
+        "{0:04}-{1:02}-{2:02} {3:02}:{4:02}:00",
+    ]
+    texts = {layout.format(*moment) for layout in layouts for moment in moments}
+    parsed = frame(spark, "text string", [(text,) for text in texts]).withColumn("time", parse_time(F.col("text")))
+    assert dict(tuples(parsed)) == {text: read(text) for text in texts}
+
+
 def test_raw_and_cleaned_requests_agree_on_usable_creation_times(spark, odd_data):
     cleaned = clean_lifecycle(read_requests(spark, odd_data), SNAPSHOT_AS_OF)
     assert cleaned.where(has_usable_creation(SNAPSHOT_AS_OF) != creation_fault().isNull()).isEmpty()
