@@ -20,6 +20,9 @@ DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 ROW_BYTES = 48
 VALUE_BYTES = 16
 
+# A key with no more rows than this is never split.
+MIN_SLICE_ROWS = 100
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -87,19 +90,18 @@ def _value_bytes(value: Column, data_type: DataType) -> Column | int:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
     """Shuffle join that splits each busy key into slices and copies its table row to all of them.
 
-    With P shuffle partitions, only the P most frequent keys can exceed one partition's fair
-    share. They get slices in proportion to their rows, which adds at most 4P rows to the table.
+    With P shuffle partitions, a slice holds one 4P-th of the rows of all frequent keys. Fewer than
+    4P keys can exceed that, which bounds both their broadcast and the rows added to the table.
     A row's slice depends on its content and its input partition: identical rows are spread too,
     and a retried task picks the same slices.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_busy_key")).count()
-    busiest, measured = store_and_measure(
-        counts.orderBy(F.desc("count")).limit(partitions), "busy-keys", rows=F.sum("count")
-    )
-    rows_per_slice = max((measured["rows"] or 0) / (4 * partitions), 1)
-    slice_counts = F.broadcast(busiest.select("_busy_key", F.ceil(F.col("count") / rows_per_slice).alias("_slices")))
+    counts = rows.groupBy(key_hash.alias("_busy_key")).count().where(F.col("count") > MIN_SLICE_ROWS)
+    frequent, measured = store_and_measure(counts, "frequent-keys", rows=F.sum("count"))
+    rows_per_slice = max((measured["rows"] or 0) / (4 * partitions), MIN_SLICE_ROWS)
+    busy = frequent.where(F.col("count") > rows_per_slice)
+    slice_counts = F.broadcast(busy.select("_busy_key", F.ceil(F.col("count") / rows_per_slice).alias("_slices")))
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_slice(side: DataFrame, number: Column) -> DataFrame:

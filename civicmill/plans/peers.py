@@ -5,12 +5,13 @@ quantiles and percentiles come from a histogram of request counts instead. That
 different counts take at least k * (k + 1) / 2 requests.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.functions.numbers import percentage, rounded_ratio
 from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
+from civicmill.operators.quantiles import histogram, quantile
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 
 PEER_KEYS = ("peer_borough", "peer_land_use", "unit_band")
@@ -19,7 +20,7 @@ PEER_MEASURES = ("peer_properties", "peer_median_requests", "peer_p90_requests",
 
 def group_statistics(profiles: DataFrame) -> DataFrame:
     """Per peer group, its size and its median, 90th-percentile and mean number of requests."""
-    return _histogram(_with_peer_keys(profiles)).select(*PEER_KEYS, *PEER_MEASURES).distinct()
+    return _activity_levels(_with_peer_keys(profiles)).select(*PEER_KEYS, *PEER_MEASURES).distinct()
 
 
 def comparison(profiles: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -28,14 +29,14 @@ def comparison(profiles: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
     The profiles are read twice, so pass a stored table rather than a costly plan.
     """
     properties = _with_peer_keys(profiles)
-    histogram = Lookup.of(_histogram(properties), *PEER_KEYS, "total_requests")
+    levels = Lookup.of(_activity_levels(properties), *PEER_KEYS, "total_requests")
     stands_out = (
         (F.col("peer_properties") >= thresholds.min_peers)
         & (F.col("total_requests") > F.col("peer_p90_requests"))
         & (F.col("activity_ratio") >= thresholds.high_activity_ratio)
     )
     return (
-        histogram.join(properties, spread_by="bbl")
+        levels.join(properties, spread_by="bbl")
         .select(*properties.columns, *PEER_MEASURES, "peer_percentile")
         .withColumn("activity_ratio", rounded_ratio("total_requests", "peer_median_requests"))
         .withColumn("is_unusually_high", stands_out)
@@ -48,28 +49,18 @@ def _with_peer_keys(profiles: DataFrame) -> DataFrame:
     return profiles.select("bbl", *keys, "unit_band", "building_class", "residential_units", "total_requests")
 
 
-def _histogram(properties: DataFrame) -> DataFrame:
+def _activity_levels(properties: DataFrame) -> DataFrame:
     """One row per peer group and number of requests, with that number's percentile."""
     group = Window.partitionBy(*PEER_KEYS)
-    counts = (
-        properties.groupBy(*PEER_KEYS, "total_requests")
-        .count()
-        .withColumn("_up_to_here", F.sum("count").over(group.orderBy("total_requests")))
-        .withColumn("peer_properties", F.sum("count").over(group))
-    )
-    size, up_to_here = F.col("peer_properties"), F.col("_up_to_here")
-
-    def quantile(percent: int) -> Column:
-        return F.min(F.when(up_to_here * 100 >= size * percent, F.col("total_requests"))).over(group)
-
-    return counts.select(
+    size, frequency = F.col("group_size"), F.col("frequency")
+    return histogram(properties, PEER_KEYS, "total_requests").select(
         *PEER_KEYS,
         "total_requests",
-        size,
         *named(
-            peer_median_requests=quantile(50),
-            peer_p90_requests=quantile(90),
-            peer_avg_requests=rounded_ratio(F.sum(F.col("count") * F.col("total_requests")).over(group), size),
-            peer_percentile=F.coalesce(percentage(up_to_here - F.col("count"), size - 1), F.lit(0.0)),
+            peer_properties=size,
+            peer_median_requests=quantile("total_requests", 50).over(group),
+            peer_p90_requests=quantile("total_requests", 90).over(group),
+            peer_avg_requests=rounded_ratio(F.sum(frequency * F.col("total_requests")).over(group), size),
+            peer_percentile=F.coalesce(percentage(F.col("up_to_here") - frequency, size - 1), F.lit(0.0)),
         ),
     )

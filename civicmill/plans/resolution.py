@@ -10,45 +10,45 @@ from civicmill.cleaning.lifecycle import is_unresolved
 from civicmill.functions.numbers import WIDE_INTEGER, hundredths, percentage, rounded_ratio
 from civicmill.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, period_number, utc_date
 from civicmill.operators.columns import named
+from civicmill.operators.quantiles import histogram, quantile
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 
-# A quantile of n durations is exact for small groups, and otherwise at most n / accuracy ranks off.
-QUANTILE_ACCURACY = 10_000
-
 
 def duration_statistics(
     requests: DataFrame, keys: Sequence[str], thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Per group, the typical and the slow duration, their spread, and the unresolved share.
 
-    Quantiles are durations that occur, never interpolated. Mean and deviation come from exact
-    integer sums, and ``cv_hours`` divides them as published.
+    Everything comes from a histogram of hundredths of an hour, in which a group has fewer than a
+    million rows for each year that its longest request took. ``cv_hours`` divides the deviation by
+    the mean as they are published.
     """
-    duration = F.col("_hundredths")
-    sums = requests.withColumn("_hundredths", hundredths("resolution_hours")).groupBy(*keys).agg(
+    counts = histogram(
+        requests.withColumn("duration", hundredths("resolution_hours")),
+        keys,
+        "duration",
+        *named(requests=F.count("*"), unresolved=F.count_if(is_unresolved(thresholds.final_statuses))),
+    )
+    weighted = (F.col("duration") * F.col("frequency")).cast(WIDE_INTEGER)
+    sums = counts.groupBy(*keys).agg(
         *named(
-            total_requests=F.count("*"),
-            closed_with_valid_time=F.count(duration),
-            num_unresolved=F.count_if(is_unresolved(thresholds.final_statuses)),
-            quantiles=F.percentile_approx(duration, [0.5, 0.9], QUANTILE_ACCURACY),
-            total=F.sum(duration),
-            squares=F.sum((duration * duration).cast(WIDE_INTEGER)),
+            total_requests=F.sum("requests"),
+            closed_with_valid_time=F.sum("frequency"),
+            num_unresolved=F.sum("unresolved"),
+            median_hours=quantile("duration", 50) / 100,
+            p90_hours=quantile("duration", 90) / 100,
+            total=F.sum(weighted),
+            squares=F.sum(weighted * F.col("duration")),
         )
     )
     durations = F.col("closed_with_valid_time")
-    statistics = sums.select(
-        *keys,
-        "total_requests",
-        durations,
-        "num_unresolved",
-        *named(
-            median_hours=F.get("quantiles", 0) / 100,
-            p90_hours=F.get("quantiles", 1) / 100,
-            avg_hours=rounded_ratio("total", durations * 100),
-            stddev_hours=F.round(_sample_deviation(durations, F.col("total"), F.col("squares"))) / 100,
-            pct_unresolved=percentage("num_unresolved", "total_requests"),
-        ),
-    )
+    statistics = sums.withColumns(
+        {
+            "avg_hours": rounded_ratio("total", durations * 100),
+            "stddev_hours": F.round(_sample_deviation(durations, F.col("total"), F.col("squares"))) / 100,
+            "pct_unresolved": percentage("num_unresolved", "total_requests"),
+        }
+    ).drop("total", "squares")
     return statistics.withColumns(
         {
             "cv_hours": rounded_ratio(hundredths("stddev_hours"), hundredths("avg_hours")),

@@ -56,11 +56,11 @@ def test_statistics_of_thirty_durations_or_fewer(spark):
     ]
 
 
-def test_quantiles_of_a_large_group_are_within_a_ten_thousandth_of_their_rank(spark):
+def test_quantiles_of_a_large_group_are_exact(spark):
     count = 200_000
     requests = spark.range(count).selectExpr("'Closed' AS status", f"(id * 7919 % {count} + 1) / 1 AS resolution_hours")
-    (found,) = tuples(resolution.duration_statistics(requests, ["status"]), "median_hours", "p90_hours")
-    assert found == pytest.approx((0.5 * count, 0.9 * count), abs=count / 10_000)
+    found = tuples(resolution.duration_statistics(requests, ["status"]), "median_hours", "p90_hours", "stddev_hours")
+    assert found == [(100_000, 180_000, 57_735.17)]
 
 
 def test_other_statuses_can_be_declared_final(spark):
