@@ -41,6 +41,7 @@ OPTIONS = {
     "--may-be-empty": {"nargs": "+", "default": (), "choices": GOLD_TABLES, "metavar": "TABLE"},
     "--exact": {"action": "store_true", "help": "fail on any difference, not just on a missing required column"},
     "--interval": {"help": "keep running, with a micro-batch every so often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "limit each micro-batch to this many files of the feed"},
     "--data": {"required": True, "help": "the folder of the raw tables"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "query": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -154,7 +155,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _RAW_LOTS = ("--lots", "--format", "--titled-headers")
-_FEED = ("--updates", "--output", "--as-of", "--interval")
+_FEED = ("--updates", "--output", "--as-of", "--interval", "--files-per-batch")
 
 COMMANDS = {
     "run": (run, "--requests", *_RAW_LOTS, "--output", "--as-of", "--age-in-year"),
@@ -230,7 +231,7 @@ def _thresholds(args: argparse.Namespace) -> Thresholds:
 
 
 def _stream(start: Callable, spark: SparkSession, args: argparse.Namespace, *tables: DataFrame) -> None:
-    feed, output = read_feed(spark, args.updates), OutputFolder(spark, args.output)
+    feed, output = read_feed(spark, args.updates, args.files_per_batch), OutputFolder(spark, args.output)
     start(feed, *tables, output, args.as_of or "published_at", args.interval).awaitTermination()
 
 

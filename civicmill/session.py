@@ -30,6 +30,11 @@ def build_session(name: str = "civicmill", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the deployment wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,7 @@
 """Published tables and intermediate results."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -94,6 +95,13 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert lasting.count() == 3
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_an_empty_result_is_measured_too(spark):
     nothing = spark.range(9).groupBy("id").count().where("count > 1").join(spark.range(9), "id")
     stored, measured = store_and_measure(nothing, "nothing", rows=F.count("*"))
