@@ -1,6 +1,7 @@
 """The three cleaning stages as jobs of their own, for work on one stage at a time.
 
-Each writes an accepted table and a quarantine, and returns the accepted table as read back.
+Each writes an accepted table and a quarantine, and returns the accepted table as read back. The
+quarantines are named like Silver's, so give these jobs an output folder of their own.
 """
 
 from datetime import datetime
