@@ -1,5 +1,6 @@
 """Silver: one cleaned row per usable request, with the attributes of its tax lot."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +18,8 @@ from civicmill.plans.screening import Screened, ScreenedRequests, clean_usable,
 from civicmill.session import run_concurrently
 from civicmill.sources.schemas import LOTS, REQUESTS
 
+SILVER_LOT_ATTRIBUTES = (*LOT_ATTRIBUTES, *OPTIONAL_AREAS.values())
+
 # What must hold before Silver is published: the first count of each check is the sum of the others.
 PUBLISHING_CHECKS = {
     "requests_conserved": ("raw_requests", "silver_rows", "rejected_ids", "rejected_dates"),
@@ -99,11 +102,10 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silve
     return Silver(requests, lots, as_of, screened_requests, screened_lots, enriched)
 
 
-def lot_lookup(usable_lots: DataFrame) -> Lookup:
-    """The columns that a lot gives to its requests, ready for ``enrich``."""
-    attributes = [F.col(name).alias(f"lot_{name}") for name in LOT_ATTRIBUTES]
-    match_status = F.lit("matched").alias("lot_match_status")
-    return Lookup.of(usable_lots.select("bbl", match_status, *attributes, *OPTIONAL_AREAS.values()), "bbl")
+def lot_lookup(usable_lots: DataFrame, attributes: Sequence[str] = SILVER_LOT_ATTRIBUTES) -> Lookup:
+    """What a lot gives to its requests, ready for ``enrich``. With fewer attributes, more lots can be broadcast."""
+    columns = [F.col(name).alias(f"lot_{name}" if name in LOT_ATTRIBUTES else name) for name in attributes]
+    return Lookup.of(usable_lots.select("bbl", F.lit("matched").alias("lot_match_status"), *columns), "bbl")
 
 
 def enrich(requests: DataFrame, lots: Lookup) -> DataFrame:

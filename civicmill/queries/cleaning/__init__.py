@@ -73,7 +73,7 @@ def label_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optional_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Silver request's closed flag, due and last-action times, and its lot's areas by use."""
-    return silver_requests(spark, data_dir).select(
+    return silver_requests(spark, data_dir, *OPTIONAL_AREAS.values()).select(
         "request_id", "is_closed_status", *OPTIONAL_TIMES.values(), *OPTIONAL_AREAS.values()
     )
 

@@ -10,7 +10,7 @@ from civicmill.operators.columns import evaluated_once, union_labelled
 from civicmill.operators.frequent import heavy_values
 from civicmill.operators.sampling import sample_at_random
 from civicmill.plans import profiles, quality
-from civicmill.plans.gold import gold_base
+from civicmill.plans.gold import BASE_LOT_ATTRIBUTES, gold_base
 from civicmill.queries.shared import silver_requests
 from civicmill.sources.raw import read_lots, read_requests
 
@@ -127,7 +127,7 @@ def heavy_lot_keys(spark: SparkSession, data_dir: str, one_in: int = 1000) -> Da
 
 def sample_by_hash(spark: SparkSession, data_dir: str, percent: int | None = 1) -> DataFrame:
     """A repeatable development sample of the Silver columns that Gold needs; None keeps all rows."""
-    return gold_base(silver_requests(spark, data_dir), percent)
+    return gold_base(silver_requests(spark, data_dir, *BASE_LOT_ATTRIBUTES), percent)
 
 
 def sample_seeded(

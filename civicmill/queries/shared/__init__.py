@@ -20,10 +20,12 @@ def usable_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.usable_lots(read_lots(spark, data_dir))
 
 
-def silver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver, computed rather than published."""
+def silver_requests(spark: SparkSession, data_dir: str, *lot_attributes: str) -> DataFrame:
+    """Silver with just the named attributes of the lots, computed rather than published."""
     requests, lots = run_concurrently(
-        spark, lambda: usable_requests(spark, data_dir), lambda: silver.lot_lookup(usable_lots(spark, data_dir))
+        spark,
+        lambda: usable_requests(spark, data_dir),
+        lambda: silver.lot_lookup(usable_lots(spark, data_dir), lot_attributes),
     )
     return silver.enrich(requests, lots)
 

@@ -1,6 +1,6 @@
 """Published Parquet tables: overwriting one, and merging changes into one.
 
-A table is a plain Parquet folder that any tool can read. Only one job may write it at a time.
+A table is a plain Parquet folder that any tool can read. While one job writes it, no other may open it.
 """
 
 import json
