@@ -5,7 +5,7 @@ they need.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -55,6 +55,15 @@ def store(frame: DataFrame, label: str) -> DataFrame:
     return _read_back(frame, _write(frame, label))
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``compute`` returns, and remove the intermediate results that it stored on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        result = compute()
+        result.write.options(**quick_encoding()).parquet(path)
+    return _read_back(result, path)
+
+
 def store_and_measure(frame: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``store``, and evaluate aggregates over the rows during the same pass."""
     path, measured = write_and_measure(frame, label, **aggregates)
