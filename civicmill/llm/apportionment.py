@@ -18,9 +18,9 @@ def capped_shares(sources: DataFrame, total: float) -> DataFrame:
     are capped gives the others too little or just enough, so the highest such share is the true
     one. The windows sort one row per source. If the caps add up to less than the total, all are met.
     """
-    in_order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_first(), "source")
+    in_order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
     capped = F.coalesce(F.sum("cap").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    in_reverse = Window.orderBy(F.try_divide("cap", "weight").desc_nulls_last(), F.desc("source"))
+    in_reverse = Window.orderBy(F.try_divide("cap", "weight").desc_nulls_first(), F.desc("source"))
     open_weight = F.sum("weight").over(in_reverse.rowsBetween(Window.unboundedPreceding, 0))
     supposed = sources.withColumn("per_weight", F.try_divide(total - capped, open_weight))
     per_weight = F.coalesce(F.max("per_weight").over(Window.partitionBy()), F.lit(0))

@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from civicmill.llm.arrays import blobs, bounds_of, equal_runs, scale_down, sums
-from civicmill.llm.corpus import text_bytes, unused_name
+from civicmill.llm.corpus import text_bytes
 from civicmill.llm.frequency_filter import build_filter, probe_levels, quantise, typical_counts
 from civicmill.llm.ngrams import ngrams_by_order, tokenise
 from civicmill.llm.texts import Texts, text_function, text_portions
@@ -186,9 +185,9 @@ def _score(texts: Texts, levels_of: Callable[[np.ndarray], np.ndarray], shape: S
 
 def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoothing) -> DataFrame:
     """Each block of texts asks every shard once for its different n-grams, so a frequent one is no hot key."""
-    shape, block = model.shape, unused_name(docs, "block")
-    blocks = max(ceil(text_bytes(docs) / SHARD_TEXT_BYTES), 1)
-    dealt = store(docs.withColumn(block, F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks)), "blocks")
+    shape, blocks = model.shape, max(ceil(text_bytes(docs) / SHARD_TEXT_BYTES), 1)
+    numbered = store(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "numbered")
+    by_block = numbered.select("key", "row.text", F.pmod(F.xxhash64("key"), blocks).alias("block")).groupBy("block")
 
     def different_ngrams(rows: pa.Table) -> np.ndarray:
         ngrams = np.sort(np.concatenate(_ngrams(Texts.of(rows["text"]), shape.order)))
@@ -197,7 +196,7 @@ def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoot
     def ask(rows: pa.Table) -> pa.Table:
         keys = different_ngrams(rows)
         shard, bounds = _by_shard(keys, shape.shards)
-        return pa.table({"asker": pa.repeat(rows[block][0], len(shard)), "shard": shard, "keys": blobs(keys, bounds)})
+        return pa.table({"asker": pa.repeat(rows["block"][0], len(shard)), "shard": shard, "keys": blobs(keys, bounds)})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         words, keys = _joined(shard["bits"], np.uint64), Texts.of(questions["keys"])
@@ -207,10 +206,10 @@ def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoot
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         asked, levels = different_ngrams(rows), _joined(answers.sort_by("shard")["levels"], np.uint16)
         scores = _score(Texts.of(rows["text"]), lambda keys: levels[np.searchsorted(asked, keys)], shape, smoothing)
-        return rows.drop_columns(block).append_column("score", scores)
+        return pa.table({"scored": rows["key"], "score": scores})
 
-    questions = dealt.select(block, "text").groupBy(block).applyInArrow(ask, "asker long, shard long, keys binary")
+    questions = by_block.applyInArrow(ask, "asker long, shard long, keys binary")
     at_shards = questions.groupBy("shard").cogroup(model.filter.select("shard", "bits").groupBy("shard"))
     answers = at_shards.applyInArrow(answer, "asker long, shard long, levels binary")
-    returns = StructType([*docs.schema, StructField("score", DoubleType())])
-    return dealt.groupBy(block).cogroup(answers.groupBy("asker")).applyInArrow(score, returns)
+    scores = by_block.cogroup(answers.groupBy("asker")).applyInArrow(score, "scored long, score double")
+    return numbered.join(scores, F.col("key") == F.col("scored")).select("row.*", "score")
