@@ -1,6 +1,7 @@
 """Each operator, with its production settings, over the whole tables of a data folder."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
+def url_verdicts_sql() -> str:
+    """DuckDB SQL that states the result of ``url_verdicts`` by a plain join."""
+    return files(__package__).joinpath("url_verdicts.sql").read_text()
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's token IDs to binary files, and describe what the files hold."""
     return encode_and_verify(read_table(spark, data_dir, "documents"))
