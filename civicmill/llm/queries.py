@@ -25,7 +25,7 @@ from civicmill.sources.scratch import scratch_path
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 GOOD_FROM_SCORE = 0.3
 
-# This tokenizer drops white space and never looks across it.
+# An uncased tokenizer of single words, which can therefore be applied word by word.
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 

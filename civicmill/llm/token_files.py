@@ -12,9 +12,10 @@ before it. Every attempt of a task writes under a name of its own, and only the
 accepts reach the manifest. A lost executor therefore leaves at most some files that nothing lists.
 """
 
+import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import chain
+from dataclasses import dataclass, field
+from itertools import chain, pairwise
 from math import ceil
 from uuid import uuid4
 
@@ -27,12 +28,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from civicmill.llm.arrays import blobs, lists, portions
+from civicmill.llm.arrays import blobs, lists, portions, true_runs
 from civicmill.llm.corpus import text_bytes
+from civicmill.llm.texts import WORD_BYTES, Texts, Words, byte_class, text_portions
 from civicmill.sources.files import Location
 
-# Words whose IDs a task remembers.
-REMEMBERED_WORDS = 1 << 18
+# Words whose IDs a task remembers, at about 150 bytes each.
+REMEMBERED_WORDS = 1 << 20
+
+# New words go to the tokenizer this many at a time, with a rare word between them. That halves their cost.
+WORDS_PER_CALL = 512
+WORD_MARK = b" ~ "
+
+LETTERS = byte_class(r"[A-Za-z]")
+PUNCTUATION = byte_class(r'[!"#$%&)*,.:;?]')
+
+# No character whose UTF-8 begins with a lower byte than this combines with the one before it.
+FIRST_COMBINING_BYTE = 0xCC
 
 # Tokens that the reader hands over at once.
 PORTION_TOKENS = 1 << 20
@@ -49,8 +61,8 @@ def write_token_files(
     """Encode each whole text, append ``end_id`` and write shards of about ``shard_bytes`` of text each.
 
     The folder must be new, on storage that all executors reach. ``word_by_word`` states that the
-    tokenizer drops white space and never looks across it. Frequent words are then encoded only
-    once, which gives the same IDs several times faster.
+    tokenizer ignores case, drops white space, and joins a word neither to the next nor to the
+    punctuation after it. A task then encodes each word once, which gives the same IDs four times faster.
 
     A null or empty text is just the end ID. Every row is written: those with one ``doc_id`` next
     to each other, in an order that depends only on their texts, and those without one last. An
@@ -67,8 +79,7 @@ def write_token_files(
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            encode = _encoder(shared.value, dtype, end_id, word_by_word)
-            yield _write_shard(chain([first], batches), address, encode, dtype)
+            yield _write_shard(chain([first], batches), address, _Encoder(shared.value, dtype, end_id, word_by_word))
 
     shards = max(ceil(text_bytes(docs) / shard_bytes), spark.sparkContext.defaultParallelism)
     ties = F.xxhash64("text").alias("content"), F.spark_partition_id().alias("origin")
@@ -99,45 +110,94 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     return spread.mapInArrow(read_shards, f"doc_id {id_type}, start long, n_tokens long, ids {ids_type}")
 
 
-def _encoder(tokenizer: Tokenizer, dtype: np.dtype, end_id: int, word_by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from a document's UTF-8 bytes to its bytes in a token file."""
-    end = np.array([end_id], dtype).tobytes()
-
-    def encode(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, dtype).tobytes()
-
-    if not word_by_word:
-        return lambda text: encode(text) + end
-    encode_word = lru_cache(REMEMBERED_WORDS)(encode)
-    return lambda text: b"".join(map(encode_word, text.split())) + end
-
-
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], address: str, encode: Callable[[bytes], bytes], dtype: np.dtype
-) -> pa.RecordBatch:
+@dataclass
+class _Encoder:
+    """Turns texts into their token IDs, end to end, and the bounds of the texts among them."""
+
+    tokenizer: Tokenizer
+    dtype: np.dtype
+    end_id: int
+    word_by_word: bool
+    known_words: dict[bytes, bytes] = field(default_factory=dict)
+
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        if self.word_by_word:
+            words = _words_and_punctuation(texts)
+            places, vocabulary = words.numbered()
+            encoded = Texts.of(self._look_up(vocabulary.to_numpy(zero_copy_only=False)).take(places))
+            bounds = encoded.bounds[words.bounds] // self.dtype.itemsize
+        else:
+            whole = [self._encode(texts.data[start:end]).tobytes() for start, end in pairwise(texts.bounds)]
+            encoded = Texts.of(pa.array(whole, pa.large_binary()))
+            bounds = encoded.bounds // self.dtype.itemsize
+        ids = np.insert(np.frombuffer(encoded.data, self.dtype), bounds[1:], self.end_id)
+        return ids, bounds + np.arange(len(bounds))
+
+    def _look_up(self, words: np.ndarray) -> pa.Array:
+        if len(self.known_words) > REMEMBERED_WORDS:
+            self.known_words.clear()
+        found = np.fromiter(map(self.known_words.get, words), object, len(words))
+        new = np.flatnonzero(np.equal(found, None))
+        for part in np.split(new, range(WORDS_PER_CALL, len(new), WORDS_PER_CALL)):
+            found[part] = self._encode_each(words[part])
+        self.known_words.update(zip(words[new], found[new]))
+        return pa.array(found, pa.large_binary())
+
+    def _encode_each(self, words: np.ndarray) -> np.ndarray:
+        """One call for all words, with a mark after each. Unless that gives one mark per word, one call each."""
+        ids, mark = self._encode(WORD_MARK.join([*words, b""])), self._encode(WORD_MARK)
+        if len(mark) != 1 or len(marks := np.flatnonzero(ids == mark)) != len(words):
+            return np.array([self._encode(word).tobytes() for word in words], object)
+        return blobs(np.delete(ids, marks), np.append(0, marks - np.arange(len(words)))).to_numpy(zero_copy_only=False)
+
+    def _encode(self, text: bytes) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
+
+def _words_and_punctuation(texts: Texts) -> Words:
+    """The words without an initial capital, and apart from punctuation after a letter. Far fewer of these differ."""
+    marks = np.flatnonzero(texts.flags(LETTERS)[:-1] & texts.flags(PUNCTUATION)[1:]) + 1
+    starts, ends = true_runs(texts.flags(WORD_BYTES), np.concatenate([texts.bounds, marks]))
+    data = np.frombuffer(texts.data + b" ", np.uint8).copy()
+    initials = starts[data[starts + 1] < FIRST_COMBINING_BYTE]
+    data[initials] = np.frombuffer(data[initials].tobytes().lower(), np.uint8)
+    return Words(data.tobytes(), starts, ends, np.searchsorted(starts, texts.bounds))
+
+
+def _open_folder(address: str) -> tuple[FileSystem, str]:
+    """Tasks reach the folder through Arrow, which knows Hadoop's ``s3a`` as ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
+
+
+def _write_shard(batches: Iterator[pa.RecordBatch], address: str, encode: _Encoder) -> pa.RecordBatch:
     """Stream the documents into a shard and return its row of the manifest."""
-    system, folder = FileSystem.from_uri(address)
+    system, folder = _open_folder(address)
     system.create_dir(folder)
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid4().hex}"
-    doc_ids, sizes = [], [0]
-    with system.open_output_stream(f"{folder}/{name}.tokens", buffer_size=1 << 20) as tokens:
+    doc_ids, lengths = [], [0]
+    with system.open_output_stream(f"{folder}/{name}.tokens") as tokens:
         for batch in batches:
             doc_ids.extend(batch["doc_id"].to_pylist())
-            sizes.extend(tokens.write(encode(text.as_py() or b"")) for text in batch["text"].cast(pa.large_binary()))
-    offsets = (np.cumsum(sizes) // dtype.itemsize).astype("<u8")
+            for _, texts in text_portions(batch["text"]):
+                ids, bounds = encode(texts)
+                tokens.write(ids.tobytes())
+                lengths.extend(np.diff(bounds).tolist())
+    offsets = np.cumsum(lengths).astype("<u8")
     with system.open_output_stream(f"{folder}/{name}.offsets") as file:
         file.write(offsets.tobytes())
     documents = pa.array(doc_ids, batch["doc_id"].type)
     pq.write_table(pa.table({"doc_id": documents}), f"{folder}/{name}.documents", filesystem=system)
-    entry = {"shard": shard, "name": name, "dtype": dtype.str, "n_documents": len(doc_ids), "n_tokens": int(offsets[-1])}
+    sizes = {"n_documents": len(doc_ids), "n_tokens": int(offsets[-1])}
+    entry = {"shard": shard, "name": name, "dtype": encode.dtype.str, **sizes}
     return pa.RecordBatch.from_pylist([entry]).append_column("first_doc_id", documents[:1])
 
 
 def _read_shard(
     address: str, shard: dict, as_column: Callable[[np.ndarray, np.ndarray], pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    system, folder = FileSystem.from_uri(address)
+    system, folder = _open_folder(address)
     path, dtype = f"{folder}/{shard['name']}", np.dtype(shard["dtype"])
     open_file = pa.memory_map if isinstance(system, LocalFileSystem) else system.open_input_file
     with open_file(f"{path}.documents") as documents, open_file(f"{path}.offsets") as index:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import zlib
 from pathlib import Path
 
@@ -44,6 +45,18 @@ def test_odd_rows_come_back_exactly_and_in_order(spark, tmp_path, name, word_by_
     assert sorted(json.dumps([row["doc_id"], row["ids"]]) for row in found) == sorted(map(json.dumps, expected))
 
 
+def test_word_by_word_gives_the_tokenizers_own_ids_on_hostile_text(spark, tmp_path):
+    """Made-up strings of combining marks, contractions, special tokens and the mark between new words."""
+    parts = [
+        *"AJIaTs1 \n.,!=~'<|\u030c\u0307\u0338\u00a0\u0085\x1cΣİé", "'ll", "<|endoftext|>", "<|Endoftext|>", "Word"
+    ]
+    source, folder = random.Random(0), str(tmp_path / "tokens")
+    texts = ["".join(source.choices(parts, k=source.randrange(30))) for _ in range(6000)]
+    texts[3000:] = [text.replace("~", "") for text in texts[3000:]]
+    write_token_files(numbered(spark, texts), folder, tokenizer_file(), 1, word_by_word=True)
+    assert [row["ids"] for row in in_stream_order(read_token_files(spark, folder))] == encoded(texts, tokenizer_file())
+
+
 def test_the_files_can_be_mapped_without_spark(spark, tmp_path):
     texts, folder = [prose(seed, 40) for seed in range(200)], tmp_path / "tokens"
     write_token_files(numbered(spark, texts), str(folder), tokenizer_file(), 1, shard_bytes=3000)
