@@ -8,10 +8,13 @@ Both ways give the same scores.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,12 +87,15 @@ def train_language_model(docs: DataFrame, order: int = 2, base: float = 2.0) ->
                 parts = {"keys": blobs(keys, bounds), "counts": blobs(counts.astype(np.uint32), bounds)}
                 yield pa.record_batch({"shard": shard, "order": np.full(len(shard), size), **parts})
 
-    def build_shard(runs: pa.Table) -> pa.Table:
-        keys, counts = _add_up(runs)
-        types, tokens = _add_up(runs.filter(runs["order"].to_numpy() == 1))
+    def build_shard(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ngrams, unigrams = _Counter(), _Counter()
+        for batch in runs:
+            ngrams.add(batch)
+            unigrams.add(batch.filter(batch["order"].to_numpy() == 1))
+        (keys, counts), (types, tokens) = ngrams.totals(), unigrams.totals()
         bits = build_filter(keys, quantise(counts, base)).tobytes()
         row = {"bits": bits, "size": len(bits), "n_tokens": int(tokens.sum()), "n_types": len(types)}
-        return pa.Table.from_pylist([{"shard": runs["shard"][0].as_py(), **row}])
+        yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), **row}])
 
     runs = docs.select("text").mapInArrow(count_runs, "shard long, order long, keys binary, counts binary")
     returns = "shard long, bits binary, size long, n_tokens long, n_types long"
@@ -142,13 +148,26 @@ def _by_shard(sorted_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndar
     return shard[bounds[:-1]], bounds
 
 
-def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+def _joined(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(Texts.of(column).data, dtype)
 
 
-def _add_up(runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(_joined(runs["keys"], np.uint64), return_inverse=True)
-    return keys, np.bincount(place, _joined(runs["counts"], np.uint32))
+class _Counter:
+    """Adds up runs of counts as they arrive, so that an n-gram that is in every run takes no more memory for it."""
+
+    def __init__(self) -> None:
+        self._parts, self._unmerged = [], 0
+
+    def add(self, runs: pa.RecordBatch) -> None:
+        self._parts.append((_joined(runs["keys"], np.uint64), _joined(runs["counts"], np.uint32)))
+        self._unmerged += len(self._parts[-1][0])
+        if self._unmerged > RUN_NGRAMS:
+            self._parts, self._unmerged = [self.totals()], 0
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*self._parts))
+        keys, place = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(place, counts)
 
 
 def _gather(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +187,7 @@ def _score(texts: Texts, levels_of: Callable[[np.ndarray], np.ndarray], shape: S
     typical = typical_counts(shape.highest_level, shape.base)
 
     def counts_of(ngrams: np.ndarray) -> np.ndarray:
-        keys, place = np.unique(ngrams, return_inverse=True)
+        place, keys = pd.factorize(ngrams)
         return typical[levels_of(keys)][place]
 
     counts = counts_of(tokens)
@@ -198,10 +217,18 @@ def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoot
         shard, bounds = _by_shard(keys, shape.shards)
         return pa.table({"asker": pa.repeat(rows["block"][0], len(shard)), "shard": shard, "keys": blobs(keys, bounds)})
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        words, keys = _joined(shard["bits"], np.uint64), Texts.of(questions["keys"])
-        levels = probe_levels(words, bounds_of([len(words)]), np.frombuffer(keys.data, np.uint64), shape.highest_level)
-        return questions.drop_columns("keys").append_column("levels", blobs(levels, keys.bounds // 8))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each shard's bits come first, without an asker, and its questions stream past them."""
+        held = {}
+        for batch in batches:
+            for first, last in pairwise(equal_runs(batch["shard"].to_numpy()).tolist()):
+                shard, questions = batch["shard"][first].as_py(), batch[first:last].drop_null()
+                if not batch["asker"][first].is_valid:
+                    held = {shard: batch["keys"][first].as_py()}
+                words, keys = np.frombuffer(held.get(shard, b""), np.uint64), _joined(questions["keys"], np.uint64)
+                levels = probe_levels(words, bounds_of([len(words)]), keys, shape.highest_level)
+                answers = blobs(levels, bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 8))
+                yield questions.drop_columns("keys").append_column("levels", answers)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         asked, levels = different_ngrams(rows), _joined(answers.sort_by("shard")["levels"], np.uint16)
@@ -209,7 +236,8 @@ def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoot
         return pa.table({"scored": rows["key"], "score": scores})
 
     questions = by_block.applyInArrow(ask, "asker long, shard long, keys binary")
-    at_shards = questions.groupBy("shard").cogroup(model.filter.select("shard", "bits").groupBy("shard"))
-    answers = at_shards.applyInArrow(answer, "asker long, shard long, levels binary")
+    with_bits = questions.union(model.filter.select(F.lit(None), "shard", "bits"))
+    at_shards = with_bits.repartition("shard").sortWithinPartitions("shard", "asker")
+    answers = at_shards.mapInArrow(answer, "asker long, shard long, levels binary")
     scores = by_block.cogroup(answers.groupBy("asker")).applyInArrow(score, "scored long, score double")
     return numbered.join(scores, F.col("key") == F.col("scored")).select("row.*", "score")

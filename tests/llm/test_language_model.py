@@ -69,7 +69,9 @@ def test_scores_are_those_of_a_dictionary_but_for_false_positives(spark, order):
     training = [prose(seed % 20, 150, "ab") for seed in range(60)]
     texts = [training[0], training[1].upper(), prose(100, 150, "ab"), prose(101, 150, "abc")]
     scored = by_id(with_scores(numbered(spark, texts), train_language_model(numbered(spark, training), order)))
-    assert [scored[doc_id]["score"] for doc_id in range(4)] == pytest.approx(plain_scores(texts, training, order), rel=0.02)
+    assert [
+        scored[doc_id]["score"] for doc_id in range(4)
+    ] == pytest.approx(plain_scores(texts, training, order), rel=0.02)
 
 
 def test_word_order_matters(spark):
@@ -81,6 +83,7 @@ def test_word_order_matters(spark):
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 200_000)
+    monkeypatch.setattr(language_model, "RUN_NGRAMS", 1000)
     docs = corpora.with_clashing_columns(documents(spark, corpora.odd_rows())).withColumn("score", F.lit("replaced"))
     model = train_language_model(docs.where("doc_id != 6"))
     near, far = (rows_of(with_scores(docs, model, max_broadcast_bytes=limit)) for limit in (1 << 30, 0))
@@ -96,7 +99,9 @@ def test_the_baseline_is_exact_however_the_vocabulary_is_split(spark, max_freque
     rows = corpora.odd_rows()
     docs = corpora.with_clashing_columns(documents(spark, rows))
     counts = Counter(token for _, text, source in rows if source != "a" for token in tokens(text))
-    found = rows_of(with_baseline(docs.withColumn("copy", F.col("text")), docs.where("NOT source <=> 'a'"), max_frequent))
+    found = rows_of(
+        with_baseline(docs.withColumn("copy", F.col("text")), docs.where("NOT source <=> 'a'"), max_frequent)
+    )
     assert len(found) == len(rows)
     for row in found:
         expected = baseline(row["copy"], counts)
