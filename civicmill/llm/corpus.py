@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from civicmill.sources.scratch import store
+from civicmill.sources.scratch import store, store_and_measure
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -24,6 +24,11 @@ def with_fields(frame: DataFrame, struct: Column, names: Iterable[str]) -> DataF
     return frame.withColumns({name: struct[name] for name in names})
 
 
+def chance(seed: int, *columns: str) -> Column:
+    """A number between 0 and 1 that depends only on the seed and the columns' values."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts, by which operators choose their number of shards."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -57,7 +62,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.where(F.isnotnull(label)).groupBy("doc_id").agg(F.min(F.col(label).cast("int")).alias("label"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_rows)
+    present, measured = store_and_measure(present, "labels", rows=F.count("*"))
+    # Without this filter, every partition would send its own lowest rows to the task that applies the limit.
+    likely = present.where(chance(seed, "doc_id") * measured["rows"] < 2 * max_rows + 100)
+    drawn = likely.orderBy(chance(seed, "doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 

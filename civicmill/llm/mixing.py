@@ -13,11 +13,11 @@ Only the sizes of documents are shuffled, never their texts.
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.llm.apportionment import capped_shares, running_total, sainte_lague
-from civicmill.llm.corpus import unused_name, with_keys
+from civicmill.llm.corpus import chance, unused_name, with_keys
 from civicmill.llm.texts import WORD_CHARACTER
 from civicmill.operators.joins import Lookup
 from civicmill.operators.ranking import lowest_first, number_rows
@@ -78,7 +78,8 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe
         taken = _plan(keyed, key, weights, recipe).documents.where("taken > 0")
         return taken.select(F.col("key").alias(key), F.round(F.col("taken") / F.col("size")).cast("int").alias(copies))
 
-    chosen = Lookup.of(store_result(docs.sparkSession, count_copies, "copies"), key).join(keyed, "inner", spread_by=None)
+    counted = Lookup.of(store_result(docs.sparkSession, count_copies, "copies"), key)
+    chosen = counted.join(keyed, "inner", spread_by=None)
     return chosen.withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.col(copies)))).drop(key, copies)
 
 
@@ -98,7 +99,7 @@ def _plan(docs: DataFrame, key: str, weights: DataFrame, recipe: Recipe) -> Mix:
 
     seats = store(sainte_lague(sources, int(claimed["blocks"] + 0.5)), "seats")
     seats = seats.withColumn("shard", F.floor(F.col("seat") / recipe.shard_blocks))
-    placed = running_total(sizes, F.col("size"), _chance(recipe.seed, "key"), ["key"], ["source"], "offset")
+    placed = running_total(sizes, F.col("size"), chance(recipe.seed, "key"), ["key"], ["source"], "offset")
     placed = store(Lookup.of(sources.drop("claim"), "source").join(placed, spread_by="key"), "placed")
     pieces = _pieces(placed, recipe).join(_draw_blocks(seats, recipe.seed), ["source", "block"])
 
@@ -111,15 +112,10 @@ def _plan(docs: DataFrame, key: str, weights: DataFrame, recipe: Recipe) -> Mix:
     )
 
 
-def _chance(seed: int, *columns: str) -> Column:
-    """A seeded number between 0 and 1."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / 2**53
-
-
 def _draw_blocks(seats: DataFrame, seed: int) -> DataFrame:
     """Give each seat a ``block`` of its source, without replacement."""
     blocks = seats.select("source", F.col("turn").alias("block"))
-    drawn = running_total(blocks, F.lit(1), _chance(seed, "source", "block"), ["block"], ["source"], "turn")
+    drawn = running_total(blocks, F.lit(1), chance(seed, "source", "block"), ["block"], ["source"], "turn")
     return seats.join(drawn, ["source", "turn"])
 
 
