@@ -73,7 +73,8 @@ def _link_tiles(tiles: DataFrame, related: Relation) -> DataFrame:
             for pivot in first + np.flatnonzero(is_pivot[first:last]):
                 is_outsider[first:last] |= roots[first:last] != roots[pivot]
         linked = rows.select(["group", "node"]).append_column("root", rows["node"].take(roots))
-        yield linked.append_column("outsider", pa.array(is_outsider)).filter(is_outsider | (roots != np.arange(len(rows))))
+        is_news = is_outsider | (roots != np.arange(len(rows)))
+        yield linked.append_column("outsider", pa.array(is_outsider)).filter(is_news)
 
     keyed = tiles.select(F.xxhash64("group", "chunk", "batch").alias("tile"), "group", "node", "is_pivot", "payload")
     return map_whole_groups(keyed, "tile", link, "group long, node long, root long, outsider boolean")

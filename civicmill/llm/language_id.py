@@ -97,9 +97,10 @@ def _host_levels(voted: DataFrame, overall: Column, size: int, strength: float)
     suffixes = Lookup.of(summed(domains, "suffix", passed_up("of_domain")), "suffix")
 
     above_domain = _smoothed(_minus("of_suffix", passed_up("of_domain")), overall, strength).alias("above_domain")
-    domains = Lookup.of(suffixes.join(domains, spread_by="domain").select("domain", "of_domain", above_domain), "domain")
+    domains = suffixes.join(domains, spread_by="domain").select("domain", "of_domain", above_domain)
+    hosts = Lookup.of(domains, "domain").join(hosts, spread_by="host")
     above_host = _smoothed(_minus("of_domain", passed_up("of_host")), F.col("above_domain"), strength)
-    return Lookup.of(domains.join(hosts, spread_by="host").select("host", "of_host", above_host.alias("above_host")), "host")
+    return Lookup.of(hosts.select("host", "of_host", above_host.alias("above_host")), "host")
 
 
 def _declarations(voted: DataFrame, profiles: Profiles, corpus_votes: list[float], strength: float) -> Lookup:
@@ -107,9 +108,8 @@ def _declarations(voted: DataFrame, profiles: Profiles, corpus_votes: list[float
     size = len(profiles.languages)
     votes = voted.dropna(subset="declared").groupBy("declared").agg(_total(F.col("vote"), size).alias("votes"))
     wrong = (1 - DECLARED_RIGHT) / max(size - 1, 1)
-    assumed = F.transform(
-        F.lit(list(profiles.languages)), lambda language: F.when(language == F.col("declared"), DECLARED_RIGHT).otherwise(wrong)
-    )
+    languages, declared = F.lit(list(profiles.languages)), F.col("declared")
+    assumed = F.transform(languages, lambda language: F.when(language == declared, DECLARED_RIGHT).otherwise(wrong))
     declaring = F.zip_with("votes", assumed, lambda seen, share: seen + strength * share)
     shares = F.zip_with(declaring, F.lit(corpus_votes), lambda part, whole: part / (whole + strength))
     return Lookup.of(votes.select("declared", shares.alias("of_declared")), "declared")

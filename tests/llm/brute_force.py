@@ -94,7 +94,9 @@ def contamination(text: str | None, sources: dict[tuple, set]) -> dict:
         for first, last in runs(is_hit)
     ]
     listed = sorted(str(item_id) for item_id in item_ids - {None})
-    return {"n_words": len(found), "n_hit": sum(is_hit), "contaminated": any(is_hit), "item_ids": listed, "spans": spans}
+    return {
+        "n_words": len(found), "n_hit": sum(is_hit), "contaminated": any(is_hit), "item_ids": listed, "spans": spans
+    }
 
 
 def without_repeats(texts: Sequence[str | None], size: int, keep_first: bool) -> list[tuple[list, bytes]]:

@@ -43,7 +43,9 @@ def ids(rows) -> Counter:
 
 
 def test_each_stage_removes_its_own_cases_and_the_run_leaves_token_files(spark, folder, tmp_path):
-    good, distinct, clean, mixed, encoded = stage_by_stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    good, distinct, clean, mixed, encoded = stage_by_stage(
+        spark, spark.read.parquet(f"{folder}/documents.parquet"), folder
+    )
     assert [ids(good), ids(distinct), ids(clean)] == [ids(CLEAN + COPIES + LEAKS), ids(CLEAN + LEAKS), ids(CLEAN)]
     assert Counter(row["source"] for row in mixed) == {"a": 40, "b": 33, "c": 17}
     assert {tuple(row.values()) for row in mixed} <= set(CLEAN) and ids(encoded) == ids(mixed)
@@ -61,7 +63,9 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, folder):
     corpora.assert_clashing_columns_kept(mixed)
 
 
-@pytest.mark.parametrize("name, rows", [("near_duplicates", 2), ("decontamination", 4), ("source_mix", 2), ("token_files", 4)])
+@pytest.mark.parametrize(
+    "name, rows", [("near_duplicates", 2), ("decontamination", 4), ("source_mix", 2), ("token_files", 4)]
+)
 def test_later_stages_cope_with_what_the_first_would_have_dropped(spark, folder, name, rows):
     docs = documents(spark, [(None, None, None), (None, None, None), (1, "", "a"), (2, prose(2, 512), None)])
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, folder).count() == rows

@@ -25,12 +25,17 @@ def site(host: str, language: str, declared: str | None = None, pages: int = 10)
 @pytest.fixture(scope="module")
 def profiles(spark):
     rows = [(language, written_in(language, seed)) for language in LETTERS for seed in range(100, 130)]
-    return learn_profiles(spark.createDataFrame([*rows, (None, "lost"), ("xx", None), ("yy", "123")], "lang string, text string"))
+    return learn_profiles(
+        spark.createDataFrame([*rows, (None, "lost"), ("xx", None), ("yy", "123")], "lang string, text string")
+    )
 
 
 def test_markup_gives_the_text_the_declared_language_and_the_host(spark):
     markup = [
-        ("https://WWW.a.fr:8/x", '<html class="x" LANG="FR-ca"><script>a="</p>"</script><nav>menu</nav><p>mot&amp;mot<!-- c -->'),
+        (
+            "https://WWW.a.fr:8/x",
+            '<html class="x" LANG="FR-ca"><script>a="</p>"</script><nav>menu</nav><p>mot&amp;mot<!-- c -->',
+        ),
         ("a.fr", "<html><meta content='de' http-equiv='Content-Language'><a hreflang=en>wort</a><style>open"),
         (None, None),
     ]
@@ -43,8 +48,12 @@ def test_markup_gives_the_text_the_declared_language_and_the_host(spark):
 
 
 def test_each_kind_of_evidence_decides_where_the_text_cannot(spark, profiles, either_join):
-    known = [*site("a.fr", "fr", "fr"), *site("b.fr", "fr", "fr"), *site("www.french.com", "fr"), *site("de.a.fr", "de")]
-    known += [*site("a.de", "de", "de"), *site("b.de", "de", "de"), *site("big.com", "de", pages=60), *site("c.fr", "fr")]
+    known = [
+        *site("a.fr", "fr", "fr"), *site("b.fr", "fr", "fr"), *site("www.french.com", "fr"), *site("de.a.fr", "de")
+    ]
+    known += [
+        *site("a.de", "de", "de"), *site("b.de", "de", "de"), *site("big.com", "de", pages=60), *site("c.fr", "fr")
+    ]
     asked = [
         ("nothing", None, None, None),
         ("declared", None, "fr", "2024"),
@@ -62,7 +71,9 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(spark, profiles, ei
 
 def test_a_declaration_that_every_page_makes_says_little(spark, profiles):
     rows = [*site("a.net", "de", "fr", 60), *site("b.net", "fr", "fr", 30), ("asked", None, "fr", "")]
-    assert by_id(identify_languages(spark.createDataFrame(rows, EVIDENCE), profiles), "name")["asked"]["language"] == "de"
+    assert by_id(
+        identify_languages(spark.createDataFrame(rows, EVIDENCE), profiles), "name"
+    )["asked"]["language"] == "de"
 
 
 def test_a_page_does_not_vote_for_itself_through_its_host(spark, profiles):
@@ -101,5 +112,7 @@ def test_the_query_covers_pages_and_documents(spark, corpus_dir, corpus_texts):
     pages = [row for row in rows if row["page_id"] is not None]
     assert sorted(row["doc_id"] for row in rows if row["page_id"] is None) == sorted(corpus_texts)
     assert len(pages) == len(corpora.read_rows(corpus_dir, "pages"))
-    fused, by_text = (np.mean([row[name] == row["declared"] for row in pages]) for name in ("language", "text_language"))
+    fused, by_text = (
+        np.mean([row[name] == row["declared"] for row in pages]) for name in ("language", "text_language")
+    )
     assert fused >= by_text >= 0.9

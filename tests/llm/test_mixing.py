@@ -21,7 +21,9 @@ def reshared_targets(sizes: dict, weights: dict, budget: float = 1.5) -> dict:
     """Cap the sources that are above twice their size and share the rest again, until none is."""
     targets = {}
     while uncapped := [source for source in sizes if source not in targets]:
-        per_weight = (budget * sum(sizes.values()) - sum(targets.values())) / sum(weights[source] for source in uncapped)
+        per_weight = (
+            budget * sum(sizes.values()) - sum(targets.values())
+        ) / sum(weights[source] for source in uncapped)
         above = {source: 2 * sizes[source] for source in uncapped if per_weight * weights[source] > 2 * sizes[source]}
         targets |= above or {source: per_weight * weights[source] for source in uncapped}
     return targets
@@ -42,7 +44,9 @@ def corpus(spark):
     "total, expected", [(80, [50, 20, 10, 0]), (160, [60, 50, 50, 0]), (5000, [60, 50, 1000, 0]), (0, [0, 0, 0, 0])]
 )
 def test_the_excess_of_capped_sources_is_shared_again(spark, total, expected):
-    sources = spark.createDataFrame([("a", 5, 60), ("b", 2, 50), ("c", 1, 1000), ("d", 0, 70)], "source string, weight long, cap long")
+    sources = spark.createDataFrame(
+        [("a", 5, 60), ("b", 2, 50), ("c", 1, 1000), ("d", 0, 70)], "source string, weight long, cap long"
+    )
     assert [row.target for row in capped_shares(sources, total).orderBy("source").collect()] == pytest.approx(expected)
 
 
@@ -53,7 +57,9 @@ def test_seats_go_one_by_one_to_the_highest_quotient(spark, monkeypatch):
         source = min((name for name in claims if claims[name]), key=lambda name: (2 * won[name] + 1) / claims[name])
         expected.append((seat, source, won[source]))
         won[source] += 1
-    assert sorted(sainte_lague(spark.createDataFrame(claims.items(), "source string, claim double"), 110).collect()) == expected
+    assert sorted(
+        sainte_lague(spark.createDataFrame(claims.items(), "source string, claim double"), 110).collect()
+    ) == expected
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
@@ -80,7 +86,9 @@ def test_blocks_are_full_quotas_follow_the_targets_and_pieces_add_up(spark, corp
     filled = Counter((held[0]["shard"], held[0]["source"]) for held in seats.values())
     assert filled == {(row["shard"], row["source"]): row["blocks"] for row in quotas}
     for shard in range(len(seats) // 16):
-        assert all(abs(filled[shard, source] - 16 * targets[source] / sum(targets.values())) < 1.5 for source in targets)
+        assert all(
+            abs(filled[shard, source] - 16 * targets[source] / sum(targets.values())) < 1.5 for source in targets
+        )
 
 
 def test_no_word_comes_twice_before_all_have_come_once(spark, corpus):
@@ -100,7 +108,9 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitioning(spark, corpus):
 
 def test_sources_without_a_positive_weight_get_nothing(spark, corpus):
     weights = weights_of(spark, [("a", 1.0), ("a", 0.0), ("b", -1.0), (None, None), ("absent", 9.0)])
-    taken = mix_sources(corpus[0], weights, SMALL_BLOCKS).documents.groupBy("source").agg(F.sum("taken") / F.sum("size"))
+    taken = mix_sources(
+        corpus[0], weights, SMALL_BLOCKS
+    ).documents.groupBy("source").agg(F.sum("taken") / F.sum("size"))
     assert dict(taken.collect()) == {"a": 2, "b": 0, "hot": 0, None: 0}
 
 

@@ -32,7 +32,9 @@ def classes_of(spark, texts: list, resemblance: Resemblance = Resemblance()) ->
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity_says(elements, scale):
     one, other = np.random.default_rng(elements).exponential(scale, (2, elements))
     left, right = signatures(weighted_sets(one, other), 4000)
-    assert (left == right).mean() == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    assert (left == right).mean() == pytest.approx(
+        np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03
+    )
 
 
 def test_a_signature_is_full_and_depends_only_on_its_set_and_the_seed():
@@ -59,7 +61,9 @@ def test_links_connect_what_comparing_all_pairs_would(spark, chunk_rows):
 
     nodes = [node for node in range(1, 60) if node % 10]
     members = [(0, node, "x" * node) for node in nodes] + [(1, 100, "x"), (2, 200, "x"), (2, 201, "x")]
-    links = spanning_links(spark.createDataFrame(members, "group long, node long, payload string"), neighbours, chunk_rows)
+    links = spanning_links(
+        spark.createDataFrame(members, "group long, node long, payload string"), neighbours, chunk_rows
+    )
     roots = dict(connected_components(links, "node", "root").table.collect())
     assert roots == {node: node // 10 * 10 + 1 for node in nodes if node % 10 > 1} | {201: 200}
 
@@ -71,7 +75,9 @@ def test_a_large_group_of_copies_needs_one_link_per_member(spark):
 
 def test_the_threshold_is_exact_and_chains_are_followed(spark):
     words = prose(1, 104).split()
-    texts = [" ".join(words[:length]) for length in (104, 84, 68)] + [prose(2, 104), " ".join(prose(2, 104).split()[:83])]
+    texts = [
+        " ".join(words[:length]) for length in (104, 84, 68)
+    ] + [prose(2, 104), " ".join(prose(2, 104).split()[:83])]
     assert brute_force.similarity(*map(brute_force.shingles, texts[:2])) == 0.8
     assert classes_of(spark, texts) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4}
 

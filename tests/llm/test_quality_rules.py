@@ -16,7 +16,9 @@ NO_RULES = DecisionList((), 1)
 
 
 def labels_by(rules: DecisionList, examples: pd.DataFrame) -> np.ndarray:
-    return np.select([rule.holds(examples) for rule in rules.rules], [rule.label for rule in rules.rules], rules.default)
+    return np.select(
+        [rule.holds(examples) for rule in rules.rules], [rule.label for rule in rules.rules], rules.default
+    )
 
 
 def planted_examples(seed: int) -> pd.DataFrame:
@@ -66,7 +68,9 @@ def test_the_base_rules_at_their_limits(spark):
 
 
 def test_dropping_needs_no_shuffle_and_changes_no_column(spark):
-    docs = spark.createDataFrame([(1, prose(1, 60), "mine"), (2, None, "mine")], "doc_id long, text string, kept string")
+    docs = spark.createDataFrame(
+        [(1, prose(1, 60), "mine"), (2, None, "mine")], "doc_id long, text string, kept string"
+    )
     kept = drop_low_quality(docs, NO_RULES)
     plan = physical_plan(kept, "simple")
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1

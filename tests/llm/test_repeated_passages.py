@@ -30,7 +30,9 @@ def removal(spark, texts: list, **options) -> list[tuple[list, bytes]]:
 def test_longest_previous_factors_are_those_of_brute_force(data, shortest):
     order, common = sort_suffixes(data + bytes(len(data)), np.arange(len(data)), len(data))
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
-    longest = [max((len(commonprefix([data[at:], data[earlier:]])) for earlier in range(at)), default=0) for at in order]
+    longest = [
+        max((len(commonprefix([data[at:], data[earlier:]])) for earlier in range(at)), default=0) for at in order
+    ]
     assert longest_previous_factors(order, common, shortest).tolist() == [n * (n >= shortest) for n in longest]
 
 
@@ -60,7 +62,9 @@ def test_every_copy_can_go_and_a_cut_may_split_a_character(spark):
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_hot_passages_are_split_without_changing_the_result(spark, keep_first):
     source, passage = random.Random(0), prose(0, 80)
-    shared = [f"{prose(n, 30)} {passage[: source.choice([150, 198, 199, 400])]} {prose(-n - 500, 30)}" for n in range(1, 90)]
+    shared = [
+        f"{prose(n, 30)} {passage[: source.choice([150, 198, 199, 400])]} {prose(-n - 500, 30)}" for n in range(1, 90)
+    ]
     texts = [*shared, *[prose(1000, 100)] * 40, *("=" * length for length in range(190, 260, 3)), "ab " * 15_000]
     source.shuffle(texts)
     expected = brute_force.without_repeats(texts, 200, keep_first)

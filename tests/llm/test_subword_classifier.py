@@ -39,7 +39,9 @@ def test_character_ngrams_carry_over_to_unseen_words(spark, model):
 def test_training_ignores_partitioning_and_unusable_labels(spark, examples, model):
     docs, labels = examples
     unusable = spark.createDataFrame([(0, 0), (0, 2), (1, None), (2, -1), (None, 1), (500, 1)], "id long, label long")
-    again = train_classifier(corpora.with_clashing_columns(docs).repartition(7), labels.union(unusable), "ending", SMALL)
+    again = train_classifier(
+        corpora.with_clashing_columns(docs).repartition(7), labels.union(unusable), "ending", SMALL
+    )
     assert all(np.array_equal(*parts) for parts in zip(again, model))
 
 
@@ -74,7 +76,9 @@ def test_the_query_is_right_on_held_out_labels(spark, corpus_dir, corpus_texts,
         assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     for quality in (0, 1):
-        unseen = [found[doc_id] for doc_id, label in corpus_quality.items() if label == quality and found[doc_id]["held_out"]]
+        unseen = [
+            found[doc_id] for doc_id, label in corpus_quality.items() if label == quality and found[doc_id]["held_out"]
+        ]
         assert len(unseen) >= 5 and np.mean([row["predicted"] == quality for row in unseen]) >= 0.9
 
 

@@ -26,7 +26,13 @@ CASES = [
     ("http://someone@BAD.com.:8080", "someone@bad.com.:8080", "", None, "block"),
     ("http://notbad.com/en/", "notbad.com", "/en/", None, "allow"),
     ("ftp://É.org/a\nb", "É.org", "/a\nb", "org/", "allow"),
-    (f"http://{'a.' * 50_000}com/de/{'x' * 100_000}", f"{'a.' * 50_000}com", f"/de/{'x' * 100_000}", "com/de/", "block"),
+    (
+        f"http://{'a.' * 50_000}com/de/{'x' * 100_000}",
+        f"{'a.' * 50_000}com",
+        f"/de/{'x' * 100_000}",
+        "com/de/",
+        "block",
+    ),
     ("example.org/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -58,7 +64,9 @@ def test_a_cascade_is_exact_on_its_universe_where_one_filter_is_not(spark):
 
 
 def test_addresses_are_split_and_the_longest_rule_comes_before_the_list(spark):
-    crawled = corpora.with_clashing_columns(pages(spark, [url for url, *_ in CASES])).withColumn("host", F.lit("replaced"))
+    crawled = corpora.with_clashing_columns(
+        pages(spark, [url for url, *_ in CASES])
+    ).withColumn("host", F.lit("replaced"))
     found = by_id(judge_urls(crawled, spark.sql(queries.URL_RULES), blocklist(spark, ["Bad.com", None, ""])), "page_id")
     for page_id, case in enumerate(CASES):
         assert tuple(found[page_id][name] for name in ("url", "host", "path", "rule", "verdict")) == case
@@ -66,10 +74,20 @@ def test_addresses_are_split_and_the_longest_rule_comes_before_the_list(spark):
 
 
 def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
-    entries = [("allow", "a.net", "/"), ("block", "net", "/xy"), ("allow", "io", None), ("block", "io", ""), ("block", "io", "")]
+    entries = [
+        ("allow", "a.net", "/"),
+        ("block", "net", "/xy"),
+        ("allow", "io", None),
+        ("block", "io", ""),
+        ("block", "io", ""),
+    ]
     entries += [("block", None, "/"), ("maybe", "b.a.net", "/xy"), (None, "b.a.net", "/xy")]
-    judged = judge_urls(pages(spark, ["http://b.a.net/xy", "http://a.io", "file:///"]), rules(spark, entries), blocklist(spark, []))
-    assert sorted(judged.select("page_id", "rule", "verdict").collect()) == [(0, "a.net/", "allow"), (1, "io", "block"), (2, None, "allow")]
+    judged = judge_urls(
+        pages(spark, ["http://b.a.net/xy", "http://a.io", "file:///"]), rules(spark, entries), blocklist(spark, [])
+    )
+    assert sorted(judged.select("page_id", "rule", "verdict").collect()) == [
+        (0, "a.net/", "allow"), (1, "io", "block"), (2, None, "allow")
+    ]
 
 
 def test_a_list_too_large_for_one_cascade_is_applied_in_parts(spark):
