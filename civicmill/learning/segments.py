@@ -1,44 +1,74 @@
 """Segmenting properties by the mix of city services that they need."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.functions.labels import commonest
+from civicmill.functions.labels import commonest, decode
 from civicmill.operators.columns import named
+from civicmill.operators.joins import Lookup, total_bytes
 from civicmill.operators.ranking import highest_first
-from civicmill.sources.scratch import store, store_and_measure
+from civicmill.sources.scratch import store, store_and_measure, store_result
 
-# The busiest agencies get a dimension each. Any others share one more, which bounds the model.
-MAX_OWN_DIMENSIONS = 63
+# The segments are settled once no more than this share of the properties is nearer to another one.
+UNSETTLED_SHARE = 0.01
 
+# Distances are summed in whole units of this size, so that equal mixes get exactly equal ones.
+DISTANCE_UNIT = 1e-15
 
-def segment_by_needs(
-    requests: DataFrame, lots: DataFrame, segments: int = 6, min_requests: int = 5, seed: int = 1
-) -> DataFrame:
+
+def segment_by_needs(requests: DataFrame, lots: DataFrame, segments: int = 6, min_requests: int = 5) -> DataFrame:
     """Per property with enough ``requests`` that name an agency: its ``top_agency`` and its ``segment``.
 
-    A property's mix is each agency's share of those requests, and k-means groups the mixes.
+    A property's mix is each agency's share of those requests. The commonest top agencies start with
+    a segment each and all others share the last; Lloyd's steps of k-means then only improve on that.
+    Mixes and means are tables with a row per agency, so there may be any number of agencies.
     """
-    counts = requests.groupBy("bbl", "agency").agg(F.count("agency").alias("count")).where(F.col("count") > 0)
-    counts = store(counts.join(lots, "bbl", "left_semi"), "agency-counts")
-    busiest = counts.groupBy("agency").agg(F.sum("count").alias("total")).orderBy(*highest_first("total", "agency"))
-    agencies = [row.agency for row in busiest.limit(MAX_OWN_DIMENSIONS).collect()]
-
-    agency = F.col("agency")
-    dimensions = [*(agency == name for name in agencies), ~agency.isin(agencies)]
-    mix = F.array(*(F.sum(F.when(belongs, F.col("count")).otherwise(0)) / F.sum("count") for belongs in dimensions))
-    properties, measured = store_and_measure(
-        counts.groupBy("bbl")
-        .agg(*named(requests=F.sum("count"), top_agency=commonest("agency", "count"), mix=mix))
-        .where(F.col("requests") >= min_requests),
-        "mixes",
-        rows=F.count("*"),
+
+    def cluster() -> DataFrame:
+        counts = requests.groupBy("bbl", "agency").agg(F.count("agency").alias("count")).where(F.col("count") > 0)
+        counts = store(counts.join(lots, "bbl", "left_semi"), "agency-counts")
+        totals = counts.groupBy("bbl").agg(*named(requests=F.sum("count"), top_agency=commonest("agency", "count")))
+        properties = store(totals.where(F.col("requests") >= min_requests), "properties")
+        shares = store(counts.join(properties, "bbl").withColumn("share", F.expr("count / requests")), "mixes")
+
+        leading = properties.groupBy("top_agency").count().orderBy(*highest_first("count", "top_agency"))
+        own_segments = {row.top_agency: number for number, row in enumerate(leading.take(segments - 1))}
+        if not own_segments:
+            return properties.withColumn("segment", F.lit(0))
+        first = F.coalesce(decode(F.col("top_agency"), own_segments), F.lit(segments - 1))
+        sizes = F.array(*(F.count_if(F.col("segment") == number) for number in range(segments)))
+        grouped, measured = store_and_measure(properties.withColumn("segment", first), "segments", sizes=sizes)
+        while True:
+            nearest = _nearest_segments(shares.join(grouped.select("bbl", "segment"), "bbl"), measured["sizes"])
+            regrouped, measured = store_and_measure(nearest, "segments", sizes=sizes, moved=F.count_if("moved"))
+            if measured["moved"] <= UNSETTLED_SHARE * sum(measured["sizes"]):
+                return grouped
+            grouped = regrouped.drop("moved")
+
+    return store_result(requests.sparkSession, cluster, "segments")
+
+
+def _nearest_segments(shares: DataFrame, sizes: list[int]) -> DataFrame:
+    """Move each property to the nearest mean. Of |x - m|^2, only |m|^2 - 2 x.m depends on the segment."""
+    in_use = {number: F.col(f"mean{number}") for number, size in enumerate(sizes) if size}
+
+    def exact_sum(terms: Column) -> Column:
+        return F.sum((terms / DISTANCE_UNIT).cast("long"))
+
+    def mean_share(number: int) -> Column:
+        return F.sum(F.when(F.col("segment") == number, F.col("share")).otherwise(0.0)) / sizes[number]
+
+    means = shares.groupBy("agency").agg(*(mean_share(number).alias(f"mean{number}") for number in in_use))
+    squares = F.array(*(exact_sum(mean * mean) for mean in in_use.values()))
+    means, measured = store_and_measure(means, "means", squares=squares, size=total_bytes(means))
+    distances = [
+        F.struct(*named(distance=square - 2 * exact_sum(F.col("share") * mean), number=F.lit(number)))
+        for (number, mean), square in zip(in_use.items(), measured["squares"], strict=True)
+    ]
+    return (
+        Lookup(means, ("agency",), measured["size"])
+        .join(shares, "inner", spread_by="bbl")
+        .groupBy("bbl", "requests", "top_agency", F.col("segment").alias("earlier"))
+        .agg(F.array_min(F.array(*distances))["number"].alias("segment"))
+        .selectExpr("bbl", "requests", "top_agency", "segment", "segment != earlier AS moved")
     )
-    if measured["rows"] == 0:
-        return properties.drop("mix").withColumn("segment", F.lit(0))
-    points = properties.withColumn("mix", array_to_vector("mix"))
-    # The block solver fails when there are fewer different mixes than segments.
-    k_means = KMeans(featuresCol="mix", k=segments, seed=seed, maxIter=100, tol=1e-3, solver="row")
-    return k_means.fit(points).transform(points).withColumnRenamed("prediction", "segment").drop("mix")
