@@ -27,9 +27,12 @@ def require_columns(frame: DataFrame, names: Iterable[str], table: str) -> None:
 
 
 def enforce(checks: DataFrame) -> DataFrame:
-    """Fail if any row's ``passed`` is false, quoting such rows; otherwise return the checks."""
-    failures = checks.where(~F.col("passed")).drop("passed").limit(FAILURES_IN_MESSAGE).collect()
-    _fail_on([row.asDict() for row in failures])
+    """Fail if any row's ``passed`` is false, quoting some such rows and counting the rest; else return the checks."""
+    failed = checks.where(~F.col("passed")).drop("passed")
+    failures = [row.asDict() for row in failed.take(FAILURES_IN_MESSAGE + 1)]
+    if len(failures) > FAILURES_IN_MESSAGE:
+        failures[-1] = {"further_failures": failed.count() - FAILURES_IN_MESSAGE}
+    _fail_on(failures)
     return checks
 
 

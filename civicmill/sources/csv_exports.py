@@ -2,14 +2,18 @@
 
 An export is a file, or a sub-folder of parts that each start with the header. A record is one
 physical line, which keeps large files splittable: a quoted line break gives two rows. Malformed
-lines are kept, padded with nulls or cut to the header's length. The files are never changed.
+lines are kept, padded with nulls or cut to the header's length. The header is the first line with
+more than spaces; later lines without a visible character are skipped. The files are never changed.
+
+Spark doesn't open files whose names begin with ``_`` or ``.``. Such an export counts as one without
+a header, so that it is refused rather than overlooked.
 """
 
 import csv
 import logging
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, islice
+from itertools import batched, chain, islice
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +22,9 @@ from pyspark.sql.readwriter import DataFrameReader
 
 from civicmill.functions.labels import decode, first_label
 from civicmill.functions.numbers import DECIMAL, INTEGER, parse_decimal
-from civicmill.functions.text import keep_matching, matches
-from civicmill.operators.columns import named, split_generated_code
-from civicmill.operators.gates import FAILURES_IN_MESSAGE, GateError, enforce
+from civicmill.functions.text import is_blank, keep_matching, matches
+from civicmill.operators.columns import named, split_generated_code, union_all
+from civicmill.operators.gates import GateError, enforce
 from civicmill.operators.joins import Lookup, total_bytes
 from civicmill.session import session_with
 from civicmill.sources.files import Location
@@ -42,6 +46,13 @@ _ONE_FILE_PER_TASK = {
 # Columns whose generated code fits into one method that the JVM compiles.
 _COLUMNS_PER_METHOD = 20
 
+# Spark's CSV parser fails on a line of over 20,480 fields. A line of up to this many bytes can't have them.
+_SAFE_LINE_BYTES = 20_000
+
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|.*\.crc")
+_VISIBLE = re.compile(r"[^\x00-\x20]")
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+
 
 class CsvExports:
     """The CSV exports at a path. Opening them reads the head of each file and nothing more."""
@@ -86,6 +97,8 @@ class CsvExports:
 
     def read_text(self, columns: Sequence[str]) -> DataFrame:
         """``file_name`` and the given columns of every export as text, each by its own header."""
+        for name in self._hidden_exports():
+            log.warning("Refused an export at %s: Spark doesn't open a file named %s.", self._path, name)
         return self._read_columns(self._headers, columns)
 
     def read_complete(self, dataset: Dataset) -> DataFrame:
@@ -93,6 +106,15 @@ class CsvExports:
         self._log_refused(self.check_required(dataset.required))
         return self._read_columns(self._headers.where(_has_all(dataset.required)), dataset.columns).drop("file_name")
 
+    def read_with_verdicts(self, dataset: Dataset) -> DataFrame:
+        """``file_name`` and the rows of every export, ``accepted`` if it has the required columns, or else logged."""
+        self._log_refused(self.check_required(dataset.required))
+        return self._read_columns(self._headers, dataset.columns, _has_all(dataset.required).alias("accepted"))
+
+    def files(self) -> DataFrame:
+        """The ``path`` and ``size_bytes`` of every file."""
+        return self._headers.select(F.col("_file").alias("path"), "size_bytes")
+
     def read_declared(self, columns: Sequence[str], numeric: Iterable[str] = ()) -> DataFrame:
         """The exports whose header is exactly the declared one; others are logged.
 
@@ -127,18 +149,28 @@ class CsvExports:
 
         def first_line(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
             # Taking a second batch ends a small file's input, which lets Spark reuse the worker.
-            for batch in list(islice(batches, 2))[:1]:
-                names = next(csv.reader([batch["value"][0].as_py()]))
-                yield pyarrow.record_batch({"_file": batch["_file"][:1], "header": [names]})
+            if head := list(islice(batches, 2)):
+                lines = (line.as_py() for batch in chain(head, batches) for line in batch["value"])
+                header = next(lines)
+                mistaken = None if _VISIBLE.search(header) else next(filter(_VISIBLE.search, lines), None)
+                found = {"header": [next(csv.reader([header]))], "_mistaken": pyarrow.array([mistaken], "string")}
+                yield pyarrow.record_batch({"_file": head[0]["_file"][:1], **found})
 
         file = F.col("_metadata.file_path").alias("_file")
-        lines = _reader(spark).text(self._path).select(file, "value").where(F.col("value").rlike(r"[^\x00-\x20]"))
-        first_lines = lines.mapInArrow(first_line, "_file string, header array<string>")
-        files = _reader(spark).format("binaryFile").load(self._path).select(file)
+        lines = _reader(spark).text(self._path).select(file, "value").where(~is_blank("value"))
+        first_lines = lines.mapInArrow(first_line, "_file string, header array<string>, _mistaken string")
+        files = _reader(spark).format("binaryFile").load(self._path).select(file, F.col("length").alias("size_bytes"))
+        files = files.join(first_lines, "_file", "left").withColumn("file_name", self._export_name())
+        if hidden := [(f"{self._path}/{name}", name, size) for name, size in self._hidden_exports().items()]:
+            files = union_all([files, spark.createDataFrame(hidden, "_file string, file_name string, size_bytes long")])
 
         header = F.coalesce("header", F.array())
-        columns = named(file_name=self._export_name(), header=F.transform(header, _untitled) if titled else header)
-        return files.join(first_lines, "_file", "left").select("_file", *columns)
+        return files.withColumn("header", F.transform(header, _untitled) if titled else header)
+
+    def _hidden_exports(self) -> dict[str, int | None]:
+        """The entries that Spark passes over, with their sizes; but not its own bookkeeping, or empty markers."""
+        entries = Location(self._spark, self._path).entries("[_.]*")
+        return {name: size for name, size in entries if size != 0 and not _BOOKKEEPING.fullmatch(name)}
 
     def _export_name(self) -> Column:
         """The first step of a file's path below the folder, or else the file's own name."""
@@ -150,10 +182,10 @@ class CsvExports:
     def _export_headers(self) -> DataFrame:
         return self._headers.select("file_name", "header").distinct()
 
-    def _read_columns(self, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _read_columns(self, headers: DataFrame, columns: Sequence[str], *per_file: Column) -> DataFrame:
         """Each column picks, by its place in the line's own header, among the few fields where any file has it."""
         places = F.transform(_names(columns), lambda name: F.nullifzero(F.array_position("header", name).cast("int")))
-        layouts = headers.select("_file", "file_name", places.alias("_places"))
+        layouts = headers.select("_file", "file_name", *per_file, places.alias("_places"))
         spans = ", ".join(f"array(min(_places[{index}]), max(_places[{index}]))" for index in range(len(columns)))
         stored, measured = store_and_measure(
             layouts, "layouts", spans=F.expr(f"array({spans})"), size=total_bytes(layouts)
@@ -172,17 +204,27 @@ class CsvExports:
 
     def _lines_with(self, files: Lookup) -> DataFrame:
         """The data lines of the listed files, with one column per field and those of the lookup."""
+        fields = F.regexp_extract("_line", rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(self._fields)}}}+", 0)
+        line = F.when(F.octet_length("_line") > _SAFE_LINE_BYTES, fields).otherwise(F.col("_line"))
         schema = ", ".join(f"{field} string" for field in self._fields)
-        lines = _reader(self._spark).csv(self._path, schema=schema, header=True, escape='"', mode="PERMISSIVE")
-        return files.join(lines.selectExpr("_metadata.file_path AS _file", "*"), "inner", spread_by=self._fields[0])
+        record = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
+        lines = files.join(self._lines(), "inner", spread_by="_line")
+        return lines.select("*", F.inline(F.array(record))).drop("_line")
+
+    def _lines(self) -> DataFrame:
+        """Each data ``_line`` with its ``_file``.
+
+        Only the CSV reader can skip a header in a file that is read in splits. With a line break as
+        separator and quote, it leaves the lines whole. It takes the first visible line for the header,
+        so where the real header is invisible, that line is put back.
+        """
+        lines = _reader(self._spark).csv(self._path, "_line string", header=True, sep="\r", quote="\r", escape="\r")
+        put_back = self._headers.where(F.isnotnull("_mistaken")).select("_file", "_mistaken")
+        return lines.selectExpr("_metadata.file_path AS _file", "_line").union(put_back)
 
     def _log_refused(self, checks: DataFrame) -> None:
-        refused = checks.where(~F.col("passed")).drop("passed")
-        examples = refused.orderBy("file_name").limit(FAILURES_IN_MESSAGE).collect()
-        for export in examples:
+        for export in checks.where(~F.col("passed")).drop("passed").toLocalIterator():
             log.warning("Refused an export at %s: %s", self._path, export.asDict())
-        if len(examples) == FAILURES_IN_MESSAGE:
-            log.warning("Refused %d exports at %s in all; the header checks list them.", refused.count(), self._path)
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

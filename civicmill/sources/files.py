@@ -28,6 +28,11 @@ class Location:
     def has_folders(self) -> bool:
         return any(entry.isDirectory() for entry in self._system.listStatus(self._path))
 
+    def entries(self, pattern: str) -> list[tuple[str, int | None]]:
+        """The name of each entry that fits a glob pattern, with its size if it is a file."""
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}")) or ()
+        return [(entry.getPath().getName(), entry.getLen() if entry.isFile() else None) for entry in found]
+
     def read_text(self) -> str:
         """The content of a small marker file."""
         stream = self._system.open(self._path)

@@ -45,6 +45,32 @@ def test_malformed_lines_are_kept(exports):
     assert [tuple(row.values()) for row in records(rows.drop("file_name"))] == list(lines.values())
 
 
+def test_a_line_of_tabs_is_skipped_unless_it_comes_first_and_so_is_the_header(exports):
+    files = exports({"later.csv": "a\n\t\n\x01 \n1\n", "first.csv": " \n\t\n\t\na\n1\n"})
+    assert tuples(files.check_required(["a"])) == [("first.csv", "a", False), ("later.csv", "", True)]
+    assert tuples(files.read_text(["a", "\t"])) == [
+        ("first.csv", None, "1"), ("first.csv", None, "a"), ("later.csv", "1", None)
+    ]
+
+
+def test_a_line_of_21000_fields_loses_only_its_surplus(exports):
+    long = 'y,""' * 9000
+    rows = exports({"wide.csv": f'a,b\n1,"x,y"{",z" * 21_000}\n2,"{long}"{"," * 21_000}\n3\n'}).read_text(["a", "b"])
+    assert tuples(rows, "a", "b") == [("1", "x,y"), ("2", 'y,"' * 9000), ("3", None)]
+
+
+def test_a_file_that_spark_would_overlook_is_refused(exports, caplog):
+    files = exports({"a.csv": "a\n1\n", "_b.csv": "a\n2\n", ".c.csv": "a\n3\n", "_SUCCESS": ""})
+    assert tuples(files.check_required(["a"])) == [(".c.csv", "a", False), ("_b.csv", "a", False), ("a.csv", "", True)]
+    assert tuples(files.read_text(["a"])) == [("a.csv", "1")]
+    assert "_b.csv" in caplog.text
+
+
+def test_a_strict_check_counts_the_failures_that_it_does_not_quote(exports):
+    with pytest.raises(GateError, match="further_failures=5"):
+        exports({f"{number}.csv": "b\n" for number in range(25)}).check_required(["a"], strict=True)
+
+
 def test_each_file_is_read_by_its_own_header(exports, either_join):
     files = {
         "plain.csv": "a,b\r\n1,2\r\n",
