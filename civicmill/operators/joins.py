@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from civicmill.session import shuffle_partitions
+from civicmill.session import heap_bytes, shuffle_partitions
 from civicmill.sources.scratch import store_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.civicmill.broadcastLimitBytes"
@@ -64,10 +64,14 @@ class Lookup:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """Bytes up to which a lookup is broadcast; negative in a session that forbids broadcast joins."""
+    """Bytes up to which a lookup is broadcast; negative in a session that forbids broadcast joins.
+
+    Unless the limit is set, it is also at most a sixteenth of the heap in which the broadcast is built.
+    """
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    default = min(DEFAULT_BROADCAST_LIMIT, heap_bytes(spark) // 16)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(default)))
 
 
 def total_bytes(table: DataFrame) -> Column:

@@ -1,5 +1,6 @@
 """Creating a session, and small helpers for running work in one."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -40,6 +41,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory that the application's own JVM was given."""
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", spark.conf.get("spark.driver.memory", "1g").lower()).groups()
+    return int(number) << {"k": 10, "m": 20, "": 20, "g": 30, "t": 40}[unit]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""
