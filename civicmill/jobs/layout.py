@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.session import run_concurrently
+from civicmill.sources.change_log import ChangeLog
 from civicmill.sources.encodings import quick_encoding
 from civicmill.sources.tables import Table
 
@@ -17,6 +18,10 @@ DATE_QUARANTINE = "quarantine_request_dates"
 LOT_QUARANTINE = "quarantine_lots"
 VERSION_QUARANTINE = "quarantine_request_versions"
 
+# What a run explains itself by (see jobs.evidence), and the properties with their findings.
+QUALITY_EVIDENCE = "quality_evidence"
+PROPERTY_DIRECTORY = "property_directory"
+
 # The results of single cleaning stages.
 REQUEST_FIELDS = "request_fields"
 REQUEST_LIFECYCLE = "request_lifecycle"
@@ -29,7 +34,11 @@ CURRENT_REQUESTS = "current_requests"
 DAILY_DEMAND = "daily_demand"
 REPEAT_ALERTS = "repeat_alerts"
 
-TABLES_BY_YEAR = (SILVER, "demand_by_area_month", "resolution_by_borough_month", CURRENT_REQUESTS, DAILY_DEMAND)
+PARTITIONS = {
+    SILVER: ("request_year", "request_month"),
+    "demand_by_area_month": ("request_year",),
+    "resolution_by_borough_month": ("request_year",),
+}
 
 # Tables with all source columns are mostly kept for audits. Analyses group and filter by these few.
 CATEGORY_COLUMNS = (
@@ -58,7 +67,11 @@ class OutputFolder:
     def table(self, name: str, batch_id: int | None = None) -> Table:
         """The named table, or the part of it that one micro-batch of a stream adds."""
         path = f"{self.path.rstrip('/')}/{name}" + ("" if batch_id is None else f"/batch_id={batch_id}")
-        return Table(self.spark, path, "request_year" if name in TABLES_BY_YEAR else None, ENCODINGS.get(name))
+        return Table(self.spark, path, PARTITIONS.get(name, ()), ENCODINGS.get(name))
+
+    def change_log(self, name: str, keys: tuple[str, ...], order: tuple[str, ...] = ()) -> ChangeLog:
+        """The named table of a stream that updates rows."""
+        return ChangeLog(self.spark, self.table(name).path, keys, order)
 
     def overwrite(self, tables: Mapping[str, DataFrame], batch_id: int | None = None) -> dict[str, DataFrame]:
         """Replace the named tables side by side, and return them as read back."""

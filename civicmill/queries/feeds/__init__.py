@@ -7,7 +7,7 @@ same ``output`` folder again, they resume where they stopped.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmill.jobs.layout import ACCEPTED_VERSIONS, CURRENT_REQUESTS, DAILY_DEMAND, REJECTED_VERSIONS, REPEAT_ALERTS
+from civicmill.jobs.layout import ACCEPTED_VERSIONS, REJECTED_VERSIONS
 from civicmill.operators.columns import union_all
 from civicmill.plans import versions
 from civicmill.queries.shared import output_folder, usable_requests
@@ -46,14 +46,14 @@ def stream_latest_requests(spark: SparkSession, data_dir: str, output: str | Non
     """Each request's current state, from its latest usable version."""
     folder = output_folder(spark, output)
     latest.start(_feed(spark, data_dir), folder, FEED_AS_OF).awaitTermination()
-    return folder.table(CURRENT_REQUESTS).read().select(*latest.COLUMNS)
+    return latest.table(folder).read()
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The different requests per creation day, borough and complaint type."""
     folder = output_folder(spark, output)
     daily_demand.start(_feed(spark, data_dir), folder, FEED_AS_OF).awaitTermination()
-    return folder.table(DAILY_DEMAND).read().select(*daily_demand.GROUP, "total_requests")
+    return daily_demand.table(folder).read()
 
 
 def stream_repeat_problems(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def stream_repeat_problems(spark: SparkSession, data_dir: str, output: str | Non
     folder = output_folder(spark, output)
     history, lots = usable_requests(spark, data_dir), read_lots(spark, data_dir)
     repeat_alerts.start(_feed(spark, data_dir), history, lots, folder, FEED_AS_OF).awaitTermination()
-    return folder.table(REPEAT_ALERTS).read()
+    return repeat_alerts.table(folder).read()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
-    """Compute the frame now and return a reader of the result."""
-    return _read_back(frame, _write(frame, label))
+def store(frame: DataFrame, label: str, apart_by: str | None = None) -> DataFrame:
+    """Compute the frame now and return a reader of the result.
+
+    ``apart_by`` names a column of few values. A filter on it then reads only the rows that it keeps.
+    """
+    return _read_back(frame, _write(frame, label, apart_by))
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
@@ -77,9 +80,9 @@ def write_and_measure(frame: DataFrame, label: str, **aggregates: Column) -> tup
     return _write(observed, label), observation.get
 
 
-def _write(frame: DataFrame, label: str) -> str:
+def _write(frame: DataFrame, label: str, apart_by: str | None = None) -> str:
     path = scratch_path(frame.sparkSession, label)
-    frame.write.options(**quick_encoding()).parquet(path)
+    frame.write.options(**quick_encoding()).parquet(path, partitionBy=apart_by)
     return path
 
 

@@ -1,18 +1,19 @@
 """Published Parquet tables: overwriting one, and merging changes into one.
 
-A table is a plain Parquet folder that any tool can read. While one job writes it, no other may open it.
+A table is a plain Parquet folder that any tool can read. Only one job may write it at a time.
 """
 
 import json
 import logging
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicmill.operators.gates import GateError
 from civicmill.operators.joins import Lookup
 from civicmill.sources.encodings import STANDARD_ENCODING
 from civicmill.sources.files import Location, OwnFolder
@@ -22,11 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, optionally split by one non-null integer column of few values, such as a year."""
+    """A Parquet folder, optionally split by non-null integer columns of few values, such as year and month."""
 
     spark: SparkSession
     path: str
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     encoding: Mapping[str, str] | None = None
 
     def exists(self) -> bool:
@@ -37,23 +38,24 @@ class Table:
         return Location(self.spark, f"{self.path}/_SUCCESS").exists()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table's rows. A merge that was stopped while publishing is finished first."""
-        self._finish_stopped_merge()
+        """The table's rows. Fails while a merge is publishing, or was stopped at it: rows might be missing."""
+        if self._pending_merge():
+            raise GateError(f"A merge into {self.path} has not ended. If it was stopped, run it again.")
         return self._read(self.path, schema)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, earlier partitions included, and return it as read back."""
         if self._pending_merge():
             self._journal.write_text("")
-        self._write(rows, self.path, "static")
+        self._write(self._gathered(rows), self.path, "static")
         if self.partition_by and not Location(self.spark, self.path).has_folders():
             # Without rows Spark writes no file, and so no schema by which the table could be opened.
-            self._write_empty_partition(rows, 0)
+            self._write_empty_partition(rows, "/".join(f"{name}=0" for name in self.partition_by))
         return self._read(self.path, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows. Unlike the other writes, doing it twice adds them twice."""
-        self._writer(rows).parquet(self.path, mode="append", partitionBy=self.partition_by)
+        self._writer(rows).parquet(self.path, mode="append")
 
     def merge(
         self,
@@ -70,7 +72,7 @@ class Table:
         is copied in, so a merge that is stopped at any point either never happened or can be
         finished from the staged copy.
         """
-        self._finish_stopped_merge()
+        self.finish_stopped_merge()
         if not self.exists():
             if check:
                 check(rows)
@@ -82,41 +84,43 @@ class Table:
         if outgoing.is_empty():
             return
         stored = self._read(self.path, rows.schema).select("*", key)
-        partitions = None
+        partitions = []
         if self.partition_by:
-            losing = outgoing.join(stored, "left_semi", spread_by=None).select(self.partition_by)
-            partitions = [value for (value,) in losing.union(rows.select(self.partition_by)).distinct().collect()]
-            stored = stored.where(F.col(self.partition_by).isin(partitions))
+            losing = outgoing.join(stored, "left_semi", spread_by=None).select(self._folder())
+            partitions = [folder for (folder,) in losing.union(rows.select(self._folder())).distinct().collect()]
+            stored = stored.where(self._folder().isin(partitions))
         merged = outgoing.join(stored, "left_anti", spread_by=None).drop("_key").unionByName(rows)
 
         staging = OwnFolder(self.spark, self._work_folder, "staged")
         staged = f"{staging.path}/rows"
         try:
-            self._write(merged, staged, "static")
+            self._write(self._gathered(merged), staged, "static")
             if check:
                 check(self._read(staged, rows.schema))
         except Exception:
             staging.remove()
             raise
         entry = {"staged": staged, "schema": rows.schema.jsonValue(), "partitions": partitions}
-        self._journal.write_text(json.dumps(entry))
+        self._journal.write_text(json.dumps(entry | {"partition_by": self.partition_by}))
         self._publish(staged, rows.schema, partitions)
         staging.remove()
 
-    def _publish(self, staged: str, schema: StructType, partitions: list[int] | None) -> None:
+    def finish_stopped_merge(self) -> None:
+        """Copy in what a stopped merge had staged, with the partitioning that it noted."""
+        if pending := self._pending_merge():
+            log.warning("Finishing a stopped merge; %s can be deleted afterwards.", pending["staged"])
+            as_merged = replace(self, partition_by=tuple(pending["partition_by"]))
+            as_merged._publish(pending["staged"], StructType.fromJson(pending["schema"]), pending["partitions"])
+
+    def _publish(self, staged: str, schema: StructType, partitions: list[str]) -> None:
         rows = self._read(staged, schema)
         self._write(rows, self.path, "dynamic" if self.partition_by else "static")
-        for value in partitions or ():
+        for folder in partitions:
             # Dynamic overwrite skips a partition that is left without rows.
-            if not Location(self.spark, f"{staged}/{self.partition_by}={value}").exists():
-                self._write_empty_partition(rows, value)
+            if not Location(self.spark, f"{staged}/{folder}").exists():
+                self._write_empty_partition(rows, folder)
         self._journal.write_text("")
 
-    def _finish_stopped_merge(self) -> None:
-        if pending := self._pending_merge():
-            log.warning("Finishing a stopped merge; %s can be deleted afterwards.", pending["staged"])
-            self._publish(pending["staged"], StructType.fromJson(pending["schema"]), pending["partitions"])
-
     def _pending_merge(self) -> dict | None:
         """The journal's entry. One that is empty or half written means that the table is whole."""
         journal = self._journal
@@ -140,13 +144,19 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(path)
         return rows.select(*schema.names) if self.partition_by else rows
 
+    def _folder(self) -> Column:
+        """The folder of a row's partition, such as ``year=2021/month=3``."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, or every task writes a file to each. Spark splits a large one."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.options(**(self.encoding or STANDARD_ENCODING))
+        return rows.write.options(**(self.encoding or STANDARD_ENCODING)).partitionBy(*self.partition_by)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, mode="overwrite", partitionBy=self.partition_by)
+        self._writer(rows).option("partitionOverwriteMode", overwrite_mode).parquet(path, mode="overwrite")
 
-    def _write_empty_partition(self, like: DataFrame, value: int) -> None:
-        no_rows = like.drop(self.partition_by).limit(0)
-        no_rows.write.parquet(f"{self.path}/{self.partition_by}={value}", mode="overwrite")
+    def _write_empty_partition(self, like: DataFrame, folder: str) -> None:
+        like.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")

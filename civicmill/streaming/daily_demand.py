@@ -8,12 +8,17 @@ from civicmill.functions.times import Moment, utc_date
 from civicmill.jobs.layout import DAILY_DEMAND, OutputFolder
 from civicmill.operators.duplicates import drop_resent_rows
 from civicmill.plans.versions import screen_versions
-from civicmill.sources.scratch import store
+from civicmill.sources.change_log import ChangeLog
 from civicmill.streaming.feed import start_job
 
 GROUP = ("request_date", "borough", "complaint_type")
 
 
+def table(output: OutputFolder) -> ChangeLog:
+    """The ``total_requests`` of each group."""
+    return output.change_log(DAILY_DEMAND, GROUP)
+
+
 def start(feed: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None) -> StreamingQuery:
     """Count each request once in every group that one of its usable versions falls into.
 
@@ -22,14 +27,5 @@ def start(feed: DataFrame, output: OutputFolder, as_of: Moment, interval: str |
     """
     usable = screen_versions(feed, as_of).accepted
     members = usable.withColumn("request_date", utc_date("created_at")).select("request_id", *GROUP)
-    totals = (
-        drop_resent_rows(members, members.columns)
-        .groupBy(*GROUP)
-        .agg(F.count("*").alias("total_requests"))
-        .withColumn("request_year", F.year("request_date"))
-    )
-
-    def write_batch(changed: DataFrame, _: int) -> None:
-        output.table(DAILY_DEMAND).merge(store(changed, "totals"), GROUP)
-
-    return start_job(totals, write_batch, output, DAILY_DEMAND, interval, output_mode="update")
+    totals = drop_resent_rows(members, members.columns).groupBy(*GROUP).agg(F.count("*").alias("total_requests"))
+    return start_job(totals, table(output).upsert, output, DAILY_DEMAND, interval, output_mode="update")

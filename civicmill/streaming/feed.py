@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.jobs.layout import OutputFolder
-from civicmill.session import is_local, shuffle_partitions, temporary_settings
+from civicmill.session import temporary_settings
 from civicmill.sources.files import Location
 from civicmill.sources.schemas import FEED_SCHEMA
 from civicmill.sources.scratch import scratch_scope
@@ -25,8 +25,7 @@ STATE_SETTINGS = {
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The versions in a folder of Parquet files, as they arrive. A single file is a feed that has ended.
 
-    Unless ``files_per_batch`` is given, a micro-batch takes all that has arrived. Most jobs rewrite
-    part of a table in every micro-batch, so a backlog is cheapest to work off in one.
+    Unless ``files_per_batch`` is given, a micro-batch takes all that has arrived.
     """
     if Location(spark, path).is_file():
         # The file source takes only folders and patterns.
@@ -55,13 +54,5 @@ def start_job(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_and_tidy).outputMode(output_mode).trigger(**trigger)
-    with temporary_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+    with temporary_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{output.path}/_checkpoints/{name}").start()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Each shuffle partition keeps a store of its own, and one machine has no use for more than it has cores."""
-    if not is_local(spark):
-        return STATE_SETTINGS
-    stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(stores)}

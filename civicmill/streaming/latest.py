@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicmill.functions.times import Moment
 from civicmill.jobs.layout import CURRENT_REQUESTS, OutputFolder
-from civicmill.plans.versions import latest_versions, newer_than_stored, screen_versions
-from civicmill.sources.scratch import store
+from civicmill.plans.versions import VERSION_ORDER, latest_versions, screen_versions
+from civicmill.sources.change_log import ChangeLog
 from civicmill.streaming.feed import start_job
 
 COLUMNS = (
@@ -15,19 +15,20 @@ COLUMNS = (
 )
 
 
+def table(output: OutputFolder) -> ChangeLog:
+    """Each request's latest usable version."""
+    return output.change_log(CURRENT_REQUESTS, ("request_id",), VERSION_ORDER)
+
+
 def start(feed: DataFrame, output: OutputFolder, as_of: Moment, interval: str | None = None) -> StreamingQuery:
     """Upsert each request's latest usable version.
 
-    The table is the only state: a version is merged if it is newer than the stored one, so late
+    The table is the only state. The newest version wins whichever batch brought it, so late
     versions, resent copies and replayed micro-batches change nothing.
     """
-    current = output.table(CURRENT_REQUESTS)
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        changes = store(latest_versions(batch), "latest-versions")
-        if current.exists():
-            changes = store(newer_than_stored(changes, current.read(changes.schema)), "changes")
-        current.merge(changes, ["request_id"])
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table(output).upsert(latest_versions(batch), batch_id)
 
-    usable = screen_versions(feed, as_of).accepted.select(*COLUMNS, "request_year")
+    usable = screen_versions(feed, as_of).accepted.select(*COLUMNS)
     return start_job(usable, write_batch, output, CURRENT_REQUESTS, interval)

@@ -7,23 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 from civicmill.functions.times import Moment, month_number
 from civicmill.jobs.layout import REPEAT_ALERTS, OutputFolder
 from civicmill.operators.columns import named
+from civicmill.operators.duplicates import drop_resent_rows
 from civicmill.operators.joins import Lookup
 from civicmill.plans.properties import is_repeated
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.versions import screen_versions
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
-from civicmill.sources.scratch import store
+from civicmill.sources.change_log import ChangeLog
+from civicmill.sources.scratch import scratch_scope, store
 from civicmill.streaming.feed import start_job
 
-# The job's own tables: the problems that repeated before the feed, and the requests about all others.
+# The job's own tables: the problems that repeated before the feed, and the earlier requests about all others.
 KNOWN_PROBLEMS = "repeat_known_problems"
-SIGHTINGS = "repeat_sightings"
-HISTORY_BATCH = -1
+HISTORY = "repeat_history"
 
 PROBLEM = ("bbl", "complaint_type")
 
 
+def table(output: OutputFolder) -> ChangeLog:
+    """The alerts, one per problem, with their counts."""
+    return output.change_log(REPEAT_ALERTS, PROBLEM)
+
+
 def start(
     feed: DataFrame,
     history: DataFrame,
@@ -35,47 +41,47 @@ def start(
 ) -> StreamingQuery:
     """Write an alert in the micro-batch in which a problem first qualifies, and keep its counts current.
 
-    ``history`` holds the cleaned requests from before the feed, and is read only at the first start.
-    A micro-batch stores its sightings in a folder of its own and recounts only the problems that it
-    touched. Requests and months are counted distinctly, so copies and replays add nothing.
+    The state holds each problem's different requests and months and their counts, so copies and
+    replays add nothing. ``history`` holds the cleaned requests from before the feed. It is saved at
+    the first start and enters the state with the first micro-batch; no later one reads it.
     """
     known, listed = run_concurrently(
         output.spark,
-        lambda: _known_problems(history, output, thresholds),
+        lambda: _save_history(history, output, thresholds),
         lambda: Lookup.of(usable_lots(lots).select("bbl"), "bbl"),
     )
+    arriving = _sightings(screen_versions(feed, as_of).accepted)
+    earlier = feed.sparkSession.readStream.schema(arriving.schema).parquet(output.table(HISTORY).path)
+    facts = arriving.union(earlier).unpivot(list(PROBLEM), ["request_id", "month"], "kind", "value")
+    is_month = F.col("kind") == "month"
+    counts = named(request_count=F.count_if(~is_month), active_months=F.count_if(is_month))
+    problems = drop_resent_rows(facts, facts.columns).groupBy(*PROBLEM).agg(*counts)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        matched = listed.join(batch, "left_semi", spread_by="request_id")
-        relevant = known.join(matched, "left_anti", spread_by="request_id")
-        new = output.table(SIGHTINGS, batch_id).overwrite(relevant)
-        touched = Lookup.of(new.select(*PROBLEM).distinct(), *PROBLEM)
-        so_far = output.table(SIGHTINGS).read(new.schema)
-        alerts = _repeated(touched.join(so_far, "left_semi", spread_by="request_id"), thresholds)
-        output.table(REPEAT_ALERTS).merge(store(alerts, "alerts"), PROBLEM)
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        at_listed_lots = listed.join(store(changed, "repeated"), "left_semi", spread_by=None)
+        table(output).upsert(known.join(at_listed_lots, "left_anti", spread_by=None), batch_id)
 
-    return start_job(_sightings(screen_versions(feed, as_of).accepted), write_batch, output, REPEAT_ALERTS, interval)
+    repeated = problems.where(is_repeated(thresholds))
+    return start_job(repeated, write_batch, output, REPEAT_ALERTS, interval, output_mode="update")
 
 
-def _known_problems(history: DataFrame, output: OutputFolder, thresholds: Thresholds) -> Lookup:
-    """The problems that already repeat in the history. The rest of it becomes the first sightings.
+def _save_history(history: DataFrame, output: OutputFolder, thresholds: Thresholds) -> Lookup:
+    """Return the problems that already repeat in the history, and save the rest of it for the stream.
 
     Known problems raise no alert, so their requests, which include those of the busiest lots, aren't kept.
     """
-    problems, first_sightings = output.table(KNOWN_PROBLEMS), output.table(SIGHTINGS, HISTORY_BATCH)
-    if first_sightings.is_complete():
-        return Lookup.of(problems.read(), *PROBLEM)
-    earlier = store(_sightings(history), "history")
-    known = Lookup.of(_repeated(earlier, thresholds).select(*PROBLEM), *PROBLEM)
-    problems.overwrite(known.table)
-    first_sightings.overwrite(known.join(earlier, "left_anti", spread_by="request_id"))
-    return known
+    problems, saved = output.table(KNOWN_PROBLEMS), output.table(HISTORY)
+    if not saved.is_complete():
+        with scratch_scope(output.spark):
+            earlier = store(_sightings(history), "history")
+            counts = named(request_count=F.count_distinct("request_id"), active_months=F.count_distinct("month"))
+            repeated = earlier.groupBy(*PROBLEM).agg(*counts).where(is_repeated(thresholds))
+            known = Lookup.of(repeated.select(*PROBLEM), *PROBLEM)
+            problems.overwrite(known.table)
+            saved.overwrite(known.join(earlier, "left_anti", spread_by="request_id"))
+    return Lookup.of(problems.read(), *PROBLEM)
 
 
 def _sightings(requests: DataFrame) -> DataFrame:
-    return requests.select(*PROBLEM, "request_id", month_number().alias("month")).dropna(subset=PROBLEM)
-
-
-def _repeated(sightings: DataFrame, thresholds: Thresholds) -> DataFrame:
-    counts = named(request_count=F.count_distinct("request_id"), active_months=F.count_distinct("month"))
-    return sightings.groupBy(*PROBLEM).agg(*counts).where(is_repeated(thresholds))
+    month = month_number().cast("string").alias("month")
+    return requests.select(*PROBLEM, "request_id", month).dropna(subset=PROBLEM)

@@ -4,11 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from civicmill.operators.gates import GateError
 from civicmill.session import temporary_settings
+from civicmill.sources import change_log
+from civicmill.sources.change_log import ChangeLog
 from civicmill.sources.scratch import scratch_scope, shared_folder, store, store_and_measure
 from civicmill.sources.tables import Table
 from tests.building import frame
@@ -23,7 +26,7 @@ def data_files(path: str) -> set[Path]:
     return set(Path(path).rglob("*.parquet"))
 
 
-@pytest.fixture(params=["year", None], ids=["partitioned", "flat"])
+@pytest.fixture(params=[("year",), ()], ids=["partitioned", "flat"])
 def table(request, spark, tmp_path) -> Table:
     stored = Table(spark, str(tmp_path / "table"), request.param)
     stored.overwrite(frame(spark, SCHEMA, STORED))
@@ -56,7 +59,7 @@ def test_merging_can_delete(spark, table):
 
 
 def test_merging_rewrites_only_the_partitions_that_change(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), "year")
+    table = Table(spark, str(tmp_path / "table"), ("year",))
     table.overwrite(frame(spark, SCHEMA, STORED))
     before = data_files(table.path)
     table.merge(frame(spark, SCHEMA, [("b", 8, 2021)]), ["key"])
@@ -72,12 +75,41 @@ def test_a_failed_check_leaves_the_table_as_it_was(spark, table):
     assert tuples(table.read()) == STORED
 
 
-def test_a_merge_that_stopped_while_publishing_is_finished_by_the_next_reader(spark, table):
+def test_a_reader_refuses_a_stopped_merge_and_any_writer_finishes_it(spark, table):
     with stopped_at(Table, "_publish"):
         table.merge(frame(spark, SCHEMA, [("b", 8, 2023)]), ["key"])
+    unaware_of_partitions, before = Table(spark, table.path), data_files(table.path)
+    with pytest.raises(GateError, match="has not ended"):
+        unaware_of_partitions.read()
+    assert data_files(table.path) == before
+    unaware_of_partitions.finish_stopped_merge()
     assert tuples(table.read()) == [(None, 0, 2020), ("a", 1, 2020), ("b", 8, 2023), ("c", 3, 2022)]
 
 
+def test_a_small_batch_of_a_change_log_writes_only_its_own_rows(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), ("id",))
+    log.upsert(spark.range(5000).withColumn("value", F.lit("old")), 0)
+    before = data_files(log.path)
+    log.upsert(spark.range(4999, 5001).withColumn("value", F.lit("new")), 1)
+    assert before < data_files(log.path)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(log.path) - before) == 2
+    assert tuples(log.read().groupBy("value").count()) == [("new", 2), ("old", 4999)]
+
+
+def test_a_change_log_keeps_the_newest_rows_through_a_stopped_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "BATCHES_PER_GENERATION", 2)
+    log = ChangeLog(spark, str(tmp_path / "log"), ("key",), order=("year",))
+    log.upsert(frame(spark, SCHEMA, STORED), 0)
+    log.upsert(frame(spark, SCHEMA, [(None, 7, 2020), ("b", 8, 2019)]), 1)
+    expected = [(None, 7, 2020), ("a", 1, 2020), ("b", 2, 2021), ("c", 3, 2022)]
+    Path(log.path, "generation=1/batch_id=-1").mkdir(parents=True)
+    assert tuples(log.read()) == expected
+    for _ in range(2):
+        log.upsert(frame(spark, SCHEMA, [("d", 9, 2020), ("c", 0, 2021)]), 2)
+    assert tuples(log.read()) == [*expected, ("d", 9, 2020)]
+    assert all("generation=1" in file for file in log.read().inputFiles())
+
+
 def test_overwriting_cancels_a_stopped_merge(spark, table):
     with stopped_at(Table, "_publish"):
         table.merge(frame(spark, SCHEMA, [("b", 8, 2023)]), ["key"])

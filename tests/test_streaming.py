@@ -6,12 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from civicmill.jobs.layout import REPEAT_ALERTS, OutputFolder
+from civicmill.jobs.layout import OutputFolder
 from civicmill.queries.catalog import QUERIES
 from civicmill.queries.plain_sql import plain_sql
 from civicmill.settings import FEED_AS_OF
+from civicmill.sources.change_log import ChangeLog
 from civicmill.sources.schemas import FEED_SCHEMA
-from civicmill.sources.tables import Table
 from civicmill.streaming import repeat_alerts
 from civicmill.streaming.feed import read_feed
 from tests.building import LOT_A, cleaned_requests, lot, raw_lots, request, version, write_parquet
@@ -20,9 +20,9 @@ from tests.stopping import stopped_at
 
 LAST_WRITES = {
     "stream_validate_requests": (OutputFolder, "overwrite"),
-    "stream_latest_requests": (Table, "merge"),
-    "stream_daily_demand": (Table, "merge"),
-    "stream_repeat_problems": (Table, "merge"),
+    "stream_latest_requests": (ChangeLog, "upsert"),
+    "stream_daily_demand": (ChangeLog, "upsert"),
+    "stream_repeat_problems": (ChangeLog, "upsert"),
 }
 
 
@@ -44,13 +44,16 @@ def test_batches_and_a_replay_give_the_same_result_as_the_whole_feed(spark, odd_
 def test_an_alert_appears_with_the_request_that_makes_a_problem_repeat(spark, tmp_path, output):
     """Each day's run is given a history that includes the earlier days, as Silver does after a merge."""
     merged, lots = {1: request(1)}, raw_lots(spark, [lot(LOT_A)])
-    counts_by_day = []
+    counts_by_day, rows_read = [], []
     for day, keys in enumerate([[2, 2], [3], [4]]):
         history = cleaned_requests(spark, merged.values())
         merged |= {key: request(key, datetime(2026, 10, 1)) for key in keys}
         versions = [version(day * 10 + number, day, merged[key]) for number, key in enumerate(keys)]
         write_parquet(tmp_path / "feed" / f"{day}.parquet", FEED_SCHEMA, versions)
         feed = read_feed(spark, str(tmp_path / "feed"), files_per_batch=1)
-        repeat_alerts.start(feed, history, lots, output, FEED_AS_OF).awaitTermination()
-        counts_by_day.append(tuples(output.table(REPEAT_ALERTS).read(), "request_count"))
+        job = repeat_alerts.start(feed, history, lots, output, FEED_AS_OF)
+        job.awaitTermination()
+        rows_read.append(sum(batch.numInputRows for batch in job.recentProgress))
+        counts_by_day.append(tuples(repeat_alerts.table(output).read(), "request_count"))
     assert counts_by_day == [[], [(3,)], [(4,)]]
+    assert rows_read == [2 + 1, 1, 1], "only the first micro-batch reads the history"
