@@ -1,7 +1,7 @@
 """A request's times, status and duration, and the ways in which they can be wrong."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +11,22 @@ from civicmill.cleaning.vocabulary import CLOSED, STATUSES
 from civicmill.functions.labels import decode, first_label
 from civicmill.functions.numbers import whole_quotient
 from civicmill.functions.text import single_spaced, trimmed
-from civicmill.functions.times import SECONDS_PER_HOUR, Moment, instant, is_between, parse_time, utc_date
+from civicmill.functions.times import (
+    SECONDS_PER_HOUR,
+    UTC_ZONE,
+    Moment,
+    clock_state,
+    instant,
+    is_between,
+    on_clocks_of,
+    parse_time,
+    utc_date,
+)
 from civicmill.operators.columns import derive, evaluated_once, fill_absent, keep_raw
 from civicmill.operators.gates import require_columns
 
-# Earlier times are placeholders that the source writes for "unknown".
-EARLIEST_REAL_TIME = datetime(1900, 1, 1, tzinfo=UTC)
+# Earlier times, by the source's own clock, are placeholders that it writes for "unknown".
+EARLIEST_REAL_TIME = datetime(1900, 1, 1)
 
 # status_raw is trimmed, like the raw times; the untouched status is kept under this name.
 RAW_STATUS = {"status": "status_source"}
@@ -56,15 +66,18 @@ STATUS_FLAGS = ("closed_status_missing_closed_date", "non_closed_status_has_clos
 OPTIONAL_TIMES = {"due_date": "due_at", "resolution_action_updated_date": "resolution_action_updated_at"}
 
 
-def clean_lifecycle(requests: DataFrame, as_of: Moment) -> DataFrame:
+def clean_lifecycle(requests: DataFrame, as_of: Moment, zone: str = UTC_ZONE) -> DataFrame:
     """Add typed times, the standard status, hours to resolution, and flags and labels for faults.
 
     Times after ``as_of`` stay but are flagged; placeholders before 1900 become null. Due and
     last-action times are parsed if the export has them, and are never judged.
+
+    The texts are read on the clocks of ``zone``, which also decide year and month. Typed times are
+    true instants, and ``created_clock`` and ``closed_clock`` mark those that a clock change makes doubtful.
     """
     require_columns(requests, ["created_date", "closed_date", "status"], "the requests")
     prepared = keep_raw(fill_absent(requests, OPTIONAL_TIMES), RAW_STATUS)
-    return derive(prepared, _lifecycle_rules(as_of)).drop("_created", "_closed")
+    return derive(prepared, _lifecycle_rules(as_of, zone)).drop("_created", "_closed")
 
 
 def conditions(*tables: dict[str, str]) -> dict[str, Column]:
@@ -79,9 +92,10 @@ def standard_status(column: str) -> Column:
     return F.when(F.col(column) == CLOSED, CLOSED).otherwise(respelled)
 
 
-def has_usable_creation(as_of: Moment) -> Column:
+def has_usable_creation(as_of: Moment, zone: str = UTC_ZONE) -> Column:
     """Whether a raw request has none of the ``CREATION_FAULTS``. Never null."""
-    return _holds(is_between(parse_time(F.trim("created_date")), EARLIEST_REAL_TIME, as_of))
+    created = on_clocks_of(zone, parse_time(F.trim("created_date")))
+    return _holds(is_between(created, instant(EARLIEST_REAL_TIME, zone), instant(as_of, zone)))
 
 
 def is_unresolved(final_statuses: Iterable[str] = (CLOSED,)) -> Column:
@@ -90,7 +104,7 @@ def is_unresolved(final_statuses: Iterable[str] = (CLOSED,)) -> Column:
 
 
 @cache
-def _lifecycle_rules(as_of: Moment) -> Iterable[dict[str, Column]]:
+def _lifecycle_rules(as_of: Moment, zone: str) -> Iterable[dict[str, Column]]:
     created, closed = F.col("_created"), F.col("_closed")
     texts = {
         "created_at_raw": trimmed("created_date"),
@@ -99,42 +113,47 @@ def _lifecycle_rules(as_of: Moment) -> Iterable[dict[str, Column]]:
         **{name: F.trim(source) for source, name in OPTIONAL_TIMES.items()},
     }
     # A step of their own keeps the generated code for the next one short; see split_generated_code.
-    optional = {name: parse_time(F.col(name)) for name in OPTIONAL_TIMES.values()}
+    optional = {name: on_clocks_of(zone, parse_time(F.col(name))) for name in OPTIONAL_TIMES.values()}
     parsed = {
         "status": standard_status("status_source"),
         "_created": evaluated_once(parse_time(F.col("created_at_raw"))),
         "_closed": parse_time(F.col("closed_at_raw")),
     }
     judged = {
-        **_judge_time("created_at", created, as_of),
-        **_judge_time("closed_at", closed, as_of),
+        **_judge_time("created_at", created, as_of, zone),
+        **_judge_time("closed_at", closed, as_of, zone),
         "is_closed_status": F.col("status").eqNullSafe(CLOSED),
     }
     has_placeholder = F.col("created_at_before_1900") | F.col("closed_at_before_1900")
+    is_reversed = on_clocks_of(zone, closed) < on_clocks_of(zone, created)
+    creation_day = utc_date(F.when(F.isnotnull("created_at"), created))
     related = {
-        "closed_before_created": _holds(closed < created) & ~F.col("closed_at_before_1900"),
+        "closed_before_created": _holds(is_reversed) & ~F.col("closed_at_before_1900"),
         "closed_status_missing_closed_date": F.col("is_closed_status") & F.col("closed_at_missing"),
         "non_closed_status_has_closed_date": _holds(is_unresolved()) & closed.isNotNull() & ~has_placeholder,
-        "request_year": F.year(utc_date("created_at")),
-        "request_month": F.month(utc_date("created_at")),
+        "request_year": F.year(creation_day),
+        "request_month": F.month(creation_day),
         "resolution_hours": _resolution_hours(),
     }
     labels = {
         "status_date_consistency": first_label(conditions(STATUS_DATE_CONFLICTS), otherwise="consistent"),
         "lifecycle_quality_status": first_label(conditions(CREATION_FAULTS, CLOSING_FAULTS), otherwise="ok"),
+        "created_clock": F.when(F.isnotnull("created_at"), clock_state(zone, created)),
+        "closed_clock": F.when(F.isnotnull("closed_at"), clock_state(zone, closed)),
+        "source_time_zone": F.lit(zone),
     }
     return texts, optional, parsed, judged, related, labels
 
 
-def _judge_time(name: str, parsed: Column, as_of: Moment) -> dict[str, Column]:
+def _judge_time(name: str, parsed: Column, as_of: Moment, zone: str) -> dict[str, Column]:
     missing = F.isnull(f"{name}_raw")
     too_early = parsed < instant(EARLIEST_REAL_TIME)
     return {
-        name: F.when(~too_early, parsed),
+        name: F.when(~too_early, on_clocks_of(zone, parsed)),
         f"{name}_missing": missing,
         f"{name}_parse_failed": ~missing & parsed.isNull(),
         f"{name}_before_1900": _holds(too_early),
-        f"{name}_is_future": _holds(parsed > instant(as_of)),
+        f"{name}_is_future": _holds(on_clocks_of(zone, parsed) > instant(as_of, zone)),
     }
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from civicmill.cleaning import vocabulary
 from civicmill.cleaning.request_fields import lot_key
-from civicmill.functions.labels import decode, first_label, validity
+from civicmill.functions.labels import all_labels, decode, first_label, validity
 from civicmill.functions.numbers import parse_count
-from civicmill.functions.text import is_blank, keep_matching, matches, upper_case
+from civicmill.functions.text import is_blank, keep_matching, matches, trimmed, upper_case
 from civicmill.operators.columns import derive, fill_absent, keep_raw
 from civicmill.operators.gates import require_columns
 from civicmill.sources.schemas import LOTS
@@ -23,12 +23,17 @@ RAW_FIELDS = {
     "lotarea": "lotarea_raw",
     "bldgarea": "bldgarea_raw",
     "yearbuilt": "yearbuilt_raw",
+    "tax_block": "tax_block_raw",
+    "tax_lot": "tax_lot_raw",
 }
 
 # Counts, and areas that an export need not carry, by their source columns.
 COUNTS = {"unitsres": "residential_units", "unitstotal": "total_units", "numbldgs": "number_of_buildings"}
 OPTIONAL_AREAS = {"resarea": "residential_area_sqft", "comarea": "commercial_area_sqft"}
 
+# Where a lot is, by source columns that an export need not carry.
+PLACE = {"address": "property_address", "postcode": "property_postcode", "tax_block": "tax_block", "tax_lot": "tax_lot"}
+
 LOT_MEASURES = (*COUNTS.values(), "lotarea", "bldgarea", "yearbuilt")
 LOT_ATTRIBUTES = ("borough", "land_use", "building_class", *LOT_MEASURES)
 
@@ -40,7 +45,7 @@ def clean_lots(lots: DataFrame) -> DataFrame:
     old buildings are real often enough.
     """
     require_columns(lots, LOTS.required, "the lots")
-    return derive(keep_raw(fill_absent(lots, OPTIONAL_AREAS), RAW_FIELDS), _lot_rules())
+    return derive(keep_raw(fill_absent(lots, OPTIONAL_AREAS | PLACE), RAW_FIELDS), _lot_rules())
 
 
 def land_use_name(code: str) -> Column:
@@ -61,6 +66,19 @@ def unit_band(residential_units: str) -> Column:
     return first_label(bands, otherwise="51+")
 
 
+def quality_flags() -> Column:
+    """What is unreadable, missing or contradictory about a cleaned lot's measures, as a sorted array."""
+    homes, area = F.col("residential_units"), F.col("bldgarea")
+    flags = {
+        **{f"invalid_{name}": F.col(f"{name}_status") == "invalid" for name in LOT_MEASURES},
+        "no_year_built": F.isnull("yearbuilt"),
+        "no_building_area": area.isNull() | (area == 0),
+        "homes_without_area": (homes > 0) & (area == 0),
+        "residential_exceeds_total": homes > F.col("total_units"),
+    }
+    return all_labels(flags)
+
+
 @cache
 def _lot_rules() -> tuple[dict[str, Column], ...]:
     land_use, year = F.trim("land_use_raw"), F.trim("yearbuilt_raw")
@@ -75,9 +93,11 @@ def _lot_rules() -> tuple[dict[str, Column], ...]:
         "bldgarea": parse_count("bldgarea_raw"),
         **{name: parse_count(source) for source, name in OPTIONAL_AREAS.items()},
         "yearbuilt": F.when(~year_unknown, keep_matching(year, vocabulary.YEAR).try_cast("long")),
+        **{name: trimmed(source) for source, name in PLACE.items()},
     }
     statuses = {
         **{f"{name}_status": validity(f"{name}_raw", name) for name in ("bbl", "land_use", "lotarea", "bldgarea")},
+        **{f"{name}_status": validity(source, name) for source, name in COUNTS.items()},
         "building_class_status": first_label({"missing": F.isnull("building_class")}, otherwise="present"),
         "yearbuilt_status": first_label({"missing": year_unknown, "valid": F.isnotnull("yearbuilt")}, "invalid"),
     }

@@ -2,19 +2,22 @@
 
 import argparse
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.jobs import full_run, gold, silver, updates
-from civicmill.jobs.layout import SILVER, OutputFolder
+from civicmill.functions.times import UTC_ZONE
+from civicmill.jobs import analyses, directory, full_run, gold, silver, updates
+from civicmill.jobs.evidence import Source, as_source
+from civicmill.jobs.layout import LOT_LOOKUP, SILVER, OutputFolder
 from civicmill.operators.gates import GateError, enforce
 from civicmill.plans.gold import GOLD_TABLES
 from civicmill.plans.reports import REPORTS
 from civicmill.queries.catalog import QUERIES
 from civicmill.session import build_session
-from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
+from civicmill.settings import DEFAULT_THRESHOLDS, HOLDOUT_YEAR, SNAPSHOT_AS_OF, Thresholds
 from civicmill.sources.csv_exports import CsvExports
 from civicmill.sources.raw import write_raw_tables
 from civicmill.sources.schemas import LOTS, REQUESTS, Dataset
@@ -31,11 +34,16 @@ OPTIONS = {
     "--lots": {"required": True, "help": "the raw tax lots"},
     "--updates": {"required": True, "help": "Parquet files of request versions"},
     "--silver": {"required": True, "help": "the published Silver table"},
+    "--lookup": {"help": "the published lot lookup (default: the one beside Silver)"},
+    "--merges": {"help": "a saved, and perhaps edited, result of merge_equivalent_categories to count by"},
+    "--only": {"nargs": "+", "default": [*analyses.CONTROL_TOTALS], "choices": analyses.ANALYSES, "metavar": "NAME"},
+    "--holdout-year": {"type": int, "default": HOLDOUT_YEAR, "help": "the year that the models predict"},
+    "--time-zone": {"default": UTC_ZONE, "help": "the zone in which the exports' times and --as-of are written"},
     "--gold": {"required": True, "help": "the folder of the published Gold tables"},
     "--output": {"required": True, "help": "the folder that the tables are published in"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of the raw requests and lots"},
     "--titled-headers": {"action": "store_true", "help": "CSV headers read 'Created Date', not 'created_date'"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future (UTC; default: now)"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "later times count as future (default: now)"},
     "--age-in-year": {"type": int, "default": DEFAULT_THRESHOLDS.age_in_year, "help": "the year of building ages"},
     "--sample-percent": {"type": int, "help": "use a repeatable sample of the requests"},
     "--may-be-empty": {"nargs": "+", "default": (), "choices": GOLD_TABLES, "metavar": "TABLE"},
@@ -51,30 +59,43 @@ OPTIONS = {
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish Silver, the quarantines and Gold. CSV files that lack a required column are skipped."""
-    settings = OutputFolder(spark, args.output), _as_of(args), _thresholds(args)
+    """Publish Silver, its evidence, Gold and the directory. CSV files that lack a required column are refused."""
+    settings = OutputFolder(spark, args.output), _as_of(args), _thresholds(args), args.time_zone
     if args.format == "csv":
         full_run.rebuild_from_exports(_exports(spark, args, REQUESTS), _exports(spark, args, LOTS), *settings)
     else:
-        full_run.rebuild(_raw(spark, args, REQUESTS), _raw(spark, args, LOTS), *settings)
+        full_run.rebuild(_source(spark, args, REQUESTS), _source(spark, args, LOTS), *settings)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild everything from a snapshot and the versions that were published after it."""
-    raw = _raw(spark, args, REQUESTS), spark.read.parquet(args.updates), _raw(spark, args, LOTS)
-    full_run.refresh(*raw, OutputFolder(spark, args.output), _as_of(args), _thresholds(args))
+    raw = _source(spark, args, REQUESTS), spark.read.parquet(args.updates), _source(spark, args, LOTS)
+    full_run.refresh(*raw, OutputFolder(spark, args.output), _as_of(args), _thresholds(args), args.time_zone)
 
 
 def publish_silver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish Silver and the quarantines."""
-    raw = _raw(spark, args, REQUESTS), _raw(spark, args, LOTS)
-    silver.publish_silver(*raw, OutputFolder(spark, args.output), _as_of(args), allow_empty=False)
+    """Publish Silver with its quarantines, the lot lookup and the evidence."""
+    sources = _source(spark, args, REQUESTS), _source(spark, args, LOTS)
+    silver.publish_with_evidence(*sources, OutputFolder(spark, args.output), _as_of(args), args.time_zone)
 
 
 def publish_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the Gold tables from Silver."""
     source, output = Table(spark, args.silver), OutputFolder(spark, args.output)
-    gold.publish_gold(source, output, _thresholds(args), args.may_be_empty, args.sample_percent)
+    merges = spark.read.parquet(args.merges) if args.merges else None
+    gold.publish_gold(source, output, _thresholds(args), args.may_be_empty, args.sample_percent, merges)
+
+
+def publish_directory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the property directory from the lot lookup and the Gold tables in the output folder."""
+    output = OutputFolder(spark, args.output)
+    directory.publish_directory(output.table(LOT_LOOKUP), output)
+
+
+def publish_analyses(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the further analyses and models from Silver."""
+    inputs = analyses.published_inputs(*_published(spark, args), _as_of(args), args.holdout_year)
+    analyses.publish_analyses(inputs, OutputFolder(spark, args.output), args.only)
 
 
 def answers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,8 +167,13 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query on a folder of raw tables."""
-    result = QUERIES[args.query](spark, args.data)
+    """Run a ready-made query on a folder of raw tables, or an analysis on published Silver."""
+    if args.data:
+        result = QUERIES[args.query](spark, args.data)
+    elif args.query in analyses.ANALYSES:
+        result = analyses.ANALYSES[args.query](analyses.published_inputs(*_published(spark, args), SNAPSHOT_AS_OF))
+    else:
+        raise GateError(f"Only these queries can start from Silver: {', '.join(analyses.ANALYSES)}")
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -155,13 +181,17 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _RAW_LOTS = ("--lots", "--format", "--titled-headers")
+_TIMES = ("--as-of", "--time-zone")
 _FEED = ("--updates", "--output", "--as-of", "--interval", "--files-per-batch")
 
+# Each command's action and options. Of the options in a tuple, exactly one is required.
 COMMANDS = {
-    "run": (run, "--requests", *_RAW_LOTS, "--output", "--as-of", "--age-in-year"),
-    "refresh": (refresh, "--requests", "--updates", *_RAW_LOTS, "--output", "--as-of", "--age-in-year"),
-    "silver": (publish_silver, "--requests", *_RAW_LOTS, "--output", "--as-of"),
-    "gold": (publish_gold, "--silver", "--output", "--age-in-year", "--sample-percent", "--may-be-empty"),
+    "run": (run, "--requests", *_RAW_LOTS, "--output", *_TIMES, "--age-in-year"),
+    "refresh": (refresh, "--requests", "--updates", *_RAW_LOTS, "--output", *_TIMES, "--age-in-year"),
+    "silver": (publish_silver, "--requests", *_RAW_LOTS, "--output", *_TIMES),
+    "gold": (publish_gold, "--silver", "--output", "--age-in-year", "--sample-percent", "--may-be-empty", "--merges"),
+    "directory": (publish_directory, "--output"),
+    "analyses": (publish_analyses, "--silver", "--lookup", "--output", "--as-of", "--holdout-year", "--only"),
     "answers": (answers, "--gold"),
     "report": (report, "report", "--gold"),
     "sql": (sql, "statement", "--gold"),
@@ -174,7 +204,7 @@ COMMANDS = {
     "stream-demand": (stream_demand, *_FEED),
     "stream-alerts": (stream_alerts, *_FEED, *_RAW_LOTS),
     "convert": (convert, "--requests", "--lots", "--titled-headers", "--data"),
-    "query": (query, "query", "--data", "--save"),
+    "query": (query, "query", ("--data", "--silver"), "--lookup", "--save"),
 }
 
 
@@ -185,7 +215,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
-            command.add_argument(option, **OPTIONS[option])
+            if isinstance(option, str):
+                command.add_argument(option, **OPTIONS[option])
+            else:
+                either = command.add_mutually_exclusive_group(required=True)
+                for choice in option:
+                    either.add_argument(choice, help=OPTIONS[choice]["help"])
     return parser
 
 
@@ -214,12 +249,21 @@ def _complete_exports(spark: SparkSession, args: argparse.Namespace, dataset: Da
     return exports
 
 
-def _raw(spark: SparkSession, args: argparse.Namespace, dataset: Dataset) -> DataFrame:
+def _source(spark: SparkSession, args: argparse.Namespace, dataset: Dataset) -> Source:
     if args.format == "parquet":
-        return spark.read.parquet(getattr(args, dataset.name))
+        return as_source(spark.read.parquet(getattr(args, dataset.name)))
     return full_run.load_exports(_complete_exports(spark, args, dataset), dataset)
 
 
+def _raw(spark: SparkSession, args: argparse.Namespace, dataset: Dataset) -> DataFrame:
+    return _source(spark, args, dataset).rows
+
+
+def _published(spark: SparkSession, args: argparse.Namespace) -> tuple[Table, Table]:
+    beside_silver = posixpath.join(posixpath.dirname(args.silver.rstrip("/")), LOT_LOOKUP)
+    return Table(spark, args.silver), Table(spark, args.lookup or beside_silver)
+
+
 def _as_of(args: argparse.Namespace) -> datetime:
     as_of = args.as_of or datetime.now(UTC).replace(microsecond=0)
     log.info("Times are judged as of %s.", as_of.isoformat())

@@ -1,15 +1,18 @@
-"""Reading times from text, and calendar parts. Everything is UTC, whatever the session's zone."""
+"""Reading times from text, and calendar parts. Text is read as UTC, whatever the session's zone."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicmill.functions.labels import first_label
 from civicmill.functions.text import matches
 
 # One time for all rows, or the name of a column that holds each row's own.
 Moment = datetime | str
 
+UTC_ZONE = "UTC"
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -51,14 +54,39 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: Moment) -> Column:
-    """The moment as a timestamp expression."""
-    return F.col(moment) if isinstance(moment, str) else F.lit(as_utc(moment).isoformat()).cast("timestamp")
+def instant(moment: Moment, zone: str = UTC_ZONE) -> Column:
+    """The moment as a timestamp expression. A time without a zone of its own is read on the clocks of ``zone``."""
+    if isinstance(moment, str):
+        return F.col(moment)
+    time = F.lit(as_utc(moment).isoformat()).cast("timestamp")
+    return time if moment.tzinfo else on_clocks_of(zone, time)
+
+
+def on_clocks_of(zone: str, wall_time: Column) -> Column:
+    """The instant at which the zone's clocks show a time that was read as UTC.
+
+    A time that a clock change repeats or skips takes the offset in force before the change.
+    """
+    return wall_time if zone == UTC_ZONE else F.to_utc_timestamp(wall_time, zone)
+
+
+def clock_state(zone: str, wall_time: Column) -> Column:
+    """Whether the zone's clocks show the time once (``plain``), twice (``repeated``) or never (``skipped``)."""
+    if zone == UTC_ZONE:
+        return F.lit("plain")
+    wall, first = F.unix_seconds(wall_time), F.unix_seconds(on_clocks_of(zone, wall_time))
+
+    def shown_at(seconds: Column) -> Column:
+        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+
+    set_back = wall + SECONDS_PER_DAY - shown_at(first + SECONDS_PER_DAY)
+    states = {"skipped": shown_at(first) != wall, "repeated": (set_back > 0) & (shown_at(first + set_back) == wall)}
+    return first_label(states, otherwise="plain")
 
 
-def is_between(time: Column, first: Moment, last: Moment) -> Column:
+def is_between(time: Column, first: Column, last: Column) -> Column:
     """Like ``between`` in whole seconds, which in a filter would compute a costly time once per bound."""
-    start, end = F.unix_seconds(instant(first)), F.unix_seconds(instant(last))
+    start, end = F.unix_seconds(first), F.unix_seconds(last)
     return F.abs(2 * F.unix_seconds(time) - (start + end)) <= end - start
 
 

@@ -6,13 +6,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmill.functions.times import UTC_ZONE
+from civicmill.jobs.directory import publish_directory
+from civicmill.jobs.evidence import Source, as_source
 from civicmill.jobs.gold import publish_gold
-from civicmill.jobs.layout import SILVER, OutputFolder
-from civicmill.jobs.silver import publish_silver
+from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_LOOKUP, LOT_QUARANTINE, SILVER, OutputFolder
+from civicmill.jobs.silver import publish_with_evidence
 from civicmill.operators.gates import GateError
+from civicmill.operators.profiling import count_by
 from civicmill.plans.versions import apply_to_snapshot
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -23,32 +27,44 @@ from civicmill.sources.scratch import scratch_scope, store_and_measure
 log = logging.getLogger(__name__)
 
 
-def load_exports(exports: CsvExports, dataset: Dataset) -> DataFrame:
+def load_exports(exports: CsvExports, dataset: Dataset) -> Source:
     """The raw rows of the exports that have the required columns. The others are refused whole, and logged.
 
     The text is parsed once and kept as Parquet, because the jobs read their input several times.
     """
-    rows, measured = store_and_measure(exports.read_complete(dataset), dataset.name, rows=F.count("*"))
+    rows, measured = store_and_measure(exports.read_with_verdicts(dataset), dataset.name, rows=F.count_if("accepted"))
     if measured["rows"] == 0:
         raise GateError(f"No export of the {dataset.name} has both rows and the required columns.")
-    return rows
+    counted = exports.check_required(dataset.required).join(count_by(rows, "file_name"), "file_name", "left")
+    accounts = counted.select("file_name", "records", "missing_columns").fillna({"records": 0})
+    return Source(rows.where("accepted").drop("file_name", "accepted"), exports.files(), accounts)
+
+
+def load_both(spark: SparkSession, requests: CsvExports, lots: CsvExports) -> list[Source]:
+    """The Bronze stage: ``load_exports`` for both datasets."""
+    with _stage("Bronze"):
+        return run_concurrently(spark, lambda: load_exports(requests, REQUESTS), lambda: load_exports(lots, LOTS))
 
 
 def rebuild(
-    requests: DataFrame,
-    lots: DataFrame,
+    requests: Source | DataFrame,
+    lots: Source | DataFrame,
     output: OutputFolder,
     as_of: datetime,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    zone: str = UTC_ZONE,
 ) -> dict[str, DataFrame]:
-    """Replace Silver, the quarantines and Gold in full, and return all thirteen tables as read back.
+    """Replace Silver with its evidence, Gold and the property directory in full.
 
-    If Silver fails its checks or would be empty, the earlier output stays as it was.
+    If Silver fails its checks or would be empty, the earlier output stays as it was. Returns Silver,
+    its three quarantines and the nine Gold tables as read back.
     """
     with _stage("Silver"):
-        silver = publish_silver(requests, lots, output, as_of, allow_empty=False)
+        written = publish_with_evidence(as_source(requests), as_source(lots), output, as_of, zone)
     with _stage("Gold"):
-        return silver | publish_gold(output.table(SILVER), output, thresholds)
+        gold = publish_gold(output.table(SILVER), output, thresholds)
+        publish_directory(output.table(LOT_LOOKUP), output)
+    return {name: written[name] for name in (SILVER, ID_QUARANTINE, DATE_QUARANTINE, LOT_QUARANTINE)} | gold
 
 
 def rebuild_from_exports(
@@ -57,27 +73,27 @@ def rebuild_from_exports(
     output: OutputFolder,
     as_of: datetime,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    zone: str = UTC_ZONE,
 ) -> dict[str, DataFrame]:
     """Like ``rebuild``, from CSV exports."""
     with scratch_scope(output.spark):
-        with _stage("Bronze"):
-            raw = run_concurrently(
-                output.spark, lambda: load_exports(requests, REQUESTS), lambda: load_exports(lots, LOTS)
-            )
-        return rebuild(*raw, output, as_of, thresholds)
+        return rebuild(*load_both(output.spark, requests, lots), output, as_of, thresholds, zone)
 
 
 def refresh(
-    snapshot: DataFrame,
+    snapshot: Source | DataFrame,
     versions: DataFrame,
-    lots: DataFrame,
+    lots: Source | DataFrame,
     output: OutputFolder,
     as_of: datetime,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    zone: str = UTC_ZONE,
 ) -> dict[str, DataFrame]:
     """The monthly rerun: rebuild from the snapshot as the later versions have changed it."""
     with scratch_scope(output.spark):
-        return rebuild(apply_to_snapshot(snapshot, versions), lots, output, as_of, thresholds)
+        rows, files, exports = as_source(snapshot)
+        requests = Source(apply_to_snapshot(rows, versions), files.union(as_source(versions).files), exports)
+        return rebuild(requests, lots, output, as_of, thresholds, zone)
 
 
 @contextmanager

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from civicmill.jobs.layout import OutputFolder
 from civicmill.operators.gates import GateError, compare_counts, row_counts
-from civicmill.plans.gold import GOLD_TABLES, TOTAL_CHECKS, build_gold, totals
+from civicmill.plans.categories import apply_merges
+from civicmill.plans.gold import GOLD_TABLES, TOTAL_CHECKS, build_gold, gold_base, totals
 from civicmill.plans.reports import REPORTS, five_answers
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -25,18 +26,18 @@ def publish_gold(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     may_be_empty: Collection[str] = (),
     sample_percent: int | None = None,
+    merges: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Overwrite the Gold tables from published Silver, or from a sample of it. Returns them as read back.
 
     Fails if Silver is empty, or any table that isn't listed in ``may_be_empty``. One repeated
     problem gives every table a row, so that is checked before the earlier tables are touched.
+    With ``merges``, as ``propose_merges`` gives them, categories count under their canonical names.
     """
-    try:
-        requests = silver.read()
-    except AnalysisException as error:
-        raise GateError(f"There is no Silver table at {silver.path}.") from error
-    _require_rows({silver.path: requests})
+    requests = gold_base(read_silver(silver))
     with scratch_scope(output.spark):
+        if merges is not None:
+            requests = apply_merges(requests, merges)
         tables = build_gold(requests, thresholds, sample_percent)
         _require_rows({name: tables[name] for name in ("property_profile", "property_repeat_problems")}, may_be_empty)
         written = output.overwrite(tables)
@@ -45,6 +46,16 @@ def publish_gold(
     return written
 
 
+def read_silver(silver: Table) -> DataFrame:
+    """Open published Silver. Fails if it is absent or empty."""
+    try:
+        requests = silver.read()
+    except AnalysisException as error:
+        raise GateError(f"There is no Silver table at {silver.path}.") from error
+    _require_rows({silver.path: requests})
+    return requests
+
+
 def check_totals(silver: Table, gold: OutputFolder) -> DataFrame:
     """Per published Gold table, whether it accounts for Silver's requests. It won't after a merge into Silver."""
     return compare_counts(totals(silver.read(), gold.read(list(TOTAL_CHECKS))), TOTAL_CHECKS)

@@ -5,7 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_QUARANTINE, SILVER, OutputFolder
+from civicmill.functions.times import UTC_ZONE
+from civicmill.jobs.evidence import Source, evidence_tables
+from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_LOOKUP, LOT_QUARANTINE, SILVER, OutputFolder
 from civicmill.operators.gates import GateError, enforce_counts
 from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver
 from civicmill.sources.scratch import scratch_scope
@@ -14,15 +16,35 @@ log = logging.getLogger(__name__)
 
 
 def publish_silver(
-    requests: DataFrame, lots: DataFrame, output: OutputFolder, as_of: datetime, allow_empty: bool = True
+    requests: DataFrame,
+    lots: DataFrame,
+    output: OutputFolder,
+    as_of: datetime,
+    allow_empty: bool = True,
+    zone: str = UTC_ZONE,
 ) -> dict[str, DataFrame]:
-    """Build Silver from the raw tables and overwrite it and the quarantines. Returns them as read back.
+    """Build Silver from the raw tables, and overwrite it, the quarantines and the lot lookup.
 
     Nothing is written unless all rows are accounted for, keys are unique and the join kept the row
-    count. The checks read only the few columns they need, so the wide rows are written just once.
+    count. The raw times are read on the clocks of ``zone``, as is an ``as_of`` without one of its
+    own. Returns the tables as read back.
     """
+    return _publish(requests, lots, output, as_of, allow_empty, zone)[0]
+
+
+def publish_with_evidence(
+    requests: Source, lots: Source, output: OutputFolder, as_of: datetime, zone: str = UTC_ZONE
+) -> dict[str, DataFrame]:
+    """Like ``publish_silver``, and replace the run's evidence too. Fails if Silver would be empty."""
+    written, counts = _publish(requests.rows, lots.rows, output, as_of, False, zone)
+    return written | output.overwrite(evidence_tables(written, counts, requests, lots, as_of, zone))
+
+
+def _publish(
+    requests: DataFrame, lots: DataFrame, output: OutputFolder, as_of: datetime, allow_empty: bool, zone: str
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
     with scratch_scope(output.spark):
-        silver = build_silver(requests, lots, as_of)
+        silver = build_silver(requests, lots, as_of, zone)
         counts = enforce_counts(silver.counts(), PUBLISHING_CHECKS)
         if counts["silver_rows"] == 0 and not allow_empty:
             raise GateError("No request is usable, so Silver would be empty.")
@@ -32,9 +54,10 @@ def publish_silver(
                 ID_QUARANTINE: silver.screened.rejected_ids,
                 DATE_QUARANTINE: silver.screened.rejected_dates,
                 LOT_QUARANTINE: silver.lots.rejected,
+                LOT_LOOKUP: silver.lots.accepted,
             }
         )
     unmatched = counts["silver_rows"] - counts["matched_rows"]
     log.info("Published Silver: %d matched and %d unmatched requests.", counts["matched_rows"], unmatched)
     log.info("Quarantined %(rejected_ids)d IDs, %(rejected_dates)d dates and %(rejected_lots)d lots.", counts)
-    return written
+    return written, counts

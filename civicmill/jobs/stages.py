@@ -20,17 +20,16 @@ from civicmill.jobs.layout import (
     REQUEST_LIFECYCLE,
     OutputFolder,
 )
-from civicmill.operators.balance import spread
 from civicmill.operators.columns import fill_absent, named
 from civicmill.operators.gates import count_rows, count_where, enforce_counts
-from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, screen_request_ids
-from civicmill.sources.scratch import scratch_scope
+from civicmill.plans.screening import Screened, screen_lots, screen_request_dates, split_by_reason, tag_request_ids
+from civicmill.sources.scratch import scratch_scope, store
 
 
 def publish_request_fields(requests: DataFrame, output: OutputFolder) -> DataFrame:
     """Clean keys, places and categories into ``request_fields``, setting bad and repeated IDs aside."""
     with scratch_scope(output.spark):
-        accepted, rejected = screen_request_ids(requests)
+        accepted, rejected = split_by_reason(store(tag_request_ids(requests), "tagged"))
         screened = Screened(clean_request_fields(accepted), rejected)
         check_split(requests, screened, F.col("request_id_status") == "valid", key="request_id")
         return _publish(screened, output, REQUEST_FIELDS, ID_QUARANTINE)
@@ -39,7 +38,7 @@ def publish_request_fields(requests: DataFrame, output: OutputFolder) -> DataFra
 def publish_request_lifecycle(requests: DataFrame, output: OutputFolder, as_of: datetime) -> DataFrame:
     """Clean times and statuses into ``request_lifecycle``, setting unusable creation times aside."""
     identified = fill_absent(requests, ["unique_key"]).withColumn("request_id", request_id())
-    screened = screen_request_dates(spread(identified), as_of)
+    screened = screen_request_dates(identified, as_of)
     check_split(requests, screened, F.col("created_at") <= instant(as_of))
     return _publish(screened, output, REQUEST_LIFECYCLE, DATE_QUARANTINE)
 

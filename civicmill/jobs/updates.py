@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from civicmill.functions.times import UTC_ZONE
 from civicmill.jobs.layout import SILVER, VERSION_QUARANTINE, OutputFolder
 from civicmill.operators.columns import fill_absent, named
 from civicmill.operators.duplicates import first_per_key
 from civicmill.operators.gates import enforce_counts
 from civicmill.operators.joins import Lookup
 from civicmill.plans import properties
-from civicmill.plans.gold import gold_base, matched_lots
+from civicmill.plans.gold import gold_base, lot_tallies
 from civicmill.plans.screening import usable_lots
-from civicmill.plans.silver import enrich, is_matched, lot_lookup
+from civicmill.plans.silver import enrich, is_matched, lot_lookup, with_verdicts
 from civicmill.plans.versions import VERSION_ORDER, latest_usable_versions, newer_than_stored, screen_versions
 from civicmill.session import run_concurrently
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -33,23 +34,26 @@ def upsert_silver(versions: DataFrame, lots: DataFrame, output: OutputFolder, as
 
     A request's latest usable version replaces its whole row or is inserted, unless Silver already
     holds that version or a later one. So deliveries can be repeated or merged out of order. Only
-    the years that change are rewritten. Unusable versions go to a quarantine, once each.
+    the months that change are rewritten. Unusable versions go to a quarantine, once each. Times are
+    read in the zone that Silver records. A merge that was stopped is finished first.
     """
     silver = output.table(SILVER)
+    silver.finish_stopped_merge()
     stored = silver.read()
-    unusable = screen_versions(versions, as_of).rejected
+    (zone,) = stored.select("source_time_zone").first() or (UTC_ZONE,)
+    unusable = screen_versions(versions, as_of, zone).rejected
     applied_version = {name: f"last_{name}" for name in VERSION_ORDER}
 
     with scratch_scope(output.spark):
         latest, lookup, _ = run_concurrently(
             output.spark,
-            lambda: store(latest_usable_versions(versions, as_of), "latest-versions"),
+            lambda: store(latest_usable_versions(versions, as_of, zone), "latest-versions"),
             lambda: lot_lookup(usable_lots(lots)),
             lambda: _quarantine(unusable, output),
         )
         stored_versions = stored.withColumnsRenamed({last: name for name, last in applied_version.items()})
-        changes = enrich(screen_versions(newer_than_stored(latest, stored_versions), as_of).accepted, lookup)
-        changes = store(_conformed(changes.withColumnsRenamed(applied_version), stored), "changes")
+        changes = enrich(screen_versions(newer_than_stored(latest, stored_versions), as_of, zone).accepted, lookup)
+        changes = store(_conformed(with_verdicts(changes).withColumnsRenamed(applied_version), stored), "changes")
         # Noted first, because the merge erases which lot a corrected request used to belong to.
         _note_stale_lots(stored, changes, output)
         silver.merge(changes, ["request_id"], check=_require_unique_ids)
@@ -67,13 +71,14 @@ def refresh_profiles(
     nothing.
     """
     profiles, stale_lots = gold.table("property_profile"), silver.table(STALE_LOTS)
+    profiles.finish_stopped_merge()
     schema = profiles.read().schema
     if stale_lots.exists():
         with scratch_scope(gold.spark):
             stale = Lookup.of(stale_lots.read(LOT_KEYS).distinct(), "bbl")
             matched = gold_base(silver.table(SILVER).read()).where(is_matched())
             requests = stale.join(matched, "left_semi", spread_by="created_at")
-            fresh = store(properties.profile(requests, matched_lots(requests), thresholds), "profiles")
+            fresh = store(properties.tallied_profile(lot_tallies(requests), thresholds), "profiles")
             profiles.merge(fresh, ["bbl"], replacing=stale.table)
             stale_lots.overwrite(stale.table.limit(0))
     return profiles.read(schema)

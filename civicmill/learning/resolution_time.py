@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicmill.functions.times import utc_date
 from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
-from civicmill.sources.scratch import store, store_and_measure
+from civicmill.sources.scratch import store, store_and_measure, store_result
 
 # What is known when a request is made, strongest influence first. Each has a prior weight: the
 # number of imagined requests without an effect that keep a rare value's estimate near zero.
@@ -62,10 +62,14 @@ class ResolutionModel:
 def predict_from_year(requests: DataFrame, first_year: int) -> DataFrame:
     """Train on the requests made before the year, and predict all later ones, resolved or not."""
     columns = ["request_id", "request_year", "created_at", "complaint_type", "agency", "borough", "resolution_hours"]
-    rows = store(requests.select(*columns), "requests")
-    model = ResolutionModel.fit(rows.where(F.col("request_year") < first_year))
-    later = rows.where(F.col("request_year") >= first_year)
-    return model.predict(later).select("request_id", "resolution_hours", "predicted_hours")
+
+    def predict() -> DataFrame:
+        rows = store(requests.select(*columns), "requests")
+        model = ResolutionModel.fit(rows.where(F.col("request_year") < first_year))
+        later = rows.where(F.col("request_year") >= first_year)
+        return model.predict(later).select("request_id", "resolution_hours", "predicted_hours")
+
+    return store_result(requests.sparkSession, predict, "predictions")
 
 
 def _with_features(requests: DataFrame) -> DataFrame:

@@ -1,38 +1,18 @@
-"""Two policies for rows that share a key: keep one of them, or trust none.
+"""Two policies for rows that share a key: keep one of them, or trust none."""
 
-Repeats are rare in an export, and its rows are wide. So the keep-one operators start with a pass
-over the key alone, which notes the repeated keys in a bitmap of fixed size. Only the rows that hit
-the bitmap are compared and shuffled. A false hit costs no more than a comparison, so the result is
-exact however full the bitmap gets.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-
-import pyarrow
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.operators.balance import spread
-from civicmill.operators.columns import split_generated_code
 from civicmill.operators.joins import Lookup
 from civicmill.session import shuffle_partitions
-from civicmill.sources.scratch import store, store_and_measure
-
-# The bitmap is a table of at most this many 64-bit words (a power of two), which bounds its
-# broadcast at about 100 MB. Ten million repeated keys set 7% of its bits.
-BITMAP_WORDS = 2**21
 
-# Copies of one key that a single task may sort.
+# Copies of one key that a single task may always sort.
 MAX_COPIES_PER_TASK = 10_000
 
-
-class Separated(NamedTuple):
-    """What ``separate_copies`` makes of its rows. Together, ``kept`` and ``dropped`` hold them all."""
-
-    kept: DataFrame
-    dropped: DataFrame
-    watched: DataFrame
+# Keys are counted in this many hash buckets per shuffle partition, and a hot one is cut into as many slices.
+BUCKETS_PER_PARTITION = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -45,55 +25,49 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def keep_one_copy(rows: DataFrame, key: str, order: Column, words: int = BITMAP_WORDS) -> DataFrame:
-    """One row per non-null key: the one with the lowest ``order``, which may be costly to compute."""
-    bitmap, hits = F.broadcast(_repeat_bitmap(rows, key, words)), _hits_bitmap(key, words)
-    single = spread(rows, key).join(bitmap, hits, "left_anti")
-    survivors = first_per_key(rows.join(bitmap, hits, "left_semi"), [key], [order])
-    return single.unionByName(survivors).where(F.isnotnull(key))
+def keep_one_copy(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """One row per non-null key: that with the lowest ``order``. One scan, and one shuffle of the columns in use."""
+    return first_per_key(rows.where(F.isnotnull(key)), [key], [order])
 
 
-def separate_copies(
-    rows: DataFrame,
-    key: str,
-    order: Column,
-    watch: Column | None = None,
-    words: int = BITMAP_WORDS,
-    max_copies: int = MAX_COPIES_PER_TASK,
-) -> Separated:
-    """Keep the same row per key as ``keep_one_copy``, and also return the rows that are dropped.
+def mark_copies(
+    rows: DataFrame, key: str, order: Column, flag: str, max_copies: int = MAX_COPIES_PER_TASK
+) -> DataFrame:
+    """Every row, with ``flag`` false for those that ``keep_one_copy`` keeps.
 
-    ``watched`` are the kept rows that meet ``watch``, a rare condition. They and the dropped rows
-    are set aside in one scan, and are cheap to use afterwards.
+    A pass over the key alone finds the hash buckets that hold more than a task's share of the rows.
+    Their keys are first settled in slices, by content and input partition, which a retried task
+    repeats. Only the winners of a key's slices meet in one task, and rows without a key never do.
     """
-    stored, measured = store_and_measure(_repeat_bitmap(rows, key, words), "repeats", copies=F.max("_copies"))
-    bitmap, hits = F.broadcast(stored), _hits_bitmap(key, words)
-    single = spread(rows, key).join(bitmap, hits, "left_anti").where(F.isnotnull(key))
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(key), BUCKETS_PER_PARTITION * partitions)
+    sizes = dict(rows.groupBy(bucket).agg(F.count(key)).collect())
+    fair_share = max(sum(sizes.values()) / partitions, max_copies)
+
+    def settle(part: DataFrame, in_slices: Column) -> DataFrame:
+        rivals = Window.partitionBy(key, F.when(in_slices, F.col("_slice"))).orderBy("_order")
+        return part.withColumn(flag, F.col(flag) | (F.row_number().over(rivals) > 1))
 
-    noted = rows.join(bitmap, hits, "left").withColumn("_watched", F.lit(False) if watch is None else watch)
-    doubtful = split_generated_code(noted.where(F.isnull(key) | F.isnotnull("_copies") | F.col("_watched")))
-    aside = _mark_dropped(doubtful.drop("_word", "_bits"), key, order, measured["copies"], max_copies)
-    survivors, dropped, watched = (
-        aside.where(condition).drop("_copies", "_watched", "_dropped")
-        for condition in ("_copies IS NOT NULL AND NOT _dropped", "_dropped", "_watched AND NOT _dropped")
-    )
-    return Separated(single.unionByName(survivors), dropped, watched)
+    slice_number = F.pmod(F.xxhash64("_order", F.spark_partition_id()), BUCKETS_PER_PARTITION * partitions)
+
+    def prepared(part: DataFrame) -> DataFrame:
+        return part.withColumn("_order", order).withColumns({"_slice": slice_number, flag: F.isnull(key)})
+
+    contenders = prepared(rows)
+    if crowded := [number for number, size in sizes.items() if size > fair_share]:
+        thinned = settle(prepared(rows.where(bucket.isin(crowded))), in_slices=F.lit(True))
+        contenders = prepared(rows.where(~bucket.isin(crowded))).unionByName(thinned)
+    return settle(contenders, in_slices=F.col(flag)).drop("_order", "_slice")
 
 
 def drop_resent_rows(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of a stream, however late its copies come.
 
     On a stream, ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row would
-    meet in one task. They are thinned to one per Arrow batch first.
+    meet in one task. A first step, with a state of its own, leaves one per input partition.
     """
-
-    def thin(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            numbered = pyarrow.table(batch.select(keys)).append_column("row", pyarrow.array(range(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*keys, "_origin"])
+    return thinned.drop("_origin").dropDuplicates(list(keys))
 
 
 def drop_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -112,46 +86,3 @@ def repeated_values(rows: DataFrame, value: Column) -> DataFrame:
     """Each non-null ``value`` that two or more rows have, with its number of ``occurrences``."""
     counts = rows.select(value.alias("value")).groupBy("value").agg(F.count("value").alias("occurrences"))
     return counts.where("occurrences > 1")
-
-
-def _repeat_bitmap(rows: DataFrame, key: str, words: int) -> DataFrame:
-    """The bitmap's non-zero words, each with the most ``_copies`` that one of its keys has."""
-    repeated = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(key).alias("_copies")).where("_copies > 1")
-    word, bit = _address(F.col("_hash"), words)
-    return repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"), F.max("_copies").alias("_copies"))
-
-
-def _hits_bitmap(key: str, words: int) -> Column:
-    word, bit = _address(F.xxhash64(key), words)
-    return (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-
-
-def _address(key_hash: Column, words: int) -> tuple[Column, Column]:
-    """The number of a hash's word, and a mask for its bit in that word."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    return F.shiftright(key_hash, 6).bitwiseAND(words - 1), bit
-
-
-def _mark_dropped(rows: DataFrame, key: str, order: Column, most_copies: int | None, max_copies: int) -> DataFrame:
-    """Store the rows with ``_dropped``, which is false for each key's first row.
-
-    A key with too many copies is cut into slices by content and input partition, which a retried
-    task repeats. Only the winners of its slices meet in one task, and rows without a key never do.
-    """
-
-    def loses_among(*rivals: str) -> Column:
-        return F.isnull(key) | (F.row_number().over(Window.partitionBy(*rivals).orderBy("_order")) > 1)
-
-    is_crowded = F.coalesce("_copies", F.lit(0)) > max_copies
-    slice_number = F.pmod(F.xxhash64("_order", F.spark_partition_id()), 4 * shuffle_partitions(rows.sparkSession))
-    sliced = (
-        rows.withColumn("_order", F.when(F.isnotnull(key) & F.isnotnull("_copies"), order))
-        .withColumn("_slice", F.when(F.isnull(key) | is_crowded, slice_number))
-        .withColumn("_dropped", loses_among(key, "_slice"))
-    )
-    marked = store(sliced, "set-aside")
-    if most_copies and most_copies > max_copies:
-        won_its_slice = is_crowded & ~F.col("_dropped")
-        settled = store(marked.where(won_its_slice).withColumn("_dropped", loses_among(key)), "slice-winners")
-        marked = marked.where(~won_its_slice).unionByName(settled)
-    return marked.drop("_order", "_slice")

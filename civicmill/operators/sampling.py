@@ -1,10 +1,10 @@
 """Samples for development and exploration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_by_key(rows: DataFrame, key: str, percent: int | None = None) -> DataFrame:
+def sample_by_key(rows: DataFrame, key: Column | str, percent: int | None = None) -> DataFrame:
     """About ``percent`` per cent of the rows, chosen by the MD5 of the key; all rows without it.
 
     The choice depends on the key alone, so it is the same in every run and in other tools, and a

@@ -12,7 +12,8 @@ from civicmill.functions.times import month_number
 from civicmill.operators.columns import named, union_labelled
 from civicmill.operators.joins import Lookup
 from civicmill.operators.ranking import highest_first
-from civicmill.sources.scratch import store
+from civicmill.plans.properties import at_listed_lots, repeat_problems
+from civicmill.sources.scratch import store, store_result
 
 # Accented Latin letters and their plain forms.
 ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
@@ -81,6 +82,17 @@ def apply_merges(requests: DataFrame, merges: DataFrame) -> DataFrame:
     return requests
 
 
+def merged_repeat_problems(requests: DataFrame, lots: DataFrame) -> DataFrame:
+    """The repeated problems of the usable lots when all proposed merges are applied."""
+    columns = ["bbl", "complaint_type", "agency", "agency_name", "created_at", "request_year", "request_month"]
+
+    def merge_and_count() -> DataFrame:
+        rows = store(requests.select(*columns, "resolution_hours"), "requests")
+        return at_listed_lots(repeat_problems(apply_merges(rows, propose_merges(rows))), lots)
+
+    return store_result(requests.sparkSession, merge_and_count, "merged-problems")
+
+
 def spelling_key(text: str) -> Column:
     """The text's words in lower case, without accents, punctuation or plural endings; null if none."""
     key = F.trim(F.regexp_replace(F.translate(F.lower(text), ACCENTED, PLAIN), r"[^\p{L}\p{M}\p{N}]+", " "))

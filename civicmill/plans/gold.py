@@ -38,7 +38,7 @@ TOTAL_CHECKS = {
 }
 
 # The lot attributes, and all Silver columns, that analyses start from.
-BASE_LOT_ATTRIBUTES = ("land_use", "building_class", "residential_units", "yearbuilt")
+BASE_LOT_ATTRIBUTES = properties.LOT_FACTS
 BASE_COLUMNS = (
     "request_id", "created_at", "closed_at", "request_year", "request_month", "status", "resolution_hours",
     "lifecycle_quality_status", "complaint_type", "agency", "borough", "community_board", "incident_zip", "bbl",
@@ -52,10 +52,10 @@ def gold_base(silver: DataFrame, sample_percent: int | None = None) -> DataFrame
     return sample_by_key(silver.select(*BASE_COLUMNS), "request_id", sample_percent)
 
 
-def matched_lots(silver: DataFrame) -> DataFrame:
-    """The lots that Silver's requests found, one row each, named as in the lot table."""
-    attributes = (F.col(f"lot_{name}").alias(name) for name in BASE_LOT_ATTRIBUTES)
-    return silver.where(is_matched()).select("bbl", *attributes).distinct()
+def lot_tallies(silver: DataFrame) -> DataFrame:
+    """The one reduction of Silver's matched requests from which all property tables come."""
+    facts = {f"lot_{name}": name for name in properties.LOT_FACTS}
+    return properties.tally(silver.where(is_matched()).withColumnsRenamed(facts))
 
 
 def build_gold(
@@ -63,33 +63,37 @@ def build_gold(
 ) -> dict[str, DataFrame]:
     """The nine tables by name, cheap to check and to write because everything that reads Silver is stored.
 
-    Silver is a Parquet table of which each summary reads a few columns, so it is not cached.
+    Silver is read five times, a few columns each: for the two tables of demand, the two of
+    resolution, and the tallies.
     """
-    spark = silver.sparkSession
-    base = gold_base(silver, sample_percent)
-    matched = base.where(is_matched())
-    from_silver = {
-        "property_profile": lambda: properties.profile(matched, matched_lots(base), thresholds),
-        "property_repeat_problems": lambda: properties.repeat_problems(matched, thresholds),
-        "demand_by_area_month": lambda: demand.by_area_month(base),
-        "demand_by_complaint_borough": lambda: demand.by_complaint_borough(base),
-        "resolution_by_agency_complaint": lambda: resolution.by_agency_complaint(base, thresholds),
-        "resolution_by_borough_month": lambda: resolution.by_borough_month(base, thresholds),
-    }
-
-    def compute(name: str) -> tuple[str, DataFrame]:
-        return name, store(from_silver[name](), name)
-
-    tables = dict(run_concurrently(spark, *(partial(compute, name) for name in from_silver)))
-    profiles = tables["property_profile"]
-    summary, comparison, variety = run_concurrently(
-        spark,
-        lambda: properties.repeat_summary(tables["property_repeat_problems"], profiles),
-        lambda: peers.comparison(profiles, thresholds),
-        lambda: store(properties.type_variety(matched, profiles, thresholds), "variety"),
-    )
-    tables.update(property_repeat_summary=summary, property_peer_comparison=comparison, property_type_variety=variety)
-    return tables
+    spark, base = silver.sparkSession, gold_base(silver, sample_percent)
+
+    def stored(**plans: DataFrame) -> dict[str, DataFrame]:
+        return dict(zip(plans, run_concurrently(spark, *(partial(store, plan, name) for name, plan in plans.items()))))
+
+    def area_tables() -> dict[str, DataFrame]:
+        return stored(
+            demand_by_area_month=demand.by_area_month(base),
+            demand_by_complaint_borough=demand.by_complaint_borough(base),
+            resolution_by_agency_complaint=resolution.by_agency_complaint(base, thresholds),
+            resolution_by_borough_month=resolution.by_borough_month(base, thresholds),
+        )
+
+    def property_tables() -> dict[str, DataFrame]:
+        tallies = store(lot_tallies(base), "tallies")
+        tables = stored(
+            property_profile=properties.tallied_profile(tallies, thresholds),
+            property_repeat_problems=properties.tallied_repeat_problems(tallies, thresholds),
+        )
+        profiles, problems = tables.values()
+        return tables | {
+            "property_repeat_summary": properties.repeat_summary(problems, profiles),
+            "property_peer_comparison": peers.comparison(profiles, thresholds),
+            "property_type_variety": properties.tallied_type_variety(tallies, profiles, thresholds),
+        }
+
+    of_properties, of_areas = run_concurrently(spark, property_tables, area_tables)
+    return of_areas | of_properties
 
 
 def totals(silver: DataFrame, gold: Mapping[str, DataFrame]) -> list[DataFrame]:

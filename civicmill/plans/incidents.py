@@ -14,12 +14,15 @@ from civicmill.functions.times import SECONDS_PER_HOUR, period_number
 from civicmill.operators.columns import named
 from civicmill.operators.components import connected_components
 from civicmill.operators.joins import Lookup
-from civicmill.sources.scratch import store
+from civicmill.sources.scratch import store, store_result
 
 
 def link_reports(requests: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     """Each usable request's ``incident_id``, the ID of the incident's first report, and ``incident_reports``."""
-    max_gap = max_gap_hours * SECONDS_PER_HOUR
+    return store_result(requests.sparkSession, lambda: _link(requests, max_gap_hours * SECONDS_PER_HOUR), "incidents")
+
+
+def _link(requests: DataFrame, max_gap: int) -> DataFrame:
     # A report sorts by time and then ID, so the lowest of a group is the one that names it.
     columns = named(
         report=F.struct(F.unix_seconds("created_at").alias("time"), "request_id"),

@@ -1,10 +1,12 @@
 """The request history of each property, its repeated problems, and the needs of property types.
 
-Functions take usable, cleaned requests and the usable lots. They reduce the requests to a few rows
-per lot first and join the lots afterwards, so the busiest lot weighs no more on the join than any
-other.
+The requests are reduced to a few rows per lot before any join, so the busiest lot weighs no more
+on it than any other. Most tables can be had in two ways: on their own, from usable, cleaned requests
+and the usable lots; or from *tallies*, one reduction of Silver that serves them all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,17 @@ from civicmill.cleaning.lots import unit_band
 from civicmill.functions.labels import commonest
 from civicmill.functions.numbers import WIDE_INTEGER, hundredths, percentage, rounded_ratio
 from civicmill.functions.times import month_number, utc_date
-from civicmill.operators.columns import named
+from civicmill.operators.columns import named, union_all
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
+from civicmill.sources.scratch import store
 
 # What a lot tells about the kind of property that it is.
-PROPERTY_TYPE = ("land_use", "building_class", "residential_units")
+PROPERTY_KIND = ("land_use", "building_class")
+PROPERTY_TYPE = (*PROPERTY_KIND, "residential_units")
+LOT_FACTS = (*PROPERTY_TYPE, "yearbuilt")
+
+# What tallies tell apart among the requests of a lot.
+FACETS = ("complaint_type", "agency", "month", "borough")
 
 
 def at_listed_lots(rows: DataFrame, lots: DataFrame) -> DataFrame:
@@ -24,11 +32,11 @@ def at_listed_lots(rows: DataFrame, lots: DataFrame) -> DataFrame:
     return rows.join(lots, "bbl", "left_semi")
 
 
-def activity(requests: DataFrame, lots: DataFrame) -> DataFrame:
-    """The part of ``profile`` that the repeat summary and the peer comparison need, at a fifth of the cost."""
+def activity(requests: DataFrame, lots: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The part of ``profile`` that the repeat summary and the peer comparison need. A row counts ``weight`` times."""
     totals = (
         requests.groupBy("bbl", "borough")
-        .count()
+        .agg(F.sum(F.lit(weight)).alias("count"))
         .groupBy("bbl")
         .agg(*named(total_requests=F.sum("count"), borough=commonest("borough", "count")))
     )
@@ -36,47 +44,19 @@ def activity(requests: DataFrame, lots: DataFrame) -> DataFrame:
     return totals.join(attributes, "bbl")
 
 
+def tally(requests: DataFrame, carried: Sequence[str] = LOT_FACTS) -> DataFrame:
+    """Reduce requests to one row per lot, type, agency, month and borough, with the ``carried`` facts of the lot."""
+    return _single_tallies(requests).groupBy("bbl", *FACETS, *carried).agg(*_added_tallies())
+
+
 def profile(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per lot with requests: its history, the borough its callers name most, and its attributes."""
-    facets = ["complaint_type", "agency", "_month", "borough"]
-    # One row per lot and value of a facet, so that counting rows afterwards counts different values.
-    per_value = (
-        requests.withColumns({"_month": month_number(), "_hundredths": hundredths("resolution_hours")})
-        .groupingSets([["bbl", facet] for facet in facets], "bbl", *facets)
-        .agg(
-            *named(
-                requests=F.count("*"),
-                first=F.min("created_at"),
-                last=F.max("created_at"),
-                hundredths=F.sum("_hundredths"),
-                durations=F.count("_hundredths"),
-            )
-        )
-    )
+    return _described(_history(_single_tallies(requests)).join(lots.select("bbl", *LOT_FACTS), "bbl"), thresholds)
 
-    def total(measure: str) -> Column:
-        return F.sum(F.when(F.isnotnull("_month"), F.col(measure)))
 
-    history = per_value.groupBy("bbl").agg(
-        *named(
-            total_requests=total("requests"),
-            unique_complaint_types=F.count("complaint_type"),
-            unique_agencies=F.count("agency"),
-            active_months=F.count("_month"),
-            first_request=F.min("first"),
-            last_request=F.max("last"),
-            avg_resolution_hours=rounded_ratio(total("hundredths"), total("durations") * 100),
-            borough=commonest("borough", "requests"),
-        )
-    )
-    attributes = lots.select("bbl", *PROPERTY_TYPE, F.col("yearbuilt").alias("year_built"))
-    return history.join(attributes, "bbl").withColumns(
-        {
-            "unit_band": unit_band("residential_units"),
-            "requests_per_res_unit": rounded_ratio("total_requests", "residential_units"),
-            "building_age": thresholds.age_in_year - F.col("year_built"),
-        }
-    )
+def tallied_profile(tallies: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Like ``profile``, without a join."""
+    return _described(_history(tallies, *LOT_FACTS), thresholds)
 
 
 def repeat_problems(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -84,12 +64,17 @@ def repeat_problems(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
 
     Pass only matched requests, or narrow the result with ``at_listed_lots``.
     """
-    problems = requests.groupBy("bbl", "complaint_type").agg(
+    return tallied_repeat_problems(_single_tallies(requests), thresholds)
+
+
+def tallied_repeat_problems(tallies: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Like ``repeat_problems``."""
+    problems = tallies.groupBy("bbl", "complaint_type").agg(
         *named(
-            request_count=F.count("complaint_type"),
-            active_months=F.count_distinct(month_number()),
-            first_request=F.min("created_at"),
-            last_request=F.max("created_at"),
+            request_count=F.sum(F.when(F.isnotnull("complaint_type"), F.col("requests"))),
+            active_months=F.count_distinct("month"),
+            first_request=F.min("first"),
+            last_request=F.max("last"),
         )
     )
     span_days = F.datediff(utc_date("last_request"), utc_date("first_request"))
@@ -119,24 +104,33 @@ def repeat_summary(problems: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def type_variety(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per land use and building class, how many complaint types and agencies its properties need."""
-    is_total = (F.grouping("complaint_type") == 1) & (F.grouping("agency") == 1)
-    per_value = requests.groupingSets(
-        [["bbl"], ["bbl", "complaint_type"], ["bbl", "agency"]], "bbl", "complaint_type", "agency"
-    ).agg(F.when(is_total, F.count("*")).alias("lot_requests"))
-    properties = F.count("lot_requests")
-    return (
-        per_value.join(lots.select("bbl", "land_use", "building_class"), "bbl")
-        .groupBy("land_use", "building_class")
-        .agg(
-            *named(
-                properties=properties,
-                total_requests=F.sum("lot_requests"),
-                avg_types_per_property=rounded_ratio(F.count("complaint_type"), properties),
-                avg_agencies_per_property=rounded_ratio(F.count("agency"), properties),
-                distinct_complaint_types=F.count_distinct("complaint_type"),
-                distinct_agencies=F.count_distinct("agency"),
-                enough_properties=properties >= thresholds.min_properties,
-            )
+    counts = requests.groupBy("bbl", "complaint_type", "agency").count()
+    tallies = store(counts.join(lots.select("bbl", *PROPERTY_KIND), "bbl"), "needs")
+    per_lot = named(
+        total_requests=F.sum("count"),
+        unique_complaint_types=F.count_distinct("complaint_type"),
+        unique_agencies=F.count_distinct("agency"),
+    )
+    return tallied_type_variety(tallies, tallies.groupBy("bbl", *PROPERTY_KIND).agg(*per_lot), thresholds)
+
+
+def tallied_type_variety(
+    tallies: DataFrame, profiles: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Like ``type_variety``. The means come from the profiles, and only the different values from the tallies."""
+    needs = tallies.select(*PROPERTY_KIND, "complaint_type", "agency").distinct()
+    values = (needs.select(*PROPERTY_KIND, name).distinct() for name in ("complaint_type", "agency"))
+    lots = profiles.select(*PROPERTY_KIND, "total_requests", "unique_complaint_types", "unique_agencies")
+    properties = F.count("total_requests")
+    return union_all([lots, *values]).groupBy(*PROPERTY_KIND).agg(
+        *named(
+            properties=properties,
+            total_requests=F.sum("total_requests"),
+            avg_types_per_property=rounded_ratio(F.sum("unique_complaint_types"), properties),
+            avg_agencies_per_property=rounded_ratio(F.sum("unique_agencies"), properties),
+            distinct_complaint_types=F.count("complaint_type"),
+            distinct_agencies=F.count("agency"),
+            enough_properties=properties >= thresholds.min_properties,
         )
     )
 
@@ -163,3 +157,46 @@ def rates_by_building_age(requests: DataFrame, lots: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _single_tallies(requests: DataFrame) -> DataFrame:
+    """Each request as a tally of one."""
+    created, duration = F.col("created_at"), hundredths("resolution_hours")
+    counts = {"requests": F.lit(1), "durations": duration.isNotNull().cast("int"), "hundredths": duration}
+    return requests.withColumns({"month": month_number(), "first": created, "last": created, **counts})
+
+
+def _added_tallies() -> list[Column]:
+    sums = {name: F.sum(name) for name in ("requests", "durations", "hundredths")}
+    return named(**sums, first=F.min("first"), last=F.max("last"))
+
+
+def _history(tallies: DataFrame, *carried: str) -> DataFrame:
+    """There is first one row per lot and value of a facet, so that counting rows counts different values."""
+    lot = ["bbl", *carried]
+    per_value = tallies.groupingSets([[*lot, facet] for facet in FACETS], *lot, *FACETS).agg(*_added_tallies())
+
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.isnotnull("month"), F.col(measure)))
+
+    measures = {
+        "total_requests": total("requests"),
+        "unique_complaint_types": F.count("complaint_type"),
+        "unique_agencies": F.count("agency"),
+        "active_months": F.count("month"),
+        "first_request": F.min("first"),
+        "last_request": F.max("last"),
+        "avg_resolution_hours": rounded_ratio(total("hundredths"), total("durations") * 100),
+        "borough": commonest("borough", "requests"),
+    }
+    return per_value.groupBy(*lot).agg(*named(**measures)).select("bbl", *measures, *carried)
+
+
+def _described(histories: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return histories.withColumnRenamed("yearbuilt", "year_built").withColumns(
+        {
+            "unit_band": unit_band("residential_units"),
+            "requests_per_res_unit": rounded_ratio("total_requests", "residential_units"),
+            "building_age": thresholds.age_in_year - F.col("year_built"),
+        }
+    )

@@ -6,32 +6,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmill.cleaning.lifecycle import (
-    CLOSING_FAULTS,
-    CREATION_FAULTS,
-    STATUS_FLAGS,
-    TIME_DEFECTS,
-    TIMES,
-    clean_lifecycle,
-    conditions,
-)
+from civicmill.cleaning.disposition import any_disposition
+from civicmill.cleaning.lifecycle import STATUS_FLAGS, TIME_DEFECTS, TIMES, clean_lifecycle
 from civicmill.cleaning.lots import clean_lots
 from civicmill.cleaning.request_fields import INVALID_STATUSES, RAW_FIELDS, clean_request_fields
-from civicmill.cleaning.vocabulary import BOROUGHS, STATUSES
-from civicmill.functions.labels import all_labels, any_of, first_label
+from civicmill.cleaning.vocabulary import BOROUGHS
+from civicmill.functions.labels import first_label
 from civicmill.functions.numbers import percentage
 from civicmill.functions.text import is_placeholder
-from civicmill.functions.times import utc_date
-from civicmill.operators.balance import spread
-from civicmill.operators.columns import named, split_generated_code, union_all, union_labelled
+from civicmill.functions.times import UTC_ZONE, utc_date
+from civicmill.operators.columns import fill_absent, named, split_generated_code, union_all, union_labelled
 from civicmill.operators.gates import count_where
 from civicmill.operators.profiling import count_by, count_values, measure_columns
 from civicmill.operators.ranking import highest_first, top_rows_per_group
-from civicmill.plans.screening import screen_request_ids
+from civicmill.plans.screening import tag_request_ids
 from civicmill.plans.silver import match_detail
 
-ID_REASONS = ("missing_request_id", "invalid_request_id", "duplicate_request_id")
-
 REQUEST_STATUS_COLUMNS = (*INVALID_STATUSES, "status", "status_date_consistency", "lifecycle_quality_status")
 LOT_STATUS_COLUMNS = (
     "bbl_status", "land_use_status", "building_class_status", "lotarea_status", "bldgarea_status", "yearbuilt_status",
@@ -44,21 +34,13 @@ def disposition(requests: DataFrame, as_of: datetime) -> DataFrame:
     The status is quarantined, flagged (usable despite a defect) or accepted. A quarantine names
     only a row's first fault; here every rule is tested on every row.
     """
-    cleaned = clean_request_fields(clean_lifecycle(union_all(screen_request_ids(requests)), as_of))
-    quarantining = {reason: F.col("quality_reason") == reason for reason in ID_REASONS} | conditions(CREATION_FAULTS)
-    flagging = conditions(CLOSING_FAULTS) | {
-        "unexpected_status": ~F.col("status").isin(*STATUSES),
-        "missing_bbl": F.col("bbl_status") == "missing",
-        "invalid_bbl": F.col("bbl_status") == "invalid",
-        "unexpected_borough": F.col("borough_status") == "unexpected",
-    }
-    states = {"quarantined": any_of(quarantining.values()), "flagged": any_of(flagging.values())}
-    return cleaned.withColumns(
-        {
-            "quality_status": first_label(states, otherwise="accepted"),
-            "quality_reason_codes": all_labels(quarantining | flagging),
-        }
-    ).drop("quality_reason")
+    return tagged_disposition(tag_request_ids(requests), as_of)
+
+
+def tagged_disposition(tagged: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> DataFrame:
+    """Like ``disposition``, for raw rows that already have their ``quality_reason``, such as a quarantine's."""
+    cleaned = clean_request_fields(split_generated_code(clean_lifecycle(tagged, as_of, zone)))
+    return cleaned.withColumns(any_disposition()).drop("quality_reason")
 
 
 def ledger(dispositions: DataFrame) -> DataFrame:
@@ -75,10 +57,30 @@ def ledger(dispositions: DataFrame) -> DataFrame:
     )
 
 
+def evidence(
+    silver: DataFrame, rejected: DataFrame, rejected_lots: DataFrame, files: Mapping[str, DataFrame]
+) -> DataFrame:
+    """A run's ledger, reasons and match coverage, and further sections of ``files``, as one table.
+
+    ``rejected`` are the dispositions of the quarantined requests. Columns: ``section``, ``item``,
+    ``records``, a match's ``share_pct`` and a file's ``missing_columns``.
+    """
+    states = union_all(rows.select("quality_status", "quality_reason_codes") for rows in (silver, rejected))
+    totals = ledger(states)
+    sections = {
+        "ledger": totals.unpivot([], totals.columns, "item", "records"),
+        "request_reason": count_by(states.select(F.explode("quality_reason_codes").alias("item")), "item"),
+        "lot_reason": count_by(rejected_lots, F.col("quality_reason").alias("item")),
+        "match": match_coverage(silver).selectExpr("match_detail AS item", "requests AS records", "share_pct"),
+        **{name: rows.selectExpr("file_name AS item", "records", "missing_columns") for name, rows in files.items()},
+    }
+    return fill_absent(union_labelled("section", sections), ["missing_columns"])
+
+
 def field_defects(requests: DataFrame) -> DataFrame:
     """One row that counts what field cleaning finds in raw requests."""
     return count_where(
-        clean_request_fields(spread(requests)),
+        clean_request_fields(requests),
         total_requests=F.lit(True),
         missing_request_ids=F.col("request_id_status") == "missing",
         invalid_request_ids=F.col("request_id_status") == "invalid",
@@ -102,7 +104,7 @@ def lifecycle_defects(requests: DataFrame, as_of: datetime) -> DataFrame:
     """One row that counts the date and status faults in raw requests, and those with a duration."""
     flags = [*(f"{time}_{defect}" for defect in TIME_DEFECTS for time in TIMES), "closed_before_created", *STATUS_FLAGS]
     return count_where(
-        clean_lifecycle(spread(requests), as_of),
+        clean_lifecycle(requests, as_of),
         total_requests=F.lit(True),
         **{flag: F.col(flag) for flag in flags},
         requests_with_resolution_hours=F.isnotnull("resolution_hours"),
@@ -116,7 +118,7 @@ def status_counts(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Data
     def count(cleaned: DataFrame, names: tuple[str, ...]) -> DataFrame:
         return count_values(cleaned, {name: F.col(name) for name in names}, "column_name", "status_value")
 
-    with_lifecycle = split_generated_code(clean_lifecycle(spread(requests), as_of))
+    with_lifecycle = split_generated_code(clean_lifecycle(requests, as_of))
     counts = {
         "requests": count(clean_request_fields(with_lifecycle), REQUEST_STATUS_COLUMNS),
         "lots": count(clean_lots(lots), LOT_STATUS_COLUMNS),
@@ -127,7 +129,7 @@ def status_counts(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Data
 def cleaning_impact(requests: DataFrame) -> DataFrame:
     """Per category column, how many raw values cleaning changes or leaves null."""
     return measure_columns(
-        clean_request_fields(spread(requests)),
+        clean_request_fields(requests),
         ["complaint_type", "complaint_detail", "agency"],
         total_rows=lambda _: F.count("*"),
         null_after=lambda name: F.count_if(F.isnull(name)),
@@ -139,6 +141,11 @@ def cleaning_impact(requests: DataFrame) -> DataFrame:
 
 def cleaning_examples(requests: DataFrame, limit: int = 5) -> DataFrame:
     """Per request field, the commonest raw values that cleaning changes, with what they become."""
+    return commonest_changes(clean_request_fields(requests), limit)
+
+
+def commonest_changes(cleaned: DataFrame, limit: int = 5) -> DataFrame:
+    """Like ``cleaning_examples``, for requests that are cleaned already."""
 
     def change(field: str) -> Column:
         raw, clean = F.col(f"{field}_raw"), F.col(field)
@@ -146,7 +153,7 @@ def cleaning_examples(requests: DataFrame, limit: int = 5) -> DataFrame:
         return F.when(~raw.eqNullSafe(clean), example)
 
     changes = F.array(*(change(raw.removesuffix("_raw")) for raw in RAW_FIELDS.values()))
-    changed = clean_request_fields(spread(requests)).select(F.inline(changes)).where(F.isnotnull("column_name"))
+    changed = cleaned.select(F.inline(changes)).where(F.isnotnull("column_name"))
     counts = count_by(changed, "column_name", "raw_value", "clean_value")
     examples = top_rows_per_group(counts, limit, highest_first("records", "raw_value"), within=["column_name"])
     return examples.select("column_name", "place", "raw_value", "clean_value", "records")
@@ -169,7 +176,7 @@ def closing_states(requests: DataFrame, as_of: datetime) -> DataFrame:
         "at_creation": F.col("closed_at") == F.col("created_at"),
     }
     state = first_label(states, otherwise="after_creation").alias("closing_state")
-    return count_by(clean_lifecycle(spread(requests), as_of), "status", state)
+    return count_by(clean_lifecycle(requests, as_of), "status", state)
 
 
 def borough_conflicts(requests: DataFrame) -> DataFrame:

@@ -16,17 +16,12 @@ from civicmill.cleaning.lots import clean_lots
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
 from civicmill.functions.labels import first_label
 from civicmill.functions.text import is_blank, row_fingerprint
-from civicmill.operators.balance import spread
+from civicmill.functions.times import UTC_ZONE
 from civicmill.operators.columns import split_generated_code
-from civicmill.operators.duplicates import (
-    Separated,
-    drop_repeated_keys,
-    keep_one_copy,
-    mark_repeated_keys,
-    separate_copies,
-)
+from civicmill.operators.duplicates import drop_repeated_keys, keep_one_copy, mark_copies, mark_repeated_keys
 from civicmill.operators.gates import require_columns
 from civicmill.sources.schemas import REQUESTS
+from civicmill.sources.scratch import store
 
 
 class Screened(NamedTuple):
@@ -37,9 +32,9 @@ class Screened(NamedTuple):
 
 
 class ScreenedRequests(NamedTuple):
-    """One raw row per valid ID, the other rows, and those of the ``survivors`` that ``clean_usable`` drops."""
+    """The raw rows that pass both screens, and those that fail the first or the second."""
 
-    survivors: DataFrame
+    usable: DataFrame
     rejected_ids: DataFrame
     rejected_dates: DataFrame
 
@@ -60,23 +55,34 @@ def creation_fault() -> Column:
     return first_label(conditions(CREATION_FAULTS))
 
 
+def tag_request_ids(requests: DataFrame) -> DataFrame:
+    """Every raw row with its ``request_id``, and a ``quality_reason`` on all but one row per valid ID."""
+    keyed = _with_id(requests).withColumn("_valid_id", F.when(has_valid_id(), F.col("request_id")))
+    marked = mark_copies(keyed, "_valid_id", _fingerprint(requests), "_dropped")
+    reason = F.when(F.col("_dropped"), F.coalesce(id_fault(), F.lit("duplicate_request_id")))
+    return marked.withColumn("quality_reason", reason).drop("_valid_id", "_dropped")
+
+
 def screen_request_ids(requests: DataFrame) -> Screened:
-    """Accept one raw row per valid request ID. Both sides get the column ``request_id``."""
-    copies = _separate_ids(requests)
-    return Screened(copies.kept, copies.dropped)
+    """Accept one raw row per valid request ID. Each side is computed on its own when it is used."""
+    return split_by_reason(tag_request_ids(requests))
 
 
-def screen_request_dates(requests: DataFrame, as_of: datetime) -> Screened:
+def screen_request_dates(requests: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> Screened:
     """Clean the lifecycle, and accept the requests with a usable creation time."""
-    cleaned = clean_lifecycle(requests, as_of)
+    cleaned = clean_lifecycle(requests, as_of, zone)
     accepted, rejected = split_by_reason(cleaned.withColumn("quality_reason", creation_fault()))
     return Screened(split_generated_code(accepted), as_received(rejected, requests.columns))
 
 
-def screen_requests(requests: DataFrame, as_of: datetime) -> ScreenedRequests:
-    """Screen the IDs and then the dates. One scan finds the rejected rows of both rules."""
-    copies = _separate_ids(requests, watch=~has_usable_creation(as_of))
-    return ScreenedRequests(copies.kept, copies.dropped, screen_request_dates(copies.watched, as_of).rejected)
+def screen_requests(requests: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> ScreenedRequests:
+    """Screen the IDs and then the dates, in one wide scan and one shuffle. The three parts are stored apart."""
+    fates = {"bad_id": F.isnotnull("quality_reason"), "usable": has_usable_creation(as_of, zone)}
+    judged = tag_request_ids(requests).withColumn("fate", first_label(fates, otherwise="bad_date"))
+    stored = store(judged, "screened", apart_by="fate")
+    bad_ids, usable, bad_dates = (stored.where(F.col("fate") == fate).drop("fate") for fate in (*fates, "bad_date"))
+    rejected_dates = screen_request_dates(bad_dates.drop("quality_reason"), as_of, zone).rejected
+    return ScreenedRequests(usable.drop("quality_reason"), bad_ids, rejected_dates)
 
 
 def as_received(rejected: DataFrame, columns: list[str]) -> DataFrame:
@@ -91,7 +97,7 @@ def screen_lots(lots: DataFrame) -> Screened:
     No copy of a repeated key survives: nothing tells which one is right, and keeping several
     would multiply the requests that are joined to them.
     """
-    marked = mark_repeated_keys(clean_lots(spread(lots)), "bbl", "_repeated", spread_by="lotarea_raw")
+    marked = mark_repeated_keys(clean_lots(lots), "bbl", "_repeated", spread_by="lotarea_raw")
     reason = F.when(F.isnull("bbl"), F.col("bbl_status")).when(F.col("_repeated"), "duplicate_bbl")
     return split_by_reason(marked.withColumn("quality_reason", reason).drop("_repeated"))
 
@@ -102,22 +108,15 @@ def usable_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     return clean_usable(survivors, as_of)
 
 
-def clean_usable(requests: DataFrame, as_of: datetime) -> DataFrame:
+def clean_usable(requests: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> DataFrame:
     """Those of the requests that have a usable creation time, fully cleaned."""
-    return clean_request_fields(split_generated_code(clean_lifecycle(requests, as_of).where(creation_fault().isNull())))
+    dated = clean_lifecycle(requests, as_of, zone).where(creation_fault().isNull())
+    return clean_request_fields(split_generated_code(dated))
 
 
 def usable_lots(lots: DataFrame) -> DataFrame:
     """The cleaned lots that pass their screen, for work that doesn't need the rejected ones."""
-    return drop_repeated_keys(clean_lots(spread(lots)), "bbl")
-
-
-def _separate_ids(requests: DataFrame, watch: Column | None = None) -> Separated:
-    keyed = _with_id(requests).withColumn("_valid_id", F.when(has_valid_id(), F.col("request_id")))
-    parts = separate_copies(keyed, "_valid_id", _fingerprint(requests), watch)
-    kept, dropped, watched = (part.drop("_valid_id") for part in parts)
-    reason = F.coalesce(id_fault(), F.lit("duplicate_request_id"))
-    return Separated(kept, dropped.withColumn("quality_reason", reason), watched)
+    return drop_repeated_keys(clean_lots(lots), "bbl")
 
 
 def _with_id(requests: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmill.cleaning.lifecycle import has_usable_creation
-from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS
+from civicmill.cleaning.disposition import usable_disposition
+from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS, PLACE
 from civicmill.cleaning.request_fields import clean_lot_key, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import first_label
+from civicmill.functions.times import UTC_ZONE
 from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
 from civicmill.operators.joins import Lookup
@@ -18,7 +19,7 @@ from civicmill.plans.screening import Screened, ScreenedRequests, clean_usable,
 from civicmill.session import run_concurrently
 from civicmill.sources.schemas import LOTS, REQUESTS
 
-SILVER_LOT_ATTRIBUTES = (*LOT_ATTRIBUTES, *OPTIONAL_AREAS.values())
+SILVER_LOT_ATTRIBUTES = (*LOT_ATTRIBUTES, *OPTIONAL_AREAS.values(), *PLACE.values())
 
 # What must hold before Silver is published: the first count of each check is the sum of the others.
 PUBLISHING_CHECKS = {
@@ -42,7 +43,6 @@ class Silver:
 
     raw_requests: DataFrame
     raw_lots: DataFrame
-    as_of: datetime
     screened: ScreenedRequests
     lots: Screened
     requests: DataFrame
@@ -54,7 +54,7 @@ class Silver:
             count_rows(self.raw_lots, "raw_lots"),
             count_rows(self.screened.rejected_ids, "rejected_ids"),
             count_rows(self.screened.rejected_dates, "rejected_dates"),
-            count_rows(self.screened.survivors.where(has_usable_creation(self.as_of)), "accepted_requests"),
+            count_rows(self.screened.usable, "accepted_requests"),
             count_rows(self.lots.rejected, "rejected_lots"),
             self.lots.accepted.agg(*named(lookup_rows=F.count("*"), lookup_keys=F.count_distinct("bbl"))),
             self.requests.agg(
@@ -83,8 +83,8 @@ class Silver:
         return compare_counts([*self.counts(), raw_ids, raw_join], PUBLISHING_CHECKS | RAW_DATA_CHECKS)
 
 
-def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silver:
-    """Screen, clean and join the two raw tables."""
+def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> Silver:
+    """Screen, clean and join the two raw tables. Their times are those of the clocks in ``zone``."""
     require_columns(requests, REQUESTS.required, "the requests")
     require_columns(lots, LOTS.required, "the lots")
 
@@ -93,13 +93,17 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime) -> Silve
         return screened, lot_lookup(screened.accepted)
 
     screened_requests, (screened_lots, lookup) = run_concurrently(
-        requests.sparkSession, lambda: screen_requests(requests, as_of), prepare_lots
+        requests.sparkSession, lambda: screen_requests(requests, as_of, zone), prepare_lots
     )
     # Cleaning doubles a row's width, so it comes after the join, which may have to shuffle the rows.
-    enriched = clean_usable(enrich(clean_lot_key(screened_requests.survivors), lookup), as_of).withColumns(
-        {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
-    )
-    return Silver(requests, lots, as_of, screened_requests, screened_lots, enriched)
+    enriched = clean_usable(enrich(clean_lot_key(screened_requests.usable), lookup), as_of, zone)
+    unmerged = {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
+    return Silver(requests, lots, screened_requests, screened_lots, with_verdicts(enriched).withColumns(unmerged))
+
+
+def with_verdicts(enriched: DataFrame) -> DataFrame:
+    """Add each usable request's ``quality_status``, ``quality_reason_codes`` and ``match_detail``."""
+    return enriched.withColumns({**usable_disposition(), "match_detail": match_detail()})
 
 
 def lot_lookup(usable_lots: DataFrame, attributes: Sequence[str] = SILVER_LOT_ATTRIBUTES) -> Lookup:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from civicmill.cleaning.lifecycle import clean_lifecycle, has_usable_creation, standard_status
 from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id, request_id
-from civicmill.functions.times import Moment
+from civicmill.functions.labels import any_of
+from civicmill.functions.times import UTC_ZONE, Moment, as_utc, instant, is_between, parse_time
 from civicmill.operators.changes import changed_rows
-from civicmill.operators.columns import split_generated_code
+from civicmill.operators.columns import split_generated_code, union_all
 from civicmill.operators.duplicates import first_per_key
 from civicmill.operators.gates import require_columns
 from civicmill.operators.joins import Lookup
@@ -27,15 +28,15 @@ COMPARED_COLUMNS = (
 )
 
 
-def screen_versions(versions: DataFrame, as_of: Moment) -> Screened:
+def screen_versions(versions: DataFrame, as_of: Moment, zone: str = UTC_ZONE) -> Screened:
     """Clean the versions with a usable ID and creation time, and reject the others.
 
     Several versions of one request are not duplicates. Works on a stream as well as on a table.
     """
     require_columns(versions, [*VERSION_ORDER, *REQUESTS.required], "the request versions")
     identified = versions.withColumn("request_id", request_id())
-    tagged = clean_lifecycle(identified, as_of).withColumn("quality_reason", F.coalesce(id_fault(), creation_fault()))
-    accepted, rejected = split_by_reason(tagged)
+    reason = F.coalesce(id_fault(), creation_fault())
+    accepted, rejected = split_by_reason(clean_lifecycle(identified, as_of, zone).withColumn("quality_reason", reason))
     return Screened(clean_request_fields(split_generated_code(accepted)), as_received(rejected, identified.columns))
 
 
@@ -44,9 +45,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, ["request_id"], [F.desc(name) for name in VERSION_ORDER])
 
 
-def latest_usable_versions(versions: DataFrame, as_of: Moment) -> DataFrame:
+def latest_usable_versions(versions: DataFrame, as_of: Moment, zone: str = UTC_ZONE) -> DataFrame:
     """Each request's latest usable version, still raw, so that outdated ones are never cleaned."""
-    usable = versions.where(has_valid_id() & has_usable_creation(as_of))
+    usable = versions.where(has_valid_id() & has_usable_creation(as_of, zone))
     return latest_versions(usable.withColumn("request_id", request_id()))
 
 
@@ -80,9 +81,19 @@ def apply_to_snapshot(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
 def effect_on_snapshot(
     snapshot: DataFrame, snapshot_as_of: datetime, versions: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The usable requests that applying the versions adds, removes or changes, and in which columns."""
-    before = usable_requests(snapshot, snapshot_as_of)
-    after = usable_requests(apply_to_snapshot(snapshot, versions), as_of)
+    """The usable requests that applying the versions adds, removes or changes, and in which columns.
+
+    Only a request that has a version, or a time between the two as-of times, can change. So only
+    the rows of those IDs are cleaned and compared.
+    """
+    span = [instant(moment) for moment in sorted(map(as_utc, (snapshot_as_of, as_of)))]
+    comes_due = any_of(is_between(parse_time(F.trim(name)), *span) for name in ("created_date", "closed_date"))
+    sources = (rows.select(request_id().alias("request_id")) for rows in (snapshot.where(comes_due), versions))
+    affected = Lookup.of(union_all(sources).distinct(), "request_id")
+    rows = affected.join(snapshot.withColumn("request_id", request_id()), "left_semi", spread_by="created_date")
+    narrowed = store(rows.drop("request_id"), "affected")
+    before = usable_requests(narrowed, snapshot_as_of)
+    after = usable_requests(apply_to_snapshot(narrowed, versions), as_of)
     return changed_rows(before, after, "request_id", COMPARED_COLUMNS)
 
 

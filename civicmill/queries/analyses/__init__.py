@@ -2,85 +2,105 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.learning import repeat_risk, resolution_time, segments
-from civicmill.plans import addresses, categories, demand, hotspots, incidents, properties, resolution
+from civicmill.jobs.analyses import ANALYSES, Inputs
 from civicmill.queries.shared import usable_lots, usable_requests
 from civicmill.settings import SNAPSHOT_AS_OF
 
-# The first year that the models predict; they learn from the years before it.
-HOLDOUT_YEAR = 2025
-
 
 def due_date_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each agency meets the due date for each complaint type, and what is overdue."""
-    return resolution.due_date_compliance(usable_requests(spark, data_dir), SNAPSHOT_AS_OF)
+    return _from_raw_tables(spark, data_dir, "due_date_compliance")
 
 
 def resolution_within_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each agency's requests of each type that were resolved within 1, 7 and 30 days."""
-    return resolution.resolved_within(usable_requests(spark, data_dir), SNAPSHOT_AS_OF)
+    return _from_raw_tables(spark, data_dir, "resolution_within_targets")
+
+
+def resolution_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast each agency closes requests with each standard wording."""
+    return _from_raw_tables(spark, data_dir, "resolution_outcomes")
+
+
+def resolution_adjusted_for_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which community boards wait longer than the same kinds of request do across the city."""
+    return _from_raw_tables(spark, data_dir, "resolution_adjusted_for_mix")
 
 
 def backlog_by_agency_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's requests opened, resolved and still open at the end of every month."""
-    return resolution.backlog(usable_requests(spark, data_dir), SNAPSHOT_AS_OF)
+    return _from_raw_tables(spark, data_dir, "backlog_by_agency_month")
 
 
 def recurrence_after_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fixes last: how often a closed problem is reported again at its property within 30 days."""
-    return resolution.recurrence_after_closing(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "recurrence_after_closing")
 
 
 def demand_trend_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ZIP code's months against a year earlier, with a twelve-month total."""
-    return demand.trend_by_zip(usable_requests(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "demand_trend_by_zip")
 
 
 def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a complaint type in a borough ran far above its preceding four weeks."""
-    return demand.surges(usable_requests(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "demand_surges")
 
 
 def approx_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and the estimated number of affected properties per board, borough and city."""
-    return demand.affected_properties(usable_requests(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "approx_demand_rollup")
 
 
 def complaint_rates_by_building_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per home and per floor area, by land use and decade built."""
-    return properties.rates_by_building_age(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "complaint_rates_by_building_age")
 
 
 def demand_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map cells of high demand, joined into contiguous regions."""
-    return hotspots.hotspot_regions(usable_requests(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "demand_hotspot_regions")
 
 
 def link_reports_into_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's incident: the reports of one type that follow each other at one lot or street."""
-    return incidents.link_reports(usable_requests(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "link_reports_into_incidents")
 
 
 def merge_equivalent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint type and agency code with the canonical value to count it under, and the merged count."""
-    return categories.propose_merges(usable_requests(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "merge_equivalent_categories")
+
+
+def merged_repeat_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated problems when the spellings of a complaint type count as one."""
+    return _from_raw_tables(spark, data_dir, "merged_repeat_problems")
 
 
 def suggest_missing_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For requests without a usable lot key, the one lot that has their address."""
-    return addresses.suggest_missing_lots(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "suggest_missing_lots")
+
+
+def forecast_monthly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected requests of every borough and complaint type in each month of the held-out year."""
+    return _from_raw_tables(spark, data_dir, "forecast_monthly_demand")
 
 
 def predict_resolution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted duration of each recent request, beside the actual one if it has one."""
-    return resolution_time.predict_from_year(usable_requests(spark, data_dir), HOLDOUT_YEAR)
+    return _from_raw_tables(spark, data_dir, "predict_resolution_hours")
 
 
 def predict_repeat_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's risk of a repeated problem in the held-out year, beside what happened."""
-    return repeat_risk.score_year(usable_requests(spark, data_dir), usable_lots(spark, data_dir), HOLDOUT_YEAR)
+    return _from_raw_tables(spark, data_dir, "predict_repeat_properties")
 
 
 def cluster_property_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties in six segments by the mix of agencies that they call on."""
-    return segments.segment_by_needs(usable_requests(spark, data_dir), usable_lots(spark, data_dir))
+    return _from_raw_tables(spark, data_dir, "cluster_property_needs")
+
+
+def _from_raw_tables(spark: SparkSession, data_dir: str, analysis: str) -> DataFrame:
+    return ANALYSES[analysis](Inputs(usable_requests(spark, data_dir), usable_lots(spark, data_dir), SNAPSHOT_AS_OF))

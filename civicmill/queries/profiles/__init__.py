@@ -127,7 +127,7 @@ def heavy_lot_keys(spark: SparkSession, data_dir: str, one_in: int = 1000) -> Da
 
 def sample_by_hash(spark: SparkSession, data_dir: str, percent: int | None = 1) -> DataFrame:
     """A repeatable development sample of the Silver columns that Gold needs; None keeps all rows."""
-    return gold_base(silver_requests(spark, data_dir, *BASE_LOT_ATTRIBUTES), percent)
+    return gold_base(silver_requests(spark, data_dir, *BASE_LOT_ATTRIBUTES, sample_percent=percent))
 
 
 def sample_seeded(

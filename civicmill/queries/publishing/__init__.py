@@ -5,14 +5,14 @@ Without an ``output`` folder, they write to a new one under ``spark.checkpoint.d
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmill.cleaning.lots import LOT_ATTRIBUTES
-from civicmill.jobs import full_run, gold, silver, stages, updates
-from civicmill.jobs.layout import SILVER, OutputFolder
+from civicmill.cleaning.lots import COUNTS, LOT_ATTRIBUTES, PLACE
+from civicmill.jobs import analyses, directory, full_run, gold, silver, stages, updates
+from civicmill.jobs.layout import LOT_LOOKUP, SILVER, OutputFolder
 from civicmill.operators.gates import row_counts
 from civicmill.plans import properties
-from civicmill.plans.gold import BASE_COLUMNS, GOLD_TABLES, matched_lots
+from civicmill.plans.gold import BASE_COLUMNS, GOLD_TABLES, lot_tallies
 from civicmill.queries.shared import output_folder
-from civicmill.settings import FEED_AS_OF, SNAPSHOT_AS_OF
+from civicmill.settings import CITY_ZONE, FEED_AS_OF, SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests, read_updates
 
 
@@ -48,6 +48,15 @@ def publish_silver(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def localize_request_times(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Silver from exports in the city's local time: true instants and durations, with doubtful times marked."""
+    raw, local_as_of = (read_requests(spark, data_dir), read_lots(spark, data_dir)), SNAPSHOT_AS_OF.replace(tzinfo=None)
+    return silver.publish_silver(*raw, output_folder(spark, output), local_as_of, zone=CITY_ZONE)[SILVER].select(
+        "request_id", "created_at", "closed_at", "created_clock", "closed_clock", "request_year", "request_month",
+        "resolution_hours", "lifecycle_quality_status",
+    )
+
+
 def publish_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish Silver and then Gold, and count the rows of those ten tables."""
     tables = _with_gold(spark, data_dir, output_folder(spark, output))
@@ -68,6 +77,23 @@ def answer_five_questions(spark: SparkSession, data_dir: str, output: str | None
     return gold.answer_questions(folder)
 
 
+def publish_property_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish Silver and Gold, and then every usable lot with its address, quality flags and findings."""
+    folder = output_folder(spark, output)
+    _with_gold(spark, data_dir, folder)
+    statuses, findings = (f"{name}_status" for name in COUNTS.values()), dict(directory.FINDINGS.values())
+    published = directory.publish_directory(folder.table(LOT_LOOKUP), folder)
+    return published.select("bbl", *PLACE.values(), *statuses, "quality_flags", *findings)
+
+
+def publish_analyses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish Silver, and from it eleven analyses and models; give each table's rows and a control total."""
+    folder = output_folder(spark, output)
+    _with_silver(spark, data_dir, folder)
+    inputs = analyses.published_inputs(folder.table(SILVER), folder.table(LOT_LOOKUP), SNAPSHOT_AS_OF)
+    return analyses.control_totals(analyses.publish_analyses(inputs, folder))
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild everything from the snapshot with the feed applied, and return the demand per area and month."""
     raw = read_requests(spark, data_dir), read_updates(spark, data_dir), read_lots(spark, data_dir)
@@ -85,7 +111,7 @@ def refresh_property_profile(spark: SparkSession, data_dir: str, output: str | N
     """Publish Silver and the profiles, merge the feed, and bring the touched profiles up to date."""
     folder = output_folder(spark, output)
     requests = _with_silver(spark, data_dir, folder)
-    folder.table("property_profile").overwrite(properties.profile(requests, matched_lots(requests)))
+    folder.table("property_profile").overwrite(properties.tallied_profile(lot_tallies(requests)))
     _merge_feed(spark, data_dir, folder)
     return updates.refresh_profiles(silver=folder, gold=folder)
 
@@ -96,7 +122,7 @@ def _with_silver(spark: SparkSession, data_dir: str, folder: OutputFolder) -> Da
 
 
 def _with_gold(spark: SparkSession, data_dir: str, folder: OutputFolder) -> dict[str, DataFrame]:
-    return full_run.rebuild(read_requests(spark, data_dir), read_lots(spark, data_dir), folder, SNAPSHOT_AS_OF)
+    return {SILVER: _with_silver(spark, data_dir, folder)} | gold.publish_gold(folder.table(SILVER), folder)
 
 
 def _merge_feed(spark: SparkSession, data_dir: str, folder: OutputFolder) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_QUARANTINE
 from civicmill.operators.gates import enforce
 from civicmill.plans import quality
-from civicmill.plans.screening import screen_lots, screen_request_ids, screen_requests
+from civicmill.plans.screening import screen_lots, screen_request_dates, screen_request_ids
 from civicmill.plans.silver import build_silver
 from civicmill.queries.shared import silver_requests, usable_requests
 from civicmill.settings import SNAPSHOT_AS_OF
@@ -23,7 +23,8 @@ def quarantine_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with a good ID whose creation time is missing, unreadable, before 1900 or in the future."""
-    rejected = screen_requests(read_requests(spark, data_dir), SNAPSHOT_AS_OF).rejected_dates
+    survivors = screen_request_ids(read_requests(spark, data_dir)).accepted
+    rejected = screen_request_dates(survivors, SNAPSHOT_AS_OF).rejected
     return rejected.select("request_id", "created_at_raw", "created_at", "quality_reason")
 
 
@@ -69,10 +70,10 @@ def summary_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each quarantine by reason."""
-    requests = screen_requests(read_requests(spark, data_dir), SNAPSHOT_AS_OF)
+    survivors, rejected_ids = screen_request_ids(read_requests(spark, data_dir))
     quarantines = {
-        ID_QUARANTINE: requests.rejected_ids,
-        DATE_QUARANTINE: requests.rejected_dates,
+        ID_QUARANTINE: rejected_ids,
+        DATE_QUARANTINE: screen_request_dates(survivors, SNAPSHOT_AS_OF).rejected,
         LOT_QUARANTINE: screen_lots(read_lots(spark, data_dir)).rejected,
     }
     return quality.quarantine_reasons(quarantines)

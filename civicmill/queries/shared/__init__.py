@@ -1,10 +1,12 @@
 """The intermediate tables that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicmill.cleaning.request_fields import request_id
 from civicmill.jobs.layout import OutputFolder
+from civicmill.operators.sampling import sample_by_key
 from civicmill.plans import properties, screening, silver
-from civicmill.session import run_concurrently
 from civicmill.settings import SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests
 from civicmill.sources.scratch import scratch_path, store
@@ -20,21 +22,23 @@ def usable_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.usable_lots(read_lots(spark, data_dir))
 
 
-def silver_requests(spark: SparkSession, data_dir: str, *lot_attributes: str) -> DataFrame:
-    """Silver with just the named attributes of the lots, computed rather than published."""
-    requests, lots = run_concurrently(
-        spark,
-        lambda: usable_requests(spark, data_dir),
-        lambda: silver.lot_lookup(usable_lots(spark, data_dir), lot_attributes),
-    )
-    return silver.enrich(requests, lots)
+def silver_requests(
+    spark: SparkSession, data_dir: str, *lot_attributes: str, sample_percent: int | None = None
+) -> DataFrame:
+    """Silver with just the named attributes of the lots, computed rather than published.
+
+    Copies share their ID, so a sample by ID is drawn before they are removed.
+    """
+    raw = sample_by_key(read_requests(spark, data_dir), request_id(), sample_percent)
+    lots = silver.lot_lookup(usable_lots(spark, data_dir), lot_attributes)
+    return silver.enrich(screening.usable_requests(raw, SNAPSHOT_AS_OF), lots)
 
 
 def problems_and_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The repeated problems of all lot keys and the activity of the properties, from one pass of cleaning."""
-    columns = ["bbl", "complaint_type", "borough", "created_at", "request_year", "request_month"]
-    requests = store(usable_requests(spark, data_dir).select(*columns), "requests")
-    return properties.repeat_problems(requests), properties.activity(requests, usable_lots(spark, data_dir))
+    tallies = store(properties.tally(usable_requests(spark, data_dir), carried=()), "tallies")
+    activity = properties.activity(tallies, usable_lots(spark, data_dir), weight=F.col("requests"))
+    return properties.tallied_repeat_problems(tallies), activity
 
 
 def output_folder(spark: SparkSession, path: str | None) -> OutputFolder:

@@ -11,6 +11,12 @@ from civicmill.cleaning.vocabulary import CLOSED
 SNAPSHOT_AS_OF = datetime(2026, 10, 12, 23, 59, 59, tzinfo=UTC)
 FEED_AS_OF = datetime(2026, 12, 1, tzinfo=UTC)
 
+# The first year that the models predict; they learn from the years before it.
+HOLDOUT_YEAR = 2025
+
+# The zone of the city's clocks, for exports that are written in local time.
+CITY_ZONE = "America/New_York"
+
 
 @dataclass(frozen=True)
 class Thresholds:

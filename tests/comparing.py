@@ -1,14 +1,15 @@
 """Comparing Spark results with each other and with DuckDB."""
 
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
@@ -44,10 +45,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def physical_plan(result: DataFrame, mode: str = "formatted") -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing the output instead would mix up the plans of different threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
+
+
+@contextmanager
+def written_plans() -> Iterator[list[tuple[SparkSession, str]]]:
+    """Record the session and the plan of everything that any thread writes as Parquet during the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append((writer._spark, physical_plan(writer._df)))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
 
 
 def _plain(value):

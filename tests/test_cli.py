@@ -9,6 +9,7 @@ import pytest
 
 from civicmill.cli import COMMANDS, main
 from civicmill.sources.schemas import FEED_SCHEMA
+from civicmill.sources.tables import Table
 from tests.building import LOT_A, lot, request, version, write_parquet
 from tests.comparing import tuples
 
@@ -54,6 +55,43 @@ def test_a_month_in_the_life_of_the_tables(run, tmp_path, caplog, capsys):
     assert LOT_A in capsys.readouterr().out
 
 
+def test_every_refused_file_is_logged_and_saved(spark, run, tmp_path, caplog):
+    names = [f"bad{number:02}.csv" for number in range(25)]
+    for name in names:
+        write_csv(tmp_path / "lots" / name, [{"bbl": LOT_A}])
+    assert run("run --format csv --requests ~/requests --lots ~/lots --output ~/out") == 0
+    assert all(name in caplog.text for name in names)
+    assert tuples(
+        spark.read.parquet(f"{tmp_path}/out/refused_exports"), "file_name", "records"
+    ) == [(name, 1) for name in names]
+
+
+def test_readers_between_a_stopped_merge_and_its_rerun_lose_nothing(spark, run, tmp_path, caplog):
+    write_csv(tmp_path / "requests/older.csv", [request(8, datetime(2020, 1, 1)), request(9, datetime(2022, 1, 1))])
+    merge = "merge --updates ~/feed --format csv --lots ~/lots --output ~/out"
+    assert run("silver --format csv --requests ~/requests --lots ~/lots --output ~/out") == 0
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_publish", None)
+        assert run(merge) == 1
+    for reader in ("gold --output ~/out", "check-gold --gold ~/out", "analyses --output ~/out"):
+        assert run(f"{reader} --silver ~/out/silver_requests") == 1
+        assert "has not ended" in caplog.messages[-1]
+    assert run(merge) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/silver_requests"), "request_id") == [(key,) for key in "123489"]
+
+
+def test_merges_are_proposed_from_silver_and_applied_to_gold(spark, run, tmp_path):
+    write_csv(tmp_path / "requests/plural.csv", [request(9, problem="Potholes")])
+    silver = "--silver ~/out/silver_requests"
+    assert run("silver --format csv --requests ~/requests --lots ~/lots --output ~/out --time-zone Europe/Paris") == 0
+    assert run(f"query merge_equivalent_categories {silver} --save ~/merges") == 0
+    assert run(f"gold {silver} --output ~/out --merges ~/merges") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/property_repeat_problems"), "request_count") == [(4,)]
+    assert run("directory --output ~/out") == 0
+    assert run(f"analyses {silver} --output ~/out --only demand_trend_by_zip") == 0
+    assert run(f"query profile_requests {silver}") == 1
+
+
 def test_a_missing_column_or_path_fails_and_writes_nothing(run, tmp_path, caplog):
     assert run("check-headers --requests ~/requests --lots ~/lots") == 0
     assert run("check-headers --requests ~/requests --lots ~/lots --exact") == 1

@@ -14,7 +14,7 @@ from civicmill.jobs.silver import publish_silver
 from civicmill.jobs.updates import refresh_profiles, upsert_silver
 from civicmill.operators.gates import GateError
 from civicmill.plans import properties, silver
-from civicmill.plans.gold import GOLD_TABLES, matched_lots
+from civicmill.plans.gold import GOLD_TABLES, lot_tallies
 from civicmill.plans.screening import Screened
 from civicmill.settings import FEED_AS_OF, SNAPSHOT_AS_OF
 from civicmill.sources.tables import Table
@@ -110,7 +110,7 @@ def test_deliveries_can_be_merged_twice_and_out_of_order(spark, snapshot, lots,
 
 def test_profiles_follow_a_corrected_request_although_every_step_is_stopped_once(spark, snapshot, lots, output):
     published = publish_silver(snapshot, lots, output, SNAPSHOT_AS_OF)[SILVER]
-    output.table("property_profile").overwrite(properties.profile(published, matched_lots(published)))
+    output.table("property_profile").overwrite(properties.tallied_profile(lot_tallies(published)))
     correction = raw_versions(spark, [version(1, 0, request(4, bbl=LOT_C))])
     with stopped_at(Table, "_publish"):
         upsert_silver(correction, lots, output, FEED_AS_OF)

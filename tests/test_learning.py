@@ -1,17 +1,17 @@
 """The models, judged on held-out data against simple baselines."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from civicmill.learning import repeat_risk, resolution_time, segments
+from civicmill.learning import demand_forecast, repeat_risk, resolution_time, segments
 from civicmill.queries import analyses
-from civicmill.queries.analyses import HOLDOUT_YEAR
 from civicmill.queries.shared import usable_lots, usable_requests
-from tests.building import LOT_A, LOT_B, cleaned_lots, cleaned_requests, lot, numbered, request
+from civicmill.settings import HOLDOUT_YEAR
+from tests.building import LOT_A, LOT_B, cleaned_lots, cleaned_requests, frame, lot, numbered, request
 from tests.comparing import tuples
 
 
@@ -81,6 +81,10 @@ def test_nothing_from_the_predicted_years_reaches_the_models(spark, odd_data):
     def risks(rows) -> dict:
         return dict(tuples(repeat_risk.score_year(rows, lots, HOLDOUT_YEAR), "bbl", "risk"))
 
+    def forecasts(rows) -> list:
+        return tuples(demand_forecast.forecast_year(rows, HOLDOUT_YEAR).drop("actual_requests"))
+
+    assert forecasts(known) == forecasts(known.where(is_past))
     assert hours(known) == pytest.approx(hours(blinded))
     assert risks(known) == pytest.approx(risks(known.where(is_past)), abs=1e-3)
 
@@ -91,6 +95,7 @@ def test_models_cope_with_next_to_no_data(spark):
     assert tuples(resolution_time.predict_from_year(single, 2024)) == [("1", 1.0, None)]
     assert tuples(repeat_risk.score_year(single, lots, 2025)) == [(LOT_A, 1, False, 0.5)]
     assert segments.segment_by_needs(single, lots).isEmpty()
+    assert demand_forecast.forecast_year(single, 2025).isEmpty()
 
 
 def test_equal_mixes_share_a_segment(spark):
@@ -98,3 +103,34 @@ def test_equal_mixes_share_a_segment(spark):
     lots = cleaned_lots(spark, [lot(LOT_A), lot(LOT_B)])
     found = segments.segment_by_needs(cleaned_requests(spark, numbered(raw)), lots)
     assert tuples(found) == [(LOT_A, 6, "A", 0), (LOT_B, 18, "A", 0)]
+
+
+def test_every_agency_counts_however_many_there_are(spark, either_join):
+    broad = [(f"broad{lot}", f"A{agency}") for lot in range(20) for agency in range(63) for _ in range(20)]
+    narrow = [(f"narrow{group}-{lot}", f"Z{group}") for group in range(5) for lot in range(50) for _ in range(5)]
+    requests = frame(spark, "bbl string, agency string", broad + narrow)
+    found = segments.segment_by_needs(requests, requests.select("bbl").distinct())
+    expected = [("A0", 5, 20), *((f"Z{group}", group, 50) for group in range(5))]
+    assert tuples(found.groupBy("top_agency", "segment").count()) == expected
+
+
+def test_the_forecast_beats_a_twelfth_of_last_year(spark, data_dir):
+    last_year = usable_requests(spark, data_dir).where(F.col("request_year") == HOLDOUT_YEAR - 1)
+    totals = {row[:2]: row[2] for row in tuples(last_year.groupBy("borough", "complaint_type").count())}
+    rows = tuples(analyses.forecast_monthly_demand(spark, data_dir))
+    assert len({row[:3] for row in rows}) == len(rows) == 12 * len({row[:2] for row in rows})
+    actual, forecast, flat = np.array([(*row[3:], totals.get(row[:2], 0) / 12) for row in rows]).T
+    assert forecast.min() >= 0
+    assert np.mean((forecast - actual) ** 2) < np.mean((flat - actual) ** 2)
+
+
+def test_a_season_comes_back_in_the_forecast_and_a_storm_does_not(spark):
+    heat = [(None, "Heat", year, 1) for year in range(2021, 2025) for _ in range(12)]
+    trees = [("BRONX", "Tree", year, month) for year in range(2021, 2025) for month in range(1, 13) for _ in range(10)]
+    storm = [("BRONX", "Tree", 2022, 8)] * 60
+    schema = "borough string, complaint_type string, request_year int, request_month int"
+    found = demand_forecast.forecast_year(frame(spark, schema, heat + trees + storm), 2025)
+    forecast = {row[:2]: row[2] for row in tuples(found, "complaint_type", "month_start", "forecast_requests")}
+    assert forecast["Heat", date(2025, 1, 1)] == pytest.approx(12, rel=0.15)
+    assert forecast["Heat", date(2025, 7, 1)] == pytest.approx(0, abs=0.01)
+    assert forecast["Tree", date(2025, 8, 1)] == pytest.approx(10, rel=0.15)

@@ -1,5 +1,6 @@
 """The general operators against brute force, on both their small-data and their large-data paths."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import groupby
@@ -10,15 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicmill.functions.numbers import rounded_ratio
-from civicmill.operators import balance
 from civicmill.operators.changes import changed_rows
 from civicmill.operators.components import connected_components
 from civicmill.operators.duplicates import (
     drop_repeated_keys,
     drop_resent_rows,
     keep_one_copy,
+    mark_copies,
     mark_repeated_keys,
-    separate_copies,
 )
 from civicmill.operators.frequent import heavy_values
 from civicmill.operators.gates import GateError, compare_counts, count_rows, enforce, enforce_counts
@@ -48,40 +48,44 @@ def rows_per(rows, task) -> list[int]:
     return [count for _, count in tuples(rows.groupBy(task).count())]
 
 
-@pytest.mark.parametrize("words", [1, 4, 2**21])
-def test_keep_one_copy_however_full_the_bitmap_is(spark, copies, words):
-    kept = keep_one_copy(frame(spark, "key string, value int", copies), "key", F.col("value"), words)
+def test_keep_one_copy(spark, copies):
+    kept = keep_one_copy(frame(spark, "key string, value int", copies), "key", F.col("value"))
     assert Counter(tuples(kept)) == lowest_per_key(copies)
 
 
-@pytest.mark.parametrize(("words", "max_copies"), [(1, 2), (4, 50), (2**21, 2), (2**21, 1000)])
-def test_separate_copies_accounts_for_every_row(spark, copies, words, max_copies):
-    rows = frame(spark, "key string, value int", copies)
-    parts = separate_copies(rows, "key", F.col("value"), F.col("value") < 3, words, max_copies)
-    kept, dropped, watched = (Counter(tuples(part)) for part in parts)
-    assert kept == lowest_per_key(copies)
-    assert kept + dropped == Counter(copies)
-    assert watched == Counter(row for row in kept if row[1] < 3)
+@pytest.mark.parametrize("max_copies", [2, 1000])
+def test_marking_copies_accounts_for_every_row(spark, copies, max_copies):
+    rows = frame(spark, "key string, value int", copies).repartition(5)
+    marked = tuples(mark_copies(rows, "key", F.col("value"), "dropped", max_copies))
+    assert Counter(row[:2] for row in marked if not row[2]) == lowest_per_key(copies)
+    assert Counter(row[:2] for row in marked) == Counter(copies)
 
 
 @pytest.mark.parametrize("rows", [[], [("a", 1), ("b", 1)]])
-def test_separate_copies_without_any(spark, rows):
-    parts = separate_copies(frame(spark, "key string, value int", rows), "key", F.col("value"))
-    assert [tuples(part) for part in parts] == [rows, [], []]
+def test_marking_copies_without_any(spark, rows):
+    marked = mark_copies(frame(spark, "key string, value int", rows), "key", F.col("value"), "dropped")
+    assert tuples(marked) == [(*row, False) for row in rows]
 
 
-def test_the_copies_of_a_hot_key_are_not_sorted_by_one_task(spark):
-    rows = store(spark.range(0, 9000, numPartitions=1).withColumn("key", F.lit("hot")), "one-file")
+@pytest.mark.parametrize("key", ["hot", None])
+def test_the_copies_of_a_hot_key_are_not_sorted_by_one_task(spark, key):
+    rows = store(spark.range(0, 9000, numPartitions=1).withColumn("key", F.lit(key).cast("string")), "one-file")
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        kept, dropped, _ = separate_copies(rows, "key", F.col("id"), max_copies=100)
-    assert tuples(kept) == [(0, "hot")]
-    assert max(rows_per(dropped, F.input_file_name())) < 9000 / 3
+        marked = store(mark_copies(rows, "key", F.col("id"), "dropped", max_copies=100), "marked")
+    assert tuples(marked.where("NOT dropped"), "id") == ([(0,)] if key else [])
+    assert max(rows_per(marked, F.input_file_name())) < 9000 / 3
 
 
-def test_resent_rows_are_dropped_across_arrow_batches(spark, copies):
-    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        once_each = drop_resent_rows(frame(spark, "key string, value int", copies), ["key", "value"])
-        assert Counter(tuples(once_each)) == Counter(set(copies))
+def test_a_streams_resent_rows_are_thinned_per_input_partition_without_python(spark, copies, tmp_path):
+    rows, received = frame(spark, "key string, value int", copies), []
+    rows.repartition(4).write.parquet(f"{tmp_path}/feed")
+    once_each = drop_resent_rows(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/feed"), ["key"])
+    writer = once_each.writeStream.foreachBatch(lambda batch, _: received.extend(tuples(batch, "key")))
+    job = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state").start()
+    job.awaitTermination()
+    assert Counter(received) == Counter({(key,) for key, _ in copies})
+    plan = job._jsq.explainInternal(False)
+    assert re.search(r"hashpartitioning\(key#\d+, _origin", plan) and not re.search("Arrow|Python", plan)
 
 
 def test_no_copy_of_a_repeated_key_is_trusted(spark, copies, either_join):
@@ -113,15 +117,6 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark):
         assert max(rows_per(joined, F.spark_partition_id())) < 30_000 / 4
 
 
-@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (64, False)])
-def test_a_table_is_spread_only_if_few_tasks_would_read_it(spark, tmp_path, monkeypatch, files, is_shuffled):
-    monkeypatch.setattr(balance, "MIN_TASK_BYTES", 1)
-    monkeypatch.setattr(balance, "UNSPLIT_BYTES", 0)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    spark.range(0, 640, numPartitions=files).write.parquet(f"{tmp_path}/table")
-    assert ("Exchange" in physical_plan(balance.spread(spark.read.parquet(f"{tmp_path}/table")))) == is_shuffled
-
-
 @pytest.mark.parametrize("max_rows", [10, 10_000])
 @pytest.mark.parametrize("within", [(), ("team",)])
 def test_number_rows(spark, max_rows, within):

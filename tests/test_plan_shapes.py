@@ -2,13 +2,16 @@
 
 import re
 
+from civicmill.jobs.gold import publish_gold
+from civicmill.jobs.layout import SILVER
+from civicmill.jobs.silver import publish_silver
 from civicmill.plans.silver import build_silver
-from civicmill.queries import cleaning, gold, reports
+from civicmill.queries import cleaning, feeds, gold, profiles, reports
 from civicmill.session import temporary_settings
 from civicmill.settings import SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests
 from civicmill.sources.schemas import REQUESTS
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, written_plans
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -23,17 +26,35 @@ def test_cleaning_reads_only_its_columns_and_does_not_shuffle(spark, city_data):
     assert "Exchange" not in plan
 
 
-def test_only_possible_copies_are_fingerprinted_and_a_hot_id_is_thinned_before_its_shuffle(spark, city_data):
+def scans_of(table: str, plans: list[str]) -> int:
+    return sum(len(re.findall(rf"Location: .*/{table}", plan)) for plan in plans)
+
+
+def test_copies_go_in_one_scan_and_a_narrow_shuffle_before_which_a_hot_id_is_thinned(spark, city_data):
     with temporary_settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
         plan = physical_plan(gold.demand_by_complaint_borough(spark, city_data))
-    *key_passes, main_pass, copies = scanned_columns(plan)
-    assert all(columns == {"unique_key"} for columns in key_passes)
-    assert main_pass == {"unique_key", "created_date", "problem", "borough"}
-    assert copies == set(REQUESTS.columns)
+    assert scanned_columns(plan) == [set(REQUESTS.columns)]
+    assert max(
+        map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
+    ) == 6, "four source columns, the ID and the hash"
     assert plan.count("sha2(") == 1
     assert "row_number(), 1, Partial" in plan
 
 
+def test_silver_scans_the_wide_requests_once_and_gold_scans_silver_five_times(spark, city_data, output):
+    with written_plans() as written:
+        publish_silver(read_requests(spark, city_data), read_lots(spark, city_data), output, SNAPSHOT_AS_OF)
+        publish_gold(output.table(SILVER), output)
+    plans = [plan for _, plan in written]
+    assert (scans_of("service_requests.parquet", plans), scans_of(SILVER, plans)) == (1, 5)
+
+
+def test_a_sample_is_drawn_before_the_shuffle_and_a_preview_compares_few_rows(spark, city_data):
+    plan = physical_plan(profiles.sample_by_hash(spark, city_data))
+    assert plan.index("md5(") < plan.index(") Exchange")
+    assert scans_of("service_requests.parquet", [physical_plan(feeds.snapshot_changes(spark, city_data))]) == 0
+
+
 def test_the_creation_time_is_parsed_once_although_four_rules_test_it(spark, city_data):
     assert physical_plan(gold.demand_by_area_month(spark, city_data)).count("M/d/yyyy") == 1
 

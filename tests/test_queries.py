@@ -1,20 +1,21 @@
 """Every ready-made query against the plain SQL beside it."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.queries.catalog import QUERIES
 from civicmill.queries.plain_sql import plain_sql
 from civicmill.session import temporary_settings
-from tests.comparing import assert_same_rows, physical_plan, run_sql
+from civicmill.sources.scratch import store
+from tests.comparing import assert_same_rows, physical_plan, run_sql, written_plans
 
-# Their results are not fixed. They are tested in test_analyses.py and test_learning.py.
+# SQL can't state their results. They are tested in test_analyses.py, test_learning.py and test_publishing.py.
 WITHOUT_SQL = {
     "sample_seeded",
     "approx_demand_rollup",
@@ -22,12 +23,23 @@ WITHOUT_SQL = {
     "predict_resolution_hours",
     "predict_repeat_properties",
     "cluster_property_needs",
+    "forecast_monthly_demand",
+    "merged_repeat_problems",
+    "localize_request_times",
+    "publish_analyses",
 }
 
 
-def compare_with_sql(spark: SparkSession, name: str, data_dir: str) -> None:
+def assert_scalable(result: DataFrame, written: Sequence[tuple[SparkSession, str]]) -> None:
+    """Neither the result nor anything that its session wrote on the way pairs all rows or calls Python per row."""
+    for plan in [physical_plan(result), *(plan for session, plan in written if session is result.sparkSession)]:
+        assert plan.startswith("== Physical Plan ==")
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+def compare_with_sql(spark: SparkSession, name: str, data_dir: str, written: Sequence[tuple] = ()) -> None:
     result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_scalable(result, written)
     assert_same_rows(result, run_sql(plain_sql(name), data_dir))
 
 
@@ -36,9 +48,9 @@ def comparisons(request, spark, city_data, odd_data) -> Iterator[dict[tuple[str,
     """Starts all selected comparisons, a few at a time, since one small query leaves most cores idle."""
     folders = {"city": city_data, "odd": odd_data}
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=5) as pool:
+    with written_plans() as written, ThreadPoolExecutor(max_workers=5) as pool:
         yield {
-            (name, tables): pool.submit(compare_with_sql, spark.newSession(), name, folders[tables])
+            (name, tables): pool.submit(compare_with_sql, spark.newSession(), name, folders[tables], written)
             for name, tables in map(itemgetter("name", "tables"), selected)
         }
         pool.shutdown(cancel_futures=True)
@@ -50,8 +62,16 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_the_plan_check_notices_a_planted_cross_join(spark, is_stored):
+    session = spark.newSession()
+    pairs = session.range(3).crossJoin(session.range(3).toDF("other"))
+    with written_plans() as written, pytest.raises(AssertionError, match="NestedLoopJoin"):
+        assert_scalable(store(pairs, "pairs") if is_stored else pairs, written)
+
+
 @pytest.mark.parametrize("name", ["publish_silver", "property_profile"])
-def test_tables_large_enough_to_be_spread_over_the_cores(spark, data_root, name):
+def test_tables_large_enough_to_fill_several_tasks(spark, data_root, name):
     compare_with_sql(spark, name, str(data_root / "sf0.1"))
 
 

@@ -48,7 +48,7 @@ def test_an_id_is_lost_if_its_survivor_has_a_bad_date(spark):
     bad = min((request(1, created_date=f"day {number}", status=" CLOSED") for number in range(50)), key=fingerprint)
     assert fingerprint(bad) < fingerprint(good)
     screened = screen_requests(raw_requests(spark, [good, bad]), SNAPSHOT_AS_OF)
-    assert clean_usable(screened.survivors, SNAPSHOT_AS_OF).isEmpty()
+    assert clean_usable(screened.usable, SNAPSHOT_AS_OF).isEmpty()
     assert tuples(screened.rejected_dates, "quality_reason") == [("invalid_created_at",)]
     assert_same_rows(screened.rejected_dates.select(*REQUESTS.columns), raw_requests(spark, [bad]))
     assert_same_rows(screened.rejected_ids.select(*REQUESTS.columns), raw_requests(spark, [good]))
