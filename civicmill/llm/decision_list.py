@@ -7,6 +7,7 @@ beginning that does best on the other third. The examples that it covers are the
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import and_
 
 import numpy as np
@@ -112,21 +113,28 @@ def _grow(examples: pd.DataFrame, label: int) -> tuple[Threshold, ...]:
 
 
 def _best_threshold(statistics: pd.DataFrame, is_wanted: np.ndarray) -> Threshold | None:
-    """The cut with the highest information gain, if any gains. Among equals, the one in the widest gap."""
+    """Each statistic offers its cut with the highest information gain, in either direction, if any gains.
+
+    The offer wins that still gains most when every example moves the wrong way by the spread of the
+    unwanted ones. So a wide gap is preferred to a cut that only just separates these examples.
+    """
     if is_wanted.all() or not is_wanted.any():
         return None
-    best, best_merit = None, (1e-9, 0.0)
-    for name in statistics:
-        order = np.argsort(statistics[name].to_numpy(), kind="stable")
-        values = statistics[name].to_numpy()[order]
-        cuts = np.flatnonzero(np.diff(values)) + 1
-        if not len(cuts):
-            continue
-        below = np.cumsum(is_wanted[order])[cuts - 1]
-        for above, wanted, size in ((False, below, cuts), (True, is_wanted.sum() - below, len(values) - cuts)):
-            gains = wanted * np.log2(np.maximum(wanted, 1) / size / is_wanted.mean())
-            cut = cuts[gains.argmax()]
-            merit = (gains.max(), (values[cut] - values[cut - 1]) / values.std())
-            if merit > best_merit:
-                best, best_merit = Threshold(name, above, float(values[cut - 1] + values[cut]) / 2), merit
-    return best
+    offers = {}
+    for name, sign in product(statistics, (1, -1)):
+        values = sign * statistics[name].to_numpy()
+        wanted, unwanted, different = np.sort(values[is_wanted]), np.sort(values[~is_wanted]), np.unique(values)
+        cuts = (different[1:] + different[:-1]) / 2
+        gains = _gain_above(cuts, wanted, unwanted)
+        if gains.max(initial=0) > 1e-9:
+            cut, spread = cuts[gains.argmax()], np.subtract(*np.percentile(unwanted, [75, 25]))
+            safe_gain = _gain_above(cut, wanted - spread, unwanted + spread)
+            offers[Threshold(name, sign > 0, float(sign * cut))] = (max(safe_gain, 0), gains.max())
+    return max(offers, key=offers.get, default=None)
+
+
+def _gain_above(cuts: np.ndarray, wanted: np.ndarray, unwanted: np.ndarray) -> np.ndarray:
+    """The wanted values above each cut, times the bits by which the cut makes them likelier."""
+    right, wrong = (len(values) - np.searchsorted(values, cuts, "right") for values in (wanted, unwanted))
+    precision = np.maximum(right, 1) / np.maximum(right + wrong, 1)
+    return right * np.log2(precision * (len(wanted) + len(unwanted)) / len(wanted))

@@ -1,6 +1,6 @@
 """Quality rules that are learned from labelled documents and can be read like hand-written ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.llm.corpus import labelled_sample
@@ -20,11 +20,11 @@ def learn_quality_rules(
 ) -> DecisionList:
     """Learn rules that pick out the documents whose label is not 1.
 
-    They are fitted on the ratios of at most ``max_examples`` labelled documents. Null labels and
-    IDs are ignored, and a repeated ID counts once, with its lowest label. Without examples of
-    both kinds there are no rules, and the list accepts everything.
+    They are fitted on the ratios of at most ``max_examples`` labelled documents, less those that the
+    base rules decide. Null labels and IDs are ignored, and a repeated ID counts once, with its lowest
+    label. Without examples of both kinds there are no rules, and the list accepts everything.
     """
-    sample = with_counts(labelled_sample(docs, labels, label, max_examples, seed))
+    sample = with_counts(labelled_sample(docs, labels, label, max_examples, seed)).where(~_fails_base_rules())
     examples = sample.select("doc_id", "label", *named(**ratios())).toArrow().sort_by("doc_id")
     return learn_decision_list(examples.drop_columns("doc_id").to_pandas(), GOOD, seed=seed)
 
@@ -36,8 +36,7 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     verdict and an empty table stays empty. A null or empty text has no words and fails the base
     rules. Other columns pass through, nulls included, unless they have the name of an added one.
     """
-    words, statistics = F.col("n_words"), ratios()
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+    base_failed, statistics = _fails_base_rules(), ratios()
     kept = ~base_failed & (rules.label(statistics) == GOOD)
     return with_counts(docs).withColumns({"base_failed": base_failed, "rule": rules.reason(statistics), "kept": kept})
 
@@ -45,3 +44,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
     return judge_quality(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
+
+
+def _fails_base_rules() -> Column:
+    words = F.col("n_words")
+    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

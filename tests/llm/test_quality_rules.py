@@ -39,6 +39,12 @@ def test_a_threshold_lies_in_the_middle_of_the_gap():
     assert str(learn_decision_list(examples, default=1)) == "WHEN x > 0.3 THEN 0\nELSE 1"
 
 
+def test_two_wide_gaps_are_preferred_to_one_narrow_one():
+    good = [{"narrow": 4 + step / 20, "one": 0.0, "other": 0.0, "label": 1} for step in range(20)]
+    bad = [{"narrow": 5.0, "one": kind, "other": 1 - kind, "label": 0} for kind in [0.0, 1.0] * 6]
+    assert set(map(str, learn_decision_list(pd.DataFrame(good + bad), default=1).rules)) == {"one > 0.5", "other > 0.5"}
+
+
 @pytest.mark.parametrize("labels", [[], [1] * 6, [0] * 6, [0, 1] * 3])
 def test_examples_that_nothing_separates_give_no_rules(labels):
     assert learn_decision_list(pd.DataFrame({"x": [0.5] * len(labels), "label": labels}), default=1) == NO_RULES
