@@ -7,8 +7,8 @@ from civicmill.llm.dart_minhash import WeightedSets
 from civicmill.llm.ngrams import extend
 from civicmill.llm.texts import Texts
 
-# Shingles per factor of the matrix product that counts common ones.
-MATRIX_COLUMNS = 4096
+# Common shingles are counted by products of matrices with this many cells.
+MATRIX_CELLS = 1 << 22
 
 
 def shingle_sets(texts: Texts, size: int) -> WeightedSets:
@@ -40,9 +40,10 @@ def similarities(sets: WeightedSets) -> np.ndarray:
     is_shared = np.bincount(column)[column] > 1
     row, column = sets.owner[entry][is_shared], dense_ids(column[is_shared])
     common, columns = np.zeros((sets.count, sets.count)), column.max(initial=-1) + 1
-    for first in range(0, columns, MATRIX_COLUMNS):
-        inside = (column >= first) & (column < first + MATRIX_COLUMNS)
-        has = np.zeros((sets.count, min(MATRIX_COLUMNS, columns - first)), np.float32)
+    width = MATRIX_CELLS // sets.count
+    for first in range(0, columns, width):
+        inside = (column >= first) & (column < first + width)
+        has = np.zeros((sets.count, min(width, columns - first)), np.float32)
         has[row[inside], column[inside] - first] = 1
         common += has @ has.T
     totals = sets.totals()
