@@ -1,9 +1,9 @@
 """Finding which members of a group are related, without listing its pairs and however large it is.
 
 A task compares the members of one *tile* of bounded size, and reports one link per member. A small
-group is one tile. A large one is dealt into chunks that all also get one member, the pivot. Members
-that reach the pivot within their chunk are thereby connected to each other. Only the remaining
-*outsiders* still have to meet the other chunks, in a second round of tiles. So a group of copies
+group is one tile. A large one is dealt into chunks that all also get its most central member, the
+pivot. Members that reach the pivot within their chunk are thereby connected to each other. Only the
+remaining *outsiders* still have to meet everyone, in a second set of tiles. So a group of copies
 costs in proportion to its size, and no connection is lost in any group.
 """
 
@@ -16,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.llm.arrays import equal_runs
-from civicmill.llm.corpus import map_whole_groups
+from civicmill.llm.corpus import chance, map_whole_groups
 from civicmill.llm.texts import Texts
 from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store_and_measure
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
+
+# Small chunks need few comparisons. But each further tile of outsiders needs another copy of the
+# group, so their tiles are this many times as large.
+SECOND_TILE_SCALE = 4
 
 Relation = Callable[[Texts], np.ndarray]
 
@@ -29,14 +33,14 @@ Relation = Callable[[Texts], np.ndarray]
 def spanning_links(members: DataFrame, related: Relation, chunk_rows: int) -> DataFrame:
     """Links (``node``, ``root``) that connect two members exactly if a chain of related members does.
 
-    ``members`` has an integer ``group`` and ``node`` and a ``payload``, and is read several times.
+    ``members`` has an integer ``group``, ``node`` and ``centrality`` and a ``payload``, and is read several times.
     ``related`` turns the payloads of a tile into a symmetric boolean matrix. A chunk has about
     ``chunk_rows`` members, or fewer if their payloads exceed ``CHUNK_BYTES``.
     """
-    chunks = F.ceil(F.greatest(F.count("*") / chunk_rows, F.sum(F.octet_length("payload")) / CHUNK_BYTES))
-    pivot = F.min_by("node", F.xxhash64("node", "group"))
-    large = members.groupBy("group").agg(chunks.alias("chunks"), pivot.alias("pivot")).where("chunks > 1")
-    sized = Lookup.of(large, "group").join(members, spread_by="node").fillna({"chunks": 1})
+    pivot = F.max_by("node", F.col("centrality") + chance(0, "node", "group")).alias("pivot")
+    chunks = _parts(chunk_rows, CHUNK_BYTES).alias("chunks")
+    large = Lookup.of(members.groupBy("group").agg(chunks, pivot).where("chunks > 1"), "group")
+    sized = large.join(members, spread_by="node").fillna({"chunks": 1})
 
     is_pivot = F.col("node").eqNullSafe(F.col("pivot"))
     chunk = F.explode(F.when(is_pivot, _every("chunks")).otherwise(F.array(_own("chunks"))))
@@ -45,17 +49,27 @@ def spanning_links(members: DataFrame, related: Relation, chunk_rows: int) -> Da
     links = found.where("node != root").select("node", "root")
     if not measured["outsiders"]:
         return links
-
-    listed = Lookup.of(found.where("outsider").select("group", "node"), "group", "node")
-    outsiders = listed.join(sized, "left_semi", spread_by=None)
-    batches = Lookup.of(outsiders.groupBy("group").agg(chunks.alias("batches")), "group")
-    visitors = batches.join(outsiders, "inner", spread_by="node").withColumn("chunk", F.explode(_every("chunks")))
-    visitors = visitors.where(F.col("chunk") != _own("chunks")).withColumn("batch", _own("batches"))
-    hosts = batches.join(sized, "inner", spread_by="node").withColumn("batch", F.explode(_every("batches")))
-    second_tiles = visitors.unionByName(hosts.withColumn("chunk", _own("chunks"))).withColumn("is_pivot", F.lit(False))
+    second_tiles = _outsider_tiles(found.where("outsider"), members, large.table, chunk_rows)
     return links.unionByName(_link_tiles(second_tiles, related).select("node", "root"))
 
 
+def _outsider_tiles(outsiders: DataFrame, members: DataFrame, large_groups: DataFrame, chunk_rows: int) -> DataFrame:
+    """Each batch of a group's outsiders with each chunk of all its members."""
+    batches = _parts(SECOND_TILE_SCALE * chunk_rows, SECOND_TILE_SCALE * CHUNK_BYTES)
+    chunks = large_groups.select("group", F.ceil(F.col("chunks") / SECOND_TILE_SCALE).alias("chunks"))
+    open_groups = Lookup.of(outsiders.groupBy("group").agg(batches.alias("batches")).join(chunks, "group"), "group")
+    visitors, hosts = (open_groups.join(rows, "inner", spread_by="node") for rows in (outsiders, members))
+    member = "group", "node", "payload", F.lit(False).alias("is_pivot")
+    visits = visitors.select(*member, _own("batches").alias("batch"), F.explode(_every("chunks")).alias("chunk"))
+    return visits.union(hosts.select(*member, F.explode(_every("batches")), _own("chunks")))
+
+
+def _parts(part_rows: int, part_bytes: int) -> Column:
+    """An aggregate: the number of parts to deal a group into. However large the payloads, a part has two."""
+    rows, size = F.count("*"), F.sum(F.octet_length("payload"))
+    return F.ceil(F.least(F.greatest(rows / part_rows, size / part_bytes), rows / 2))
+
+
 def _own(parts: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(parts))
 
@@ -65,19 +79,25 @@ def _every(parts: str) -> Column:
 
 
 def _link_tiles(tiles: DataFrame, related: Relation) -> DataFrame:
-    def link(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Link members to the pivot or else their lowest relative, so that groups with common members repeat links.
+
+    Outsiders are reported too, with their payloads.
+    """
+
+    def link(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = batch.sort_by([("tile", "ascending"), ("is_pivot", "descending"), ("node", "ascending")])
         payloads, is_pivot = Texts.of(rows["payload"]), rows["is_pivot"].to_numpy(zero_copy_only=False)
         roots, is_outsider = np.arange(len(rows)), np.zeros(len(rows), bool)
         for first, last in pairwise(equal_runs(rows["tile"].to_numpy()).tolist()):
             roots[first:last] = first + _first_connected(related(payloads.part(first, last)))
-            for pivot in first + np.flatnonzero(is_pivot[first:last]):
-                is_outsider[first:last] |= roots[first:last] != roots[pivot]
-        linked = rows.select(["group", "node"]).append_column("root", rows["node"].take(roots))
-        is_news = is_outsider | (roots != np.arange(len(rows)))
-        yield linked.append_column("outsider", pa.array(is_outsider)).filter(is_news)
-
-    keyed = tiles.select(F.xxhash64("group", "chunk", "batch").alias("tile"), "group", "node", "is_pivot", "payload")
-    return map_whole_groups(keyed, "tile", link, "group long, node long, root long, outsider boolean")
+            is_outsider[first:last] = is_pivot[first] & (roots[first:last] != first)
+        linked = rows.append_column("root", rows["node"].take(roots)).append_column("outsider", pa.array(is_outsider))
+        yield linked.drop_columns(["tile", "is_pivot"]).filter(is_outsider | (roots != np.arange(len(rows))))
+
+    tile, payload = F.xxhash64("group", "chunk", "batch").alias("tile"), F.col("payload").cast("binary")
+    returns = "group long, node long, payload binary, root long, outsider boolean"
+    found = map_whole_groups(tiles.select(tile, "group", "node", "is_pivot", payload), "tile", link, returns)
+    return found.withColumn("payload", F.when(F.col("outsider"), F.col("payload")))
 
 
 def _first_connected(related: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmill.llm.arrays import blobs, lists, mix, structs
@@ -29,7 +29,7 @@ from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store, store_and_measure, store_result
 
 # A bucket of more chunks than this is first rid of the texts that share too little with any other.
-CROWDED_CHUNKS = 8
+CROWDED_CHUNKS = 32
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Resemblance:
     bands: int = 25
     band_rows: int = 5
     seed: int = 0
-    chunk_rows: int = 512
+    chunk_rows: int = 128
 
     def sign(self, texts: Texts) -> pa.StructArray:
         """A 128-bit digest of the shingles, a key per band, and a sketch with one byte per coordinate."""
@@ -111,6 +111,7 @@ def _classify(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     buckets = _shared_buckets(nodes.where("node = key"), node_texts, resemblance)
     families = _connect(spanning_links(buckets, resemblance.might_hold, resemblance.chunk_rows))
     relatives = families.table.union(families.table.select("root", "root").distinct()).toDF("node", "group")
+    relatives = relatives.join(buckets.select("node", "centrality").distinct(), "node")
     members = store(Lookup.of(relatives, "node").join(node_texts, "inner", spread_by=None), "families")
     classes = _connect(spanning_links(members, resemblance.holds, resemblance.chunk_rows))
 
@@ -131,11 +132,15 @@ def _connect(links: DataFrame) -> Lookup:
 
 
 def _shared_buckets(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The members of all buckets that have several, with their sketches as payload."""
+    """The members of all buckets that have several, with their sketches as payload.
+
+    A node's centrality is the size of all its buckets, which is greatest for the original of many edited copies.
+    """
     entries = nodes.select("node", F.explode("buckets").alias("group"))
     shared = entries.groupBy("group").count().where("count > 1")
     is_crowded = F.col("count") > CROWDED_CHUNKS * resemblance.chunk_rows
-    members = entries.join(shared, "group").join(nodes.select("node", F.col("sketch").alias("payload")), "node")
+    members = entries.join(shared, "group").withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
+    members = members.join(nodes.select("node", F.col("sketch").alias("payload")), "node")
     members, measured = store_and_measure(members, "buckets", crowded=F.count_if(is_crowded))
     if not measured["crowded"]:
         return members.drop("count")

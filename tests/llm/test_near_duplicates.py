@@ -5,8 +5,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from civicmill.llm import queries
+from civicmill.llm import near_duplicates, queries, shingles
 from civicmill.llm.arrays import mix
 from civicmill.llm.dart_minhash import WeightedSets, signatures
 from civicmill.llm.group_links import spanning_links
@@ -45,7 +46,8 @@ def test_a_signature_is_full_and_depends_only_on_its_set_and_the_seed():
     assert (signatures(weighted_sets(*sets), 64, seed=1) != together[:-1]).all()
 
 
-def test_similarities_count_repeated_shingles():
+def test_similarities_count_repeated_shingles(monkeypatch):
+    monkeypatch.setattr(shingles, "MATRIX_CELLS", 7000)
     texts = ["a " * 14, "A " * 9, "a a", "a a", prose(1, 6000), edited(prose(1, 6000), range(0, 6000, 90)), "b"]
     sets = list(map(brute_force.shingles, texts))
     found = similarities(shingle_sets(Texts.of(pa.array(texts)), 5))
@@ -61,16 +63,20 @@ def test_links_connect_what_comparing_all_pairs_would(spark, chunk_rows):
 
     nodes = [node for node in range(1, 60) if node % 10]
     members = [(0, node, "x" * node) for node in nodes] + [(1, 100, "x"), (2, 200, "x"), (2, 201, "x")]
-    links = spanning_links(
-        spark.createDataFrame(members, "group long, node long, payload string"), neighbours, chunk_rows
-    )
+    members = spark.createDataFrame(members, "group long, node long, payload string")
+    links = spanning_links(members.withColumn("centrality", F.lit(0)), neighbours, chunk_rows)
     roots = dict(connected_components(links, "node", "root").table.collect())
     assert roots == {node: node // 10 * 10 + 1 for node in nodes if node % 10 > 1} | {201: 200}
 
 
-def test_a_large_group_of_copies_needs_one_link_per_member(spark):
-    members = spark.range(3000).selectExpr("0L AS group", "id AS node", "'x' AS payload")
-    assert spanning_links(members, lambda payloads: np.ones((len(payloads),) * 2, bool), 100).count() == 2999
+def test_copies_that_resemble_only_their_original_need_one_link_each(spark):
+    def one_is_the_original(payloads):
+        is_original = np.diff(payloads.bounds) > 0
+        return is_original[:, None] | is_original
+
+    members = spark.range(3000).selectExpr("0L AS group", "id AS node", "if(id = 77, 1, 0) AS centrality")
+    members = members.withColumn("payload", F.repeat(F.lit("x"), F.col("centrality")))
+    assert spanning_links(members, one_is_the_original, 100).count() == 2999
 
 
 def test_the_threshold_is_exact_and_chains_are_followed(spark):
@@ -82,7 +88,8 @@ def test_the_threshold_is_exact_and_chains_are_followed(spark):
     assert classes_of(spark, texts) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4}
 
 
-def test_hot_groups_and_templates_give_the_classes_of_brute_force(spark, either_join):
+def test_hot_groups_and_templates_give_the_classes_of_brute_force(spark, either_join, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWDED_CHUNKS", 8)
     source = random.Random(0)
     copies = [prose(1, 80)] * 150
     near = [edited(prose(2, 200), source.sample(range(200), source.randint(1, 6)), f"n{n}") for n in range(120)]
@@ -104,6 +111,12 @@ def test_odd_rows_are_all_classed_and_one_of_each_class_stays(spark):
     corpora.assert_clashing_columns_kept(kept)
 
 
+def test_very_long_texts_are_compared_to_their_ends(spark):
+    long = corpora.ODD_TEXTS[-1]
+    texts = [long, edited(long, range(0, 200_000, 100)), edited(long, range(160_000, 200_000))]
+    assert classes_of(spark, texts) == {0: 0, 1: 0, 2: 2}
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
