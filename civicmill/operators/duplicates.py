@@ -1,18 +1,39 @@
-"""Two policies for rows that share a key: keep one of them, or trust none."""
+"""Two policies for rows that share a key: keep one of them, or trust none.
+
+Repeats are rare in an export, and its rows are wide. So the keep-one operators start with a narrow
+pass that lists the repeated keys. While that list can be broadcast, only their rows are compared and
+shuffled. Beyond that, all rows go through one scan and one shuffle.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
 from civicmill.session import shuffle_partitions
 
 # Copies of one key that a single task may always sort.
 MAX_COPIES_PER_TASK = 10_000
 
-# Keys are counted in this many hash buckets per shuffle partition, and a hot one is cut into as many slices.
-BUCKETS_PER_PARTITION = 8
+# A hot key is cut into this many slices per shuffle partition.
+SLICES_PER_PARTITION = 8
+
+
+class Triage(NamedTuple):
+    """All rows, split into the ``clear`` ones, each known to be alone with its key, and the ``doubtful`` rest.
+
+    ``hot_hashes`` are those of the keys with more than a task's share of the rows.
+    """
+
+    key: str
+    clear: DataFrame
+    doubtful: DataFrame
+    all_rows: int
+    clear_rows: int
+    hot_hashes: list[int]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,38 +46,56 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def triage(
+    rows: DataFrame, key: str, also_doubt: Column | bool = False, max_copies: int = MAX_COPIES_PER_TASK
+) -> Triage:
+    """Doubt the rows whose key is null or repeated, and those that meet a further, rare condition."""
+    key_hash, copies, totals = F.xxhash64(key), F.col("_copies"), Observation()
+    per_key = rows.groupBy(key_hash.alias("_hash")).agg(
+        *named(_copies=F.count("*"), _doubted=F.bool_or(F.isnull(key) | also_doubt))
+    )
+    is_clear = (copies == 1) & ~F.col("_doubted")
+    counted = per_key.observe(totals, *named(rows=F.sum(copies), most=F.max(copies), clear=F.count_if(is_clear)))
+    listed = Lookup.of(counted.where(~is_clear).drop("_doubted"), "_hash")
+
+    all_rows, most, clear_rows = (totals.get.get(name) or 0 for name in ("rows", "most", "clear"))
+    fair_share = max(all_rows / shuffle_partitions(rows.sparkSession), max_copies)
+    hot = [row["_hash"] for row in listed.table.where(copies > fair_share).collect()] if most > fair_share else []
+    if not listed.is_small():
+        return Triage(key, rows.limit(0), rows, all_rows, 0, hot)
+    hashed = rows.withColumn("_hash", key_hash)
+    clear, doubtful = (listed.join(hashed, how, spread_by=None).drop("_hash") for how in ("left_anti", "left_semi"))
+    return Triage(key, clear, doubtful, all_rows, clear_rows, hot)
+
+
 def keep_one_copy(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """One row per non-null key: that with the lowest ``order``. One scan, and one shuffle of the columns in use."""
-    return first_per_key(rows.where(F.isnotnull(key)), [key], [order])
+    """One row per non-null key: the one with the lowest ``order``, which may be costly to compute."""
+    split = triage(rows.where(F.isnotnull(key)), key)
+    return split.clear.unionByName(first_per_key(split.doubtful, [key], [order]))
 
 
-def mark_copies(
-    rows: DataFrame, key: str, order: Column, flag: str, max_copies: int = MAX_COPIES_PER_TASK
-) -> DataFrame:
-    """Every row, with ``flag`` false for those that ``keep_one_copy`` keeps.
+def mark_copies(split: Triage, order: Column, flag: str) -> DataFrame:
+    """The doubtful rows, with ``flag`` false for those that ``keep_one_copy`` keeps.
 
-    A pass over the key alone finds the hash buckets that hold more than a task's share of the rows.
-    Their keys are first settled in slices, by content and input partition, which a retried task
+    Hot keys are first settled in slices, by content and input partition, which a retried task
     repeats. Only the winners of a key's slices meet in one task, and rows without a key never do.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(key), BUCKETS_PER_PARTITION * partitions)
-    sizes = dict(rows.groupBy(bucket).agg(F.count(key)).collect())
-    fair_share = max(sum(sizes.values()) / partitions, max_copies)
+    key, rows = split.key, split.doubtful
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+    def prepared(part: DataFrame) -> DataFrame:
+        slice_number = F.pmod(F.xxhash64("_order", F.spark_partition_id()), slices)
+        return part.withColumn("_order", order).withColumns({"_slice": slice_number, flag: F.isnull(key)})
 
     def settle(part: DataFrame, in_slices: Column) -> DataFrame:
         rivals = Window.partitionBy(key, F.when(in_slices, F.col("_slice"))).orderBy("_order")
         return part.withColumn(flag, F.col(flag) | (F.row_number().over(rivals) > 1))
 
-    slice_number = F.pmod(F.xxhash64("_order", F.spark_partition_id()), BUCKETS_PER_PARTITION * partitions)
-
-    def prepared(part: DataFrame) -> DataFrame:
-        return part.withColumn("_order", order).withColumns({"_slice": slice_number, flag: F.isnull(key)})
-
     contenders = prepared(rows)
-    if crowded := [number for number, size in sizes.items() if size > fair_share]:
-        thinned = settle(prepared(rows.where(bucket.isin(crowded))), in_slices=F.lit(True))
-        contenders = prepared(rows.where(~bucket.isin(crowded))).unionByName(thinned)
+    if split.hot_hashes:
+        is_hot = F.xxhash64(key).isin(split.hot_hashes)
+        thinned = settle(prepared(rows.where(is_hot)), in_slices=F.lit(True))
+        contenders = prepared(rows.where(~is_hot)).unionByName(thinned)
     return settle(contenders, in_slices=F.col(flag)).drop("_order", "_slice")
 
 

@@ -45,6 +45,10 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= broadcast_limit(self.table.sparkSession)
+
     def renamed(self, **new_names: str) -> Lookup:
         """The same lookup with other column names, to join it a second time."""
         keys = tuple(new_names.get(key, key) for key in self.keys)
@@ -56,7 +60,7 @@ class Lookup:
         ``spread_by`` names a column that varies among the rows of one key, by which a busy key is
         split. None states that no key has many rows.
         """
-        if self.size_bytes <= broadcast_limit(rows.sparkSession):
+        if self.is_small():
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if spread_by is None:
             return rows.join(self.table, list(self.keys), how)

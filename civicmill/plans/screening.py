@@ -17,8 +17,15 @@ from civicmill.cleaning.request_fields import clean_request_fields, has_valid_id
 from civicmill.functions.labels import first_label
 from civicmill.functions.text import is_blank, row_fingerprint
 from civicmill.functions.times import UTC_ZONE
-from civicmill.operators.columns import split_generated_code
-from civicmill.operators.duplicates import drop_repeated_keys, keep_one_copy, mark_copies, mark_repeated_keys
+from civicmill.operators.columns import named, split_generated_code, union_all
+from civicmill.operators.duplicates import (
+    Triage,
+    drop_repeated_keys,
+    keep_one_copy,
+    mark_copies,
+    mark_repeated_keys,
+    triage,
+)
 from civicmill.operators.gates import require_columns
 from civicmill.sources.schemas import REQUESTS
 from civicmill.sources.scratch import store
@@ -32,11 +39,15 @@ class Screened(NamedTuple):
 
 
 class ScreenedRequests(NamedTuple):
-    """The raw rows that pass both screens, and those that fail the first or the second."""
+    """The raw rows that pass both screens, and those that fail the first or the second.
+
+    ``counts`` is one row with the number of ``raw_requests`` and of ``accepted_requests``.
+    """
 
     usable: DataFrame
     rejected_ids: DataFrame
     rejected_dates: DataFrame
+    counts: DataFrame
 
 
 def split_by_reason(tagged: DataFrame) -> Screened:
@@ -57,15 +68,15 @@ def creation_fault() -> Column:
 
 def tag_request_ids(requests: DataFrame) -> DataFrame:
     """Every raw row with its ``request_id``, and a ``quality_reason`` on all but one row per valid ID."""
-    keyed = _with_id(requests).withColumn("_valid_id", F.when(has_valid_id(), F.col("request_id")))
-    marked = mark_copies(keyed, "_valid_id", _fingerprint(requests), "_dropped")
-    reason = F.when(F.col("_dropped"), F.coalesce(id_fault(), F.lit("duplicate_request_id")))
-    return marked.withColumn("quality_reason", reason).drop("_valid_id", "_dropped")
+    split = _triage(requests)
+    return union_all([split.clear.drop(split.key), _tag_doubtful(split)])
 
 
 def screen_request_ids(requests: DataFrame) -> Screened:
-    """Accept one raw row per valid request ID. Each side is computed on its own when it is used."""
-    return split_by_reason(tag_request_ids(requests))
+    """Accept one raw row per valid request ID. Both sides get the column ``request_id``."""
+    split = _triage(requests)
+    cleared, rejected = split_by_reason(store(_tag_doubtful(split), "set-aside"))
+    return Screened(split.clear.drop(split.key).unionByName(cleared), rejected)
 
 
 def screen_request_dates(requests: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> Screened:
@@ -76,13 +87,19 @@ def screen_request_dates(requests: DataFrame, as_of: datetime, zone: str = UTC_Z
 
 
 def screen_requests(requests: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> ScreenedRequests:
-    """Screen the IDs and then the dates, in one wide scan and one shuffle. The three parts are stored apart."""
-    fates = {"bad_id": F.isnotnull("quality_reason"), "usable": has_usable_creation(as_of, zone)}
-    judged = tag_request_ids(requests).withColumn("fate", first_label(fates, otherwise="bad_date"))
-    stored = store(judged, "screened", apart_by="fate")
-    bad_ids, usable, bad_dates = (stored.where(F.col("fate") == fate).drop("fate") for fate in (*fates, "bad_date"))
-    rejected_dates = screen_request_dates(bad_dates.drop("quality_reason"), as_of, zone).rejected
-    return ScreenedRequests(usable.drop("quality_reason"), bad_ids, rejected_dates)
+    """Screen the IDs and then the dates. One wide scan sets aside the rows that either rule may reject."""
+    is_dated = has_usable_creation(as_of, zone)
+    split = _triage(requests, also_doubt=~is_dated)
+    fates = {"bad_id": F.isnotnull("quality_reason"), "cleared": is_dated}
+    aside = store(_tag_doubtful(split).withColumn("fate", first_label(fates, "bad_date")), "set-aside", apart_by="fate")
+    bad_ids, cleared, bad_dates = (aside.where(F.col("fate") == fate).drop("fate") for fate in (*fates, "bad_date"))
+    counts = named(raw_requests=F.lit(split.all_rows).cast("long"), accepted_requests=split.clear_rows + F.count("*"))
+    return ScreenedRequests(
+        split.clear.drop(split.key).unionByName(cleared.drop("quality_reason")),
+        bad_ids,
+        screen_request_dates(bad_dates.drop("quality_reason"), as_of, zone).rejected,
+        cleared.agg(*counts),
+    )
 
 
 def as_received(rejected: DataFrame, columns: list[str]) -> DataFrame:
@@ -119,6 +136,17 @@ def usable_lots(lots: DataFrame) -> DataFrame:
     return drop_repeated_keys(clean_lots(lots), "bbl")
 
 
+def _triage(requests: DataFrame, also_doubt: Column | bool = False) -> Triage:
+    keyed = _with_id(requests).withColumn("_valid_id", F.when(has_valid_id(), F.col("request_id")))
+    return triage(keyed, "_valid_id", also_doubt)
+
+
+def _tag_doubtful(split: Triage) -> DataFrame:
+    marked = mark_copies(split, _fingerprint(split.doubtful), "_dropped")
+    reason = F.when(F.col("_dropped"), F.coalesce(id_fault(), F.lit("duplicate_request_id")))
+    return marked.withColumn("quality_reason", reason).drop(split.key, "_dropped")
+
+
 def _with_id(requests: DataFrame) -> DataFrame:
     require_columns(requests, REQUESTS.required, "the requests")
     return requests.withColumn("request_id", request_id())

@@ -11,7 +11,7 @@ from civicmill.cleaning.disposition import usable_disposition
 from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS, PLACE
 from civicmill.cleaning.request_fields import clean_lot_key, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import first_label
-from civicmill.functions.times import UTC_ZONE
+from civicmill.functions.times import UTC_ZONE, parse_time, utc_date
 from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
 from civicmill.operators.joins import Lookup
@@ -50,11 +50,10 @@ class Silver:
     def counts(self) -> tuple[DataFrame, ...]:
         """One-row frames with every count that ``PUBLISHING_CHECKS`` needs, and the ``matched_rows``."""
         return (
-            count_rows(self.raw_requests, "raw_requests"),
+            self.screened.counts,
             count_rows(self.raw_lots, "raw_lots"),
             count_rows(self.screened.rejected_ids, "rejected_ids"),
             count_rows(self.screened.rejected_dates, "rejected_dates"),
-            count_rows(self.screened.usable, "accepted_requests"),
             count_rows(self.lots.rejected, "rejected_lots"),
             self.lots.accepted.agg(*named(lookup_rows=F.count("*"), lookup_keys=F.count_distinct("bbl"))),
             self.requests.agg(
@@ -95,8 +94,8 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime, zone: st
     screened_requests, (screened_lots, lookup) = run_concurrently(
         requests.sparkSession, lambda: screen_requests(requests, as_of, zone), prepare_lots
     )
-    # Cleaning doubles a row's width, so it comes after the join, which may have to shuffle the rows.
-    enriched = clean_usable(enrich(clean_lot_key(screened_requests.usable), lookup), as_of, zone)
+    # Cleaning doubles a row's width, so it comes after all shuffles.
+    enriched = clean_usable(_by_month(enrich(clean_lot_key(screened_requests.usable), lookup)), as_of, zone)
     unmerged = {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
     return Silver(requests, lots, screened_requests, screened_lots, with_verdicts(enriched).withColumns(unmerged))
 
@@ -127,3 +126,9 @@ def match_detail() -> Column:
     status = F.col("bbl_status")
     rules = {"matched": is_matched(), "missing_bbl": status == "missing", "invalid_bbl": status == "invalid"}
     return first_label(rules, otherwise="unmatched_valid_bbl")
+
+
+def _by_month(raw_requests: DataFrame) -> DataFrame:
+    """Bring each month's rows together, or every task might write a file to every month. Spark splits a large one."""
+    month = F.trunc(utc_date(parse_time(F.trim("created_date"))), "month")
+    return split_generated_code(raw_requests).withColumn("_month", month).hint("rebalance", "_month").drop("_month")

@@ -7,6 +7,7 @@ from civicmill.cleaning.request_fields import request_id
 from civicmill.jobs.layout import OutputFolder
 from civicmill.operators.sampling import sample_by_key
 from civicmill.plans import properties, screening, silver
+from civicmill.session import run_concurrently
 from civicmill.settings import SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests
 from civicmill.sources.scratch import scratch_path, store
@@ -30,13 +31,18 @@ def silver_requests(
     Copies share their ID, so a sample by ID is drawn before they are removed.
     """
     raw = sample_by_key(read_requests(spark, data_dir), request_id(), sample_percent)
-    lots = silver.lot_lookup(usable_lots(spark, data_dir), lot_attributes)
-    return silver.enrich(screening.usable_requests(raw, SNAPSHOT_AS_OF), lots)
+    requests, lots = run_concurrently(
+        spark,
+        lambda: screening.usable_requests(raw, SNAPSHOT_AS_OF),
+        lambda: silver.lot_lookup(usable_lots(spark, data_dir), lot_attributes),
+    )
+    return silver.enrich(requests, lots)
 
 
 def problems_and_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The repeated problems of all lot keys and the activity of the properties, from one pass of cleaning."""
-    tallies = store(properties.tally(usable_requests(spark, data_dir), carried=()), "tallies")
+    tallies = properties.tally(usable_requests(spark, data_dir), carried=())
+    tallies = store(tallies.drop("durations", "hundredths"), "tallies")
     activity = properties.activity(tallies, usable_lots(spark, data_dir), weight=F.col("requests"))
     return properties.tallied_repeat_problems(tallies), activity
 

@@ -47,7 +47,7 @@ class Table:
         """Replace the whole table, earlier partitions included, and return it as read back."""
         if self._pending_merge():
             self._journal.write_text("")
-        self._write(self._gathered(rows), self.path, "static")
+        self._write(rows, self.path, "static")
         if self.partition_by and not Location(self.spark, self.path).has_folders():
             # Without rows Spark writes no file, and so no schema by which the table could be opened.
             self._write_empty_partition(rows, "/".join(f"{name}=0" for name in self.partition_by))
@@ -90,11 +90,13 @@ class Table:
             partitions = [folder for (folder,) in losing.union(rows.select(self._folder())).distinct().collect()]
             stored = stored.where(self._folder().isin(partitions))
         merged = outgoing.join(stored, "left_anti", spread_by=None).drop("_key").unionByName(rows)
+        if self.partition_by:
+            merged = merged.hint("rebalance", *self.partition_by)
 
         staging = OwnFolder(self.spark, self._work_folder, "staged")
         staged = f"{staging.path}/rows"
         try:
-            self._write(self._gathered(merged), staged, "static")
+            self._write(merged, staged, "static")
             if check:
                 check(self._read(staged, rows.schema))
         except Exception:
@@ -148,10 +150,6 @@ class Table:
         """The folder of a row's partition, such as ``year=2021/month=3``."""
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.partition_by))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, or every task writes a file to each. Spark splits a large one."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**(self.encoding or STANDARD_ENCODING)).partitionBy(*self.partition_by)
 

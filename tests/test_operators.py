@@ -19,6 +19,7 @@ from civicmill.operators.duplicates import (
     keep_one_copy,
     mark_copies,
     mark_repeated_keys,
+    triage,
 )
 from civicmill.operators.frequent import heavy_values
 from civicmill.operators.gates import GateError, compare_counts, count_rows, enforce, enforce_counts
@@ -48,30 +49,31 @@ def rows_per(rows, task) -> list[int]:
     return [count for _, count in tuples(rows.groupBy(task).count())]
 
 
-def test_keep_one_copy(spark, copies):
+def test_keep_one_copy(spark, copies, either_join):
     kept = keep_one_copy(frame(spark, "key string, value int", copies), "key", F.col("value"))
     assert Counter(tuples(kept)) == lowest_per_key(copies)
 
 
 @pytest.mark.parametrize("max_copies", [2, 1000])
-def test_marking_copies_accounts_for_every_row(spark, copies, max_copies):
-    rows = frame(spark, "key string, value int", copies).repartition(5)
-    marked = tuples(mark_copies(rows, "key", F.col("value"), "dropped", max_copies))
-    assert Counter(row[:2] for row in marked if not row[2]) == lowest_per_key(copies)
-    assert Counter(row[:2] for row in marked) == Counter(copies)
+def test_marking_copies_accounts_for_every_row(spark, copies, either_join, max_copies):
+    split = triage(frame(spark, "key string, value int", copies).repartition(5), "key", F.col("value") < 3, max_copies)
+    clear, marked = tuples(split.clear), tuples(mark_copies(split, F.col("value"), "dropped"))
+    assert Counter(clear) + Counter(row[:2] for row in marked if not row[2]) == lowest_per_key(copies)
+    assert Counter(clear) + Counter(row[:2] for row in marked) == Counter(copies)
+    assert (split.all_rows, split.clear_rows) == (len(copies), len(clear)) and all(value >= 3 for _, value in clear)
 
 
 @pytest.mark.parametrize("rows", [[], [("a", 1), ("b", 1)]])
-def test_marking_copies_without_any(spark, rows):
-    marked = mark_copies(frame(spark, "key string, value int", rows), "key", F.col("value"), "dropped")
-    assert tuples(marked) == [(*row, False) for row in rows]
+def test_without_copies_no_row_is_doubtful(spark, rows):
+    split = triage(frame(spark, "key string, value int", rows), "key")
+    assert (tuples(split.clear), tuples(split.doubtful), split.all_rows) == (rows, [], len(rows))
 
 
 @pytest.mark.parametrize("key", ["hot", None])
 def test_the_copies_of_a_hot_key_are_not_sorted_by_one_task(spark, key):
     rows = store(spark.range(0, 9000, numPartitions=1).withColumn("key", F.lit(key).cast("string")), "one-file")
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        marked = store(mark_copies(rows, "key", F.col("id"), "dropped", max_copies=100), "marked")
+        marked = store(mark_copies(triage(rows, "key", max_copies=100), F.col("id"), "dropped"), "marked")
     assert tuples(marked.where("NOT dropped"), "id") == ([(0,)] if key else [])
     assert max(rows_per(marked, F.input_file_name())) < 9000 / 3
 

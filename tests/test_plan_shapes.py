@@ -5,6 +5,7 @@ import re
 from civicmill.jobs.gold import publish_gold
 from civicmill.jobs.layout import SILVER
 from civicmill.jobs.silver import publish_silver
+from civicmill.operators.joins import BROADCAST_LIMIT_SETTING
 from civicmill.plans.silver import build_silver
 from civicmill.queries import cleaning, feeds, gold, profiles, reports
 from civicmill.session import temporary_settings
@@ -30,27 +31,38 @@ def scans_of(table: str, plans: list[str]) -> int:
     return sum(len(re.findall(rf"Location: .*/{table}", plan)) for plan in plans)
 
 
-def test_copies_go_in_one_scan_and_a_narrow_shuffle_before_which_a_hot_id_is_thinned(spark, city_data):
+def test_only_repeated_ids_are_fingerprinted_and_a_hot_one_is_thinned_before_its_shuffle(spark, city_data):
     with temporary_settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
         plan = physical_plan(gold.demand_by_complaint_borough(spark, city_data))
-    assert scanned_columns(plan) == [set(REQUESTS.columns)]
-    assert max(
-        map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
-    ) == 6, "four source columns, the ID and the hash"
+    *lists_of_ids, main_pass, copies = scanned_columns(plan)
+    assert all(columns == {"_hash"} for columns in lists_of_ids)
+    assert main_pass == {"unique_key", "created_date", "problem", "borough"}
+    assert copies == set(REQUESTS.columns)
     assert plan.count("sha2(") == 1
     assert "row_number(), 1, Partial" in plan
 
 
-def test_silver_scans_the_wide_requests_once_and_gold_scans_silver_five_times(spark, city_data, output):
+def test_very_many_repeated_ids_cost_one_scan_and_one_narrow_shuffle(spark, city_data):
+    with temporary_settings(spark, {"spark.sql.debug.maxToStringFields": "100", BROADCAST_LIMIT_SETTING: "100"}):
+        plan = physical_plan(gold.demand_by_complaint_borough(spark, city_data))
+    assert scanned_columns(plan) == [set(REQUESTS.columns)] and "Join" not in plan
+    assert max(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))) == 6, "four columns, the ID and the hash"
+
+
+def test_silver_and_gold_read_their_input_four_and_five_times(spark, city_data, output):
+    requests, lots = read_requests(spark, city_data), read_lots(spark, city_data)
+    checks = list(map(physical_plan, build_silver(requests, lots, SNAPSHOT_AS_OF).counts()))
     with written_plans() as written:
-        publish_silver(read_requests(spark, city_data), read_lots(spark, city_data), output, SNAPSHOT_AS_OF)
+        publish_silver(requests, lots, output, SNAPSHOT_AS_OF)
         publish_gold(output.table(SILVER), output)
-    plans = [plan for _, plan in written]
-    assert (scans_of("service_requests.parquet", plans), scans_of(SILVER, plans)) == (1, 5)
+    plans = [*checks, *(plan for _, plan in written)]
+    assert (scans_of("service_requests.parquet", plans), scans_of(SILVER, plans)) == (4, 5)
 
 
-def test_a_sample_is_drawn_before_the_shuffle_and_a_preview_compares_few_rows(spark, city_data):
-    plan = physical_plan(profiles.sample_by_hash(spark, city_data))
+def test_a_sample_is_drawn_before_the_first_shuffle_and_a_preview_compares_few_rows(spark, city_data):
+    with written_plans() as written:
+        profiles.sample_by_hash(spark, city_data)
+    (plan,) = (plan for _, plan in written if "service_requests" in plan)
     assert plan.index("md5(") < plan.index(") Exchange")
     assert scans_of("service_requests.parquet", [physical_plan(feeds.snapshot_changes(spark, city_data))]) == 0
 

@@ -81,7 +81,7 @@ def test_a_run_saves_its_evidence_and_the_directory_and_a_rerun_replaces_them(sp
     rebuild(raw_requests(spark, REPEATED * 2), lots, output, SNAPSHOT_AS_OF)
     with written_plans() as written:
         silver = rebuild(spark.read.parquet(path), lots, output, SNAPSHOT_AS_OF)[SILVER]
-    assert sum("requests.parquet" in plan and "unique_key" in plan for _, plan in written) == 1
+    assert sum("requests.parquet" in plan and "unique_key" in plan for _, plan in written) == 3, "all for Silver"
 
     assert tuples(output.table(QUALITY_EVIDENCE).read(), "section", "item", "records") == [
         ("ledger", "accepted_rows", 3), ("ledger", "duplicate_rows", 0), ("ledger", "flagged_rows", 1),
