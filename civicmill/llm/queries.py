@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and whether it is the one that stays."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

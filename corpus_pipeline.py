@@ -5,6 +5,7 @@ holds ``labels`` and ``benchmark``. All but the last return rows of the document
 unchanged, whatever these are named. An empty table passes through every stage as an empty one.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from civicmill.llm.mixing import cycled_weights, mixed_documents
 from civicmill.llm.near_duplicates import drop_near_duplicates
 from civicmill.llm.quality_rules import drop_low_quality, learn_quality_rules
 from civicmill.llm.queries import SOURCE_WEIGHTS, encode_and_verify, read_table
+from civicmill.session import build_session
 from civicmill.sources.scratch import scratch_path, store_result
 
 
@@ -73,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         options = {"folder": token_folder or scratch_path(spark, "tokens")} if stage is write_tokens else {}
         docs = store_result(spark, partial(stage, spark, docs, sf_dir, **options), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and save its result as the table ``index`` beside the token files."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into token files.")
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    args = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), args.data, args.tokens).write.parquet(f"{args.tokens}/index")
+
+
+if __name__ == "__main__":
+    main()

@@ -50,7 +50,8 @@ def test_each_stage_removes_its_own_cases_and_the_run_leaves_token_files(spark,
     assert Counter(row["source"] for row in mixed) == {"a": 40, "b": 33, "c": 17}
     assert {tuple(row.values()) for row in mixed} <= set(CLEAN) and ids(encoded) == ids(mixed)
 
-    result = rows_of(corpus_pipeline.run(spark, folder, str(tmp_path / "tokens")))
+    corpus_pipeline.main([folder, str(tmp_path / "tokens")])
+    result = rows_of(spark.read.parquet(str(tmp_path / "tokens/index")))
     assert sorted(tuple(row.values()) for row in result) == sorted(tuple(row.values()) for row in encoded)
     assert read_token_files(spark, str(tmp_path / "tokens")).count() == 90
 
