@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,17 +53,22 @@ class Lookup:
         keys = tuple(new_names.get(key, key) for key in self.keys)
         return Lookup(self.table.withColumnsRenamed(new_names), keys, self.size_bytes)
 
-    def join(self, rows: DataFrame, how: str = "left", *, spread_by: str | None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", *, spread_by: str | None, counted_in: str | None = None
+    ) -> DataFrame:
         """Join the rows to the table; ``how`` is left, inner, left_semi or left_anti.
 
         ``spread_by`` names a column that varies among the rows of one key, by which a busy key is
-        split. None states that no key has many rows.
+        split. None states that no key has many rows. ``counted_in`` names a column of the table that
+        already holds each key's number of rows, which saves counting them.
         """
         if self.is_small():
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if spread_by is None:
             return rows.join(self.table, list(self.keys), how)
-        return _salted_join(rows, self.table, self.keys, how, spread_by)
+        key_hash = F.xxhash64(*self.keys).alias("_busy_key")
+        counts = self.table.select(key_hash, counted_in) if counted_in else rows.groupBy(key_hash).count()
+        return _salted_join(rows, self, counts.toDF("_busy_key", "count"), how, spread_by)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -95,7 +99,7 @@ def _value_bytes(value: Column, data_type: DataType) -> Column | int:
     return VALUE_BYTES
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, counts: DataFrame, how: str, spread_by: str) -> DataFrame:
     """Shuffle join that splits each busy key into slices and copies its table row to all of them.
 
     With P shuffle partitions, a slice holds one 4P-th of the rows of all frequent keys. Fewer than
@@ -104,8 +108,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     and a retried task picks the same slices.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_busy_key")).count().where(F.col("count") > MIN_SLICE_ROWS)
+    key_hash = F.xxhash64(*lookup.keys)
+    counts = counts.where(F.col("count") > MIN_SLICE_ROWS)
     frequent, measured = store_and_measure(counts, "frequent-keys", rows=F.sum("count"))
     rows_per_slice = max((measured["rows"] or 0) / (4 * partitions), MIN_SLICE_ROWS)
     busy = frequent.where(F.col("count") > rows_per_slice)
@@ -117,5 +121,5 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         return counted.withColumn("_slice", number).drop("_busy_key", "_slices")
 
     salted = with_slice(rows, F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), slices))
-    copied = with_slice(table, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    return salted.join(copied, [*keys, "_slice"], how).drop("_slice")
+    copied = with_slice(lookup.table, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    return salted.join(copied, [*lookup.keys, "_slice"], how).drop("_slice")

@@ -105,16 +105,17 @@ def test_lookup_joins_like_a_plain_join(spark, copies, either_join, how):
     assert tuples(joined) == tuples(rows.join(table, "key", how))
 
 
-def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark):
+@pytest.mark.parametrize("counted_in", [None, "count"])
+def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_split(spark, counted_in):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
-    lookup = Lookup.of(spark.range(30_000).select(F.col("id").alias("key"), F.lit("x").alias("label")), "key")
+    lookup = Lookup.of(rows.groupBy("key").count(), "key")
     settings = {
         BROADCAST_LIMIT_SETTING: str(lookup.size_bytes - 1),
         "spark.sql.autoBroadcastJoinThreshold": "1",
         "spark.sql.adaptive.enabled": "false",
     }
     with temporary_settings(spark, settings):
-        joined = lookup.join(rows, spread_by="id")
+        joined = lookup.join(rows, spread_by="id", counted_in=counted_in)
         assert "SortMergeJoin" in physical_plan(joined)
         assert max(rows_per(joined, F.spark_partition_id())) < 30_000 / 4
 
