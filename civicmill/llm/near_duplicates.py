@@ -139,7 +139,8 @@ def _shared_buckets(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance
     entries = nodes.select("node", F.explode("buckets").alias("group"))
     shared = entries.groupBy("group").count().where("count > 1")
     is_crowded = F.col("count") > CROWDED_CHUNKS * resemblance.chunk_rows
-    members = entries.join(shared, "group").withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
+    members = Lookup.of(shared, "group").join(entries, "inner", spread_by="node", counted_in="count")
+    members = members.withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
     members = members.join(nodes.select("node", F.col("sketch").alias("payload")), "node")
     members, measured = store_and_measure(members, "buckets", crowded=F.count_if(is_crowded))
     if not measured["crowded"]:

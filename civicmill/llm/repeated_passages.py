@@ -82,9 +82,10 @@ class _Search:
             listed.groupBy("anchor")
             .agg(F.sum(1 + F.col("periodic").cast("int")).alias("copies"), F.expr("sum(end - start) AS suffixes"))
             .where("copies > 1")
-            .select("anchor", (F.col("suffixes") > self.max_suffixes).alias("crowded"))
+            .select("anchor", "copies", (F.col("suffixes") > self.max_suffixes).alias("crowded"))
         )
-        suspects = listed.join(shared, "anchor").select("key", "start", "end", "crowded")
+        suspects = Lookup.of(shared, "anchor").join(listed, "inner", spread_by="key", counted_in="copies")
+        suspects = suspects.select("key", "start", "end", "crowded")
         suspects, measured = store_and_measure(suspects, "suspects", crowded=F.count_if("crowded"))
 
         to_sort, repeats = [self._segments(self._fetch(texts, suspects.where("NOT crowded")), slack)], []
