@@ -17,6 +17,9 @@ from civicmill.llm.arrays import bounds_of, count_true, expand, mix, portions, s
 # Bytes of text that are worked on at once. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
 
+# Some work is per text, however short it is. So none counts as less than this, which bounds their number too.
+MIN_TEXT_BYTES = 2048
+
 # Item n keeps the first n bytes of a little-endian number.
 BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
@@ -128,7 +131,8 @@ def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 def text_portions(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Texts]]:
     """The column in portions of whole texts, each with its rows."""
-    for rows in portions(pc.binary_length(column).fill_null(0).to_numpy(), PORTION_BYTES):
+    sizes = pc.binary_length(column).fill_null(0).to_numpy()
+    for rows in portions(np.maximum(sizes, MIN_TEXT_BYTES), PORTION_BYTES):
         yield rows, Texts.of(column[rows])
 
 

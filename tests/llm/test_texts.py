@@ -31,6 +31,10 @@ def test_portions_hold_every_text_once_and_whole():
     assert b"".join(texts.data for _, texts in parts) == b"a" * 700_000 + b"b" * 3_000_000 + b"c"
 
 
+def test_a_portion_has_a_bounded_number_of_short_texts():
+    assert max(len(texts) for _, texts in text_portions(pa.array(["a"] * 10_000))) == 512
+
+
 def test_usable_ids_are_their_own_keys(spark):
     keyed, key = with_keys(documents(spark, [(-5, "a"), (2**62, "b")]))
     assert all(row[key] == row["doc_id"] for row in rows_of(keyed))
