@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.plans import demand, peers, properties, resolution
-from civicmill.queries.shared import problems_and_activity, usable_lots, usable_requests
+from civicmill.queries.shared import from_problems_and_activity, usable_lots, usable_requests
 from civicmill.sources.scratch import store
 
 
@@ -40,7 +40,7 @@ def property_repeat_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_repeat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's repeated problems, its leading one, and their share of its requests."""
-    return properties.repeat_summary(*problems_and_activity(spark, data_dir))
+    return from_problems_and_activity(spark, data_dir, properties.repeat_summary)
 
 
 def peer_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.plans import reports
 from civicmill.queries import gold
-from civicmill.queries.shared import problems_and_activity
+from civicmill.queries.shared import from_problems_and_activity
 
 
 def report_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def report_borough_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of properties that have a repeated problem."""
-    return reports.repeat_rate(*problems_and_activity(spark, data_dir))
+    return from_problems_and_activity(spark, data_dir, reports.repeat_rate)
 
 
 def report_top_repeat_properties(spark: SparkSession, data_dir: str) -> DataFrame:

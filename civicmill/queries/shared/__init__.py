@@ -1,5 +1,7 @@
 """The intermediate tables that many queries start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from civicmill.plans import properties, screening, silver
 from civicmill.session import run_concurrently
 from civicmill.settings import SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests
-from civicmill.sources.scratch import scratch_path, store
+from civicmill.sources.scratch import scratch_path, store, store_result
 
 
 def usable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +41,18 @@ def silver_requests(
     return silver.enrich(requests, lots)
 
 
-def problems_and_activity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The repeated problems of all lot keys and the activity of the properties, from one pass of cleaning."""
-    tallies = properties.tally(usable_requests(spark, data_dir), carried=())
-    tallies = store(tallies.drop("durations", "hundredths"), "tallies")
-    activity = properties.activity(tallies, usable_lots(spark, data_dir), weight=F.col("requests"))
-    return properties.tallied_repeat_problems(tallies), activity
+def from_problems_and_activity(
+    spark: SparkSession, data_dir: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Combine the repeated problems of all lot keys and the activity of the properties, from one pass of cleaning."""
+
+    def tally_and_combine() -> DataFrame:
+        tallies = properties.tally(usable_requests(spark, data_dir), carried=())
+        tallies = store(tallies.drop("durations", "hundredths"), "tallies")
+        activity = properties.activity(tallies, usable_lots(spark, data_dir), weight=F.col("requests"))
+        return combine(properties.tallied_repeat_problems(tallies), activity)
+
+    return store_result(spark, tally_and_combine, "repeats")
 
 
 def output_folder(spark: SparkSession, path: str | None) -> OutputFolder:

@@ -186,6 +186,18 @@ def test_field_and_lifecycle_defects(requests):
     }
 
 
+def test_status_counts_cover_every_row_of_every_column(requests, lots):
+    counts = quality.status_counts(requests, lots, SNAPSHOT_AS_OF)
+    assert tuples(counts.where("column_name IN ('status', 'bbl_status')")) == [
+        ("lots", "bbl_status", "invalid", 1), ("lots", "bbl_status", "missing", 1), ("lots", "bbl_status", "valid", 3),
+        ("requests", "bbl_status", "invalid", 3), ("requests", "bbl_status", "missing", 1),
+        ("requests", "bbl_status", "valid", 5),
+        ("requests", "status", None, 1), ("requests", "status", "Closed", 7), ("requests", "status", "Open", 1),
+    ]
+    totals = tuples(counts.groupBy("dataset", "column_name").sum("records").drop("column_name"))
+    assert totals == [("lots", 5)] * 6 + [("requests", 9)] * 8
+
+
 def test_closing_states(requests):
     assert tuples(quality.closing_states(requests, SNAPSHOT_AS_OF)) == [
         (None, "unreadable", 1), ("Closed", "after_creation", 2), ("Closed", "at_creation", 1),
