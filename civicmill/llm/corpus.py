@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from civicmill.llm.texts import map_texts
 from civicmill.sources.scratch import store, store_and_measure
 
 
@@ -91,4 +92,4 @@ def map_whole_groups(
         for rows in unfinished:
             yield from compute(rows)
 
-    return frame.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, returns)
+    return map_texts(frame.repartition(key).sortWithinPartitions(key), over_groups, returns)

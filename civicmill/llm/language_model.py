@@ -22,7 +22,7 @@ from civicmill.llm.arrays import blobs, bounds_of, equal_runs, scale_down, sums
 from civicmill.llm.corpus import text_bytes
 from civicmill.llm.frequency_filter import build_filter, probe_levels, quantise, typical_counts
 from civicmill.llm.ngrams import ngrams_by_order, tokenise
-from civicmill.llm.texts import Texts, text_function, text_portions
+from civicmill.llm.texts import Texts, map_texts, text_function, text_portions
 from civicmill.sources.scratch import store, store_and_measure
 
 # Bytes of text per shard of the filter, for each order; and per block of texts whose probes travel together.
@@ -97,7 +97,7 @@ def train_language_model(docs: DataFrame, order: int = 2, base: float = 2.0) ->
         row = {"bits": bits, "size": len(bits), "n_tokens": int(tokens.sum()), "n_types": len(types)}
         yield pa.RecordBatch.from_pylist([{"shard": batch["shard"][0].as_py(), **row}])
 
-    runs = docs.select("text").mapInArrow(count_runs, "shard long, order long, keys binary, counts binary")
+    runs = map_texts(docs.select("text"), count_runs, "shard long, order long, keys binary, counts binary")
     returns = "shard long, bits binary, size long, n_tokens long, n_types long"
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("size", "n_tokens", "n_types")}
     stored, total = store_and_measure(runs.groupBy("shard").applyInArrow(build_shard, returns), "filter", **totals)

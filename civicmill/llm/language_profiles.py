@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.llm.arrays import lists, sums
-from civicmill.llm.texts import Texts, text_function, text_portions
+from civicmill.llm.texts import Texts, map_texts, text_function, text_portions
 from civicmill.sources.scratch import store
 
 UNDETERMINED = "und"
@@ -38,7 +38,7 @@ def learn_profiles(docs: DataFrame, max_languages: int = 256, foreign_share: flo
     ``max_languages`` are an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
-    partial = labelled.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
+    partial = map_texts(labelled, _count_trigrams, "lang string, bucket long, count long")
     totals = store(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")), "trigrams")
     languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:

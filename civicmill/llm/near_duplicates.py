@@ -23,7 +23,7 @@ from civicmill.llm.corpus import with_keys
 from civicmill.llm.dart_minhash import signatures
 from civicmill.llm.group_links import spanning_links
 from civicmill.llm.shingles import shingle_sets, similarities
-from civicmill.llm.texts import Texts, text_function, text_portions
+from civicmill.llm.texts import Texts, map_texts, text_function, text_portions
 from civicmill.operators.components import connected_components
 from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store, store_and_measure, store_result
@@ -165,7 +165,7 @@ def _loners(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
                 node, share = batch["node"][rows].take(sets.owner), sets.weight / sets.totals()[sets.owner]
                 yield pa.record_batch({"shingle": sets.element.view(np.int64), "node": node, "share": share})
 
-    shingles = texts.mapInArrow(list_shingles, "shingle long, node long, share double")
+    shingles = map_texts(texts, list_shingles, "shingle long, node long, share double")
     holders = shingles.groupBy("shingle").agg(*map(F.expr, ("count(*) texts", "min(node) node", "min(share) share")))
     own = holders.where("texts = 1").groupBy("node").agg(F.sum("share").alias("share"))
     return own.where(F.col("share") > 1 - resemblance.threshold + 1e-9).select("node")

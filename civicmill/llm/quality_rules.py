@@ -26,9 +26,11 @@ def learn_quality_rules(
     label. Without examples of both kinds there are no rules, and the list accepts everything.
     """
     with scratch_scope(docs.sparkSession):
-        sample = with_counts(labelled_sample(docs, labels, label, max_examples, seed)).where(~_fails_base_rules())
-        examples = sample.select("doc_id", "label", *named(**ratios())).toArrow().sort_by("doc_id")
-    return learn_decision_list(examples.drop_columns("doc_id").to_pandas(), GOOD, seed=seed)
+        sample = with_counts(labelled_sample(docs, labels, label, max_examples, seed))
+        examples = sample.select("doc_id", "label", *named(undecided=~_fails_base_rules(), **ratios())).toArrow()
+    # In Spark, this filter would count the texts a second time, in a second Python worker per task.
+    examples = examples.filter(examples["undecided"]).sort_by("doc_id").drop_columns(["doc_id", "undecided"])
+    return learn_decision_list(examples.to_pandas(), GOOD, seed=seed)
 
 
 def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:

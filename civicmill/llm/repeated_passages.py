@@ -26,7 +26,7 @@ from civicmill.llm.arrays import blobs, bounds_of, equal_runs, expand, portions,
 from civicmill.llm.corpus import map_whole_groups, with_keys
 from civicmill.llm.minimizers import Segments, find_segments
 from civicmill.llm.suffix_arrays import longest_previous_factors, sort_suffixes
-from civicmill.llm.texts import Texts, text_function, text_portions
+from civicmill.llm.texts import Texts, map_texts, text_function, text_portions
 from civicmill.operators.columns import union_all
 from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store, store_and_measure, store_result
@@ -114,7 +114,7 @@ class _Search:
                         yield _segment_rows(batch[rows], texts, found, window if with_bytes else None)
 
         returns = f"{RANGES}, anchor long, periodic boolean{', bytes binary' if with_bytes else ''}"
-        return stretches.select("key", "start", "bytes").mapInArrow(cut_segments, returns)
+        return map_texts(stretches.select("key", "start", "bytes"), cut_segments, returns)
 
     def _thin_out(self, stretches: DataFrame, slack: int) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Split the suffixes of crowded anchors. Each step yields segments to sort and ranges known to repeat.

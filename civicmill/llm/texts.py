@@ -9,11 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmill.llm.arrays import bounds_of, count_true, expand, mix, portions, sums, true_runs
 
+# Spark holds several copies of an Arrow batch outside the heap. Its default size suits narrow rows, not texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # Bytes of text that are worked on at once. A longer text is a portion of its own.
 PORTION_BYTES = 1 << 20
 
@@ -147,4 +150,19 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
         parts = [compute(texts, *(other[rows] for other in others)) for rows, texts in text_portions(column)]
         return pa.concat_arrays(parts)
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(over_texts, returns)
+
+
+def map_texts(
+    frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+    _limit_batches(frame.sparkSession)
+    return frame.mapInArrow(compute, returns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """The size can only be set for the whole session. One that the session has chosen stays."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from civicmill.llm.arrays import blobs, lists, portions, true_runs
 from civicmill.llm.corpus import text_bytes
-from civicmill.llm.texts import WORD_BYTES, Texts, Words, byte_class, text_portions
+from civicmill.llm.texts import WORD_BYTES, Texts, Words, byte_class, map_texts, text_portions
 from civicmill.sources.files import Location
 
 # Words whose IDs a task remembers, at about 150 bytes each.
@@ -87,7 +87,7 @@ def write_token_files(
     ordered = docs.select("doc_id", "text", *ties).repartitionByRange(shards, *order).sortWithinPartitions(*order)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     returns = f"shard long, name string, dtype string, n_documents long, n_tokens long, first_doc_id {id_type}"
-    written = ordered.select("doc_id", "text").mapInArrow(write_shard, returns)
+    written = map_texts(ordered.select("doc_id", "text"), write_shard, returns)
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     written.withColumn("base", base).write.parquet(f"{folder}/manifest")
 

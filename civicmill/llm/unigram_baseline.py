@@ -6,6 +6,7 @@ training to be a hot key. Tokens are told apart by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from math import log10
 
 import numpy as np
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from civicmill.llm.arrays import bounds_of, count_true, lists, structs, sums
 from civicmill.llm.corpus import unused_name
 from civicmill.llm.ngrams import tokenise
-from civicmill.llm.texts import Texts, text_function, text_portions
+from civicmill.llm.texts import Texts, map_texts, text_function, text_portions
 from civicmill.sources.scratch import store, store_and_measure
 
+# Portions of text whose counts a task adds up before it hands them over.
+RUN_PORTIONS = 32
+
 
 def with_baseline(docs: DataFrame, training: DataFrame, max_frequent: int = 1 << 23) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
@@ -31,7 +35,7 @@ def with_baseline(docs: DataFrame, training: DataFrame, max_frequent: int = 1 <<
     A null text is empty and has one token, its end. Repeated rows are scored, and counted in
     training, each time. Other columns pass through, unless they have the name of an added one.
     """
-    partial = training.select("text").mapInArrow(_count_tokens, "token long, count long")
+    partial = map_texts(training.select("text"), _count_tokens, "token long, count long")
     counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
     counts, total = store_and_measure(counts, "tokens", tokens=F.coalesce(F.sum("count"), F.lit(0)), types=F.count("*"))
     frequent = counts.where(F.col("count") >= total["tokens"] / max_frequent).toArrow()
@@ -63,8 +67,8 @@ def with_baseline(docs: DataFrame, training: DataFrame, max_frequent: int = 1 <<
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [np.unique(tokenise(texts)[0], return_counts=True) for _, texts in text_portions(batch["text"])]
+    portions = (texts for batch in batches for _, texts in text_portions(batch["text"]))
+    for parts in batched((np.unique(tokenise(texts)[0], return_counts=True) for texts in portions), RUN_PORTIONS):
         tokens, counts = map(np.concatenate, zip(*parts))
         tokens, place = np.unique(tokens, return_inverse=True)
         yield pa.record_batch({"token": tokens.view(np.int64), "count": np.bincount(place, counts).astype(np.int64)})

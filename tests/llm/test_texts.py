@@ -6,8 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from civicmill.llm.corpus import labelled_sample, map_whole_groups, with_keys
-from civicmill.llm.texts import Texts, text_portions
-from civicmill.session import temporary_settings
+from civicmill.llm.texts import BATCH_SETTING, Texts, map_texts, text_portions
+from civicmill.session import session_with, temporary_settings
 from tests.llm import brute_force
 from tests.llm.corpora import assert_clashing_columns_kept, documents, numbered, rows_of, with_clashing_columns
 
@@ -35,6 +35,17 @@ def test_a_portion_has_a_bounded_number_of_short_texts():
     assert max(len(texts) for _, texts in text_portions(pa.array(["a"] * 10_000))) == 512
 
 
+def test_arrow_batches_are_kept_small_unless_the_session_has_chosen_their_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch(session) -> int:
+        texts = session.range(0, 2000, numPartitions=1).selectExpr("repeat('x', 5000) AS text")
+        return max(map_texts(texts, sizes, "bytes long").collect()).bytes
+
+    assert largest_batch(spark.newSession()) < 5e6 < largest_batch(session_with(spark, {BATCH_SETTING: "64m"}))
+
+
 def test_usable_ids_are_their_own_keys(spark):
     keyed, key = with_keys(documents(spark, [(-5, "a"), (2**62, "b")]))
     assert all(row[key] == row["doc_id"] for row in rows_of(keyed))
