@@ -66,6 +66,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         if spread_by is None:
             return rows.join(self.table, list(self.keys), how)
+        return self.shuffle_join(rows, how, spread_by=spread_by, counted_in=counted_in)
+
+    def shuffle_join(self, rows: DataFrame, how: str, *, spread_by: str, counted_in: str | None = None) -> DataFrame:
+        """Like ``join``, for a table that grows in step with the rows and so isn't worth broadcasting."""
         key_hash = F.xxhash64(*self.keys).alias("_busy_key")
         counts = self.table.select(key_hash, counted_in) if counted_in else rows.groupBy(key_hash).count()
         return _salted_join(rows, self, counts.toDF("_busy_key", "count"), how, spread_by)
