@@ -84,7 +84,7 @@ class _Search:
             .where("copies > 1")
             .select("anchor", "copies", (F.col("suffixes") > self.max_suffixes).alias("crowded"))
         )
-        suspects = Lookup.of(shared, "anchor").join(listed, "inner", spread_by="key", counted_in="copies")
+        suspects = Lookup.of(shared, "anchor").shuffle_join(listed, "inner", spread_by="key", counted_in="copies")
         suspects = suspects.select("key", "start", "end", "crowded")
         suspects, measured = store_and_measure(suspects, "suspects", crowded=F.count_if("crowded"))
 
