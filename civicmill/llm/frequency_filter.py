@@ -5,6 +5,9 @@ level up to its own, and is looked up by probing level after level until one is
 is therefore never too low, and too high by d with a probability of about 0.02 ** d.
 
 All bits of one entry lie in one 64-bit word, so that a probe reads memory once.
+
+The high half of a 64-bit key picks its shard, and only the low half, its *fingerprint*, has to
+travel there. In a shard of a million keys, that adds 0.0002 to the probability of an error.
 """
 
 import numpy as np
@@ -26,6 +29,11 @@ def typical_counts(highest_level: int, base: float) -> np.ndarray:
     return np.concatenate([[0], (lowest[:-1] + lowest[1:] - 1) / 2])
 
 
+def fingerprints(keys: np.ndarray) -> np.ndarray:
+    """What stands for each key within its shard."""
+    return keys.astype(np.uint32)
+
+
 def build_filter(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The words of a filter that holds these different keys, sized to fit them."""
     entry, level = expand(levels)
@@ -47,7 +55,7 @@ def probe_levels(words: np.ndarray, shard_bounds: np.ndarray, keys: np.ndarray,
 
 
 def _address(keys: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = mix(keys, level + 1)
+    hashes = mix(fingerprints(keys).astype(np.uint64), level + 1)
     mask = np.zeros(len(keys), np.uint64)
     for bit in range(BITS_SET_PER_ENTRY):
         mask |= np.uint64(1) << ((hashes >> 6 * bit) & 63)

@@ -17,13 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from civicmill.llm.arrays import blobs, bounds_of, equal_runs, scale_down, sums
-from civicmill.llm.corpus import text_bytes
-from civicmill.llm.frequency_filter import build_filter, probe_levels, quantise, typical_counts
+from civicmill.llm.corpus import text_bytes, with_keys
+from civicmill.llm.frequency_filter import build_filter, fingerprints, probe_levels, quantise, typical_counts
 from civicmill.llm.ngrams import ngrams_by_order, tokenise
 from civicmill.llm.texts import Texts, map_texts, text_function, text_portions
-from civicmill.sources.scratch import store, store_and_measure
+from civicmill.operators.joins import total_bytes
+from civicmill.sources.scratch import store_and_measure
 
 # Bytes of text per shard of the filter, for each order; and per block of texts whose probes travel together.
 SHARD_TEXT_BYTES = 4 << 20
@@ -84,7 +86,7 @@ def train_language_model(docs: DataFrame, order: int = 2, base: float = 2.0) ->
             for size, ngrams in enumerate(run, 1):
                 keys, counts = np.unique(ngrams, return_counts=True)
                 shard, bounds = _by_shard(keys, shards)
-                parts = {"keys": blobs(keys, bounds), "counts": blobs(counts.astype(np.uint32), bounds)}
+                parts = {"keys": blobs(fingerprints(keys), bounds), "counts": blobs(counts.astype(np.uint32), bounds)}
                 yield pa.record_batch({"shard": shard, "order": np.full(len(shard), size), **parts})
 
     def build_shard(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +161,7 @@ class _Counter:
         self._parts, self._unmerged = [], 0
 
     def add(self, runs: pa.RecordBatch) -> None:
-        self._parts.append((_joined(runs["keys"], np.uint64), _joined(runs["counts"], np.uint32)))
+        self._parts.append((_joined(runs["keys"], np.uint32), _joined(runs["counts"], np.uint32)))
         self._unmerged += len(self._parts[-1][0])
         if self._unmerged > RUN_NGRAMS:
             self._parts, self._unmerged = [self.totals()], 0
@@ -203,19 +205,29 @@ def _score(texts: Texts, levels_of: Callable[[np.ndarray], np.ndarray], shape: S
 
 
 def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoothing) -> DataFrame:
-    """Each block of texts asks every shard once for its different n-grams, so a frequent one is no hot key."""
-    shape, blocks = model.shape, max(ceil(text_bytes(docs) / SHARD_TEXT_BYTES), 1)
-    numbered = store(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")), "numbered")
-    by_block = numbered.select("key", "row.text", F.pmod(F.xxhash64("key"), blocks).alias("block")).groupBy("block")
+    """Each block of texts asks every shard once for its different n-grams, so a frequent one is no hot key.
 
-    def different_ngrams(rows: pa.Table) -> np.ndarray:
-        ngrams = np.sort(np.concatenate(_ngrams(Texts.of(rows["text"]), shape.order)))
+    The rows are shuffled once, into their blocks, from which both the questions and the scores come.
+    """
+    shape, level_type = model.shape, np.min_scalar_type(model.shape.highest_level)
+    keyed, key = with_keys(docs)
+    packed = keyed.select(F.col(key).alias("key"), F.struct("*").dropFields(key).alias("row"))
+    blocks = max(ceil(packed.agg(total_bytes(packed)).first()[0] / SHARD_TEXT_BYTES), 1)
+    dealt = packed.select(F.pmod(F.xxhash64("key"), blocks).alias("block"), "row")
+    returns = dealt.select("row", F.lit(None).cast("double").alias("score")).schema
+
+    def texts_of(block: pa.Table) -> Texts:
+        return Texts.of(pc.struct_field(block["row"], "text"))
+
+    def different_ngrams(texts: Texts) -> np.ndarray:
+        ngrams = np.sort(np.concatenate(_ngrams(texts, shape.order)))
         return ngrams[equal_runs(ngrams)[:-1]]
 
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = different_ngrams(rows)
+    def ask(block: pa.Table) -> pa.Table:
+        keys = different_ngrams(texts_of(block))
         shard, bounds = _by_shard(keys, shape.shards)
-        return pa.table({"asker": pa.repeat(rows["block"][0], len(shard)), "shard": shard, "keys": blobs(keys, bounds)})
+        asker = pa.repeat(block["block"][0], len(shard))
+        return pa.table({"asker": asker, "shard": shard, "keys": blobs(fingerprints(keys), bounds)})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's bits come first, without an asker, and its questions stream past them."""
@@ -225,19 +237,20 @@ def _score_at_the_shards(docs: DataFrame, model: LanguageModel, smoothing: Smoot
                 shard, questions = batch["shard"][first].as_py(), batch[first:last].drop_null()
                 if not batch["asker"][first].is_valid:
                     held = {shard: batch["keys"][first].as_py()}
-                words, keys = np.frombuffer(held.get(shard, b""), np.uint64), _joined(questions["keys"], np.uint64)
-                levels = probe_levels(words, bounds_of([len(words)]), keys, shape.highest_level)
-                answers = blobs(levels, bounds_of(pc.binary_length(questions["keys"]).to_numpy() // 8))
-                yield questions.drop_columns("keys").append_column("levels", answers)
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        asked, levels = different_ngrams(rows), _joined(answers.sort_by("shard")["levels"], np.uint16)
-        scores = _score(Texts.of(rows["text"]), lambda keys: levels[np.searchsorted(asked, keys)], shape, smoothing)
-        return pa.table({"scored": rows["key"], "score": scores})
-
+                words, keys = np.frombuffer(held.get(shard, b""), np.uint64), _joined(questions["keys"], np.uint32)
+                levels = probe_levels(words, bounds_of([len(words)]), keys.astype(np.uint64), shape.highest_level)
+                bounds = bounds_of(pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize)
+                yield questions.drop_columns("keys").append_column("levels", blobs(levels.astype(level_type), bounds))
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, levels = texts_of(block), _joined(answers.sort_by("shard")["levels"], level_type)
+        asked = pd.Index(different_ngrams(texts))
+        scores = _score(texts, lambda keys: levels[asked.get_indexer(keys)], shape, smoothing)
+        return pa.table({"row": block["row"], "score": scores}).cast(to_arrow_schema(returns))
+
+    by_block = dealt.groupBy("block")
     questions = by_block.applyInArrow(ask, "asker long, shard long, keys binary")
     with_bits = questions.union(model.filter.select(F.lit(None), "shard", "bits"))
     at_shards = with_bits.repartition("shard").sortWithinPartitions("shard", "asker")
-    answers = at_shards.mapInArrow(answer, "asker long, shard long, levels binary")
-    scores = by_block.cogroup(answers.groupBy("asker")).applyInArrow(score, "scored long, score double")
-    return numbered.join(scores, F.col("key") == F.col("scored")).select("row.*", "score")
+    answers = map_texts(at_shards, answer, "asker long, shard long, levels binary")
+    return by_block.cogroup(answers.groupBy("asker")).applyInArrow(score, returns).select("row.*", "score")

@@ -13,6 +13,8 @@ from civicmill.llm.arrays import mix
 from civicmill.llm.frequency_filter import build_filter, probe_levels, quantise, typical_counts
 from civicmill.llm.language_model import Smoothing, train_language_model, with_scores
 from civicmill.llm.unigram_baseline import with_baseline
+from civicmill.session import temporary_settings
+from tests.comparing import physical_plan, written_plans
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import by_id, documents, numbered, prose, rows_of
 
@@ -94,6 +96,29 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores_on_odd_rows(spark
     corpora.assert_clashing_columns_kept(far)
 
 
+def test_scoring_at_the_shards_shuffles_the_texts_once_and_stores_none(spark):
+    docs = numbered(spark, [prose(seed, 100) for seed in range(20)])
+    model = train_language_model(docs)
+    with written_plans() as written, temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(with_scores(docs, model, max_broadcast_bytes=0))
+    assert not written and plan.count("hashpartitioning(block#") == 1 and "ReusedExchange" in plan
+
+
+def test_columns_of_other_types_come_back_from_the_shards_unchanged(spark):
+    extras = {
+        "seen": "timestamp_seconds(doc_id * 1000)",
+        "tags": "map('id', array(doc_id, null))",
+        "price": "cast(doc_id / 3 AS decimal(9, 2))",
+        "nothing": "null",
+    }
+    docs = numbered(spark, ["a b", None, "b a"]).withColumns({name: F.expr(value) for name, value in extras.items()})
+    model = train_language_model(docs)
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        near, far = (with_scores(docs, model, max_broadcast_bytes=limit).sort("doc_id") for limit in (1 << 30, 0))
+        assert far.collect() == near.collect()
+    assert with_scores(docs.limit(0), model, max_broadcast_bytes=0).collect() == []
+
+
 @pytest.mark.parametrize("max_frequent", [1, 50_000, 1 << 23])
 def test_the_baseline_is_exact_however_the_vocabulary_is_split(spark, max_frequent):
     rows = corpora.odd_rows()
