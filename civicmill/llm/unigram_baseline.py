@@ -38,7 +38,8 @@ def with_baseline(docs: DataFrame, training: DataFrame, max_frequent: int = 1 <<
     partial = map_texts(training.select("text"), _count_tokens, "token long, count long")
     counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
     counts, total = store_and_measure(counts, "tokens", tokens=F.coalesce(F.sum("count"), F.lit(0)), types=F.count("*"))
-    frequent = counts.where(F.col("count") >= total["tokens"] / max_frequent).toArrow()
+    is_frequent = F.col("count") >= total["tokens"] / max_frequent
+    frequent = counts.where(is_frequent).toArrow()
     weights = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(frequent["token"].to_numpy()), weights))
 
@@ -51,7 +52,7 @@ def with_baseline(docs: DataFrame, training: DataFrame, max_frequent: int = 1 <<
     key, first, second = (unused_name(docs, name) for name in ("row_key", "frequent", "rare"))
     looked_up = text_function(look_up, "tokens long, weight double, rare array<long>")("text")
     rows = store(docs.withColumns({first: looked_up, key: F.monotonically_increasing_id()}).drop("text"), "looked-up")
-    rare = rows.select(key, F.explode(f"{first}.rare").alias("token")).join(counts, "token")
+    rare = rows.select(key, F.explode(f"{first}.rare").alias("token")).join(counts.where(~is_frequent), "token")
     exact_weight = F.sum(F.log10(F.col("count") + 1).cast("decimal(18, 15)")).cast("double")
     found = rare.groupBy(key).agg(F.struct(F.count("*").alias("known"), exact_weight.alias("weight")).alias(second))
 
