@@ -10,6 +10,7 @@ from civicmill.jobs.evidence import Source, evidence_tables
 from civicmill.jobs.layout import DATE_QUARANTINE, ID_QUARANTINE, LOT_LOOKUP, LOT_QUARANTINE, SILVER, OutputFolder
 from civicmill.operators.gates import GateError, enforce_counts
 from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver
+from civicmill.session import run_concurrently
 from civicmill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -45,12 +46,15 @@ def _publish(
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     with scratch_scope(output.spark):
         silver = build_silver(requests, lots, as_of, zone)
-        counts = enforce_counts(silver.counts(), PUBLISHING_CHECKS)
+        # Silver's plan is wide and slow to analyse, which can be done while the checks run.
+        counts, cleaned = run_concurrently(
+            output.spark, lambda: enforce_counts(silver.counts(), PUBLISHING_CHECKS), lambda: silver.requests
+        )
         if counts["silver_rows"] == 0 and not allow_empty:
             raise GateError("No request is usable, so Silver would be empty.")
         written = output.overwrite(
             {
-                SILVER: silver.requests,
+                SILVER: cleaned,
                 ID_QUARANTINE: silver.screened.rejected_ids,
                 DATE_QUARANTINE: silver.screened.rejected_dates,
                 LOT_QUARANTINE: silver.lots.rejected,

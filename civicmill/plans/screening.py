@@ -125,9 +125,9 @@ def usable_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     return clean_usable(survivors, as_of)
 
 
-def clean_usable(requests: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> DataFrame:
+def clean_usable(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Those of the requests that have a usable creation time, fully cleaned."""
-    dated = clean_lifecycle(requests, as_of, zone).where(creation_fault().isNull())
+    dated = clean_lifecycle(requests, as_of).where(creation_fault().isNull())
     return clean_request_fields(split_generated_code(dated))
 
 

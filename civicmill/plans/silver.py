@@ -3,19 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.cleaning.disposition import usable_disposition
+from civicmill.cleaning.lifecycle import clean_lifecycle
 from civicmill.cleaning.lots import LOT_ATTRIBUTES, OPTIONAL_AREAS, PLACE
-from civicmill.cleaning.request_fields import clean_lot_key, has_valid_id, lot_key, request_id
+from civicmill.cleaning.request_fields import clean_lot_key, clean_request_fields, has_valid_id, lot_key, request_id
 from civicmill.functions.labels import first_label
 from civicmill.functions.times import UTC_ZONE, parse_time, utc_date
 from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
 from civicmill.operators.joins import Lookup
-from civicmill.plans.screening import Screened, ScreenedRequests, clean_usable, screen_lots, screen_requests
+from civicmill.plans.screening import Screened, ScreenedRequests, screen_lots, screen_requests
 from civicmill.session import run_concurrently
 from civicmill.sources.schemas import LOTS, REQUESTS
 
@@ -45,7 +47,26 @@ class Silver:
     raw_lots: DataFrame
     screened: ScreenedRequests
     lots: Screened
-    requests: DataFrame
+    lookup: Lookup
+    as_of: datetime
+    zone: str
+
+    @cached_property
+    def joined(self) -> DataFrame:
+        """The usable raw requests with their lots. Cleaning them adds no row and drops none, so the checks skip it."""
+        return enrich(clean_lot_key(self.screened.usable), self.lookup)
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """The table itself. Cleaning and a broadcast join widen the rows, so they come after the last shuffle."""
+        if self.lookup.is_small():
+            rows = enrich(clean_lot_key(_by_month(self.screened.usable)), self.lookup)
+        else:
+            rows = _by_month(self.joined)
+        dated = clean_lifecycle(split_generated_code(rows), self.as_of, self.zone)
+        cleaned = clean_request_fields(split_generated_code(dated))
+        unmerged = {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
+        return with_verdicts(cleaned).withColumns(unmerged)
 
     def counts(self) -> tuple[DataFrame, ...]:
         """One-row frames with every count that ``PUBLISHING_CHECKS`` needs, and the ``matched_rows``."""
@@ -56,7 +77,7 @@ class Silver:
             count_rows(self.screened.rejected_dates, "rejected_dates"),
             count_rows(self.lots.rejected, "rejected_lots"),
             self.lots.accepted.agg(*named(lookup_rows=F.count("*"), lookup_keys=F.count_distinct("bbl"))),
-            self.requests.agg(
+            self.joined.agg(
                 *named(
                     silver_rows=F.count("*"),
                     silver_ids=F.count_distinct("request_id"),
@@ -74,7 +95,7 @@ class Silver:
         lot_copies = self.raw_lots.groupBy(lot_key("bbl").alias("bbl")).agg(F.count("*").alias("copies"))
         joined_rows = F.sum(F.col("count") * F.coalesce("copies", F.lit(1)))
         raw_join = (
-            self.requests.groupBy("bbl")
+            self.joined.groupBy("bbl")
             .count()
             .join(lot_copies, "bbl", "left")
             .agg(F.coalesce(joined_rows, F.lit(0)).alias("rows_with_raw_lots"))
@@ -94,10 +115,7 @@ def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime, zone: st
     screened_requests, (screened_lots, lookup) = run_concurrently(
         requests.sparkSession, lambda: screen_requests(requests, as_of, zone), prepare_lots
     )
-    # Cleaning doubles a row's width, so it comes after all shuffles.
-    enriched = clean_usable(_by_month(enrich(clean_lot_key(screened_requests.usable), lookup)), as_of, zone)
-    unmerged = {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
-    return Silver(requests, lots, screened_requests, screened_lots, with_verdicts(enriched).withColumns(unmerged))
+    return Silver(requests, lots, screened_requests, screened_lots, lookup, as_of, zone)
 
 
 def with_verdicts(enriched: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def test_silver_and_gold_read_their_input_four_and_five_times(spark, city_data,
     assert (scans_of("service_requests.parquet", plans), scans_of(SILVER, plans)) == (4, 5)
 
 
+def test_the_checks_of_silver_parse_no_time_and_gather_no_months(spark, city_data):
+    silver = build_silver(read_requests(spark, city_data), read_lots(spark, city_data), SNAPSHOT_AS_OF)
+    (plan,) = (plan for plan in map(physical_plan, silver.counts()) if "service_requests" in plan)
+    assert "created_date" not in plan and "REBALANCE" not in plan
+
+
 def test_a_sample_is_drawn_before_the_first_shuffle_and_a_preview_compares_few_rows(spark, city_data):
     with written_plans() as written:
         profiles.sample_by_hash(spark, city_data)

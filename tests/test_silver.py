@@ -9,7 +9,7 @@ import pytest
 from civicmill.operators.gates import GateError, enforce_counts
 from civicmill.plans import quality
 from civicmill.plans.screening import clean_usable, screen_lots, screen_request_ids, screen_requests
-from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver, enrich, lot_lookup, match_detail
+from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver, lot_lookup, match_detail
 from civicmill.queries.profiles import profile_drilldown
 from civicmill.queries.quality import check_silver_gates
 from civicmill.settings import SNAPSHOT_AS_OF
@@ -75,7 +75,7 @@ def test_every_request_stays_whether_it_finds_its_lot_or_not(spark, either_join)
 def test_the_checks_notice_a_join_that_multiplies_requests(spark):
     silver = build_silver(raw_requests(spark, [request(1)]), raw_lots(spark, [lot(LOT_A)]), SNAPSHOT_AS_OF)
     doubled = lot_lookup(silver.lots.accepted.union(silver.lots.accepted))
-    broken = replace(silver, requests=enrich(cleaned_requests(spark, [request(1)]), doubled))
+    broken = replace(silver, lookup=doubled)
     with pytest.raises(GateError, match="enrichment_keeps_rows, expected=1, actual=2.*request_ids_unique"):
         enforce_counts(broken.counts(), PUBLISHING_CHECKS)
 
