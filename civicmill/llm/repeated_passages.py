@@ -88,21 +88,22 @@ class _Search:
         suspects = suspects.select("key", "start", "end", "crowded")
         suspects, measured = store_and_measure(suspects, "suspects", crowded=F.count_if("crowded"))
 
-        to_sort, repeats = [self._segments(self._fetch(texts, suspects.where("NOT crowded")), slack)], []
+        stretches = store(self._fetch(texts, suspects), "stretches")
+        to_sort, repeats = [self._segments(stretches.where("NOT crowded"), slack)], []
         if measured["crowded"]:
-            for thinned, copies in self._thin_out(self._fetch(texts, suspects.where("crowded")), slack):
+            for thinned, copies in self._thin_out(stretches.where("crowded"), slack):
                 to_sort.append(thinned)
                 repeats.append(copies)
         segments = union_all(part.select("anchor", "key", "start", "bytes") for part in to_sort)
         sort = partial(_sort_by_anchor, window=self.window, keep_first=self.keep_first)
         repeats.append(map_whole_groups(segments, "anchor", sort, RANGES))
-        return _merged(union_all(repeats).withColumn("end", F.col("end") + self.window - 1))
+        return _merged(union_all(repeats).withColumn("end", F.col("end") + self.window - 1), "key")
 
     def _fetch(self, texts: DataFrame, ranges: DataFrame) -> DataFrame:
-        """The stretches of text that hold the windows of these ranges."""
-        wanted = Lookup.of(_merged(ranges), "key").join(texts, "inner", spread_by=None)
+        """The stretches of text that hold the windows of these ranges, the ``crowded`` ones apart, by one join."""
+        wanted = Lookup.of(_merged(ranges, "key", "crowded"), "key").join(texts, "inner", spread_by=None)
         stretch = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start") + self.window - 1)
-        return wanted.select("key", "bytes", F.inline("spans")).select("key", "start", stretch.alias("bytes"))
+        return wanted.select("*", F.inline("spans")).select("key", "crowded", "start", stretch.alias("bytes"))
 
     def _segments(self, stretches: DataFrame, slack: int, with_bytes: bool = True) -> DataFrame:
         window = self.window
@@ -185,14 +186,14 @@ def _repeated_ranges(segments: pa.RecordBatch, window: int, keep_first: bool) ->
     return pa.record_batch({"key": keys, "start": starts, "end": starts + lasts - firsts})
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Each key's ranges as sorted ``spans``, with those that touch or overlap made one."""
-    in_order = Window.partitionBy("key").orderBy("start")
+def _merged(ranges: DataFrame, *group: str) -> DataFrame:
+    """Each group's ranges as sorted ``spans``, with those that touch or overlap made one."""
+    in_order = Window.partitionBy(*group).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = ranges.select("key", "start", "end", (F.col("start") > reached).alias("opens"))
+    opened = ranges.select(*group, "start", "end", (F.col("start") > reached).alias("opens"))
     numbered = opened.withColumn("span", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = numbered.groupBy("key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = numbered.groupBy(*group, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return spans.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _without_spans(texts: Texts, spans: pa.ListArray) -> pa.BinaryArray:

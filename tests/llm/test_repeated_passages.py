@@ -15,6 +15,7 @@ from civicmill.llm.minimizers import find_segments
 from civicmill.llm.repeated_passages import remove_repeated_passages
 from civicmill.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from civicmill.llm.texts import Texts
+from tests.comparing import written_plans
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import by_id, documents, numbered, prose, rows_of
 
@@ -88,6 +89,14 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_the_search_reads_the_texts_twice_although_some_anchors_are_crowded(spark, tmp_path):
+    path = str(tmp_path / "corpus")
+    numbered(spark, [*[prose(0, 60)] * 30, *[prose(1, 60)] * 2]).write.parquet(path)
+    with written_plans() as written:
+        remove_repeated_passages(spark.read.parquet(path), max_suffixes=300)
+    assert sum(plan.count("text:string") for _, plan in written) == 2
+
+
 def test_the_query_matches_brute_force(spark, corpus_dir, corpus_texts):
     found = by_id(queries.repeated_passages(spark, corpus_dir))
     expected = brute_force.without_repeats(list(corpus_texts.values()), 200, keep_first=False)
