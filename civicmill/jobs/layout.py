@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicmill.session import run_concurrently
 from civicmill.sources.change_log import ChangeLog
-from civicmill.sources.encodings import quick_encoding
+from civicmill.sources.encodings import COMPACT_ENCODING, quick_encoding
 from civicmill.sources.tables import Table
 
 # Silver and its quarantines. The Gold tables are named in plans.gold.
@@ -46,7 +46,7 @@ CATEGORY_COLUMNS = (
     "incident_zip", "lot_match_status", "lot_land_use", "lot_building_class",
 )
 ENCODINGS = {
-    SILVER: quick_encoding(CATEGORY_COLUMNS),
+    SILVER: COMPACT_ENCODING,
     REQUEST_FIELDS: quick_encoding(CATEGORY_COLUMNS),
     REQUEST_LIFECYCLE: quick_encoding(CATEGORY_COLUMNS, compression="snappy"),
     ACCEPTED_VERSIONS: quick_encoding(CATEGORY_COLUMNS),

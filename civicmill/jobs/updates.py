@@ -13,8 +13,7 @@ from civicmill.operators.columns import fill_absent, named
 from civicmill.operators.duplicates import first_per_key
 from civicmill.operators.gates import enforce_counts
 from civicmill.operators.joins import Lookup
-from civicmill.plans import properties
-from civicmill.plans.gold import gold_base, lot_tallies
+from civicmill.plans.gold import gold_base, lot_profiles
 from civicmill.plans.screening import usable_lots
 from civicmill.plans.silver import enrich, is_matched, lot_lookup, with_verdicts
 from civicmill.plans.versions import VERSION_ORDER, latest_usable_versions, newer_than_stored, screen_versions
@@ -76,14 +75,20 @@ def refresh_profiles(
     if stale_lots.exists():
         with scratch_scope(gold.spark):
             stale = Lookup.of(stale_lots.read(LOT_KEYS).distinct(), "bbl")
-            matched = gold_base(silver.table(SILVER).read()).where(is_matched())
-            requests = stale.join(matched, "left_semi", spread_by="created_at")
-            fresh = store(properties.tallied_profile(lot_tallies(requests), thresholds), "profiles")
+            fresh = store(_profiles_of(stale, gold_base(silver.table(SILVER).read()), thresholds), "profiles")
             profiles.merge(fresh, ["bbl"], replacing=stale.table)
             stale_lots.overwrite(stale.table.limit(0))
     return profiles.read(schema)
 
 
+def _profiles_of(lots: Lookup, silver: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Picking the requests of very many lots would shuffle them once more, so then the profiles are picked."""
+    if lots.is_small():
+        return lot_profiles(lots.join(silver, "left_semi", spread_by="created_at"), thresholds)
+    # An inner join, because Spark would push a semi join back down to the requests.
+    return lots.join(lot_profiles(silver, thresholds), "inner", spread_by=None)
+
+
 def _quarantine(unusable: DataFrame, output: OutputFolder) -> None:
     once_each = store(first_per_key(unusable, ["update_id"], [F.col("published_at")]), "unusable-versions")
     output.table(VERSION_QUARANTINE).merge(once_each, ["update_id"])

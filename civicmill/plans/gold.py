@@ -54,8 +54,12 @@ def gold_base(silver: DataFrame, sample_percent: int | None = None) -> DataFrame
 
 def lot_tallies(silver: DataFrame) -> DataFrame:
     """The one reduction of Silver's matched requests from which all property tables come."""
-    facts = {f"lot_{name}": name for name in properties.LOT_FACTS}
-    return properties.tally(silver.where(is_matched()).withColumnsRenamed(facts))
+    return properties.tally(_matched_with_facts(silver))
+
+
+def lot_profiles(silver: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The table ``property_profile`` alone."""
+    return properties.enriched_profile(_matched_with_facts(silver), thresholds)
 
 
 def build_gold(
@@ -103,3 +107,7 @@ def totals(silver: DataFrame, gold: Mapping[str, DataFrame]) -> list[DataFrame]:
         silver, silver_rows=F.lit(True), typed_rows=F.isnotnull("complaint_type"), matched_rows=is_matched()
     )
     return [expected, *(gold[name].agg(requests.alias(name)) for name in TOTAL_CHECKS)]
+
+
+def _matched_with_facts(silver: DataFrame) -> DataFrame:
+    return silver.where(is_matched()).withColumnsRenamed({f"lot_{name}": name for name in properties.LOT_FACTS})

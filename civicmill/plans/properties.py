@@ -15,6 +15,7 @@ from civicmill.functions.labels import commonest
 from civicmill.functions.numbers import WIDE_INTEGER, hundredths, percentage, rounded_ratio
 from civicmill.functions.times import month_number, utc_date
 from civicmill.operators.columns import named, union_all
+from civicmill.operators.gathering import gather_and_reduce
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 from civicmill.sources.scratch import store
 
@@ -23,8 +24,9 @@ PROPERTY_KIND = ("land_use", "building_class")
 PROPERTY_TYPE = (*PROPERTY_KIND, "residential_units")
 LOT_FACTS = (*PROPERTY_TYPE, "yearbuilt")
 
-# What tallies tell apart among the requests of a lot.
+# What tallies tell apart among the requests of a lot, and what they add up.
 FACETS = ("complaint_type", "agency", "month", "borough")
+TALLY_SUMS = ("requests", "durations", "hundredths")
 
 
 def at_listed_lots(rows: DataFrame, lots: DataFrame) -> DataFrame:
@@ -59,6 +61,12 @@ def tallied_profile(tallies: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     return _described(_history(tallies, *LOT_FACTS), thresholds)
 
 
+def enriched_profile(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Like ``profile``, in one shuffle, from stored requests that carry the facts of their lots."""
+    tallies = gather_and_reduce(_single_tallies(requests), ["bbl"], [*FACETS, *LOT_FACTS], _added_tallies())
+    return _described(_history(tallies, *LOT_FACTS), thresholds)
+
+
 def repeat_problems(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per complaint type that keeps coming back at a lot key.
 
@@ -167,14 +175,22 @@ def _single_tallies(requests: DataFrame) -> DataFrame:
 
 
 def _added_tallies() -> list[Column]:
-    sums = {name: F.sum(name) for name in ("requests", "durations", "hundredths")}
+    sums = {name: F.sum(name) for name in TALLY_SUMS}
     return named(**sums, first=F.min("first"), last=F.max("last"))
 
 
 def _history(tallies: DataFrame, *carried: str) -> DataFrame:
-    """There is first one row per lot and value of a facet, so that counting rows counts different values."""
+    """There is first one row per lot and value of a facet, so that counting rows counts different values.
+
+    Grouping sets would give the same rows, but shuffle them even if each lot's tallies are together already.
+    """
     lot = ["bbl", *carried]
-    per_value = tallies.groupingSets([[*lot, facet] for facet in FACETS], *lot, *FACETS).agg(*_added_tallies())
+
+    def only(facet: str) -> Column:
+        return F.struct(*((F.col(name) if name == facet else F.lit(None)).alias(name) for name in FACETS))
+
+    single_facets = tallies.select(*lot, *TALLY_SUMS, "first", "last", F.inline(F.array(*map(only, FACETS))))
+    per_value = single_facets.groupBy(*lot, *FACETS).agg(*_added_tallies())
 
     def total(measure: str) -> Column:
         return F.sum(F.when(F.isnotnull("month"), F.col(measure)))

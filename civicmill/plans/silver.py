@@ -16,12 +16,18 @@ from civicmill.functions.labels import first_label
 from civicmill.functions.times import UTC_ZONE, parse_time, utc_date
 from civicmill.operators.columns import named, split_generated_code
 from civicmill.operators.gates import compare_counts, count_rows, require_columns
+from civicmill.operators.gathering import gather_and_join
 from civicmill.operators.joins import Lookup
+from civicmill.operators.packing import with_packed_text
 from civicmill.plans.screening import Screened, ScreenedRequests, screen_lots, screen_requests
 from civicmill.session import run_concurrently
 from civicmill.sources.schemas import LOTS, REQUESTS
 
 SILVER_LOT_ATTRIBUTES = (*LOT_ATTRIBUTES, *OPTIONAL_AREAS.values(), *PLACE.values())
+UNMATCHED = {"lot_match_status": "unmatched"}
+
+# Requests at one lot share its attributes, their address and their coordinates, so they compress well side by side.
+STORED_ORDER = ("request_year", "request_month", "bbl", "created_at")
 
 # What must hold before Silver is published: the first count of each check is the sum of the others.
 PUBLISHING_CHECKS = {
@@ -58,15 +64,12 @@ class Silver:
 
     @cached_property
     def requests(self) -> DataFrame:
-        """The table itself. Cleaning and a broadcast join widen the rows, so they come after the last shuffle."""
-        if self.lookup.is_small():
-            rows = enrich(clean_lot_key(_by_month(self.screened.usable)), self.lookup)
-        else:
-            rows = _by_month(self.joined)
+        """The table itself. Cleaning and the lots widen the rows, so they come after the one shuffle."""
+        rows = _enriched_by_month(self.screened.usable, self.lookup)
         dated = clean_lifecycle(split_generated_code(rows), self.as_of, self.zone)
         cleaned = clean_request_fields(split_generated_code(dated))
         unmerged = {"last_update_id": F.lit(None).cast("long"), "last_published_at": F.lit(None).cast("timestamp")}
-        return with_verdicts(cleaned).withColumns(unmerged)
+        return with_verdicts(cleaned).withColumns(unmerged).sortWithinPartitions(*STORED_ORDER)
 
     def counts(self) -> tuple[DataFrame, ...]:
         """One-row frames with every count that ``PUBLISHING_CHECKS`` needs, and the ``matched_rows``."""
@@ -131,7 +134,7 @@ def lot_lookup(usable_lots: DataFrame, attributes: Sequence[str] = SILVER_LOT_AT
 
 def enrich(requests: DataFrame, lots: Lookup) -> DataFrame:
     """Add its lot's attributes to each request with a cleaned lot key. A request without a lot stays, unmatched."""
-    return lots.join(split_generated_code(requests), spread_by="request_id").fillna({"lot_match_status": "unmatched"})
+    return lots.join(split_generated_code(requests), spread_by="request_id").fillna(UNMATCHED)
 
 
 def is_matched() -> Column:
@@ -146,7 +149,15 @@ def match_detail() -> Column:
     return first_label(rules, otherwise="unmatched_valid_bbl")
 
 
-def _by_month(raw_requests: DataFrame) -> DataFrame:
-    """Bring each month's rows together, or every task might write a file to every month. Spark splits a large one."""
+def _enriched_by_month(raw_requests: DataFrame, lots: Lookup) -> DataFrame:
+    """Like ``enrich``, with each month's rows together, or every task might write a file to every month."""
     month = F.trunc(utc_date(parse_time(F.trim("created_date"))), "month")
-    return split_generated_code(raw_requests).withColumn("_month", month).hint("rebalance", "_month").drop("_month")
+
+    def gather(packed: DataFrame) -> DataFrame:
+        dated = split_generated_code(packed).withColumn("_month", month)
+        if lots.is_small():
+            return enrich(clean_lot_key(dated.hint("rebalance", "_month").drop("_month")), lots)
+        joined = gather_and_join(clean_lot_key(dated), "_month", lots, spread_by="request_id")
+        return joined.drop("_month").fillna(UNMATCHED)
+
+    return with_packed_text(raw_requests, gather, needed=["request_id", "created_date", "bbl", "bbl_raw"])

@@ -9,8 +9,7 @@ from civicmill.cleaning.lots import COUNTS, LOT_ATTRIBUTES, PLACE
 from civicmill.jobs import analyses, directory, full_run, gold, silver, stages, updates
 from civicmill.jobs.layout import LOT_LOOKUP, SILVER, OutputFolder
 from civicmill.operators.gates import row_counts
-from civicmill.plans import properties
-from civicmill.plans.gold import BASE_COLUMNS, GOLD_TABLES, lot_tallies
+from civicmill.plans.gold import BASE_COLUMNS, GOLD_TABLES, lot_profiles
 from civicmill.queries.shared import output_folder
 from civicmill.settings import CITY_ZONE, FEED_AS_OF, SNAPSHOT_AS_OF
 from civicmill.sources.raw import read_lots, read_requests, read_updates
@@ -111,7 +110,7 @@ def refresh_property_profile(spark: SparkSession, data_dir: str, output: str | N
     """Publish Silver and the profiles, merge the feed, and bring the touched profiles up to date."""
     folder = output_folder(spark, output)
     requests = _with_silver(spark, data_dir, folder)
-    folder.table("property_profile").overwrite(properties.tallied_profile(lot_tallies(requests)))
+    folder.table("property_profile").overwrite(lot_profiles(requests))
     _merge_feed(spark, data_dir, folder)
     return updates.refresh_profiles(silver=folder, gold=folder)
 
