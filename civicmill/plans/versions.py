@@ -62,7 +62,7 @@ def newer_than_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:
     offered = Lookup.of(latest.select("request_id", version.alias("_offered")), "request_id")
     compared = offered.join(stored.where(F.isnotnull("update_id")), "inner", spread_by=None)
     outdated = compared.where(version >= F.col("_offered")).select("request_id")
-    return Lookup(outdated, ("request_id",), offered.size_bytes).join(latest, "left_anti", spread_by=None)
+    return Lookup.of(outdated, "request_id").join(latest, "left_anti", spread_by=None)
 
 
 def apply_to_snapshot(snapshot: DataFrame, versions: DataFrame) -> DataFrame:

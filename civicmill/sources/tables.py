@@ -15,11 +15,19 @@ from pyspark.sql.types import StructType
 
 from civicmill.operators.gates import GateError
 from civicmill.operators.joins import Lookup
+from civicmill.operators.positions import mark_positions, positions, without_positions
+from civicmill.session import session_with
 from civicmill.sources.encodings import STANDARD_ENCODING
 from civicmill.sources.files import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
+# A merge combines smaller files of the partitions that it rewrites.
+SMALL_FILE_BYTES = 512 * 1024
+
+# What one task of a merge reads. In memory, the rows can be twenty times as large.
+PORTION_BYTES = 16 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -83,15 +91,11 @@ class Table:
         outgoing = Lookup.of((rows if replacing is None else replacing).select(key), "_key")
         if outgoing.is_empty():
             return
-        stored = self._read(self.path, rows.schema).select("*", key)
-        partitions = []
-        if self.partition_by:
-            losing = outgoing.join(stored, "left_semi", spread_by=None).select(self._folder())
-            partitions = [folder for (folder,) in losing.union(rows.select(self._folder())).distinct().collect()]
-            stored = stored.where(self._folder().isin(partitions))
-        merged = outgoing.join(stored, "left_anti", spread_by=None).drop("_key").unionByName(rows)
         if self.partition_by:
-            merged = merged.hint("rebalance", *self.partition_by)
+            merged, partitions = self._merged_partitions(rows, outgoing, key)
+        else:
+            stored = self._read(self.path, rows.schema).select("*", key)
+            merged, partitions = outgoing.join(stored, "left_anti", spread_by=None).drop("_key").unionByName(rows), []
 
         staging = OwnFolder(self.spark, self._work_folder, "staged")
         staged = f"{staging.path}/rows"
@@ -114,8 +118,31 @@ class Table:
             as_merged = replace(self, partition_by=tuple(pending["partition_by"]))
             as_merged._publish(pending["staged"], StructType.fromJson(pending["schema"]), pending["partitions"])
 
+    def _merged_partitions(self, rows: DataFrame, outgoing: Lookup, key: Column) -> tuple[DataFrame, list[str]]:
+        """The new content of the partitions that change, and their folders.
+
+        Stored rows already lie together by partition, so those that stay are not shuffled. Only the
+        rows of small files join the new ones, or every merge would leave more files behind.
+        """
+        files = self._read_in_portions(self.path, rows.schema)
+        stored = files.select(*rows.columns, key, *positions(), F.col("_metadata.file_size").alias("_file_bytes"))
+        losing = outgoing.join(stored, "left_semi", spread_by=None).withColumn("_folder", self._folder())
+        removed = mark_positions(losing, "_folder")
+        folders = removed.table.select("_folder").union(rows.select(self._folder()))
+        partitions = [folder for (folder,) in folders.distinct().collect()]
+
+        kept = without_positions(stored.where(self._folder().isin(partitions)), removed)
+        is_small = F.col("_file_bytes") < SMALL_FILE_BYTES
+        moving, staying = (kept.where(side).select(*rows.columns) for side in (is_small, ~is_small))
+        return staying.unionByName(moving.unionByName(rows).hint("rebalance", *self.partition_by)), partitions
+
+    def _read_in_portions(self, path: str, schema: StructType) -> DataFrame:
+        """Read so little per task that the sort before a partitioned write needn't spill."""
+        session = session_with(self.spark, {"spark.sql.files.maxPartitionBytes": str(PORTION_BYTES)})
+        return session.read.schema(schema).parquet(path)
+
     def _publish(self, staged: str, schema: StructType, partitions: list[str]) -> None:
-        rows = self._read(staged, schema)
+        rows = self._read_in_portions(staged, schema) if self.partition_by else self._read(staged, schema)
         self._write(rows, self.path, "dynamic" if self.partition_by else "static")
         for folder in partitions:
             # Dynamic overwrite skips a partition that is left without rows.

@@ -98,3 +98,19 @@ def test_only_crowded_groups_are_reduced_twice(spark, monkeypatch):
     total = F.sum("total").alias("total")
     reduced = gathering.gather_and_reduce(rows, ["key"], ["detail"], [total])
     assert_same_rows(reduced, rows.groupBy("key", "detail").agg(total))
+
+
+def test_a_merge_does_not_shuffle_the_rows_of_large_files_and_combines_small_ones(spark, tmp_path):
+    def rows(step: int, edition: int):
+        keys = spark.range(0, 70_000, step, numPartitions=1)
+        return keys.selectExpr("id", "md5(string(id)) AS text", f"{edition} AS edition", "2021 AS year")
+
+    table = Table(spark, str(tmp_path / "a table"), ("year",))
+    table.overwrite(rows(1, 0))
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        for edition, step in enumerate((217, 31, 341), 1):
+            table.merge(rows(step, edition), ["id"])
+    editions = F.expr("CASE WHEN id % 341 = 0 THEN 3 WHEN id % 31 = 0 THEN 2 ELSE 0 END")
+    assert_same_rows(table.read(), rows(1, 0).withColumn("edition", editions))
+    per_file = table.read().groupBy("_metadata.file_path").agg(F.sort_array(F.collect_set("edition")).alias("held"))
+    assert tuples(per_file, "held") == [((0,),), ((2, 3),)]
