@@ -13,9 +13,13 @@ from civicmill.functions.text import upper_case
 from civicmill.functions.times import SECONDS_PER_HOUR, period_number
 from civicmill.operators.columns import named
 from civicmill.operators.components import connected_components
+from civicmill.operators.gathering import split_crowded
 from civicmill.operators.joins import Lookup
 from civicmill.sources.scratch import store, store_result
 
+# What the reports of one burst have in common.
+PROBLEM = ("complaint_type", "place")
+
 
 def link_reports(requests: DataFrame, max_gap_hours: int = 24) -> DataFrame:
     """Each usable request's ``incident_id``, the ID of the incident's first report, and ``incident_reports``."""
@@ -32,46 +36,47 @@ def _link(requests: DataFrame, max_gap: int) -> DataFrame:
     )
     reports = store(requests.select("complaint_type", *columns), "reports")
 
-    bursts = Lookup.of(_bursts(reports, max_gap), "complaint_type", "place", "period")
-    for place in ("lot", "street"):
-        reports = bursts.renamed(place=place, burst=f"{place}_burst").join(reports, spread_by="report")
-    reports = store(reports.select("report.request_id", "lot_burst", "street_burst"), "burst-reports")
-
-    bridges = reports.where(F.col("lot_burst") != F.col("street_burst"))
-    roots = connected_components(bridges, "lot_burst", "street_burst").renamed(node="burst")
-    members = reports.select("request_id", F.least("lot_burst", "street_burst").alias("burst"))
-    linked = roots.join(members, spread_by="request_id").select(
-        "request_id", F.coalesce("root", "burst")["request_id"].alias("incident_id")
-    )
-    sizes = Lookup.of(linked.where(F.isnotnull("incident_id")).groupBy("incident_id").count(), "incident_id")
-    return sizes.join(linked, spread_by="request_id").select(
+    members = store(_members(reports, max_gap), "burst-reports")
+    bridges = members.where(F.col("burst") != F.col("other_burst"))
+    roots = connected_components(bridges, "burst", "other_burst").renamed(node="burst")
+    incident = F.coalesce("root", "burst")["request_id"].alias("incident_id")
+    linked = store(roots.join(members, spread_by="request_id").select("request_id", incident), "linked")
+    sizes = Lookup.of(linked.groupBy("incident_id").count(), "incident_id")
+    sized = sizes.join(linked, spread_by="request_id", counted_in="count")
+    return reports.select("report.request_id").join(sized, "request_id", "left").select(
         "request_id",
         F.coalesce("incident_id", "request_id").alias("incident_id"),
         F.coalesce("count", F.lit(1)).alias("incident_reports"),
     )
 
 
-def _bursts(reports: DataFrame, max_gap: int) -> DataFrame:
-    """Per type, place and period, the first report of its burst. Lone reports are left out.
+def _members(reports: DataFrame, max_gap: int) -> DataFrame:
+    """Each request that is in a ``burst``, with its ``other_burst``, which is the same if it has only one.
 
-    A period is as long as the greatest gap, so all its reports at one place are linked and can be
-    reduced to the first and the last. The window then sees one row per period, however busy the place.
+    At most places the reports themselves are chained. A period is as long as the greatest gap, so at
+    a crowded place all its reports are linked and can be reduced to the first and the last. The
+    window then sees one row per period, however busy the place.
     """
-    periods = (
-        reports.select("complaint_type", F.explode(F.array("lot", "street")).alias("place"), "period", "report")
-        .dropna(subset=["complaint_type", "place"])
-        .groupBy("complaint_type", "place", "period")
-        .agg(*named(first=F.min("report"), last_time=F.max("report.time"), reports=F.count("*")))
-    )
-    timeline = Window.partitionBy("complaint_type", "place").orderBy("period")
-    chained = periods.withColumns(
+    at_places = reports.select("complaint_type", F.explode(F.array("lot", "street")).alias("place"), "period", "report")
+    ordinary, crowded = split_crowded(at_places.dropna(subset=PROBLEM), PROBLEM)
+    alone = named(first=F.col("report"), last_time=F.col("report.time"), reports=F.lit(1))
+    chained = _bursts(ordinary.drop("period").repartition(*PROBLEM).select(*PROBLEM, *alone), max_gap)
+
+    together = named(first=F.min("report"), last_time=F.max("report.time"), reports=F.count("*"))
+    periods = _bursts(crowded.groupBy(*PROBLEM, "period").agg(*together), max_gap).select(*PROBLEM, "period", "burst")
+    by_period = Lookup.of(periods, *PROBLEM, "period").join(crowded, "inner", spread_by="report")
+    members = chained.select("first.request_id", "burst").union(by_period.select("report.request_id", "burst"))
+    return members.groupBy("request_id").agg(*named(burst=F.min("burst"), other_burst=F.max("burst")))
+
+
+def _bursts(spans: DataFrame, max_gap: int) -> DataFrame:
+    """Each span of linked reports, with the first report of its ``burst``. Lone reports are left out."""
+    timeline = Window.partitionBy(*PROBLEM).orderBy("first")
+    chained = spans.withColumns(
         {
             "follows": F.coalesce(F.col("first.time") - F.lag("last_time").over(timeline) <= max_gap, F.lit(False)),
             "is_followed": F.lead("first.time").over(timeline) - F.col("last_time") <= max_gap,
         }
     )
-    return (
-        chained.withColumn("burst", F.last(F.when(~F.col("follows"), F.col("first")), ignorenulls=True).over(timeline))
-        .where((F.col("reports") > 1) | F.col("follows") | F.col("is_followed"))
-        .select("complaint_type", "place", "period", "burst")
-    )
+    burst = F.last(F.when(~F.col("follows"), F.col("first")), ignorenulls=True).over(timeline)
+    return chained.withColumn("burst", burst).where((F.col("reports") > 1) | F.col("follows") | F.col("is_followed"))

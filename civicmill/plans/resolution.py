@@ -10,6 +10,7 @@ from civicmill.cleaning.lifecycle import is_unresolved
 from civicmill.functions.numbers import WIDE_INTEGER, hundredths, percentage, rounded_ratio
 from civicmill.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, instant, period_number, utc_date
 from civicmill.operators.columns import named
+from civicmill.operators.gathering import gather_and_reduce
 from civicmill.operators.quantiles import histogram, quantile
 from civicmill.settings import DEFAULT_THRESHOLDS, Thresholds
 
@@ -164,14 +165,15 @@ def recurrence_after_closing(requests: DataFrame, lots: DataFrame, within_hours:
         event(period_number(created, horizon) - 1, next_period_report=F.unix_seconds(created)),
     )
     problem_period = ["bbl", "complaint_type", "period"]
-    counted = (
-        requests.select("bbl", "complaint_type", F.inline(events))
-        .dropna(subset=problem_period)
-        .groupBy(*problem_period, "agency", "closed")
-        .agg(*named(events=F.count("*"), last=F.max("report"), first_next=F.min("next_period_report")))
+    single_events = requests.select("bbl", "complaint_type", F.inline(events), F.lit(1).alias("events"))
+    counted = gather_and_reduce(
+        single_events.dropna(subset=problem_period),
+        problem_period,
+        ["agency", "closed"],
+        named(events=F.sum("events"), report=F.max("report"), next_period_report=F.min("next_period_report")),
     )
     period = Window.partitionBy(*problem_period)
-    last_report, next_report = F.max("last").over(period), F.min("first_next").over(period)
+    last_report, next_report = F.max("report").over(period), F.min("next_period_report").over(period)
     recurs = (last_report > F.col("closed")) | (next_report <= F.col("closed") + horizon)
     per_lot = (
         counted.withColumn("recurring", F.when(recurs, F.col("events")).otherwise(0))

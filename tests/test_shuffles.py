@@ -114,3 +114,18 @@ def test_a_merge_does_not_shuffle_the_rows_of_large_files_and_combines_small_one
     assert_same_rows(table.read(), rows(1, 0).withColumn("edition", editions))
     per_file = table.read().groupBy("_metadata.file_path").agg(F.sort_array(F.collect_set("edition")).alias("held"))
     assert tuples(per_file, "held") == [((0,),), ((2, 3),)]
+
+
+def test_incidents_and_recurrence_shuffle_their_events_once_unless_a_place_is_crowded(lots, silver, monkeypatch):
+    with written_plans() as written:
+        incidents = link_reports(silver)
+    recurrence = recurrence_after_closing(silver, lots)
+    assert shuffles_of("place", *(plan for _, plan in written)) == 1
+    assert shuffles_of("period", physical_plan(recurrence)) == 1
+    assert tuples(incidents.groupBy("incident_reports").count()) == [(1, 122), (2, 78)]
+
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 60)
+    assert_same_rows(link_reports(silver), incidents)
+    crowded = recurrence_after_closing(silver, lots)
+    assert shuffles_of("period", physical_plan(crowded)) == 2
+    assert_same_rows(crowded, recurrence)
