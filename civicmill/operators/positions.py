@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmill.operators.columns import named
-from civicmill.operators.joins import Lookup, total_bytes
-from civicmill.sources.scratch import store_and_measure
+from civicmill.operators.joins import Lookup, broadcast_limit, total_bytes
+from civicmill.sources.scratch import store, store_and_measure
 
 BLOCK = ("_file", "_block")
 POSITION = (*BLOCK, "_bit")
@@ -29,6 +29,28 @@ def without_positions(rows: DataFrame, marks: Lookup) -> DataFrame:
     return _picked(rows, marks, marked=False)
 
 
+def sift(rows: DataFrame, listed: Lookup) -> tuple[DataFrame, DataFrame] | None:
+    """The rows whose key is surely not listed, and those whose key may be, without a shuffle.
+
+    The keys' hashes mark under a thirtieth of a bitmap that is a sixteenth of their size. None if
+    even that cannot be broadcast.
+    """
+    bits = listed.size_bytes // 2 + 1
+    if bits // 8 > broadcast_limit(rows.sparkSession):
+        return None
+    hashed = _position(F.lit(""), F.pmod(F.xxhash64(*listed.keys), bits))
+    marks, placed = mark_positions(listed.table.select(*hashed)), rows.select("*", *hashed)
+    return (_picked(placed, marks, marked=False), _picked(placed, marks, marked=True)) if marks.is_small() else None
+
+
+def without_keys(rows: DataFrame, unwanted: Lookup, spread_by: str) -> DataFrame:
+    """An anti join for wide rows that are read several times. Only those that ``sift`` leaves in doubt are shuffled."""
+    if unwanted.is_small():
+        return unwanted.join(rows, "left_anti", spread_by=spread_by)
+    clear, doubtful = sift(rows, unwanted) or (rows.limit(0), rows)
+    return clear.unionByName(store(unwanted.join(doubtful, "left_anti", spread_by=spread_by), "wanted"))
+
+
 def _position(file: Column, index: Column) -> list[Column]:
     return named(_file=file, _block=F.bitmap_bucket_number(index + 1), _bit=F.bitmap_bit_position(index + 1))
 

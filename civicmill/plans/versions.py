@@ -14,6 +14,7 @@ from civicmill.operators.columns import split_generated_code, union_all
 from civicmill.operators.duplicates import first_per_key
 from civicmill.operators.gates import require_columns
 from civicmill.operators.joins import Lookup
+from civicmill.operators.positions import without_keys
 from civicmill.operators.runs import collapse_runs
 from civicmill.plans.screening import Screened, as_received, creation_fault, id_fault, split_by_reason, usable_requests
 from civicmill.sources.schemas import REQUESTS
@@ -74,7 +75,7 @@ def apply_to_snapshot(snapshot: DataFrame, versions: DataFrame) -> DataFrame:
     identified = versions.where(has_valid_id()).withColumn("request_id", request_id())
     latest = store(latest_versions(identified).drop(*VERSION_ORDER), "latest-versions")
     replaced = Lookup.of(latest.select("request_id"), "request_id")
-    unchanged = replaced.join(snapshot.withColumn("request_id", request_id()), "left_anti", spread_by="created_date")
+    unchanged = without_keys(snapshot.withColumn("request_id", request_id()), replaced, spread_by="created_date")
     return unchanged.unionByName(latest, allowMissingColumns=True).drop("request_id")
 
 

@@ -129,3 +129,15 @@ def test_incidents_and_recurrence_shuffle_their_events_once_unless_a_place_is_cr
     crowded = recurrence_after_closing(silver, lots)
     assert shuffles_of("period", physical_plan(crowded)) == 2
     assert_same_rows(crowded, recurrence)
+
+
+@pytest.mark.parametrize("limit", ["5000", "-1"], ids=["bitmap", "no broadcast"])
+def test_a_snapshot_with_very_many_versions_can_be_read_without_a_shuffle(spark, limit):
+    snapshot = [request(key) for key in (None, 1, 1, 500, *range(2, 2000))]
+    changed = [request(key, problem="Flood") for key in range(1, 100)]
+    versions = raw_versions(spark, [version(number, 0, record) for number, record in enumerate(changed)])
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "0"}):
+        applied = apply_to_snapshot(raw_requests(spark, snapshot), versions)
+        assert shuffles_of("created_date", physical_plan(applied)) == 0
+        assert applied.columns == list(REQUESTS.columns)
+        assert_same_rows(applied, raw_requests(spark, [*changed, *map(request, (None, 500, *range(100, 2000)))]))
