@@ -141,3 +141,23 @@ def test_a_snapshot_with_very_many_versions_can_be_read_without_a_shuffle(spark,
         assert shuffles_of("created_date", physical_plan(applied)) == 0
         assert applied.columns == list(REQUESTS.columns)
         assert_same_rows(applied, raw_requests(spark, [*changed, *map(request, (None, 500, *range(100, 2000)))]))
+
+
+@pytest.fixture
+def with_many_lots(spark, tmp_path):
+    """Runs a publishing query as if the lots were too many to broadcast, and expects one shuffle of the requests."""
+    write_parquet(tmp_path / "service_requests.parquet", REQUESTS.schema, RECORDS)
+    write_parquet(tmp_path / "tax_lots.parquet", LOTS.schema, LISTED_LOTS)
+
+    def run(query):
+        with temporary_settings(spark, TWO_LOTS_ARE_TOO_MANY), written_plans() as written:
+            result = query(spark, str(tmp_path))
+        assert shuffles_of("created_date", *(plan for _, plan in written if "AS match_detail" in plan)) == 1
+        return result
+
+    return run
+
+
+def test_the_directory_of_many_lots_takes_one_shuffle_of_the_requests(with_many_lots):
+    directory = with_many_lots(publishing.publish_property_directory)
+    assert tuples(directory, "bbl", "total_requests") == [(LOT_A, 80), (LOT_B, 40)]
