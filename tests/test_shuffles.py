@@ -161,3 +161,8 @@ def with_many_lots(spark, tmp_path):
 def test_the_directory_of_many_lots_takes_one_shuffle_of_the_requests(with_many_lots):
     directory = with_many_lots(publishing.publish_property_directory)
     assert tuples(directory, "bbl", "total_requests") == [(LOT_A, 80), (LOT_B, 40)]
+
+
+def test_the_answers_for_many_lots_take_one_shuffle_of_the_requests(with_many_lots):
+    answers = tuples(with_many_lots(publishing.answer_five_questions), "question", "subject", "measure")
+    assert {(1, "01 BRONX", 200), (3, "Pothole", 2)} <= set(answers)
