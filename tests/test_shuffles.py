@@ -166,3 +166,7 @@ def test_the_directory_of_many_lots_takes_one_shuffle_of_the_requests(with_many_
 def test_the_answers_for_many_lots_take_one_shuffle_of_the_requests(with_many_lots):
     answers = tuples(with_many_lots(publishing.answer_five_questions), "question", "subject", "measure")
     assert {(1, "01 BRONX", 200), (3, "Pothole", 2)} <= set(answers)
+
+
+def test_the_totals_for_many_lots_take_one_shuffle_of_the_requests(with_many_lots):
+    assert set(tuples(with_many_lots(publishing.check_gold_totals), "actual", "passed")) == {(200, True), (120, True)}
