@@ -57,8 +57,8 @@ def profile(requests: DataFrame, lots: DataFrame, thresholds: Thresholds = DEFAU
 
 
 def tallied_profile(tallies: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Like ``profile``, without a join."""
-    return _described(_history(tallies, *LOT_FACTS), thresholds)
+    """Like ``profile``, without a join. Even the busiest lot has few tallies, so they are shuffled once, by lot."""
+    return _described(_history(tallies.repartition("bbl"), *LOT_FACTS), thresholds)
 
 
 def enriched_profile(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -143,6 +143,10 @@ def test_a_snapshot_with_very_many_versions_can_be_read_without_a_shuffle(spark,
         assert_same_rows(applied, raw_requests(spark, [*changed, *map(request, (None, 500, *range(100, 2000)))]))
 
 
+def test_gold_shuffles_the_tallies_once_for_its_profiles(silver):
+    assert shuffles_of("bbl", physical_plan(tallied_profile(store(lot_tallies(silver), "tallies")))) == 1
+
+
 @pytest.fixture
 def with_many_lots(spark, tmp_path):
     """Runs a publishing query as if the lots were too many to broadcast, and expects one shuffle of the requests."""
