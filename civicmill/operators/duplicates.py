@@ -1,8 +1,8 @@
 """Two policies for rows that share a key: keep one of them, or trust none.
 
 Repeats are rare in an export, and its rows are wide. So the keep-one operators start with a narrow
-pass that lists the repeated keys. While that list can be broadcast, only their rows are compared and
-shuffled. Beyond that, all rows go through one scan and one shuffle.
+pass that lists the repeated keys. While that list, or a bitmap of it, can be broadcast, only the rows
+that it picks are compared and shuffled. Beyond that, all rows go through one scan and one shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.columns import named
 from civicmill.operators.joins import Lookup
+from civicmill.operators.positions import sift
 from civicmill.session import shuffle_partitions
 
 # Copies of one key that a single task may always sort.
@@ -61,11 +62,15 @@ def triage(
     all_rows, most, clear_rows = (totals.get.get(name) or 0 for name in ("rows", "most", "clear"))
     fair_share = max(all_rows / shuffle_partitions(rows.sparkSession), max_copies)
     hot = [row["_hash"] for row in listed.table.where(copies > fair_share).collect()] if most > fair_share else []
-    if not listed.is_small():
-        return Triage(key, rows.limit(0), rows, all_rows, 0, hot)
     hashed = rows.withColumn("_hash", key_hash)
-    clear, doubtful = (listed.join(hashed, how, spread_by=None).drop("_hash") for how in ("left_anti", "left_semi"))
-    return Triage(key, clear, doubtful, all_rows, clear_rows, hot)
+    if listed.is_small():
+        clear, doubtful = (listed.join(hashed, how, spread_by=None) for how in ("left_anti", "left_semi"))
+    elif sifted := sift(hashed, listed):
+        clear, doubtful = sifted
+        clear_rows = all_rows - doubtful.count()
+    else:
+        return Triage(key, rows.limit(0), rows, all_rows, 0, hot)
+    return Triage(key, clear.drop("_hash"), doubtful.drop("_hash"), all_rows, clear_rows, hot)
 
 
 def keep_one_copy(rows: DataFrame, key: str, order: Column) -> DataFrame:

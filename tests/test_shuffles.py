@@ -174,3 +174,21 @@ def test_the_answers_for_many_lots_take_one_shuffle_of_the_requests(with_many_lo
 
 def test_the_totals_for_many_lots_take_one_shuffle_of_the_requests(with_many_lots):
     assert set(tuples(with_many_lots(publishing.check_gold_totals), "actual", "passed")) == {(200, True), (120, True)}
+
+
+def test_one_busy_lot_in_one_month_is_spread_evenly_over_the_tasks_that_write_silver(spark, lots, monkeypatch):
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 100)
+    with temporary_settings(spark, TWO_LOTS_ARE_TOO_MANY):
+        silver = build_silver(raw_requests(spark, map(request, range(1000))), lots, SNAPSHOT_AS_OF).requests
+        per_task = tuples(silver.groupBy(F.spark_partition_id(), "lot_lotarea").count(), "lot_lotarea", "count")
+    assert sum(rows for _, rows in per_task) == 1000
+    assert all(area == 2000 and rows < 150 for area, rows in per_task)
+
+
+def test_repeated_ids_too_many_to_broadcast_do_not_put_every_row_in_doubt(spark, lots, output):
+    raw = raw_requests(spark, map(request, [None, *range(2000), *range(100)]))
+    with temporary_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
+        split = triage(raw, "unique_key")
+        assert 201 <= split.doubtful.count() < 300 and split.clear.count() == split.clear_rows
+        written = publish_silver(raw, lots, output, SNAPSHOT_AS_OF)
+    assert (written[SILVER].count(), written[ID_QUARANTINE].count()) == (2000, 101)
