@@ -192,3 +192,8 @@ def test_repeated_ids_too_many_to_broadcast_do_not_put_every_row_in_doubt(spark,
         assert 201 <= split.doubtful.count() < 300 and split.clear.count() == split.clear_rows
         written = publish_silver(raw, lots, output, SNAPSHOT_AS_OF)
     assert (written[SILVER].count(), written[ID_QUARANTINE].count()) == (2000, 101)
+
+
+def test_local_times_with_many_lots_take_one_shuffle_of_the_requests(with_many_lots):
+    times = tuples(with_many_lots(publishing.localize_request_times), "created_at")
+    assert len(times) == 200 and times[0] == (datetime(2021, 1, 1, 14),)
