@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civicmill.operators.columns import named, union_all
 from civicmill.operators.joins import Lookup
+from civicmill.operators.packing import pack, packable, unpack
 from civicmill.session import shuffle_partitions
 from civicmill.sources.scratch import store_and_measure
 
@@ -22,8 +23,8 @@ def gather_and_join(rows: DataFrame, group: str, lookup: Lookup, spread_by: str)
     """Left-join wide rows to a lookup with unique keys, and leave each ``group`` in as few tasks as it fills.
 
     A shuffle join followed by a rebalance moves the rows twice. Here they go straight to their
-    final task, and a pass over their keys tells which lookup rows to send there too. ``group`` has
-    few values, none of them null. ``spread_by`` is different in each row.
+    final task, and a pass over their keys tells which lookup rows to send there too, packed.
+    ``group`` has few values, none of them null. ``spread_by`` is different in each row.
     """
     counts, measured = store_and_measure(rows.groupBy(group).count(), "group-sizes", rows=F.sum("count"))
     total = measured["rows"] or 1
@@ -35,11 +36,13 @@ def gather_and_join(rows: DataFrame, group: str, lookup: Lookup, spread_by: str)
     placed = rows.join(ranges, group, "left").withColumn("_task", task).drop("_start", "_rows")
 
     keys = list(lookup.keys)
-    values = F.struct(*(name for name in lookup.table.columns if name not in keys))
+    attributes = lookup.table.drop(*keys)
+    table = pack(lookup.table, packable(attributes), "_attributes")
+    values = F.struct(*(name for name in table.columns if name not in keys))
     wanted = placed.groupBy(*keys).agg(F.collect_set("_task").alias("_tasks"))
-    copies = lookup.table.join(wanted, keys).select(*keys, *named(_task=F.explode("_tasks"), _found=values))
+    copies = table.join(wanted, keys).select(*keys, *named(_task=F.explode("_tasks"), _found=values))
     lookup_first = Window.partitionBy("_task", *keys).orderBy("_is_row").rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    joined = (
         union_all([placed.withColumn("_is_row", F.lit(True)), copies.withColumn("_is_row", F.lit(False))])
         .repartitionById(tasks, "_task")
         .withColumn("_found", F.first("_found").over(lookup_first))
@@ -47,6 +50,7 @@ def gather_and_join(rows: DataFrame, group: str, lookup: Lookup, spread_by: str)
         .select("*", "_found.*")
         .drop("_task", "_is_row", "_found")
     )
+    return unpack(joined, packable(attributes), "_attributes", [*rows.columns, *attributes.columns])
 
 
 def split_crowded(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:

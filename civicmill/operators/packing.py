@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField
 
-from civicmill.operators.columns import evaluated_once
+from civicmill.operators.columns import evaluated_once, split_generated_code
 
 SEPARATOR, NULL_MARK = "\x1f", "\x1e"
 
@@ -18,24 +18,44 @@ def with_packed_text(rows: DataFrame, move: Callable[[DataFrame], DataFrame], ne
     compress. So the other texts travel joined into one. A row that couldn't be split again, because
     it holds one of the two marks or bytes that aren't UTF-8, travels as an array.
     """
-    texts = [field.name for field in rows.schema if field.dataType == StringType() and field.name not in needed]
+    texts = [field for field in rows.schema if field.dataType == StringType() and field.name not in needed]
     if not texts:
         return move(rows)
-    others = [_quoted(name) for name in rows.columns if name not in texts]
+    packed = pack(rows, texts, "_packed")
+    moved = move(packed)
+    added = [name for name in moved.columns if name not in packed.columns]
+    return unpack(moved, texts, "_packed", [*rows.columns, *added])
+
+
+def packable(rows: DataFrame) -> list[StructField]:
+    """The fields whose values come back unchanged from their text: texts and whole numbers."""
+    return [field for field in rows.schema if field.dataType in (StringType(), LongType())]
+
+
+def pack(rows: DataFrame, fields: Sequence[StructField], into: str) -> DataFrame:
+    """Replace the ``packable`` fields by one text, and an array for the rows that couldn't be split again.
+
+    A step that reads neither of the two doesn't read the fields either.
+    """
+    names = [field.name for field in fields]
+    others = [_quoted(name) for name in rows.columns if name not in names]
+    texts = F.array(*(F.col(_quoted(name)).cast("string") for name in names))
     values, plain = F.col("_values"), F.col("_plain")
     is_safe = F.is_valid_utf8(plain) & ~plain.contains(SEPARATOR) & ~plain.contains(NULL_MARK)
-    packed = (
-        rows.select(*others, evaluated_once(F.array(*map(_quoted, texts))).alias("_values"))
+    return (
+        split_generated_code(rows.select(*others, texts.alias("_values")))
         .withColumn("_plain", F.array_join(values, " "))
-        .withColumn("_packed", F.when(is_safe, F.array_join(values, SEPARATOR, NULL_MARK)))
-        .select(*others, "_packed", F.when(F.isnull("_packed"), values).alias("_values"))
+        .withColumn(into, F.when(is_safe, F.array_join(values, SEPARATOR, NULL_MARK)))
+        .select(*others, into, F.when(F.isnull(into), values).alias(f"{into}_values"))
     )
-    moved = move(packed)
-    added = [name for name in moved.columns if name not in packed.columns]
-    unpacked = F.transform(F.split("_packed", SEPARATOR), lambda part: F.when(part != NULL_MARK, part))
-    parts = moved.withColumn("_values", evaluated_once(F.coalesce(values, unpacked)))
-    restored = {name: F.get(values, at).alias(name) for at, name in enumerate(texts)}
-    return parts.select(*(restored.get(name, _quoted(name)) for name in (*rows.columns, *added)))
+
+
+def unpack(rows: DataFrame, fields: Sequence[StructField], packed: str, columns: Sequence[str]) -> DataFrame:
+    """Select the ``columns``, among them the fields that ``pack`` put into ``packed``."""
+    split = F.transform(F.split(packed, SEPARATOR), lambda part: F.when(part != NULL_MARK, part))
+    parts = rows.withColumn("_values", evaluated_once(F.coalesce(f"{packed}_values", split)))
+    restored = {field.name: F.get("_values", at).cast(field.dataType) for at, field in enumerate(fields)}
+    return parts.select(*(restored[name].alias(name) if name in restored else _quoted(name) for name in columns))
 
 
 def _quoted(name: str) -> str:

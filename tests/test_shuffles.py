@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from civicmill.jobs.layout import ID_QUARANTINE, SILVER
+from civicmill.jobs.directory import publish_directory
+from civicmill.jobs.gold import publish_gold
+from civicmill.jobs.layout import ID_QUARANTINE, LOT_LOOKUP, SILVER
 from civicmill.jobs.silver import publish_silver
 from civicmill.jobs.updates import refresh_profiles, upsert_silver
 from civicmill.operators import gathering
@@ -197,3 +199,26 @@ def test_repeated_ids_too_many_to_broadcast_do_not_put_every_row_in_doubt(spark,
 def test_local_times_with_many_lots_take_one_shuffle_of_the_requests(with_many_lots):
     times = tuples(with_many_lots(publishing.localize_request_times), "created_at")
     assert len(times) == 200 and times[0] == (datetime(2021, 1, 1, 14),)
+
+
+def test_lots_reach_their_requests_packed_and_unchanged(spark):
+    # Made up for the test: an address that holds the marks, and numbers that are huge, negative or absent.
+    marked = lot(LOT_A, address=f"1{SEPARATOR}MAIN{NULL_MARK}", lotarea="123456789012345679")
+    lots = raw_lots(spark, [marked, lot(LOT_B, unitsres="-3", tax_lot="007", bldgarea=None)])
+    requests = raw_requests(spark, RECORDS)
+    broadcast = build_silver(requests, lots, SNAPSHOT_AS_OF).requests
+    with temporary_settings(spark, TWO_LOTS_ARE_TOO_MANY | {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        shuffled = build_silver(requests, lots, SNAPSHOT_AS_OF).requests
+        assert shuffles_of("lot_lotarea", physical_plan(shuffled)) == 0
+        assert shuffled.dtypes == broadcast.dtypes
+        assert_same_rows(shuffled, broadcast)
+
+
+def test_the_directory_shuffles_its_lots_packed(spark, silver, output):
+    publish_gold(output.table(SILVER), output)
+    lookup = output.table(LOT_LOOKUP)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as written:
+        directory = publish_directory(lookup, output)
+    assert shuffles_of("property_address", *(plan for _, plan in written)) == 0
+    assert_same_rows(directory.select(*lookup.read().columns), lookup.read())
+    assert tuples(directory, "bbl", "total_requests", "repeated_problem_types") == [(LOT_A, 80, 1), (LOT_B, 40, 1)]
