@@ -80,13 +80,7 @@ class Silver:
             count_rows(self.screened.rejected_dates, "rejected_dates"),
             count_rows(self.lots.rejected, "rejected_lots"),
             self.lots.accepted.agg(*named(lookup_rows=F.count("*"), lookup_keys=F.count_distinct("bbl"))),
-            self.joined.agg(
-                *named(
-                    silver_rows=F.count("*"),
-                    silver_ids=F.count_distinct("request_id"),
-                    matched_rows=F.count_if(is_matched()),
-                )
-            ),
+            *self._joined_counts(),
         )
 
     def checks(self) -> DataFrame:
@@ -105,6 +99,20 @@ class Silver:
         )
         return compare_counts([*self.counts(), raw_ids, raw_join], PUBLISHING_CHECKS | RAW_DATA_CHECKS)
 
+    def _joined_counts(self) -> list[DataFrame]:
+        """The rows, IDs and matches of the join. Lots that cannot be broadcast meet one count per key, not the rows."""
+        ids = F.count_distinct("request_id").alias("silver_ids")
+        if self.lookup.is_small():
+            return [self.joined.agg(ids, *named(silver_rows=F.count("*"), matched_rows=F.count_if(is_matched())))]
+
+        def total(rows: Column) -> Column:
+            return F.coalesce(F.sum(rows), F.lit(0))
+
+        usable, rows = self.screened.usable, F.col("count")
+        per_lot = self.lookup.join(clean_lot_key(usable).groupBy("bbl").count(), spread_by=None)
+        totals = named(silver_rows=total(rows), matched_rows=total(F.when(is_matched(), rows)))
+        return [usable.agg(ids), per_lot.agg(*totals)]
+
 
 def build_silver(requests: DataFrame, lots: DataFrame, as_of: datetime, zone: str = UTC_ZONE) -> Silver:
     """Screen, clean and join the two raw tables. Their times are those of the clocks in ``zone``."""

@@ -1,6 +1,7 @@
 """Publishing moves wide rows as seldom as it can, with the same results whatever can be broadcast."""
 
 import re
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -13,13 +14,14 @@ from civicmill.jobs.silver import publish_silver
 from civicmill.jobs.updates import refresh_profiles, upsert_silver
 from civicmill.operators import gathering
 from civicmill.operators.duplicates import triage
+from civicmill.operators.gates import GateError, enforce_counts
 from civicmill.operators.joins import BROADCAST_LIMIT_SETTING
 from civicmill.operators.packing import NULL_MARK, SEPARATOR, with_packed_text
 from civicmill.plans.gold import lot_profiles, lot_tallies
 from civicmill.plans.incidents import link_reports
 from civicmill.plans.properties import tallied_profile
 from civicmill.plans.resolution import recurrence_after_closing
-from civicmill.plans.silver import build_silver
+from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver
 from civicmill.plans.versions import apply_to_snapshot
 from civicmill.queries import publishing
 from civicmill.session import temporary_settings
@@ -222,3 +224,18 @@ def test_the_directory_shuffles_its_lots_packed(spark, silver, output):
     assert shuffles_of("property_address", *(plan for _, plan in written)) == 0
     assert_same_rows(directory.select(*lookup.read().columns), lookup.read())
     assert tuples(directory, "bbl", "total_requests", "repeated_problem_types") == [(LOT_A, 80, 1), (LOT_B, 40, 1)]
+
+
+def test_the_checks_for_many_lots_shuffle_the_ids_once_and_still_find_copies(spark, lots):
+    with temporary_settings(spark, TWO_LOTS_ARE_TOO_MANY | {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        built = build_silver(raw_requests(spark, RECORDS), lots, SNAPSHOT_AS_OF)
+        assert shuffles_of("request_id", *map(physical_plan, built.counts())) == 1
+        counts = enforce_counts(built.counts(), PUBLISHING_CHECKS)
+        assert (counts["silver_rows"], counts["silver_ids"], counts["matched_rows"]) == (200, 200, 120)
+
+        lots_twice = replace(built.lookup, table=built.lookup.table.union(built.lookup.table))
+        with pytest.raises(GateError, match="enrichment_keeps_rows, expected=200, actual=320"):
+            enforce_counts(replace(built, lookup=lots_twice).counts(), PUBLISHING_CHECKS)
+        requests_twice = built.screened._replace(usable=built.screened.usable.union(built.screened.usable))
+        with pytest.raises(GateError, match="request_ids_unique, expected=400, actual=200"):
+            enforce_counts(replace(built, screened=requests_twice).counts(), PUBLISHING_CHECKS)
