@@ -72,21 +72,12 @@ def repeat_problems(requests: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
 
     Pass only matched requests, or narrow the result with ``at_listed_lots``.
     """
-    return tallied_repeat_problems(_single_tallies(requests), thresholds)
+    return _repeated(_single_tallies(requests), thresholds)
 
 
 def tallied_repeat_problems(tallies: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Like ``repeat_problems``."""
-    problems = tallies.groupBy("bbl", "complaint_type").agg(
-        *named(
-            request_count=F.sum(F.when(F.isnotnull("complaint_type"), F.col("requests"))),
-            active_months=F.count_distinct("month"),
-            first_request=F.min("first"),
-            last_request=F.max("last"),
-        )
-    )
-    span_days = F.datediff(utc_date("last_request"), utc_date("first_request"))
-    return problems.where(is_repeated(thresholds)).withColumn("span_days", span_days)
+    """Like ``repeat_problems``. A problem has few tallies, so they are shuffled once, and not first by month."""
+    return _repeated(tallies.repartition("bbl", "complaint_type"), thresholds)
 
 
 def is_repeated(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
@@ -179,6 +170,19 @@ def _added_tallies() -> list[Column]:
     return named(**sums, first=F.min("first"), last=F.max("last"))
 
 
+def _repeated(tallies: DataFrame, thresholds: Thresholds) -> DataFrame:
+    problems = tallies.groupBy("bbl", "complaint_type").agg(
+        *named(
+            request_count=F.sum(F.when(F.isnotnull("complaint_type"), F.col("requests"))),
+            active_months=F.count_distinct("month"),
+            first_request=F.min("first"),
+            last_request=F.max("last"),
+        )
+    )
+    span_days = F.datediff(utc_date("last_request"), utc_date("first_request"))
+    return problems.where(is_repeated(thresholds)).withColumn("span_days", span_days)
+
+
 def _history(tallies: DataFrame, *carried: str) -> DataFrame:
     """There is first one row per lot and value of a facet, so that counting rows counts different values.
 

@@ -19,9 +19,9 @@ from civicmill.operators.joins import BROADCAST_LIMIT_SETTING
 from civicmill.operators.packing import NULL_MARK, SEPARATOR, with_packed_text
 from civicmill.plans.gold import lot_profiles, lot_tallies
 from civicmill.plans.incidents import link_reports
-from civicmill.plans.properties import tallied_profile
+from civicmill.plans.properties import repeat_problems, tallied_profile, tallied_repeat_problems
 from civicmill.plans.resolution import recurrence_after_closing
-from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver
+from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver, is_matched
 from civicmill.plans.versions import apply_to_snapshot
 from civicmill.queries import publishing
 from civicmill.session import temporary_settings
@@ -239,3 +239,10 @@ def test_the_checks_for_many_lots_shuffle_the_ids_once_and_still_find_copies(spa
         requests_twice = built.screened._replace(usable=built.screened.usable.union(built.screened.usable))
         with pytest.raises(GateError, match="request_ids_unique, expected=400, actual=200"):
             enforce_counts(replace(built, screened=requests_twice).counts(), PUBLISHING_CHECKS)
+
+
+def test_gold_shuffles_the_tallies_once_for_its_repeated_problems(silver):
+    problems = tallied_repeat_problems(store(lot_tallies(silver), "tallies"))
+    assert shuffles_of("bbl", physical_plan(problems)) == 1
+    assert tuples(problems, "bbl", "request_count", "active_months") == [(LOT_A, 80, 3), (LOT_B, 40, 3)]
+    assert_same_rows(problems, repeat_problems(silver.where(is_matched())))
