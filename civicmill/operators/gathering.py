@@ -18,6 +18,9 @@ ROWS_PER_TASK = 125_000
 # Groups are counted in this many hash buckets per shuffle partition.
 BUCKETS_PER_PARTITION = 64
 
+# A group that fills several tasks is cut along this many hash buckets of its lookup keys.
+KEY_BUCKETS = 256
+
 
 def gather_and_join(rows: DataFrame, group: str, lookup: Lookup, spread_by: str) -> DataFrame:
     """Left-join wide rows to a lookup with unique keys, and leave each ``group`` in as few tasks as it fills.
@@ -25,17 +28,21 @@ def gather_and_join(rows: DataFrame, group: str, lookup: Lookup, spread_by: str)
     A shuffle join followed by a rebalance moves the rows twice. Here they go straight to their
     final task, and a pass over their keys tells which lookup rows to send there too, packed.
     ``group`` has few values, none of them null. ``spread_by`` is different in each row.
+
+    A task takes a run of a group's key buckets. So a lookup row travels about once per group,
+    however many tasks the group fills, while a busy key's bucket spans as many tasks as it needs.
     """
-    counts, measured = store_and_measure(rows.groupBy(group).count(), "group-sizes", rows=F.sum("count"))
+    keys, cell = list(lookup.keys), [group, "_bucket"]
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), KEY_BUCKETS))
+    counts, measured = store_and_measure(bucketed.groupBy(*cell).count(), "group-sizes", rows=F.sum("count"))
     total = measured["rows"] or 1
     tasks = max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    start = F.sum("count").over(Window.orderBy(group)) - F.col("count")
-    ranges = F.broadcast(counts.select(group, *named(_start=start, _rows=F.col("count"))))
+    start = F.sum("count").over(Window.orderBy(*cell)) - F.col("count")
+    ranges = F.broadcast(counts.select(*cell, *named(_start=start, _rows=F.col("count"))))
     position = F.col("_start") + F.pmod(F.xxhash64(spread_by), F.col("_rows"))
     task = F.floor(position / ceil(total / tasks)).cast("int")
-    placed = rows.join(ranges, group, "left").withColumn("_task", task).drop("_start", "_rows")
+    placed = bucketed.join(ranges, cell, "left").withColumn("_task", task).drop("_bucket", "_start", "_rows")
 
-    keys = list(lookup.keys)
     attributes = lookup.table.drop(*keys)
     table = pack(lookup.table, packable(attributes), "_attributes")
     values = F.struct(*(name for name in table.columns if name not in keys))

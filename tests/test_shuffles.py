@@ -25,7 +25,7 @@ from civicmill.plans.silver import PUBLISHING_CHECKS, build_silver, is_matched
 from civicmill.plans.versions import apply_to_snapshot
 from civicmill.queries import publishing
 from civicmill.session import temporary_settings
-from civicmill.settings import FEED_AS_OF, SNAPSHOT_AS_OF
+from civicmill.settings import CITY_ZONE, FEED_AS_OF, SNAPSHOT_AS_OF
 from civicmill.sources.schemas import LOTS, REQUESTS
 from civicmill.sources.scratch import store
 from civicmill.sources.tables import Table
@@ -246,3 +246,14 @@ def test_gold_shuffles_the_tallies_once_for_its_repeated_problems(silver):
     assert shuffles_of("bbl", physical_plan(problems)) == 1
     assert tuples(problems, "bbl", "request_count", "active_months") == [(LOT_A, 80, 3), (LOT_B, 40, 3)]
     assert_same_rows(problems, repeat_problems(silver.where(is_matched())))
+
+
+def test_a_lot_is_not_sent_to_every_task_of_a_large_month(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "ROWS_PER_TASK", 100)
+    keys = [str(2000010000 + number) for number in range(100)]
+    requests = raw_requests(spark, [request(number, bbl=keys[number % 100]) for number in range(1000)])
+    with temporary_settings(spark, TWO_LOTS_ARE_TOO_MANY):
+        silver = build_silver(requests, raw_lots(spark, map(lot, keys)), SNAPSHOT_AS_OF, CITY_ZONE).requests
+        placed = tuples(silver.select(F.spark_partition_id(), "bbl", "lot_lotarea", "created_at"))
+    assert [row[2:] for row in placed] == [(2000, datetime(2021, 3, 4, 15))] * 1000
+    assert len(set(placed)) < len(keys) + 2 * len({row[0] for row in placed})
